@@ -1,0 +1,34 @@
+"""Where tables live: ``<root>/<layer>/<name>``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from lodgehouse.session import configure, scratch_path
+from lodgehouse.sources.tables import Table
+
+SOURCE = "source"
+BRONZE = "bronze"
+SILVER = "silver"
+GOLD = "gold"
+SNAPSHOTS = "snapshots"
+
+
+class Warehouse:
+    """A root folder of layers. A layer comes into being with its first table."""
+
+    def __init__(self, spark: SparkSession, root: str, default_layer: str = "default"):
+        self.spark = configure(spark)
+        self.root = str(root).rstrip("/")
+        self.default_layer = default_layer
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared scratch folder."""
+        return cls(spark, scratch_path(spark, "warehouse"))
+
+    def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> Table:
+        """The table ``name`` in ``layer``, or else in the default layer. It need not exist yet."""
+        return Table(self.spark, f"{self.root}/{layer or self.default_layer}/{name}", key)
