@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +37,11 @@ def predict_prices(listings: DataFrame, holdout_every: int = 5) -> DataFrame:
         *(trim_upper(name).alias(name) for name in [*_KINDS, "city"]),
     )
     is_training = ~F.col("is_holdout") & is_usable_price("price_per_night")
-    rows = materialize(rows, "price-features").withColumns(
-        {
-            "label": F.when(is_training, F.log("price_per_night")),
-            "sizes": array_to_vector(F.array(*with_null_flags(_SIZES))),
-        }
-    )
+    sizes = {f"size_{place}": value for place, value in enumerate(with_null_flags(_SIZES))}
+    label = F.when(is_training, F.log("price_per_night"))
+    rows = materialize(rows, "price-features").withColumns({"label": label, **sizes})
     rows = FeatureHasher(inputCols=_KINDS, outputCol="kinds", numFeatures=512).transform(rows)
-    rows = VectorAssembler(inputCols=["sizes", "kinds"], outputCol="features").transform(rows)
+    rows = VectorAssembler(inputCols=[*sizes, "kinds"], outputCol="features").transform(rows)
 
     training = rows.where(is_training)
     if training.isEmpty():

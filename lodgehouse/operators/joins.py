@@ -33,11 +33,11 @@ def lookup(
 
     Adaptive execution cuts an oversized partition of ``rows`` into pieces, but only if both sides
     come straight from a shuffle. A table just grouped by the join key would skip its shuffle and
-    silently turn that off, so its keys are joined under a derived name. ``where`` is a further
-    join condition.
+    silently turn that off, so its keys pass through an expression that leaves them unchanged.
+    ``where`` is a further join condition.
     """
     twins = {name: f"_lookup_{name}" for name in on}
-    derived = [f"if({name} IS NULL, NULL, {name}) AS {twin}" for name, twin in twins.items()]
+    derived = [f"greatest({name}, {name}) AS {twin}" for name, twin in twins.items()]
     right = table.selectExpr("*", *derived).drop(*on)
     equals = "<=>" if nulls_match else "="
     conditions = [F.expr(f"{name} {equals} {twin}") for name, twin in twins.items()]

@@ -28,7 +28,9 @@ from lodgehouse.sources.datasets import BATCH_BYTES, file_stream
 # More distinct header names than this mean files without headers rather than a wide table.
 MAX_COLUMNS = 2000
 
-_TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
+# Without the recursive lookup, a name with square brackets or braces makes Spark's file stream
+# deliver the other files of its batch twice.
+_TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def read_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def read_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFra
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of the ``*.csv`` files in a folder."""
+    """The non-blank lines of the ``*.csv`` files in a folder and its subfolders."""
     # Split sizes normally follow the number of live cores. Both passes must cut the files alike,
     # even if executors come or go between them.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:

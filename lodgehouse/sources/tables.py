@@ -29,7 +29,7 @@ from lodgehouse.sources.storage import Storage
 COMMIT = "table_commit"
 DELETED = "_deleted"
 
-# An upsert first folds earlier changes into the table when there are this many of them.
+# Upserts are folded into their table when there are this many of them.
 MAX_UNFOLDED_COMMITS = 32
 
 Notes = Mapping[str, Any]
@@ -150,12 +150,11 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.name} has no key; append to it")
-        if not self.exists():
-            return self.replace(rows, notes)
+        written = self._publish(rows, notes or {}, whole=not self.exists())
         base, *changes = self.commits()
         if len(changes) >= MAX_UNFOLDED_COMMITS or sum(c.rows for c in changes) > base.rows:
             self.compact()
-        return self._publish(rows, notes or {}, whole=False)
+        return written
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it needs no join."""
@@ -210,7 +209,8 @@ class Table:
         rows.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(pending)
         measured = dict(observation.get)
         written = measured.pop("_rows")
-        if written or whole:
+        has_news = any(head.notes.get(n) != note for n, note in notes.items() if n not in measured)
+        if whole or written or has_news:
             commit = Commit(
                 number=head.number + 1,
                 base=head.number + 1 if whole else head.base,

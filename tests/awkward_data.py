@@ -45,7 +45,7 @@ VALUES = {
     "bedrooms": ["1", "2", "Studio"],
     "bathrooms": ["1", "1.5", None],
     "price_per_night": ["50", "99.99", "100", "200", "0", "-3", "$70", None],
-    "host_name": ["Ann Lee", "Ann_Lee", "AnnXLee", "Ann  Lee", "Ann\tLee", "Ann Lee", None],
+    "host_name": ["Ann Lee", "Ann_Lee", "AnnXLee", "Ann  Lee", "Ann\tLee", "Ann\u00a0Lee", None],
     "host_since": ["2020-01-01", "14/03/2025", None],
     "is_superhost": ["True", " y ", "0", "maybe", None],
     "response_rate": ["96", "95", "80", "60", "85%", None],

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.session import configure
+from lodgehouse.sources.storage import Storage
 from tests import awkward_data
 from tests.support import data_folder
 
@@ -51,3 +52,37 @@ def folders(tmp_path_factory):
         "awkward": awkward_data.write(tmp_path_factory.mktemp("awkward"), rows=1500),
         "empty": awkward_data.write(tmp_path_factory.mktemp("empty"), rows=0),
     }
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A function that makes the next commit to the named table fail, as if the job were killed."""
+    doomed = set()
+    rename = Storage.rename_folder
+
+    def rename_or_stop(storage, source, target):
+        table = target.rsplit("/", 2)[-2]
+        if table in doomed:
+            doomed.remove(table)
+            raise OSError(f"stopped before committing {table}")
+        rename(storage, source, target)
+
+    monkeypatch.setattr(Storage, "rename_folder", rename_or_stop)
+    return doomed.add
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Like ``stop_before``, but the commit succeeds first, so a stream must replay its batch."""
+    doomed = set()
+    rename = Storage.rename_folder
+
+    def rename_and_stop(storage, source, target):
+        rename(storage, source, target)
+        table = target.rsplit("/", 2)[-2]
+        if table in doomed:
+            doomed.remove(table)
+            raise OSError(f"stopped after committing {table}")
+
+    monkeypatch.setattr(Storage, "rename_folder", rename_and_stop)
+    return doomed.add

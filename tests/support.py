@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -27,6 +28,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def drop_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files under a folder, by relative path, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def raw_table(entity: Entity, records: Iterable[dict]) -> pa.Table:
     """A raw log. Each record gives its load as ``day``; fields that it leaves out are null."""
     texts = [(name, pa.string()) for name in (*entity.fields, RESCUED_DATA)]
@@ -55,6 +65,23 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def smallest_connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node can reach, by flooding the graph."""
+    neighbours = defaultdict(set)
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    roots = {}
+    for root in sorted(neighbours):
+        frontier = [root]
+        while frontier:
+            node = frontier.pop()
+            if node not in roots:
+                roots[node] = root
+                frontier += neighbours[node]
+    return roots
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
