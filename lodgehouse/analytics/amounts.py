@@ -9,7 +9,7 @@ from lodgehouse.analytics.revenue import PLACE, with_place
 from lodgehouse.functions.money import exact_amount
 from lodgehouse.operators.joins import lookup
 from lodgehouse.operators.ordered import running_total
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 

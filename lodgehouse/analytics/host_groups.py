@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgehouse.operators.components import connected_components
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 
 def linked_host_groups(listing_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import is_usable_price, month_start
-from lodgehouse.session import small_frame
+from lodgehouse.operators.frames import small_frame
 
 
 def repeat_price_index(versions: DataFrame) -> DataFrame:

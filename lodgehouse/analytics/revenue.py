@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import month_start
-from lodgehouse.functions.money import booking_revenue, booking_totals, is_cancelled
+from lodgehouse.functions.money import TOTALS, booking_revenue, booking_totals, is_cancelled
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import small_frame
 
 PLACE = ["country", "city"]
-_TOTALS = ["bookings", "cancelled_bookings", "revenue"]
 
 
 def with_place(rows: DataFrame, listings: DataFrame) -> DataFrame:
@@ -29,11 +28,11 @@ def revenue_rollup(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     month = month_start("booking_date").alias("month_start")
     monthly = with_place(bookings.groupBy("listing_id", month).agg(*booking_totals()), listings)
     grain = F.lit(["month", "city", "country", "total"])[F.bit_count(F.grouping_id())]
-    rolled = monthly.rollup(*groups).agg(grain.alias("grain"), *_sums(*_TOTALS))
+    rolled = monthly.rollup(*groups).agg(grain.alias("grain"), *_sums(*TOTALS))
     # A rollup of no rows has no grand total.
     nothing = small_frame(bookings.sparkSession, [("total",)], "grain string")
     complete = rolled.unionByName(nothing, allowMissingColumns=True).groupBy("grain", *groups)
-    return _as_doubles(complete.agg(*_sums(*_TOTALS)), "revenue")
+    return _as_doubles(complete.agg(*_sums(*TOTALS)), "revenue")
 
 
 def host_scorecard(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -43,11 +42,11 @@ def host_scorecard(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -
     owned = listings.where("listing_id IS NOT NULL").select("listing_id", "host_id")
     per_host = owned.join(per_listing, "listing_id", "left").groupBy("host_id").agg(
         F.count("*").alias("listings"),
-        *_sums(*_TOTALS),
+        *_sums(*TOTALS),
         F.max("booking_date").alias("last_booking_date"),
     )
     known = hosts.where("host_id IS NOT NULL").select("host_id", "is_superhost", "response_rate")
-    scorecard = known.join(per_host, "host_id", "left").fillna(0, ["listings", *_TOTALS])
+    scorecard = known.join(per_host, "host_id", "left").fillna(0, ["listings", *TOTALS])
     return _as_doubles(scorecard, "revenue")
 
 
@@ -60,8 +59,8 @@ def top_listings_per_city(bookings: DataFrame, listings: DataFrame, count: int =
     placed = earnings.join(listings.select("listing_id", *PLACE), "listing_id")
     best_first = Window.partitionBy(*PLACE).orderBy(F.desc("revenue"), "listing_id")
     ranked = placed.withColumn("city_rank", F.row_number().over(best_first))
-    top = ranked.where(F.col("city_rank") <= count)
-    return _as_doubles(top.select(*PLACE, "city_rank", "listing_id", "bookings", "revenue"), "revenue")
+    top = _as_doubles(ranked.where(F.col("city_rank") <= count), "revenue")
+    return top.select(*PLACE, "city_rank", "listing_id", "bookings", "revenue")
 
 
 def city_revenue_trend(bookings: DataFrame, listings: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import trim_upper
+from lodgehouse.operators.frames import labelled_union
 from lodgehouse.operators.joins import lookup
 from lodgehouse.operators.ordered import running_total
-from lodgehouse.session import union_all
 
 
 def at_least_nights(bookings: DataFrame, min_nights: int = 2) -> DataFrame:
@@ -50,10 +50,7 @@ def preview(rows: DataFrame, key: str, count: int = 7) -> DataFrame:
 
 def trace_keys(layers: Mapping[str, DataFrame], key: str, values: Sequence) -> DataFrame:
     """The rows with the given keys from frames of equal columns, each with its ``table_name``."""
-    return union_all(
-        rows.where(F.col(key).isin(list(values))).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in layers.items()
-    )
+    return labelled_union(layers, "table_name").where(F.col(key).isin(list(values)))
 
 
 def normalised_places(listings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.quality.checks import DataTestError, raise_on_errors
 from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
-from lodgehouse.session import build_session, union_all
+from lodgehouse.session import build_session
 from lodgehouse.streaming.ingest import ingest_progress, ingest_tables
 
 log = logging.getLogger("lodgehouse")
@@ -57,7 +57,7 @@ def append(options: Namespace) -> None:
 def ingest(options: Namespace) -> None:
     """Append the files that are new in the landing folders to the raw tables."""
     tables = ingest_tables(_warehouse(options), options.landing, options.tables, options.at)
-    _print(union_all(ingest_progress(table, options.at) for table in tables))
+    _print(ingest_progress(tables, options.at))
 
 
 def build(options: Namespace) -> None:

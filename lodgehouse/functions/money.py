@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import ColumnOrName, as_column
 
+# The columns that ``booking_totals`` makes.
+TOTALS = ("bookings", "cancelled_bookings", "revenue")
+
 
 def clean_status(status: ColumnOrName = "booking_status") -> Column:
     """A booking status in lower case, without outer spaces."""

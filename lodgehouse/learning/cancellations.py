@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgehouse.functions.money import is_cancelled
 from lodgehouse.learning.features import log_size, with_null_flags
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 _SIZES = [
     "nights_booked",

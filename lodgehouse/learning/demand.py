@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 # The level is measured over four weeks, and compared with 52 weeks earlier, so weekdays line up.
 _LEVEL_DAYS = 28

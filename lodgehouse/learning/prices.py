@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgehouse.functions.columns import is_usable_price, trim_upper
 from lodgehouse.learning.features import log_size, with_null_flags
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 _SIZES = ["accommodates", "bedrooms", "bathrooms"]
 _KINDS = ["property_type", "room_type", "country"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import all_of, is_finite, is_usable_price
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 _SIZES = ["accommodates", "bedrooms", "bathrooms"]
 _FEATURES = [*_SIZES, "log_price"]

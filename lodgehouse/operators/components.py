@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

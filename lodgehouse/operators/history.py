@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ComparedColumns:
-    """Snapshot rule: a version opens at ``taken_at`` if a tracked column differs, nulls equal."""
+    """Snapshot rule: a version opens at ``taken_at`` if one of ``columns`` differs, nulls equal."""
 
-    tracked: Sequence[str]
+    columns: Sequence[str]
     taken_at: datetime
 
     def valid_from(self) -> Column:
@@ -27,7 +27,7 @@ class ComparedColumns:
 
     def is_change(self, new: Column, old: Column) -> Column:
         """Whether the row ``new`` supersedes the open version ``old``."""
-        before, after = (F.struct(*(row[name] for name in self.tracked)) for row in (old, new))
+        before, after = (F.struct(*(row[name] for name in self.columns)) for row in (old, new))
         return before != after
 
 
@@ -37,6 +37,11 @@ class NewerTimestamp:
 
     updated_at: str = "ingested_at"
 
+    @property
+    def columns(self) -> Sequence[str]:
+        """The columns that the rule looks at."""
+        return [self.updated_at]
+
     def valid_from(self) -> Column:
         """When a version that opens now begins."""
         return F.col(self.updated_at)
@@ -67,16 +72,19 @@ def snapshot_changes(
     open_versions = history.where("valid_to IS NULL").select(key, row.alias("old"))
     pairs = candidates.select(key, row.alias("new")).join(open_versions, key, "left")
     new, old = F.col("new"), F.col("old")
+    backdated = F.raise_error("a snapshot cannot be dated before a version that it would close")
     # A version that began at this very instant is replaced rather than closed with no length.
-    closed = F.when(old["valid_from"] < new["valid_from"], old.withField("valid_to", new["valid_from"]))
+    closed = F.when(old["valid_from"] > new["valid_from"], backdated).when(
+        old["valid_from"] < new["valid_from"], old.withField("valid_to", new["valid_from"])
+    )
     changed = pairs.where(old.isNull() | rule.is_change(new, old))
     return changed.select(F.inline(F.array(new, closed))).where(F.col(key).isNotNull())
 
 
 def with_validity(versions: DataFrame, key: str, since: str = "ingested_at") -> DataFrame:
     """Make each version valid from ``since`` until its key's next version."""
-    in_order = Window.partitionBy(key).orderBy(since)
-    return versions.withColumns({"valid_from": F.col(since), "valid_to": F.lead(since).over(in_order)})
+    successor = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    return versions.withColumns({"valid_from": F.col(since), "valid_to": successor})
 
 
 def with_previous(
@@ -87,6 +95,14 @@ def with_previous(
     return versions.withColumn("previous", F.lag(F.struct(*columns)).over(in_order))
 
 
+def with_next(
+    versions: DataFrame, key: str, columns: Sequence[str], since: str = "ingested_at"
+) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` from the key's following version, if any."""
+    in_order = Window.partitionBy(key).orderBy(since)
+    return versions.withColumn("next", F.lead(F.struct(*columns)).over(in_order))
+
+
 def changes_only(
     versions: DataFrame, key: str, tracked: Sequence[str], since: str = "ingested_at"
 ) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgehouse.functions.columns import ColumnOrName
+from lodgehouse.operators.joins import lookup
+
+# The column that incremental loads follow. Unlike creation time it also moves for late records.
+CURSOR = "ingested_at"
 
 # The high-water mark of a table without rows.
 EARLIEST_MARK = datetime(1900, 1, 1, tzinfo=UTC)
@@ -18,17 +21,35 @@ class DuplicateKeyError(ValueError):
     """A batch offers more than one row for a key, so a merge would be ambiguous."""
 
 
-def high_water_mark(target: DataFrame, cursor: str = "ingested_at") -> DataFrame:
+def high_water_mark(target: DataFrame, cursor: str = CURSOR) -> DataFrame:
     """One row with ``mark``, the greatest cursor value, or 1900-01-01 for an empty table."""
     return target.agg(F.coalesce(F.max(cursor), F.lit(EARLIEST_MARK)).alias("mark"))
 
 
-def high_water_filter(source: DataFrame, target: DataFrame, cursor: str = "ingested_at") -> DataFrame:
+def high_water_filter(source: DataFrame, target: DataFrame, cursor: str = CURSOR) -> DataFrame:
     """The source rows strictly above the target's mark. The bound reaches the Parquet scan."""
     return source.where(F.col(cursor) > high_water_mark(target, cursor).scalar())
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str]) -> DataFrame:
+def ingested_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
+    """The rows strictly above a mark that is already known; all of them if there is none."""
+    return rows if mark is None else rows.where(F.col(CURSOR) > F.lit(mark))
+
+
+def ingested_before(day: date) -> Column:
+    """True for the rows ingested before a day began, in UTC."""
+    return F.col(CURSOR) < F.lit(datetime.combine(day, time.min, UTC))
+
+
+def ingested_on(days: Iterable[date]) -> Column:
+    """True for the rows ingested on any of ``days``, in a form that reaches the Parquet scan."""
+    condition = F.lit(False)
+    for day in days:
+        condition |= ~ingested_before(day) & ingested_before(day + timedelta(days=1))
+    return condition
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is greatest in ``order``, nulls lowest. Null is a key too.
 
     Spark plans the filter as a group limit on both sides of the shuffle. Each input partition
@@ -39,6 +60,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequenc
     return ranked.where("_place = 1").drop("_place")
 
 
+def superseding_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The batch rows whose key is new, or that are greater in ``order`` than its stored row.
+
+    Both sides must be key-unique. The added ``replaced`` is the stored row as a struct, or null.
+    """
+    rivals = stored.select(*keys, F.struct("*").alias("replaced"))
+    replaced = F.col("replaced")
+    is_greater = F.struct(*order) > F.struct(*(replaced[name].alias(name) for name in order))
+    return lookup(batch, rivals, keys, nulls_match=True).where(replaced.isNull() | is_greater)
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys that occur more than once, with their ``occurrences``."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("occurrences"))

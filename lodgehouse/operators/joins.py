@@ -16,10 +16,19 @@ from lodgehouse.functions.columns import all_of
 # ``salted_lookup`` spreads every key that holds at least this share of the rows.
 HOT_SHARE = 0.01
 
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
+
 # ``as_of_join`` indexes the history of a key by day once it has more versions than this.
 SHORT_HISTORY = 32
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -56,21 +65,24 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "anti", nulls_match=True)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join with a key-unique table, spreading each hot key over all shuffle partitions.
 
     A frequent-items sketch of fixed size names the hot keys, null included. Their rows are salted
-    by ``spread_by``, a column of many values, and only their rows of ``table`` are repeated. The
-    sketch reads ``key`` once more, so this suits stored ``rows``; use ``lookup`` for others.
+    by their first column, which should be their id, and only their rows of ``table`` are repeated.
+    The sketch reads the keys once more, so this suits stored ``rows``; use ``lookup`` for others.
+    A table that is small enough to broadcast needs no salt, as ``rows`` then stay where they are.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(key)
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).scalar()
-    copies = F.when(F.array_contains(hot_hashes, key_hash), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies).cast("int"))
-    repeated = table.withColumn("_copies", copies)
-    repeated = repeated.selectExpr("*", "explode(sequence(0, _copies - 1)) AS _salt")
-    return lookup(salted, repeated, [key, "_salt"]).drop("_salt", "_copies")
+    key_hash = f"xxhash64({', '.join(on)})"
+    hot_hashes = [] if fits_broadcast(table) else _frequent_values(rows, key_hash)
+    if not hot_hashes:
+        return lookup(rows, table, on)
+
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(F.expr(key_hash).isin(hot_hashes), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), copies).cast("int"))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")
 
 
 def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
@@ -105,3 +117,11 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str) -> Data
     found = lookup(found, by_day, [key, "_day"], where=covers("_by_day"))
     version = F.coalesce("_by_key", "_by_day")
     return found.select(*events.columns, *(version[name].alias(name) for name in values))
+
+
+def _frequent_values(rows: DataFrame, expression: str) -> list:
+    """The values that hold about ``HOT_SHARE`` of the rows or more, so a hundred at most."""
+    most = round(1 / HOT_SHARE)
+    sketch = F.expr(f"approx_top_k({expression}, {most}, {20 * most})")
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    return [value for value, count in frequent if count >= HOT_SHARE * total]

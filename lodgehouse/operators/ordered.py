@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import materialize
+from lodgehouse.scratch import materialize
 
 # The most rows of one group that a single window task is given.
 MAX_WINDOW_ROWS = 200_000

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,32 @@ from lodgehouse.operators.history import (
     SnapshotRule,
     snapshot_changes,
 )
-from lodgehouse.operators.incremental import merge_upsert, require_unique
+from lodgehouse.operators.incremental import (
+    ingested_after,
+    ingested_on,
+    merge_upsert,
+    require_unique,
+)
 from lodgehouse.plans import models
-from lodgehouse.plans.models import MARTS, Mart
+from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
 from lodgehouse.plans.warehouse import BRONZE, GOLD, SILVER, SNAPSHOTS, Warehouse
 from lodgehouse.quality import checks
-from lodgehouse.session import materialize, side_by_side, union_all
+from lodgehouse.scratch import materialize
+from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-RawLogs = Mapping[Entity, DataFrame]
+# A raw log is a warehouse table, or any DataFrame with the same columns.
+RawLog = Table | DataFrame
 
-HIGH_WATER_MARK = "high_water_mark_micros"
+# Notes by which a staging table remembers its repairs, so that later runs keep to them.
 PROMOTED_COLUMNS = "promoted_columns"
+WITHDRAWN_DAYS = "withdrawn_days"
+
+# Notes by which a snapshot remembers which version of silver it last saw, and what it compared.
+COMPARED_VERSION = "compared_version"
+COMPARED_COLUMNS = "compared_columns"
 
 # Each model with the models it reads.
 MODEL_PARENTS = {
@@ -56,42 +69,14 @@ def with_descendants(model: str) -> set[str]:
     return {name for name in MODEL_PARENTS if lineage <= with_ancestors(name)}
 
 
-def ingested_after(rows: DataFrame, mark: int | None) -> DataFrame:
-    """The rows strictly above a recorded high-water mark; all of them if there is none."""
-    if mark is None:
-        return rows
-    return rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
-
-
-def load_increment(
-    target: Table, source: DataFrame, transform: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert the transformed source rows that were ingested after the target's high-water mark."""
-    batch = transform(ingested_after(source, target.notes.get(HIGH_WATER_MARK)))
-    written = target.upsert(batch, {HIGH_WATER_MARK: F.max(F.unix_micros("ingested_at"))})
-    log.info("%s: upserted %d rows", target.name, written)
-
-
-def merge_batch(target: Table, batch: DataFrame) -> DataFrame:
-    """Merge a batch from outside into a staging or silver table, refusing repeated keys.
-
-    Returns the merged rows, each with the ``action`` inserted, updated or kept.
-    """
-    key = target.key[0]
-    # Written down first, so that the rows that are checked are the rows that get merged.
-    batch = materialize(batch, "batch")
-    require_unique(batch, key)
-    before = target.read()
-    target.upsert(batch)
-    return merge_upsert(before, batch, key)
-
-
 class BatchPipeline:
     """The batch path's tables in one warehouse, and the steps that maintain them."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.table_sizes = warehouse.table("table_sizes")
+        self.test_results = warehouse.table("test_results")
 
     def staging(self, entity: Entity) -> Table:
         """The typed current rows of an entity."""
@@ -110,59 +95,75 @@ class BatchPipeline:
         """A rebuilt gold table."""
         return self.warehouse.table(mart.name, GOLD)
 
-    def models(self) -> list[tuple[Table, str]]:
-        """The staging, silver and mart tables, each with its key column."""
+    def models(self) -> list[Table]:
+        """The staging, silver and mart tables."""
         entities = ENTITIES.values()
-        return [
-            *((self.staging(entity), entity.key) for entity in entities),
-            *((self.silver(entity), entity.key) for entity in entities),
-            *((self.mart(mart), BOOKINGS.key) for mart in MARTS),
-        ]
+        return [*map(self.staging, entities), *map(self.silver, entities), *map(self.mart, MARTS)]
 
-    def snapshots(self) -> list[tuple[Table, str]]:
-        """The snapshot tables, each with its key column."""
-        return [(self.snapshot(e), e.key) for e in ENTITIES.values() if e.tracked]
+    def snapshots(self) -> list[Table]:
+        """The snapshot tables."""
+        return [self.snapshot(entity) for entity in ENTITIES.values() if entity.tracked]
 
-    def run(self, raw: RawLogs, run_at: datetime | None = None) -> DataFrame:
-        """Build all models, take the snapshots, run the data tests and return their report."""
-        self.build(raw)
-        self.take_snapshots(run_at)
-        return self.test(raw[BOOKINGS], run_at)
+    def as_staged(self, entity: Entity) -> Entity:
+        """The entity with the rescued fields that have been promoted in its staging table."""
+        return entity.promoting(self.staging(entity).notes.get(PROMOTED_COLUMNS, {}))
+
+    def withdrawn_days(self, entity: Entity) -> set[date]:
+        """The days whose loads of an entity have been withdrawn."""
+        return set(map(date.fromisoformat, self.staging(entity).notes.get(WITHDRAWN_DAYS, [])))
 
-    def build(self, raw: RawLogs, select: Collection[str] = tuple(MODEL_PARENTS)) -> None:
-        """Bring the selected models up to date in dependency order, leaving all others alone."""
+    def run(self, raw: Mapping[Entity, RawLog], run_at: datetime | None = None) -> DataFrame:
+        """Build all models, take the snapshots, run the data tests and return their report."""
+        stamp = run_at or datetime.now(UTC)
+        self.build(raw, select=MODEL_PARENTS.keys() - {mart.name for mart in MARTS})
+        together(self.spark, self.rebuild_marts, partial(self.take_snapshots, stamp))
+        return self.test(raw[BOOKINGS], stamp)
+
+    def build(
+        self,
+        raw: Mapping[Entity, RawLog],
+        select: Collection[str] = tuple(MODEL_PARENTS),
+        full_refresh: bool = False,
+    ) -> None:
+        """Bring the selected models up to date in dependency order, leaving all others alone.
+
+        A ``full_refresh`` builds them from all rows, as is needed after their logic has changed.
+        """
 
         def update(entity: Entity) -> None:
             if f"stg_{entity.name}" in select:
-                self.update_staging(entity, raw[entity])
+                self.update_staging(entity, raw[entity], full_refresh)
             if f"silver_{entity.name}" in select:
-                self.update_silver(entity)
+                self.update_silver(entity, full_refresh)
 
         side_by_side(self.spark, update, ENTITIES.values())
-        side_by_side(self.spark, self.rebuild_mart, [m for m in MARTS if m.name in select])
+        self.rebuild_marts([mart for mart in MARTS if mart.name in select], full_refresh)
 
-    def update_staging(self, entity: Entity, raw: DataFrame) -> None:
+    def update_staging(self, entity: Entity, raw: RawLog, full_refresh: bool = False) -> None:
         """Type the new raw rows, keep one per key and upsert them."""
-        staging = self.staging(entity)
-        evolved = entity.promoting(staging.notes.get(PROMOTED_COLUMNS, {}))
-        load_increment(staging, raw, lambda rows: models.staged(rows, evolved))
 
-    def update_silver(self, entity: Entity) -> None:
+        def stage(rows: DataFrame) -> DataFrame:
+            standing = rows.where(~ingested_on(self.withdrawn_days(entity)))
+            return models.staged(standing, self.as_staged(entity))
+
+        _load(self.staging(entity), raw, stage, full_refresh)
+
+    def update_silver(self, entity: Entity, full_refresh: bool = False) -> None:
         """Derive the silver columns of newly staged rows, which are key-unique already."""
-        load_increment(
-            self.silver(entity),
-            self.staging(entity).read(),
-            lambda rows: models.refined(rows, entity).selectExpr(*entity.silver_columns),
-        )
 
-    def rebuild_mart(self, mart: Mart) -> None:
-        """Replace a mart, unless it was built from the silver tables as they are now."""
-        table, inputs = self.mart(mart), [self.silver(entity) for entity in mart.inputs]
-        built_from = [silver.version for silver in inputs]
-        if table.notes.get("built_from") != built_from:
-            rows = mart.build(*(silver.read() for silver in inputs))
-            written = table.replace(rows, {"built_from": built_from})
-            log.info("%s: wrote %d rows", mart.name, written)
+        def refine(rows: DataFrame) -> DataFrame:
+            return models.refined(rows, entity).selectExpr(*entity.silver_columns)
+
+        _load(self.silver(entity), self.staging(entity), refine, full_refresh)
+
+    def rebuild_marts(self, marts: Collection[Mart] = MARTS, always: bool = False) -> None:
+        """Replace each mart whose silver tables have changed since it was built."""
+
+        def rebuild(mart: Mart) -> None:
+            inputs = [self.silver(entity) for entity in mart.inputs]
+            rebuild_if_stale(self.mart(mart), mart.build, inputs, always=always)
+
+        side_by_side(self.spark, rebuild, marts)
 
     def take_snapshots(self, taken_at: datetime | None = None) -> None:
         """Record changes in the tracked columns of listings and hosts, by default as of now."""
@@ -174,23 +175,73 @@ class BatchPipeline:
         )
 
     def take_snapshot(self, entity: Entity, rule: SnapshotRule | None = None) -> None:
-        """Close changed versions and open new ones. By default any newer load is a change."""
-        history = self.snapshot(entity)
+        """Close changed versions and open new ones. By default any newer load is a change.
+
+        Only the silver rows written since the last snapshot can differ from their open versions,
+        so only they are compared, unless the rule now looks at other columns.
+        """
+        rule = rule or NewerTimestamp()
+        history, silver = self.snapshot(entity), self.silver(entity)
+        same_rule = history.notes.get(COMPARED_COLUMNS) == list(rule.columns)
+        seen = history.notes[COMPARED_VERSION] if same_rule else None
+        if same_rule and seen == silver.version:
+            return
+        notes = {COMPARED_VERSION: silver.version, COMPARED_COLUMNS: list(rule.columns)}
         stored = history.read() if history.exists() else None
-        rows = self.silver(entity).read()
-        history.upsert(snapshot_changes(rows, stored, entity.key, rule or NewerTimestamp()))
+        changes = snapshot_changes(silver.read_since(seen), stored, entity.key, rule)
+        written = history.upsert(changes, notes)
+        log.info("%s: opened or closed %d versions", history.name, written)
 
-    def test(self, raw_bookings: DataFrame, tested_at: datetime | None = None) -> DataFrame:
-        """Run every data test on the stored tables, add the report to ``test_results``, return it.
+    def test(self, raw_bookings: RawLog, tested_at: datetime | None = None) -> DataFrame:
+        """Run every data test on the stored tables, and return the report.
 
+        The report is added to ``test_results``, and the counts behind it to ``table_sizes``.
         Failures never stop the tests. Pass the report to ``checks.raise_on_errors`` to act on it.
         """
-        keys = {table.name: table.read().select(key) for table, key in self.models()}
-        found = union_all([checks.key_tests(keys), checks.low_amount_test(raw_bookings)])
-        report = materialize(found, "test-report")
-        stamp = F.lit(tested_at or datetime.now(UTC))
-        self.warehouse.table("test_results").append(report.withColumn("tested_at", stamp))
-        return report
+        stamp = tested_at or datetime.now(UTC)
+        tested = self.models()
+        tables = [*tested, *filter(Table.exists, self.snapshots())]
+        sizes = checks.table_statistics({table.name: table.read() for table in tables})
+        sizes = _keep(self.table_sizes, sizes, stamp)
+        keys = checks.key_tests(sizes.where(F.col("table_name").isin([t.name for t in tested])))
+        amounts = checks.low_amount_test(_rows_after(raw_bookings, None))
+        return _keep(self.test_results, keys.unionByName(amounts), stamp)
+
+
+def merge_batch(target: Table, batch: DataFrame) -> DataFrame:
+    """Merge a batch from outside into a staging or silver table, refusing repeated keys.
+
+    Returns the merged rows, each with the ``action`` inserted, updated or kept.
+    """
+    key = target.key[0]
+    # Written down first, so that the rows that are checked are the rows that get merged.
+    batch = materialize(batch, "batch")
+    require_unique(batch, key)
+    before = target.read()
+    target.upsert(batch)
+    return merge_upsert(before, batch, key)
+
+
+def _load(
+    target: Table, source: RawLog, transform: Callable[[DataFrame], DataFrame], full_refresh: bool
+) -> None:
+    """Upsert the transformed source rows above the target's high-water mark, or replace it."""
+    if full_refresh:
+        written = target.replace(transform(_rows_after(source, None)))
+    else:
+        written = target.upsert(transform(_rows_after(source, target.high_water_mark)))
+    log.info("%s: wrote %d rows", target.name, written)
+
+
+def _rows_after(source: RawLog, mark: datetime | None) -> DataFrame:
+    return source.read_after(mark) if isinstance(source, Table) else ingested_after(source, mark)
+
+
+def _keep(journal: Table, rows: DataFrame, tested_at: datetime) -> DataFrame:
+    """Append rows to a journal under their time, and return them as stored."""
+    before = journal.version
+    journal.append(rows.withColumn("tested_at", F.lit(tested_at)))
+    return journal.read_since(before).drop("tested_at")
 
 
 def _merge_key(entity: Entity) -> list[str]:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from lodgehouse.entities import ENTITIES, Entity
-from lodgehouse.plans.batch import HIGH_WATER_MARK, BatchPipeline
-from lodgehouse.plans.warehouse import SOURCE, Warehouse
+from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.streaming.ingest import ingest_tables
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def files_to_marts(warehouse: Warehouse, landing: str, run_at: datetime | None = None) -> DataFrame:
     """Ingest the new files under ``landing``, run the batch path and return the test report.
@@ -23,12 +21,11 @@ def files_to_marts(warehouse: Warehouse, landing: str, run_at: datetime | None =
     pipeline = BatchPipeline(warehouse)
 
     def is_staged(entity: Entity) -> bool:
-        mark = pipeline.staging(entity).notes.get(HIGH_WATER_MARK)
-        return mark is not None and _EPOCH + timedelta(microseconds=mark) >= stamp
+        mark = pipeline.staging(entity).high_water_mark
+        return mark is not None and mark >= stamp
 
     # Staging would never pick up more rows under a stamp that it has passed. Files that landed
     # since a stopped attempt got that far are therefore left for the next run.
     open_tables = [name for name, entity in ENTITIES.items() if not is_staged(entity)]
     ingest_tables(warehouse, landing, open_tables, stamp)
-    raw = {entity: warehouse.table(name, SOURCE).read() for name, entity in ENTITIES.items()}
-    return pipeline.run(raw, stamp)
+    return pipeline.run(warehouse.raw_logs(), stamp)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, LISTINGS
 from lodgehouse.operators.joins import lookup
-from lodgehouse.plans import models
-from lodgehouse.plans.batch import HIGH_WATER_MARK, BatchPipeline, ingested_after
+from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.marts import fact_bookings
 from lodgehouse.plans.warehouse import GOLD
-from lodgehouse.sources.tables import Table
+from lodgehouse.sources.tables import Notes, Table
 
 
 def fact_changes(facts: DataFrame, new_facts: DataFrame, new_listings: DataFrame) -> DataFrame:
@@ -62,11 +64,12 @@ class IncrementalFacts:
         return changes
 
     def _facts_of(self, bookings: DataFrame) -> DataFrame:
-        return models.fact_bookings(bookings.where("booking_id IS NOT NULL"), self._listings.read())
+        return fact_bookings(bookings.where("booking_id IS NOT NULL"), self._listings.read())
 
     def _new_rows(self, silver: Table) -> DataFrame:
-        return ingested_after(silver.read(), self.table.notes.get(silver.name))
+        mark = self.table.notes.get(silver.name)
+        return silver.read_after(datetime.fromisoformat(mark) if mark else None)
 
-    def _silver_marks(self) -> dict[str, int | None]:
-        silver_tables = (self._bookings, self._listings)
-        return {silver.name: silver.notes.get(HIGH_WATER_MARK) for silver in silver_tables}
+    def _silver_marks(self) -> Notes:
+        marks = {table.name: table.high_water_mark for table in (self._bookings, self._listings)}
+        return {name: mark.isoformat() if mark else None for name, mark in marks.items()}

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA, Entity
+from lodgehouse.operators.frames import labelled_union
 from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.quality.profiles import text_summary
-from lodgehouse.session import side_by_side, union_all
+from lodgehouse.session import side_by_side
 from lodgehouse.sources.csv_files import open_csv, read_lines, with_audit_columns
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.tables import COMMIT, DELETED, Table
@@ -61,12 +62,8 @@ def load_export(table: Table, path: str, ingested_at: datetime | None = None) ->
 
 def export_summary(tables: Sequence[Table]) -> DataFrame:
     """Per loaded table and header name: rows, filled rows, distinct values and characters."""
-    return union_all(
-        text_summary(table.read(), table.notes[HEADER_COLUMNS]).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in tables
-    )
+    summaries = {t.name: text_summary(t.read(), t.notes[HEADER_COLUMNS]) for t in tables}
+    return labelled_union(summaries, "table_name")
 
 
 def append_increments(
@@ -83,7 +80,7 @@ def append_increments(
     with open_csv(read_lines(warehouse.spark, folder)) as files:
         rejected = rejections.append(with_audit_columns(files.unknown_columns(fields), stamp))
         records = files.conforming(fields).records(fields).drop(RESCUED_DATA)
-        warehouse.table(entity.name, SOURCE).append(with_audit_columns(records, stamp))
+        warehouse.raw(entity).append(with_audit_columns(records, stamp), merge_schema=True)
     if rejected:
         log.warning("%d files have unknown columns; see %s", rejected, rejections.path)
     return rejections.read().where(F.col("ingested_at") == F.lit(stamp))

@@ -1,21 +1,17 @@
-"""What each layer holds, as functions from DataFrames to DataFrames.
+"""What the staging and silver layers hold, as functions from DataFrames to DataFrames.
 
 The batch path and the stream path share these definitions, so they cannot drift apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import AUDIT_COLUMNS, BOOKINGS, HOSTS, LISTINGS, RESCUED_DATA, Entity
+from lodgehouse.entities import RESCUED_DATA, Entity
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_members
 from lodgehouse.operators.incremental import latest_per_key
-from lodgehouse.operators.joins import salted_lookup
 
 
 def typed(raw: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
@@ -58,68 +54,3 @@ def versions(raw: DataFrame, entity: Entity) -> DataFrame:
     """One typed row per non-null key and load: what the key looked like after that load."""
     keyed = typed(raw, entity).where(F.col(entity.key).isNotNull())
     return latest_per_key(keyed, [entity.key, "ingested_at"], entity.recency)
-
-
-def fact_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each silver booking with the city and property type of its listing, if that is known."""
-    places = listings.select("listing_id", "city", "property_type")
-    return salted_lookup(bookings, places, "listing_id", spread_by="booking_id").selectExpr(
-        "booking_id",
-        *places.columns,
-        "booking_date",
-        "total_amount",
-        "booking_status",
-        "created_at AS booking_created_at",
-        "ingested_at AS last_sync_time",
-    )
-
-
-def one_big_table(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each silver booking with all columns of its listing and of that listing's host.
-
-    Creation and audit columns get their side's prefix. ``host_id`` is that of the matched host,
-    so it is null where a listing names a host that never arrived. Hosts are joined to listings
-    first, so that the bookings, by far the largest side, are shuffled only once.
-    """
-
-    def prefixed(rows: DataFrame, entity: Entity, prefix: str) -> DataFrame:
-        shared = {name: f"{prefix}_{name}" for name in ("created_at", *AUDIT_COLUMNS)}
-        return rows.selectExpr(*entity.silver_columns).withColumnsRenamed(shared)
-
-    bookings = prefixed(bookings, BOOKINGS, "booking")
-    hosted = listings_with_hosts(
-        prefixed(listings, LISTINGS, "listing"), prefixed(hosts, HOSTS, "host")
-    )
-    return salted_lookup(bookings, hosted, "listing_id", spread_by="booking_id")
-
-
-def listings_with_hosts(listings: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each listing with the columns of its host, all null, ``host_id`` too, if there is none."""
-    owners = hosts.withColumn("_owner", F.col("host_id"))
-    owned = listings.withColumnRenamed("host_id", "_owner")
-    return salted_lookup(owned, owners, "_owner", spread_by="listing_id").drop("_owner")
-
-
-@dataclass(frozen=True)
-class Mart:
-    """A gold table with one row per silver booking.
-
-    Attributes:
-        build: Takes the silver rows of ``inputs``, in that order.
-        batch_only: Columns that the stream path's table leaves out.
-    """
-
-    name: str
-    build: Callable[..., DataFrame]
-    inputs: tuple[Entity, ...]
-    batch_only: tuple[str, ...]
-
-
-FACT_BOOKINGS = Mart("fact_bookings", fact_bookings, (BOOKINGS, LISTINGS), ("booking_created_at",))
-ONE_BIG_TABLE = Mart(
-    "obt",
-    one_big_table,
-    (BOOKINGS, LISTINGS, HOSTS),
-    ("listing_source_file", "host_ingested_at", "host_source_file"),
-)
-MARTS = (FACT_BOOKINGS, ONE_BIG_TABLE)

@@ -2,50 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import LISTINGS, RESCUED_DATA, Entity
-from lodgehouse.functions.columns import all_of, quoted
+from lodgehouse.entities import AUDIT_COLUMNS, LISTINGS, RESCUED_DATA, Entity
+from lodgehouse.functions.columns import quoted
 from lodgehouse.operators.history import changes_only
-from lodgehouse.operators.incremental import latest_per_key
+from lodgehouse.operators.incremental import ingested_before, ingested_on, latest_per_key
 from lodgehouse.operators.joins import lookup, with_keys
 from lodgehouse.plans import models
-from lodgehouse.plans.batch import PROMOTED_COLUMNS, BatchPipeline
+from lodgehouse.plans.batch import COMPARED_COLUMNS, PROMOTED_COLUMNS, WITHDRAWN_DAYS, BatchPipeline
 from lodgehouse.sources.tables import DELETED
 
-WITHDRAWN_DAYS = "withdrawn_days"
-
 
 def withdraw_load(pipeline: BatchPipeline, entity: Entity, raw: DataFrame, day: date) -> None:
     """Take the loads of one day back out of an entity's staging and silver tables.
 
-    Rows from that day give way to their key's previous row, or go if there is none. Days that
-    were withdrawn before are never restored. All other rows stay untouched, and withdrawing a
-    day again changes nothing.
+    Rows from that day give way to their key's previous row, or go if there is none. A withdrawn
+    day is never restored or loaded again. All other rows stay untouched, and withdrawing a day
+    twice changes nothing more.
     """
-    staging, silver = pipeline.staging(entity), pipeline.silver(entity)
-    days = {day, *map(date.fromisoformat, staging.notes.get(WITHDRAWN_DAYS, []))}
-    earlier = models.typed(
-        raw.where((F.col("ingested_at") < _midnight(day)) & _outside(days)),
-        entity.promoting(staging.notes.get(PROMOTED_COLUMNS, {})),
-    )
+    days = {day, *pipeline.withdrawn_days(entity)}
+    earlier = raw.where(ingested_before(day) & ~ingested_on(days))
+    earlier = models.typed(earlier, pipeline.as_staged(entity))
 
-    def corrections(stored: DataFrame, refine: bool) -> DataFrame:
-        faulty = stored.where(~_outside([day]))
+    def corrections(stored: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        faulty = stored.where(ingested_on([day]))
         candidates = with_keys(earlier, faulty.select(entity.key))
-        restored = latest_per_key(candidates, [entity.key], entity.recency)
-        if refine:
-            restored = models.refined(restored, entity).select(*stored.columns)
-        return restored.unionByName(faulty.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        restored = shape(latest_per_key(candidates, [entity.key], entity.recency))
+        removed = faulty.withColumn(DELETED, F.lit(True))
+        return restored.unionByName(removed, allowMissingColumns=True)
 
+    def refine(rows: DataFrame) -> DataFrame:
+        return models.refined(rows, entity).select(*entity.silver_columns)
+
+    staging, silver = pipeline.staging(entity), pipeline.silver(entity)
     notes = {WITHDRAWN_DAYS: sorted(map(date.isoformat, days))}
-    staging.upsert(corrections(staging.read(), refine=False), notes)
+    staging.upsert(corrections(staging.read(), lambda rows: rows), notes)
     if silver.exists():
-        silver.upsert(corrections(silver.read(), refine=True))
+        silver.upsert(corrections(silver.read(), refine))
 
 
 def withdrawal_report(raw_listings: DataFrame, repaired: DataFrame, day: date) -> DataFrame:
@@ -54,12 +52,13 @@ def withdrawal_report(raw_listings: DataFrame, repaired: DataFrame, day: date) -
     ``action`` is removed, restored, or unaffected where a later load had replaced the row anyway.
     """
     rows = models.typed(raw_listings, LISTINGS).where("listing_id IS NOT NULL")
-    affected = rows.where(~_outside([day])).select("listing_id").distinct()
-    before = latest_per_key(with_keys(rows, affected), ["listing_id"], LISTINGS.recency)
+    affected = rows.where(ingested_on([day])).select("listing_id").distinct()
+    since_then = with_keys(rows.where(~ingested_before(day)), affected)
+    before = latest_per_key(since_then, ["listing_id"], LISTINGS.recency)
     before = before.select("listing_id", F.col("price_per_night").alias("price_before"))
     action = (
         F.when(F.col("ingested_at").isNull(), "removed")
-        .when(F.col("ingested_at") < _midnight(day), "restored")
+        .when(ingested_before(day), "restored")
         .otherwise("unaffected")
     )
     return before.join(repaired, "listing_id", "left").select(
@@ -79,37 +78,26 @@ def promote_rescued_column(
     Each staged row gets the value of the raw row it came from, never that of an older one. Later
     runs keep the column filled.
     """
-    staging = pipeline.staging(entity)
-    promoted = staging.notes.get(PROMOTED_COLUMNS, {})
     if name.lower() in entity.silver_columns:
         raise ValueError(f"{entity.name} already have a column {name}")
-    stored = staging.read().drop(name)
-    identity = [*entity.fields, "ingested_at", "source_file"]
+    identity = [*entity.fields, *AUDIT_COLUMNS]
     rescued = raw.where(F.col(RESCUED_DATA).isNotNull())
     values = models.typed(rescued, entity.promoting({name: data_type}))
     values = values.groupBy(*identity).agg(F.max(quoted(name)).alias(name))
+    staging = pipeline.staging(entity)
     staging.replace(
-        lookup(stored, values, identity, nulls_match=True),
-        {PROMOTED_COLUMNS: {**promoted, name: data_type}},
+        lookup(staging.read().drop(name), values, identity, nulls_match=True),
+        {PROMOTED_COLUMNS: {**pipeline.as_staged(entity).promoted, name: data_type}},
     )
 
 
 def backfill_snapshot(pipeline: BatchPipeline, entity: Entity, raw: DataFrame) -> None:
     """Replace an entity's history with the one that a snapshot after every load would have left.
 
-    It takes one pass over the raw log, however many loads that holds.
+    It takes one pass over the raw log, however many loads that holds. Withdrawn loads are left
+    out, and the next snapshot compares all silver rows.
     """
-    versions = models.refined(models.versions(raw, entity), entity)
-    pipeline.snapshot(entity).replace(changes_only(versions, entity.key, entity.tracked))
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(datetime.combine(day, time.min, UTC))
-
-
-def _outside(days: Iterable[date]) -> Column:
-    """True for rows ingested on none of ``days``, in a form that reaches the Parquet scan."""
-    moment = F.col("ingested_at")
-    return all_of(
-        (moment < _midnight(day)) | (moment >= _midnight(day + timedelta(days=1))) for day in days
-    )
+    standing = raw.where(~ingested_on(pipeline.withdrawn_days(entity)))
+    versions = models.refined(models.versions(standing, entity), entity)
+    history = changes_only(versions, entity.key, entity.tracked)
+    pipeline.snapshot(entity).replace(history, {COMPARED_COLUMNS: None})

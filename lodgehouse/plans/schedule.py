@@ -45,3 +45,7 @@ class Schedule:
         """The number of the first run that sees a row."""
         missed = ((F.col(arrived) >= F.lit(stamp)).cast("int") for stamp in self.stamps[:-1])
         return sum(missed, F.lit(1))
+
+    def run_stamped(self, stamp: str) -> Column:
+        """The number of the run that a row names in its column ``stamp``."""
+        return F.array_position(F.lit(list(self.stamps)), F.col(stamp)).cast("int")

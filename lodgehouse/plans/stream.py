@@ -6,19 +6,19 @@ Give it a warehouse of its own, as both paths use the same table names.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
 from lodgehouse.plans import models
-from lodgehouse.plans.models import MARTS, Mart
+from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
 from lodgehouse.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from lodgehouse.quality.checks import key_statistics
+from lodgehouse.quality.checks import table_statistics
 from lodgehouse.quality.expectations import expect_not_null, expectation_totals
-from lodgehouse.session import side_by_side, union_all
+from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
 from lodgehouse.streaming.flows import append_flow, history_flow, latest_flow
 
@@ -46,14 +46,14 @@ class StreamPipeline:
         """A gold table rebuilt from the current state."""
         return self.warehouse.table(mart.name, GOLD)
 
-    def tables(self) -> list[tuple[Table, str]]:
-        """All tables of the path, each with its key column."""
+    def tables(self) -> list[Table]:
+        """All tables of the path."""
         entities = ENTITIES.values()
         return [
-            *((self.bronze(entity), entity.key) for entity in entities),
-            *((self.silver(entity), entity.key) for entity in entities),
-            *((self.dimension(entity), entity.key) for entity in entities if entity.tracked),
-            *((self.mart(mart), BOOKINGS.key) for mart in MARTS),
+            *map(self.bronze, entities),
+            *map(self.silver, entities),
+            *(self.dimension(entity) for entity in entities if entity.tracked),
+            *map(self.mart, MARTS),
         ]
 
     def current(self, entity: Entity) -> DataFrame:
@@ -72,39 +72,32 @@ class StreamPipeline:
 
     def sizes(self) -> DataFrame:
         """Per table: its rows, its distinct and null keys, and the latest load that it reflects."""
-        rows = {table.name: table.read() for table, _ in self.tables()}
-        counts = key_statistics({t.name: rows[t.name].select(key) for t, key in self.tables()})
-        freshness = union_all(
-            frame.select(F.lit(name).alias("table_name"), _load_time(frame).alias("loaded"))
-            for name, frame in rows.items()
-        )
-        latest = freshness.groupBy("table_name").agg(F.max("loaded").alias("last_ingested_at"))
-        return counts.join(latest, "table_name", "left").select(
+        return table_statistics({table.name: table.read() for table in self.tables()}).select(
             "table_name", "total_rows", "distinct_keys", "null_key_rows", "last_ingested_at"
         )
 
     def run(
         self,
         raw: Mapping[Entity, DataFrame],
-        marts: tuple[Mart, ...] = MARTS,
+        marts: Collection[Mart] = MARTS,
         dimensions: bool = True,
     ) -> None:
         """Work off what the raw streams have gained since the last run, then refresh the marts."""
 
         def update(entity: Entity) -> None:
             self.update_bronze(entity, raw[entity])
-            flows = [self.update_silver]
+            flows = [partial(self.update_silver, entity)]
             if dimensions and entity.tracked:
-                flows.append(self.update_dimension)
-            side_by_side(self.spark, lambda flow: flow(entity), flows)
+                flows.append(partial(self.update_dimension, entity))
+            together(self.spark, *flows)
 
         side_by_side(self.spark, update, raw)
         side_by_side(self.spark, self.rebuild_mart, marts)
 
     def update_bronze(self, entity: Entity, raw: DataFrame) -> None:
         """Type and append new raw rows. Rows that lack an id are counted, and kept."""
-        type_rows = partial(models.typed, entity=entity)
-        append_flow(raw, self.bronze(entity), type_rows, expect_not_null(entity.required))
+        expectations = expect_not_null(entity.required)
+        append_flow(models.typed(raw, entity), self.bronze(entity), expectations=expectations)
 
     def update_silver(self, entity: Entity) -> None:
         """Apply new bronze rows to the current state."""
@@ -120,11 +113,12 @@ class StreamPipeline:
 
     def rebuild_mart(self, mart: Mart) -> None:
         """Replace a mart, unless it was built from the current state as it is now."""
-        table = self.mart(mart)
-        built_from = [self.silver(entity).version for entity in mart.inputs]
-        if table.notes.get("built_from") != built_from:
-            rows = mart.build(*map(self.current, mart.inputs)).drop(*mart.batch_only)
-            table.replace(rows, {"built_from": built_from, **expect_not_null([BOOKINGS.key])})
+        rebuild_if_stale(
+            self.mart(mart),
+            lambda *silver: mart.build(*silver).drop(*mart.batch_only),
+            [self.silver(entity) for entity in mart.inputs],
+            expect_not_null([BOOKINGS.key]),
+        )
 
     def _changes(self, entity: Entity) -> tuple[DataFrame, list[str]]:
         """The bronze stream with its silver columns, and the columns that order its rows."""
@@ -134,9 +128,3 @@ class StreamPipeline:
         copies = [f"{name} AS {original}" for name, original in originals.items()]
         changes = models.refined(self.bronze(entity).read_stream().selectExpr("*", *copies), entity)
         return changes, [originals.get(name, name) for name in entity.recency]
-
-
-def _load_time(rows: DataFrame) -> Column:
-    """When a row was ingested. The marts hold their booking's time under other names."""
-    names = ("ingested_at", "last_sync_time", "booking_ingested_at")
-    return F.col(next(name for name in names if name in rows.columns))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from functools import cache, partial
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lodgehouse.session import configure, scratch_path
+from lodgehouse.entities import ENTITIES, Entity
+from lodgehouse.scratch import scratch_path
+from lodgehouse.session import configure
+from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.tables import Table
 
 SOURCE = "source"
@@ -23,6 +29,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self.default_layer = default_layer
+        self._open_table = cache(partial(Table, self.spark))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -31,4 +38,33 @@ class Warehouse:
 
     def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> Table:
         """The table ``name`` in ``layer``, or else in the default layer. It need not exist yet."""
-        return Table(self.spark, f"{self.root}/{layer or self.default_layer}/{name}", key)
+        return self._open_table(f"{self.root}/{layer or self.default_layer}/{name}", tuple(key))
+
+    def raw(self, entity: Entity) -> Table:
+        """An entity's raw log, which the loaders write."""
+        return self.table(entity.name, SOURCE)
+
+    def raw_logs(self) -> dict[Entity, Table]:
+        """The raw log of each entity."""
+        return {entity: self.raw(entity) for entity in ENTITIES.values()}
+
+    def tables(self) -> list[Table]:
+        """All tables that have been written, by layer and name."""
+        storage = Storage(self.spark, self.root)
+        candidates = (
+            self.table(name, layer)
+            for layer in sorted(storage.names(self.root))
+            for name in sorted(storage.names(f"{self.root}/{layer}"))
+        )
+        return list(filter(Table.exists, candidates))
+
+    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run Spark SQL that calls the tables by their names, and parameters by ``:name``.
+
+        Only the tables that the statement mentions are opened, as temporary views.
+        """
+        words = set(re.findall(r"\w+", statement.lower()))
+        for table in self.tables():
+            if table.name.lower() in words:
+                table.read().createOrReplaceTempView(table.name)
+        return self.spark.sql(statement, dict(parameters or {}))

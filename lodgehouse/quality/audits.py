@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, Entity
+from lodgehouse.operators.frames import small_frame, union_all
 from lodgehouse.operators.incremental import EARLIEST_MARK
 from lodgehouse.operators.joins import lookup
 from lodgehouse.plans import models
 from lodgehouse.plans.schedule import Schedule
-from lodgehouse.session import small_frame, union_all
 
 RawLogs = Mapping[Entity, DataFrame]
 

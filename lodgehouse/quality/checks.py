@@ -9,53 +9,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import safe_cast
-from lodgehouse.session import small_frame, union_all
+from lodgehouse.operators.frames import labelled_union, small_frame
 
 log = logging.getLogger(__name__)
 
 # Bookings below this amount may be genuine, but deserve a look.
 LOW_AMOUNT = 200
 
+# When a row was ingested. The marts hold their booking's time under other names.
+_LOAD_TIMES = ("ingested_at", "last_sync_time", "booking_ingested_at")
+
 
 class DataTestError(RuntimeError):
     """At least one data test ended with the status ``error``."""
 
 
-def key_statistics(keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows and keys of several tables in one shuffle.
+def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows and keys of several tables in one shuffle. A key is a table's first column.
 
-    ``keys`` maps each table's name to a frame of just its key column. The result has one row per
-    table, empty ones too: ``table_name``, ``column_name``, ``total_rows``, ``null_key_rows``, and
-    the numbers of ``distinct_keys`` and ``repeated_keys`` among the keys that are not null.
+    The result has one row per table, empty ones too: ``table_name``, the key's ``column_name``,
+    ``total_rows``, ``null_key_rows``, the numbers of ``distinct_keys`` and ``repeated_keys`` among
+    the keys that are not null, and ``last_ingested_at``.
     """
-    tagged = union_all(
-        rows.selectExpr(f"{place} AS place", f"cast({rows.columns[0]} AS string) AS key")
-        for place, rows in enumerate(keys.values())
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        loaded = next((name for name in _LOAD_TIMES if name in rows.columns), "timestamp(NULL)")
+        return rows.selectExpr(f"string({rows.columns[0]}) AS key", f"{loaded} AS loaded")
+
+    # Tables go by their place rather than their name, which keeps the shuffled rows short.
+    keys = labelled_union(dict(enumerate(map(keys_of, tables.values()))), "place")
+    per_key = keys.groupBy("place", "key").agg(
+        F.expr("count(*) AS occurrences"), F.expr("max(loaded) AS loaded")
     )
-    counts = {
-        "total_rows": "sum(count)",
-        "null_key_rows": "sum(if(key IS NULL, count, 0))",
-        "distinct_keys": "count(key)",
-        "repeated_keys": "count_if(key IS NOT NULL AND count > 1)",
-    }
-    per_key = tagged.groupBy("place", "key").count()
-    measured = per_key.groupBy("place").agg(*(F.expr(f"{sql} AS {n}") for n, sql in counts.items()))
-    tables = small_frame(
-        tagged.sparkSession,
-        [(place, name, rows.columns[0]) for place, (name, rows) in enumerate(keys.items())],
+    measured = per_key.groupBy("place").agg(
+        F.expr("sum(occurrences) AS total_rows"),
+        F.expr("sum(occurrences) FILTER (WHERE key IS NULL) AS null_key_rows"),
+        F.expr("count(key) AS distinct_keys"),
+        F.expr("count(key) FILTER (WHERE occurrences > 1) AS repeated_keys"),
+        F.expr("max(loaded) AS last_ingested_at"),
+    )
+    names = small_frame(
+        keys.sparkSession,
+        [(place, name, rows.columns[0]) for place, (name, rows) in enumerate(tables.items())],
         "place int, table_name string, column_name string",
     )
-    return tables.join(measured, "place", "left").drop("place").fillna(0)
+    return names.join(measured, "place", "left").drop("place").fillna(0)
 
 
-def key_tests(keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Test each table's key for nulls (``not_null``) and repeats (``unique``); both are errors."""
-    tests = key_statistics(keys).selectExpr(
+def key_tests(statistics: DataFrame) -> DataFrame:
+    """Judge ``table_statistics``: null keys fail ``not_null``, repeats ``unique``; both errors."""
+    tests = statistics.selectExpr(
         "table_name",
         "column_name",
         "stack(2, 'not_null', null_key_rows, 'unique', repeated_keys) AS (test_name, failures)",
     )
-    return tests.select("table_name", "test_name", "column_name", "failures", _status("error"))
+    return tests.select("table_name", "test_name", "column_name", "failures", status("error"))
 
 
 def low_amounts(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT) -> DataFrame:
@@ -75,15 +83,21 @@ def warn_of_low_amounts(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT)
 
 def low_amount_test(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT) -> DataFrame:
     """The report row for ``low_amounts``, which are a warning."""
-    return low_amounts(raw_bookings, threshold).agg(F.count("*").alias("failures")).select(
+    counted = low_amounts(raw_bookings, threshold).agg(F.count("*").alias("failures"))
+    return counted.select(
         F.lit("raw_bookings").alias("table_name"),
         F.lit("low_amount").alias("test_name"),
         F.lit("booking_amount").alias("column_name"),
         "failures",
-        _status("warn"),
+        status("warn"),
     )
 
 
+def status(severity: str) -> Column:
+    """A test's ``status``: its severity if it has any ``failures``, otherwise pass."""
+    return F.when(F.col("failures") > 0, severity).otherwise("pass").alias("status")
+
+
 def raise_on_errors(report: DataFrame) -> None:
     """Log a report's warnings, and raise ``DataTestError`` naming all its errors, if any."""
     errors = []
@@ -95,7 +109,3 @@ def raise_on_errors(report: DataFrame) -> None:
             log.warning("%s", finding)
     if errors:
         raise DataTestError("; ".join(errors))
-
-
-def _status(severity: str) -> Column:
-    return F.when(F.col("failures") > 0, severity).otherwise("pass").alias("status")

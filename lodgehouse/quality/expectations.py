@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgehouse.session import small_frame
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.sources.tables import Notes, Table
 
 _PASSED = "passed:"

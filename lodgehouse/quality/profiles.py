@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA, Entity
 from lodgehouse.functions.columns import is_unparseable, quoted
 from lodgehouse.functions.text import json_members
-from lodgehouse.session import small_frame, union_all
+from lodgehouse.operators.frames import small_frame, union_all
 
 # The member in which some loaders repeat the file's path; it is not a column of the source.
 _PATH_MEMBER = "_file_path"

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lodgehouse.operators.frames import labelled_union, small_frame
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import union_all
+from lodgehouse.plans.warehouse import Warehouse
+from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
 
+# What a comparison of the two paths counts, and what each distinct row adds to that count.
+PARITY_COUNTS = {
+    "batch_rows": "_in_batch",
+    "stream_rows": "_in_stream",
+    "only_in_batch": "greatest(surplus, 0)",
+    "only_in_stream": "greatest(-surplus, 0)",
+}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``table_name`` and ``total_rows`` per table."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows"))
-        for name, rows in tables.items()
-    )
+    ones = {name: rows.selectExpr("1L AS weight") for name, rows in tables.items()}
+    counted = labelled_union(ones, "table_name")
+    # A row without weight makes an empty table show up too.
+    zeros = small_frame(counted.sparkSession, [(n, 0) for n in tables], counted.schema.toDDL())
+    return counted.union(zeros).groupBy("table_name").agg(F.sum("weight").alias("total_rows"))
 
 
 def fan_out(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -56,29 +67,49 @@ def fan_out(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataF
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that children name but no parent has, and since when."""
-    named = children.where(F.col(key).isNotNull()).groupBy(key).agg(
+    referring = children.where(F.col(key).isNotNull())
+    named = referring.groupBy(key).agg(
         F.count("*").alias("child_rows"), F.min("ingested_at").alias("oldest_ingested_at")
     )
     return named.join(parents.select(key), key, "anti").withColumnRenamed(key, "missing_id")
 
 
-def compare_paths(batch: DataFrame, stream: DataFrame, key: str, differences: Table) -> DataFrame:
-    """Compare the two paths' copies of a table on all shared columns, and count the outcome.
+def compare_paths(batch: DataFrame, stream: DataFrame, key: str, differences: Table) -> list[int]:
+    """Compare the two paths' copies of a table on all shared columns; return ``PARITY_COUNTS``.
 
     Rows without an equal partner replace the content of ``differences``, with ``surplus``, their
     number in the batch copy less that in the stream copy. Rows with a null key are left out, as
-    the paths keep different numbers of those by design. Both directions take one shuffle.
+    the paths keep different numbers of those by design. All this takes one pass and one shuffle.
     """
     shared = [name for name in batch.columns if name in stream.columns]
-    batch, stream = (rows.where(F.col(key).isNotNull()) for rows in (batch, stream))
-    signed = batch.selectExpr(*shared, "1 AS side").union(stream.selectExpr(*shared, "-1 AS side"))
-    balance = signed.groupBy(*shared).agg(F.sum("side").alias("surplus"))
-    differences.replace(balance.where("surplus != 0"))
-    return differences.read().agg(
-        F.expr("coalesce(sum(greatest(surplus, 0)), 0) AS only_in_batch"),
-        F.expr("coalesce(sum(greatest(-surplus, 0)), 0) AS only_in_stream"),
-    ).select(
-        batch.groupBy().count().scalar().alias("batch_rows"),
-        stream.groupBy().count().scalar().alias("stream_rows"),
-        "*",
+    both = labelled_union({"batch": batch.select(shared), "stream": stream.select(shared)}, "_path")
+    keyed = both.where(F.col(key).isNotNull())
+    tally = keyed.groupBy(*shared).agg(
+        F.expr("count_if(_path = 'batch') AS _in_batch"),
+        F.expr("count_if(_path = 'stream') AS _in_stream"),
     )
+    counts = Observation()
+    sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in PARITY_COUNTS.items()]
+    balance = tally.selectExpr("*", "_in_batch - _in_stream AS surplus").observe(counts, *sums)
+    differences.replace(balance.where("surplus != 0").select(*shared, "surplus"))
+    return [counts.get[name] for name in PARITY_COUNTS]
+
+
+def path_parity(
+    warehouse: Warehouse, batch_tables: Iterable[Table], stream_tables: Iterable[Table]
+) -> DataFrame:
+    """``compare_paths`` for each table that both paths have, by its first column as the key.
+
+    The differing rows are kept in the warehouse as ``<table>_differences``.
+    """
+    twins = {table.name: table for table in stream_tables}
+
+    def compare(table: Table) -> tuple:
+        batch, stream = table.read(), twins[table.name].read()
+        differences = warehouse.table(f"{table.name}_differences")
+        return table.name, *compare_paths(batch, stream, batch.columns[0], differences)
+
+    shared = [table for table in batch_tables if table.name in twins]
+    outcomes = side_by_side(warehouse.spark, compare, shared, at_once=5)
+    counts = ", ".join(f"{name} bigint" for name in PARITY_COUNTS)
+    return small_frame(warehouse.spark, outcomes, f"table_name string, {counts}")

@@ -6,16 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS, Entity
 from lodgehouse.operators import history
 from lodgehouse.plans import models, repairs
 from lodgehouse.plans.batch import BatchPipeline, merge_batch, with_ancestors, with_descendants
 from lodgehouse.plans.fact_refresh import IncrementalFacts
-from lodgehouse.plans.models import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
+from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
 from lodgehouse.plans.schedule import Run
-from lodgehouse.quality.checks import key_statistics
 from lodgehouse.queries.inputs import (
     SCHEDULE,
     before_cutoff,
@@ -24,7 +22,6 @@ from lodgehouse.queries.inputs import (
     raw_rows,
     since_cutoff,
 )
-from lodgehouse.session import union_all
 from lodgehouse.sources.datasets import Dataset
 
 
@@ -89,9 +86,9 @@ def version_history(
 ) -> DataFrame:
     """The closed and open snapshot versions of the given listings, numbered in time order."""
     stored = listings_snapshot(spark, data_dir)
-    return history.version_history(stored, "listing_id", listing_ids).select(
-        "listing_id", "version_no", "city", "price_per_night", "valid_from", "valid_to", "is_current"
-    )
+    versions = history.version_history(stored, "listing_id", listing_ids)
+    validity = ["valid_from", "valid_to", "is_current"]
+    return versions.select("listing_id", "version_no", "city", "price_per_night", *validity)
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +101,10 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch path on schedule, and report each table's size after each run."""
     pipeline, raw = new_pipeline(spark), Dataset(spark, data_dir).raw_logs()
-    sizes = []
     for run in SCHEDULE:
         pipeline.run({entity: run.sees(rows) for entity, rows in raw.items()}, run.stamp)
-        tables = [*pipeline.models(), *pipeline.snapshots()]
-        measured = key_statistics({table.name: table.read().select(key) for table, key in tables})
-        sizes.append(measured.withColumn("run_no", F.lit(run.number)))
-    columns = ["run_no", "table_name", "total_rows", "distinct_keys", "null_key_rows"]
-    return union_all(sizes).select(*columns)
+    sizes = pipeline.table_sizes.read().withColumn("run_no", SCHEDULE.run_stamped("tested_at"))
+    return sizes.select("run_no", "table_name", "total_rows", "distinct_keys", "null_key_rows")
 
 
 def listing_downstream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
+from lodgehouse.operators.frames import labelled_union, union_all
 from lodgehouse.plans import models
 from lodgehouse.plans.batch import BatchPipeline
-from lodgehouse.plans.models import FACT_BOOKINGS, MARTS
+from lodgehouse.plans.marts import FACT_BOOKINGS
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.quality import audits, checks, profiles, quarantine, reconcile
@@ -19,9 +19,8 @@ from lodgehouse.queries.inputs import (
     current_rows,
     raw_rows,
 )
-from lodgehouse.session import side_by_side, union_all
+from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.datasets import Dataset
-from lodgehouse.sources.tables import Table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def late_arrival_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every layer after one full run. They stay flat from staging to the marts."""
     raw = {entity.name: rows for entity, rows in Dataset(spark, data_dir).raw_logs().items()}
-    built = {table.name: table.read() for table, _ in built_at_once(spark, data_dir).models()}
+    built = {table.name: table.read() for table in built_at_once(spark, data_dir).models()}
     built["fct_bookings"] = built.pop(FACT_BOOKINGS.name)
     return reconcile.row_counts(raw | built)
 
@@ -115,13 +114,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows into and out of each mart's joins, from current rows and from undeduplicated ones."""
     raw = Dataset(spark, data_dir).raw_logs()
-    counts = union_all(
-        reconcile.fan_out(*(prepare(rows, entity) for entity, rows in raw.items())).withColumn(
-            "inputs", F.lit(inputs)
-        )
+    counts = {
+        inputs: reconcile.fan_out(*(prepare(rows, entity) for entity, rows in raw.items()))
         for inputs, prepare in (("current", models.staged), ("raw", models.typed))
-    )
-    return counts.select("mart", "inputs", "booking_rows", "joined_rows", "fans_out")
+    }
+    report = labelled_union(counts, "inputs")
+    return report.select("mart", "inputs", "booking_rows", "joined_rows", "fans_out")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,40 +129,28 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "booking_listing": reconcile.orphans(bookings, listings, "listing_id"),
         "listing_host": reconcile.orphans(listings, hosts, "host_id"),
     }
-    return union_all(
-        rows.select(F.lit(name).alias("relationship"), "*") for name, rows in relationships.items()
-    )
+    return labelled_union(relationships, "relationship")
 
 
 def path_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch path and the stream path, and count the rows in which their tables differ."""
     streamed = StreamPipeline(Warehouse.in_scratch(spark))
-    paths = [
+    batched, _ = together(
+        spark,
         lambda: _caught_up(spark, data_dir),
         lambda: streamed.run(Dataset(spark, data_dir).raw_streams(), dimensions=False),
-    ]
-    batched, _ = side_by_side(spark, lambda run_path: run_path(), paths)
-    twins = {table.name: table for table, _ in streamed.tables()}
-
-    def compare(model: tuple[Table, str]) -> DataFrame:
-        table, key = model
-        differences = batched.warehouse.table(f"{table.name}_differences")
-        counts = reconcile.compare_paths(table.read(), twins[table.name].read(), key, differences)
-        return counts.select(F.lit(table.name).alias("table_name"), "*")
-
-    shared = [(table, key) for table, key in batched.models() if table.name in twins]
-    return union_all(side_by_side(spark, compare, shared, at_once=len(shared)))
+    )
+    return reconcile.path_parity(batched.warehouse, batched.models(), streamed.tables())
 
 
 def _caught_up(spark: SparkSession, data_dir: str) -> BatchPipeline:
     """The batch path after the scheduled runs. Marts keep no past, so they are built once."""
     pipeline = built_on_schedule(spark, data_dir, ENTITIES.values())
-    side_by_side(spark, pipeline.rebuild_mart, MARTS)
+    pipeline.rebuild_marts()
     return pipeline
 
 
 def _raw_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Dataset(spark, data_dir).raw_logs()
-    return checks.key_tests(
-        {f"raw_{e.name}": models.typed(rows, e).select(e.key) for e, rows in raw.items()}
-    )
+    typed = {f"raw_{entity.name}": models.typed(rows, entity) for entity, rows in raw.items()}
+    return checks.key_tests(checks.table_statistics(typed))

@@ -11,8 +11,7 @@ from lodgehouse.analytics import selections
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.functions import columns
 from lodgehouse.operators import incremental
-from lodgehouse.operators.joins import lookup
-from lodgehouse.plans.models import FACT_BOOKINGS, ONE_BIG_TABLE
+from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, with_listing_and_host
 from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.quality.reconcile import row_counts
 from lodgehouse.queries.inputs import (
@@ -87,8 +86,8 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the wide table would have, without building it."""
     bookings, listings, hosts = current_rows(spark, data_dir, BOOKINGS, LISTINGS, HOSTS)
-    hosted = lookup(listings.select("listing_id", "host_id"), hosts.select("host_id"), ["host_id"])
-    return lookup(bookings, hosted, ["listing_id"]).agg(F.count("*").alias("obt_rows"))
+    ids = listings.select("listing_id", "host_id"), hosts.select("host_id")
+    return with_listing_and_host(bookings, *ids).agg(F.count("*").alias("obt_rows"))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

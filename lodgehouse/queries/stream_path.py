@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS, Entity
 from lodgehouse.plans.batch import with_ancestors
-from lodgehouse.plans.models import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
+from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.queries.inputs import new_pipeline

@@ -1,39 +1,43 @@
-"""Session settings, shared scratch space and small helpers for running Spark jobs."""
+"""Setting a session up, and running independent jobs in it at the same time."""
 
 from __future__ import annotations
 
-import json
-import re
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import operator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-RUNTIME_SETTINGS = {
-    # Text timestamps carry no zone, and all days and months are UTC.
-    "spark.sql.session.timeZone": "UTC",
-    # INT96, the default, has no usable statistics, so a cursor filter could not skip row groups.
+# Results depend on these: text timestamps carry no zone, and all days and months are UTC.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
+# Tuning that applies only where the cluster has not chosen a value of its own.
+DEFAULT_SETTINGS = {
+    # INT96, Spark's default, has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Joins count on Spark to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join partition is split as soon as it is twice the usual size and worth a second task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Wide booking rows are not sorted for a join whose other side has small measured partitions.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # A small cached batch is not written out as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# These can only be given before a session starts.
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # One run needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -45,70 +49,35 @@ def build_session(app_name: str = "lodgehouse") -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library depends on to a running session."""
-    for name, value in RUNTIME_SETTINGS.items():
+    """Apply the required settings to a running session, and the defaults that it leaves open."""
+    # Spark would otherwise start one task per path just to list a batch of small files.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in (DEFAULT_SETTINGS | listing).items():
+        set_default(spark, name, value)
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgehouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()``
-    it also lets later steps prune columns and see the true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` for the length of a block, keeping their lineage.
-
-    The cache is filled at once, so that Spark picks join strategies by the measured size.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+def set_default(spark: SparkSession, name: str, value: str | int) -> None:
+    """Change a setting unless someone has already chosen a value for it."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:
-    """Run ``job`` for each item, ``at_once`` at a time, and return the results in order."""
+    """Run ``job`` for each item, ``at_once`` at a time, and return the results in order.
+
+    If a job fails, the others still run to their end before its error is raised.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few labels or figures into a DataFrame, without starting Python workers."""
-    row_type = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns, matching the columns by name."""
-    return reduce(DataFrame.unionByName, frames)
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs all at once, and return their results in order."""
+    return side_by_side(spark, operator.call, jobs, at_once=len(jobs))

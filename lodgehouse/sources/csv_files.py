@@ -22,7 +22,8 @@ from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_object, split_csv_line
 from lodgehouse.operators.joins import lookup
-from lodgehouse.session import cached
+from lodgehouse.scratch import cached
+from lodgehouse.session import set_default
 from lodgehouse.sources.datasets import BATCH_BYTES, file_stream
 
 # More distinct header names than this mean files without headers rather than a wide table.
@@ -42,8 +43,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-blank lines of the ``*.csv`` files in a folder and its subfolders."""
     # Split sizes normally follow the number of live cores. Both passes must cut the files alike,
     # even if executors come or go between them.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     return _located(spark.read.options(**_TEXT_OPTIONS).format("text").load(folder))
 
 
@@ -85,7 +85,8 @@ class CsvFiles:
         first = F.min(F.struct("block", "position", "line")).alias("first")
         # Spark reports paths percent-encoded, but leaves a plus sign as it is.
         name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-        headers = numbered.groupBy("file").agg(first).select(
+        first_lines = numbered.groupBy("file").agg(first)
+        headers = first_lines.select(
             "file",
             F.url_decode(name).alias("source_file"),
             F.col("first.position").alias("header_position"),
@@ -99,7 +100,7 @@ class CsvFiles:
         usual = places.groupBy("name").agg(F.mode("place", deterministic=True).alias("place"))
         names = [row["name"] for row in usual.orderBy("place", "name").take(MAX_COLUMNS + 1)]
         if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the files name more than {MAX_COLUMNS} columns; do they have headers?")
+            raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they have headers?")
         return names
 
     def unknown_columns(self, fields: Sequence[str]) -> DataFrame:

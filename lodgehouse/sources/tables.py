@@ -1,9 +1,9 @@
 """Warehouse tables as numbered folders of plain Parquet.
 
 Spark can neither merge into Parquet nor overwrite a folder that it is reading. So each write goes
-to a hidden folder, which one rename turns into ``table_commit=<n>``. A job that stops midway
-leaves the table as it was, and a reader keeps the files it started with. A table has one writer
-at a time, and nothing is ever removed from it.
+to a hidden folder, which one rename turns into the partition ``table_commit=<n>``. A job that
+stops midway leaves the table as it was, and a reader keeps the files it started with. A table has
+one writer at a time, and nothing is ever removed from it.
 
 An upsert writes only its own rows, and reading hides the older rows of their keys with an anti
 join. The table is rewritten only once the changes outweigh it or have piled up, so the cost of a
@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgehouse.operators.incremental import CURSOR, ingested_after
 from lodgehouse.operators.joins import with_keys
 from lodgehouse.sources.datasets import BATCH_BYTES, file_stream
 from lodgehouse.sources.storage import Storage
@@ -34,6 +36,8 @@ MAX_UNFOLDED_COMMITS = 32
 
 Notes = Mapping[str, Any]
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,22 +45,33 @@ class Commit:
 
     Attributes:
         number: Counts the table's writes from 1.
+        version: Names this write. Unlike the number, it never recurs in a table that starts over.
         base: The last commit that wrote the whole table. Earlier folders are no longer read.
         rows: How many rows this commit wrote.
+        mark_micros: The greatest ``ingested_at`` written since ``base``, if there was any.
         key: What a row must share with an earlier one to replace it; empty if rows only pile up.
         schema: The table's schema, as Spark's JSON.
-        notes: Facts that must change together with the rows, such as a high-water mark.
+        notes: Facts that must change together with the rows, such as a stream's batch number.
     """
 
     number: int
+    version: str | None
     base: int
     rows: int
+    mark_micros: int | None
     key: list[str]
     schema: dict
     notes: dict
 
+    @property
+    def mark(self) -> datetime | None:
+        """``mark_micros`` as an instant."""
+        if self.mark_micros is None:
+            return None
+        return _EPOCH + timedelta(microseconds=self.mark_micros)
+
 
-_UNWRITTEN = Commit(number=0, base=0, rows=0, key=[], schema={}, notes={})
+_UNWRITTEN = Commit(0, version=None, base=0, rows=0, mark_micros=None, key=[], schema={}, notes={})
 
 
 class Table:
@@ -78,9 +93,14 @@ class Table:
         self._commits: dict[int, Commit] = {}
 
     @property
-    def version(self) -> int:
-        """The number of the latest commit; 0 for a table that was never written."""
-        return self._head().number
+    def version(self) -> str | None:
+        """A name for the table's present content; none if it was never written."""
+        return self._head().version
+
+    @property
+    def high_water_mark(self) -> datetime | None:
+        """The greatest ``ingested_at`` written to the table, known without reading any rows."""
+        return self._head().mark
 
     @property
     def key(self) -> list[str]:
@@ -95,17 +115,15 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The stored schema."""
-        return StructType.fromJson(self.commits()[-1].schema)
+        return StructType.fromJson(self._written_head().schema)
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return self.version > 0
+        return self._head() is not _UNWRITTEN
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        head = self._head()
-        if head is _UNWRITTEN:
-            raise FileNotFoundError(f"table {self.path} has not been built")
+        head = self._written_head()
         return [self._commit(number) for number in range(head.base, head.number + 1)]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
@@ -113,18 +131,19 @@ class Table:
 
         Later writes do not change the returned frame.
         """
-        commits = self.commits()
-        rows = self._scan(commits, keys)
-        if commits[-1].key:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        if commits[-1].key and len(commits) > 1:
-            later = {f"_later_{place}": part for place, part in enumerate(commits[-1].key)}
-            changes = self._scan(commits[1:], keys).selectExpr(
-                f"{COMMIT} AS _later", *(f"{part} AS {name}" for name, part in later.items())
-            )
-            same_key = " AND ".join(f"{part} <=> {name}" for name, part in later.items())
-            rows = rows.join(changes, F.expr(f"{same_key} AND {COMMIT} < _later"), "anti")
-        return rows.drop(COMMIT, DELETED)
+        head = self._written_head()
+        return self._read_commits(head.base, head, keys)
+
+    def read_after(self, mark: datetime | None) -> DataFrame:
+        """The rows ingested strictly after ``mark``. Folders of older rows are not even listed."""
+        if mark is None:
+            return self.read()
+        newer = self._read_unseen(lambda commit: commit.mark is None or commit.mark <= mark)
+        return ingested_after(newer, mark)
+
+    def read_since(self, version: str | None) -> DataFrame:
+        """The rows written since ``version``. A rewrite of the table has written all of them."""
+        return self._read_unseen(lambda commit: commit.version == version)
 
     def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The rows of an append-only table, and those appended later, as a stream."""
@@ -137,11 +156,16 @@ class Table:
         """Make ``rows`` the table's data and schema, and return their number."""
         return self._publish(rows, notes or {}, whole=True)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
-        """Add ``rows``, creating the table if it is missing, and return their number."""
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, merge_schema: bool = False
+    ) -> int:
+        """Add ``rows``, creating the table if it is missing, and return their number.
+
+        With ``merge_schema``, a column that only one side has is null in the rows of the other.
+        """
         if self.key:
             raise ValueError(f"{self.name} has a key; upsert into it")
-        return self._publish(rows, notes or {}, whole=not self.exists())
+        return self._publish(rows, notes or {}, whole=not self.exists(), merge_schema=merge_schema)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Let ``rows`` take the place of all stored rows of their keys, and return their number.
@@ -158,8 +182,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it needs no join."""
-        if len(self.commits()) > 1:
-            if not self.key:
+        head = self._written_head()
+        if head.number > head.base:
+            if not head.key:
                 raise ValueError(f"{self.name} is append-only; streams would read a rewrite twice")
             self.replace(self.read())
 
@@ -181,40 +206,81 @@ class Table:
             number += 1
         return self._commit(number) if number else _UNWRITTEN
 
+    def _written_head(self) -> Commit:
+        head = self._head()
+        if head is _UNWRITTEN:
+            raise FileNotFoundError(f"table {self.path} has not been built")
+        return head
+
     def _commit(self, number: int) -> Commit:
         if number not in self._commits:
             record = self._storage.read_text(f"{self._folder(number)}/_commit.json")
             self._commits[number] = Commit(**json.loads(record))
         return self._commits[number]
 
-    def _scan(self, commits: Sequence[Commit], keys: DataFrame | None) -> DataFrame:
-        schema = StructType.fromJson(commits[-1].schema)
-        reader = self.spark.read.schema(schema.add(DELETED, "boolean").add(COMMIT, "integer"))
-        folders = [self._folder(commit.number) for commit in commits]
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows if keys is None else with_keys(rows, keys)
+    def _read_unseen(self, is_seen: Callable[[Commit], bool]) -> DataFrame:
+        """The rows of the commits that follow the last one a reader has seen."""
+        head = self._written_head()
+        if is_seen(head):
+            return self._read_commits(head.number, head).limit(0)
+        first = head.number
+        while first > head.base and not is_seen(self._commit(first - 1)):
+            first -= 1
+        return self._read_commits(first, head)
+
+    def _read_commits(self, first: int, head: Commit, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the commits from ``first`` to ``head`` that no later one has replaced."""
+        schema = StructType.fromJson(head.schema).add(DELETED, "boolean").add(COMMIT, "integer")
+
+        def scan(start: int) -> DataFrame:
+            folders = map(self._folder, range(start, head.number + 1))
+            found = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            return found if keys is None else with_keys(found, keys)
+
+        rows = scan(first)
+        if head.key:
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        if head.key and first < head.number:
+            later = {f"_later_{place}": part for place, part in enumerate(head.key)}
+            changes = scan(first + 1).selectExpr(
+                f"{COMMIT} AS _later", *(f"{part} AS {name}" for name, part in later.items())
+            )
+            same_key = " AND ".join(f"{part} <=> {name}" for name, part in later.items())
+            rows = rows.join(changes, F.expr(f"{same_key} AND {COMMIT} < _later"), "anti")
+        return rows.drop(COMMIT, DELETED)
 
-    def _publish(self, rows: DataFrame, notes: Notes, whole: bool) -> int:
-        head = self._head()
+    def _schema_with(self, offered: StructType, merge: bool) -> StructType:
+        """The table's schema once it has taken rows of the ``offered`` one, if they fit."""
+        stored = self.schema
+        misfits = {c.simpleString() for c in stored} ^ {c.simpleString() for c in offered}
+        added = [column for column in offered if column.name not in stored.names]
+        if merge:
+            lacking = [column for column in stored if column.name not in offered.names]
+            misfits -= {column.simpleString() for column in added + lacking}
+        if misfits:
+            raise ValueError(f"rows do not fit {self.name}: {', '.join(sorted(misfits))}")
+        return StructType([*stored, *added])
+
+    def _publish(
+        self, rows: DataFrame, notes: Notes, whole: bool, merge_schema: bool = False
+    ) -> int:
+        head, version = self._head(), uuid.uuid4().hex
         schema = StructType([column for column in rows.schema if column.name != DELETED])
         if not whole:
-            offered, schema = schema, StructType.fromJson(head.schema)
-            misfits = {c.simpleString() for c in schema} ^ {c.simpleString() for c in offered}
-            if misfits:
-                raise ValueError(f"rows do not fit {self.name}: {', '.join(sorted(misfits))}")
-
-        measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
-        observation = Observation()
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.observe(observation, F.count("*").alias("_rows"), *measures).write.parquet(pending)
-        measured = dict(observation.get)
-        written = measured.pop("_rows")
-        has_news = any(head.notes.get(n) != note for n, note in notes.items() if n not in measured)
+            schema = self._schema_with(schema, merge_schema)
+
+        pending = f"{self.path}/_pending-{version}"
+        measures = {name: note for name, note in notes.items() if isinstance(note, Column)}
+        written, mark, measured = _write_and_measure(rows, pending, measures)
+        has_news = any(head.notes.get(n) != note for n, note in notes.items() if n not in measures)
         if whole or written or has_news:
+            marks = [mark] if whole else [mark, head.mark_micros]
             commit = Commit(
                 number=head.number + 1,
+                version=version,
                 base=head.number + 1 if whole else head.base,
                 rows=written,
+                mark_micros=max((micros for micros in marks if micros is not None), default=None),
                 key=self._key or head.key,
                 schema=schema.jsonValue(),
                 notes={**head.notes, **notes, **measured},
@@ -223,3 +289,20 @@ class Table:
             self._storage.rename_folder(pending, self._folder(commit.number))
             self._commits[commit.number] = commit
         return written
+
+
+def _write_and_measure(
+    rows: DataFrame, folder: str, measures: Mapping[str, Column]
+) -> tuple[int, int | None, dict]:
+    """Write rows, and return their number, their mark and the measures from that same pass."""
+    has_cursor = (CURSOR, "timestamp") in rows.dtypes
+    mark = f"max(unix_micros({CURSOR}))" if has_cursor else "bigint(NULL)"
+    observation = Observation()
+    rows.observe(
+        observation,
+        F.expr("count(*) AS _rows"),
+        F.expr(f"{mark} AS _mark"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    ).write.parquet(folder)
+    measured = dict(observation.get)
+    return measured.pop("_rows"), measured.pop("_mark"), measured

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, LISTINGS
-from lodgehouse.functions.money import booking_revenue, is_cancelled
+from lodgehouse.functions.money import TOTALS, booking_totals
+from lodgehouse.operators.frames import union_all
+from lodgehouse.operators.incremental import latest_per_key, superseding_rows
 from lodgehouse.operators.joins import lookup, with_keys, without_keys
 from lodgehouse.plans import models
+from lodgehouse.plans.marts import with_listing_and_host
 from lodgehouse.plans.warehouse import GOLD, SILVER, Warehouse
-from lodgehouse.session import cached
+from lodgehouse.scratch import cached
 from lodgehouse.sources.tables import DELETED, Notes, Table
-from lodgehouse.streaming.flows import append_flow, has_applied, run_flow, superseding_rows
+from lodgehouse.streaming.flows import append_flow, has_applied, run_flow
 
 
 def drop_resends(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
@@ -41,15 +44,13 @@ def drop_resends(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
 def enrich_bookings(
     warehouse: Warehouse, raw_bookings: DataFrame, listings: DataFrame, hosts: DataFrame
 ) -> Table:
-    """Append every arriving booking record with its listing and host from the given current rows."""
+    """Append every arriving booking record with its listing and host from these current rows."""
     table = warehouse.table("enriched_bookings", SILVER)
-    context = models.listings_with_hosts(
-        listings.select("listing_id", "host_id", "city", "property_type"),
-        hosts.select("host_id", "is_superhost"),
-    )
     bookings = models.refined(models.typed(raw_bookings, BOOKINGS), BOOKINGS)
     bookings = bookings.select("booking_id", "listing_id", "ingested_at", "total_amount")
-    append_flow(bookings, table, lambda batch: lookup(batch, context, ["listing_id"]))
+    listings = listings.select("listing_id", "host_id", "city", "property_type")
+    hosts = hosts.select("host_id", "is_superhost")
+    append_flow(bookings, table, lambda batch: with_listing_and_host(batch, listings, hosts))
     return table
 
 
@@ -59,30 +60,30 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
     A version that becomes current adds its contribution and withdraws that of the version it
     replaces, so a batch never needs to add up the stored bookings again.
     """
-    state = warehouse.table("daily_revenue_bookings", SILVER, [BOOKINGS.key])
+    key = [BOOKINGS.key]
+    state = warehouse.table("daily_revenue_bookings", SILVER, key)
     totals = warehouse.table("daily_revenue", GOLD)
 
-    def new_totals(winners: DataFrame) -> DataFrame:
-        columns = ", ".join(winners.drop("replaced").columns)
-        signed = winners.selectExpr(f"stack(2, 1L, struct({columns}), -1L, replaced) AS (sign, row)")
-        signed = models.refined(signed.where("row IS NOT NULL").select("sign", "row.*"), BOOKINGS)
-        entries = signed.select(
-            "booking_date",
-            F.col("sign").alias("bookings"),
-            (F.col("sign") * is_cancelled().cast("int")).alias("cancelled_bookings"),
-            (F.col("sign").cast("tinyint") * booking_revenue()).alias("revenue"),
-        )
-        if totals.exists():
-            entries = entries.unionByName(totals.read())
-        sums = [F.sum(name).alias(name) for name in entries.columns[1:]]
-        return entries.groupBy("booking_date").agg(*sums).where("bookings > 0")
+    def record(winners: DataFrame, replaced: DataFrame, notes: Notes) -> None:
+        # The totals go first: their change can only be told while the state is the old one.
+        if not has_applied(totals, notes):
+            entries = [_daily_totals(winners, sign=1), _daily_totals(replaced, sign=-1)]
+            if totals.exists():
+                entries.append(totals.read())
+            sums = (F.sum(name).alias(name) for name in TOTALS)
+            amended = union_all(entries).groupBy("booking_date").agg(*sums)
+            totals.replace(amended.where("bookings > 0"), notes)
+        state.upsert(winners, notes)
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        with superseding_rows(batch, state, BOOKINGS.recency) as found, cached(found) as winners:
-            # The totals go first: their change can only be told while the state is the old one.
-            if not has_applied(totals, notes):
-                totals.replace(new_totals(winners), notes)
-            state.upsert(winners.drop("replaced"), notes)
+        with cached(latest_per_key(batch, key, BOOKINGS.recency)) as newest:
+            if not state.exists():
+                record(newest, newest.limit(0), notes)
+                return
+            stored = state.read(newest.select(*key))
+            with cached(superseding_rows(newest, stored, key, BOOKINGS.recency)) as winners:
+                replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
+                record(winners.drop("replaced"), replaced, notes)
 
     run_flow(models.typed(raw_bookings, BOOKINGS), state, apply)
     return totals
@@ -111,8 +112,9 @@ def hold_early_bookings(
     def review(bookings: DataFrame, listings: DataFrame) -> DataFrame:
         due = bookings.selectExpr(*pair, "arrived_at AS booking_arrived_at", "false AS was_held")
         if held.exists():
-            again = held.read(bookings.select(*pair)).union(held.read(listings.select("listing_id")))
-            due = due.unionByName(again.selectExpr(*pair, "booking_arrived_at", "true AS was_held"))
+            sent_again = held.read(bookings.select(*pair))
+            known = sent_again.union(held.read(listings.select("listing_id")))
+            due = due.unionByName(known.selectExpr(*pair, "booking_arrived_at", "true AS was_held"))
             due = due.groupBy(*pair).agg(
                 F.min("booking_arrived_at").alias("booking_arrived_at"),
                 F.bool_or("was_held").alias("was_held"),
@@ -137,3 +139,9 @@ def hold_early_bookings(
     both = booked.select(*pair, "ingested_at").unionByName(listed, allowMissingColumns=True)
     run_flow(both.where("listing_id IS NOT NULL"), held, apply)
     return held
+
+
+def _daily_totals(bookings: DataFrame, sign: int) -> DataFrame:
+    """What typed bookings add to the totals of each date or, with the sign -1, take from them."""
+    per_date = models.refined(bookings, BOOKINGS).groupBy("booking_date").agg(*booking_totals())
+    return per_date.withColumns({name: F.col(name) * sign for name in TOTALS})

@@ -17,7 +17,8 @@ from lodgehouse.streaming.flows import history_flow, latest_flow
 def apply_to_current(warehouse: Warehouse, entity: Entity, feed: DataFrame) -> DataFrame:
     """Apply new changes, and return each record that its last change has not deleted."""
     table = warehouse.table(f"{entity.name}_feed_current", SILVER, [entity.key])
-    latest_flow(feed.select(*entity.fields, "updated_at", "change_seq", "op"), table, ["change_seq"])
+    changes = feed.select(*entity.fields, "updated_at", "change_seq", "op")
+    latest_flow(changes, table, ["change_seq"])
     return table.read().where("op != 'delete'").drop("op")
 
 

@@ -7,24 +7,31 @@ where batches are cut.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.operators.incremental import latest_per_key
+from lodgehouse.operators import history, ordered
+from lodgehouse.operators.frames import small_frame
+from lodgehouse.operators.incremental import CURSOR, latest_per_key, superseding_rows
 from lodgehouse.operators.joins import lookup
-from lodgehouse.operators.ordered import with_next
-from lodgehouse.session import cached, small_frame
+from lodgehouse.scratch import cached
+from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.tables import Notes, Table
 
 BATCH_ID = "batch_id"
 
 
+def last_batch_id(table: Table) -> int | None:
+    """The number of the last micro-batch that a table has taken, if there was any."""
+    return table.notes.get(BATCH_ID)
+
+
 def has_applied(table: Table, batch_notes: Notes) -> bool:
     """Whether a table already holds the effect of the micro-batch with these notes."""
-    return table.exists() and table.notes.get(BATCH_ID, -1) >= batch_notes[BATCH_ID]
+    last = last_batch_id(table)
+    return last is not None and last >= batch_notes[BATCH_ID]
 
 
 def run_flow(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Notes], object]) -> None:
@@ -34,6 +41,11 @@ def run_flow(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Notes]
     in the same commit as its rows, so a batch that Spark replays after a failure is skipped. The
     checkpoint lies inside the table's folder, as neither is of use without the other.
     """
+    checkpoint = f"{table.path}/_checkpoint"
+    storage = Storage(table.spark, table.path)
+    if last_batch_id(table) is not None and not storage.exists(checkpoint):
+        # Spark would count its batches from 0 again, and new ones would be taken for replays.
+        raise FileNotFoundError(f"{table.name} has lost its checkpoint {checkpoint}")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         notes = {BATCH_ID: batch_id}
@@ -42,7 +54,7 @@ def run_flow(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Notes]
 
     query = (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -51,7 +63,7 @@ def run_flow(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Notes]
     finally:
         query.stop()
     if not table.exists():
-        apply(small_frame(table.spark, [], stream.schema.toDDL()), {BATCH_ID: -1})
+        apply(small_frame(table.spark, [], stream.schema.toDDL()), {BATCH_ID: None})
 
 
 def append_flow(
@@ -70,27 +82,23 @@ def append_flow(
 
 def latest_flow(stream: DataFrame, table: Table, order: Sequence[str]) -> None:
     """Keep the row that is greatest in ``order`` for each key of the table (SCD type 1)."""
+    run_flow(stream, table, lambda batch, notes: upsert_latest(table, batch, order, notes))
 
-    def apply(batch: DataFrame, notes: Notes) -> None:
-        with superseding_rows(batch, table, order) as winners:
-            table.upsert(winners.drop("replaced"), notes)
-
-    run_flow(stream, table, apply)
 
+def upsert_latest(
+    table: Table, batch: DataFrame, order: Sequence[str], notes: Notes | None = None
+) -> None:
+    """Upsert each key's greatest row in ``order``, unless the stored one is at least as great.
 
-@contextmanager
-def superseding_rows(batch: DataFrame, table: Table, order: Sequence[str]) -> Iterator[DataFrame]:
-    """The batch rows that become current, with ``replaced``, the stored row as a struct or null."""
-    key = table.key
-    newest = latest_per_key(batch, key, order)
-    if not table.exists():
-        yield newest.withColumn("replaced", F.lit(None).cast(batch.schema))
+    The table is not read at all for a batch that comes after everything in it, the usual case.
+    """
+    newest = latest_per_key(batch, table.key, order)
+    if not table.exists() or (order[0] == CURSOR and _is_after(batch, table)):
+        table.upsert(newest, notes)
         return
     with cached(newest):
-        stored = table.read(newest.select(*key)).select(*key, F.struct("*").alias("replaced"))
-        replaced = F.col("replaced")
-        is_greater = F.struct(*order) > F.struct(*(replaced[name].alias(name) for name in order))
-        yield lookup(newest, stored, key, nulls_match=True).where(replaced.isNull() | is_greater)
+        stored = table.read(newest.select(*table.key))
+        table.upsert(superseding_rows(newest, stored, table.key, order).drop("replaced"), notes)
 
 
 def history_flow(
@@ -106,23 +114,40 @@ def history_flow(
     key. That is just the open version, unless the change is late and splits an interval.
     """
     key, sequence = table.key
-    end = next(iter(closing))
-    copied = [name for name in closing.values() if name != sequence]
+    end = F.col(next(iter(closing)))
+    copied = list(closing.values())
+
+    def store(linked: DataFrame, notes: Notes) -> None:
+        closed = {name: F.col("next")[source] for name, source in closing.items()}
+        table.upsert(linked.withColumns(closed).drop("next"), notes)
 
     def link_and_store(changes: DataFrame, notes: Notes) -> None:
-        with cached(latest_per_key(changes, [key, sequence], ties or [sequence])) as versions:
-            linked = with_next(versions, [key], sequence, copied)
-            closed = {name: F.col("next")[source] for name, source in closing.items()}
-            table.upsert(linked.withColumns(closed).drop("next"), notes)
+        versions = latest_per_key(changes, [key, sequence], ties or [sequence])
+        if sequence == CURSOR:
+            # A key has one version per load at most. Any other sequence has no such bound.
+            store(history.with_next(versions, key, copied), notes)
+            return
+        with cached(versions):
+            store(ordered.with_next(versions, [key], sequence, copied[1:]), notes)
+
+    def reaches(earliest: Column) -> Column:
+        return end.isNull() | (end >= earliest)
 
     def apply(batch: DataFrame, notes: Notes) -> None:
         if not table.exists():
             link_and_store(batch, notes)
             return
         with cached(batch.groupBy(key).agg(F.min(sequence).alias("_earliest"))) as touched:
-            reaches_batch = F.col(end).isNull() | (F.col(end) >= F.col("_earliest"))
-            stored = table.read(touched.select(key))
-            reopened = lookup(stored, touched, [key], "semi", where=reaches_batch)
+            # The batch's earliest change overall drops most closed versions before any shuffle.
+            overall = touched.agg(F.min("_earliest")).scalar()
+            stored = table.read(touched.select(key)).where(reaches(overall))
+            reopened = lookup(stored, touched, [key], "semi", where=reaches(F.col("_earliest")))
             link_and_store(batch.unionByName(reopened.drop(*closing)), notes)
 
     run_flow(stream, table, apply)
+
+
+def _is_after(batch: DataFrame, table: Table) -> bool:
+    """Whether every row of the batch was ingested after all rows of the table."""
+    mark = table.high_water_mark
+    return mark is not None and batch.where(F.col(CURSOR) <= F.lit(mark)).isEmpty()

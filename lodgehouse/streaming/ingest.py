@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, ENTITIES, RESCUED_DATA
+from lodgehouse.operators.frames import labelled_union, small_frame
 from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.csv_files import open_csv, stream_lines, with_audit_columns
 from lodgehouse.sources.tables import Notes, Table
-from lodgehouse.streaming.flows import BATCH_ID, run_flow
+from lodgehouse.streaming.flows import last_batch_id, run_flow
 
 
 def ingest_files(
@@ -21,9 +22,9 @@ def ingest_files(
 ) -> None:
     """Append the records of the files that no earlier run has read, then stop.
 
-    A file is known by its path, so rewriting it under the same name adds nothing. The first run
-    stores ``fields`` as the table's all-text schema, and later runs keep to the stored one. Values
-    that do not fit it go to ``_rescued_data`` instead of failing the load.
+    A file is known by its path, so rewriting it under the same name adds nothing. A new table
+    gets ``fields`` as its all-text schema; one that exists, from an earlier run or a one-off load,
+    keeps its own. Values that do not fit go to ``_rescued_data`` instead of failing the load.
     """
     stamp = ingested_at or datetime.now(UTC)
     if table.exists():
@@ -31,7 +32,8 @@ def ingest_files(
 
     def apply(lines: DataFrame, notes: Notes) -> None:
         with open_csv(lines) as files:
-            table.append(with_audit_columns(files.records(fields), stamp), notes)
+            records = with_audit_columns(files.records(fields), stamp)
+            table.append(records, notes, merge_schema=True)
 
     run_flow(stream_lines(table.spark, folder), table, apply)
 
@@ -54,14 +56,25 @@ def ingest_tables(
     return side_by_side(warehouse.spark, ingest, names, at_once)
 
 
-def ingest_progress(table: Table, ingested_at: datetime) -> DataFrame:
-    """One row on what the run with this stamp added to a table, and the table's last batch."""
-    added = table.read().where(F.col("ingested_at") == F.lit(ingested_at))
-    last_batch = table.notes.get(BATCH_ID, -1)
-    return added.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count_distinct("source_file").alias("files"),
-        F.count("*").alias("added_rows"),
-        F.count(RESCUED_DATA).alias("rescued_rows"),
-        F.lit(last_batch if last_batch >= 0 else None).cast("bigint").alias("last_batch_id"),
+def ingest_progress(tables: Sequence[Table], ingested_at: datetime) -> DataFrame:
+    """Per table: the files and rows that the run with this stamp added, and the last batch."""
+
+    def added(table: Table) -> DataFrame:
+        recent = table.read_after(ingested_at - timedelta.resolution)
+        of_this_run = recent.where(F.col("ingested_at") == F.lit(ingested_at))
+        return of_this_run.select("source_file", RESCUED_DATA)
+
+    counts = {
+        "files": F.count_distinct("source_file"),
+        "added_rows": F.count("*"),
+        "rescued_rows": F.count(RESCUED_DATA),
+    }
+    rows = labelled_union({table.name: added(table) for table in tables}, "table_name")
+    counted = rows.groupBy("table_name").agg(*(count.alias(name) for name, count in counts.items()))
+    batches = small_frame(
+        rows.sparkSession,
+        [(table.name, last_batch_id(table)) for table in tables],
+        "table_name string, last_batch_id bigint",
     )
+    progress = batches.join(counted, "table_name", "left").fillna(0, list(counts))
+    return progress.select("table_name", *counts, "last_batch_id")

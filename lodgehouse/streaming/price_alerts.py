@@ -9,9 +9,9 @@ from lodgehouse.entities import LISTINGS
 from lodgehouse.operators.history import with_previous
 from lodgehouse.plans import models
 from lodgehouse.plans.warehouse import GOLD, SILVER, Warehouse
-from lodgehouse.session import cached
+from lodgehouse.scratch import cached
 from lodgehouse.sources.tables import DELETED, Notes, Table
-from lodgehouse.streaming.flows import run_flow, superseding_rows
+from lodgehouse.streaming.flows import run_flow, upsert_latest
 
 
 def price_jumps(versions: DataFrame, factor: float = 2.0) -> DataFrame:
@@ -42,8 +42,7 @@ def price_alerts(warehouse: Warehouse, raw_listings: DataFrame, factor: float =
     alerts = warehouse.table("price_alerts", GOLD, ["listing_id"])
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        with superseding_rows(batch, versions, LISTINGS.recency) as winners:
-            versions.upsert(winners.drop("replaced"))
+        upsert_latest(versions, batch, LISTINGS.recency)
         if not alerts.exists():
             alerts.upsert(price_jumps(versions.read(), factor), notes)
             return

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lodgehouse.plans.warehouse import Warehouse
-from lodgehouse.session import configure
+from lodgehouse.session import STARTUP_SETTINGS, configure
 from lodgehouse.sources.storage import Storage
 from tests import awkward_data
 from tests.support import data_folder
@@ -13,10 +13,11 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **STARTUP_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from lodgehouse.analytics import amounts, price_index, sketches
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.queries import exploration, reports
 from lodgehouse.queries.statements import with_shared_views
-from lodgehouse.session import small_frame
 from tests.support import at, in_order, rows_of, run_sql, smallest_connected
 
 

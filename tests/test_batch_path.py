@@ -8,8 +8,9 @@ from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.operators.history import ComparedColumns
 from lodgehouse.operators.incremental import DuplicateKeyError
 from lodgehouse.plans import models, repairs
-from lodgehouse.plans.batch import BatchPipeline, merge_batch, with_descendants
+from lodgehouse.plans.batch import BatchPipeline, merge_batch, with_ancestors, with_descendants
 from lodgehouse.plans.fact_refresh import IncrementalFacts
+from lodgehouse.plans.marts import FACT_BOOKINGS
 from lodgehouse.queries.inputs import SCHEDULE, before_cutoff
 from lodgehouse.queries.statements import statement
 from lodgehouse.sources.datasets import Dataset
@@ -31,7 +32,8 @@ def load_listings(spark, pipeline):
     """A function that runs one load of listing records through staging, silver and a snapshot."""
 
     def load(day, *records):
-        pipeline.update_staging(LISTINGS, raw_frame(spark, LISTINGS, [r | {"day": day} for r in records]))
+        rows = raw_frame(spark, LISTINGS, [record | {"day": day} for record in records])
+        pipeline.update_staging(LISTINGS, rows)
         pipeline.update_silver(LISTINGS)
         pipeline.take_snapshot(LISTINGS, ComparedColumns(LISTINGS.tracked, at(day)))
 
@@ -39,7 +41,7 @@ def load_listings(spark, pipeline):
 
 
 def versions_of(pipeline):
-    return {table.name: table.version for table, _ in [*pipeline.models(), *pipeline.snapshots()]}
+    return {table.name: table.version for table in [*pipeline.models(), *pipeline.snapshots()]}
 
 
 def test_a_listing_that_moves_keeps_one_current_row_and_all_its_versions(pipeline, load_listings):
@@ -51,8 +53,9 @@ def test_a_listing_that_moves_keeps_one_current_row_and_all_its_versions(pipelin
         {"listing_id": "1", "city": "BERGEN", "created_at": "2024-06-01 10:16"},
         {"listing_id": "501"},
     )
-    assert rows_of(pipeline.silver(LISTINGS).read(), "listing_id", "city") == [(1, "BERGEN"), (501, None)]
-    assert rows_of(pipeline.snapshot(LISTINGS).read(), "listing_id", "valid_from", "valid_to", "city") == [
+    current, history = pipeline.silver(LISTINGS).read(), pipeline.snapshot(LISTINGS).read()
+    assert rows_of(current, "listing_id", "city") == [(1, "BERGEN"), (501, None)]
+    assert rows_of(history, "listing_id", "valid_from", "valid_to", "city") == [
         (1, at("2025-01-01"), at("2025-01-02"), "Oslo"),
         (1, at("2025-01-02"), at("2025-01-03"), "Bergen"),
         (1, at("2025-01-03"), None, "BERGEN"),
@@ -70,13 +73,45 @@ def test_snapshots_ignore_untracked_columns_but_not_a_value_turning_null(pipelin
     ]
 
 
-def test_empty_tables_take_everything_and_later_runs_only_rows_above_the_mark(pipeline, load_listings):
+def test_an_empty_table_takes_all_rows_and_then_only_later_ones(pipeline, load_listings):
     load_listings("2025-01-01")
     load_listings("2025-01-02", {"listing_id": "1"})
     load_listings("2025-01-02", {"listing_id": "2"})
     assert rows_of(pipeline.silver(LISTINGS).read(), "listing_id") == [(1,)]
 
 
+def test_a_backdated_snapshot_is_refused(spark, pipeline, load_listings):
+    load_listings("2025-01-05", {"listing_id": "1", "city": "Oslo"})
+    moved = raw_frame(spark, LISTINGS, [{"listing_id": "1", "city": "Molde", "day": "2025-01-06"}])
+    pipeline.build({LISTINGS: moved}, with_ancestors("silver_listings"))
+    with pytest.raises(Exception, match="cannot be dated before"):
+        pipeline.take_snapshot(LISTINGS, ComparedColumns(LISTINGS.tracked, at("2025-01-04")))
+    assert rows_of(pipeline.snapshot(LISTINGS).read(), "city", "valid_to") == [("Oslo", None)]
+
+
+def test_tracking_another_column_compares_the_unchanged_rows_again(pipeline, load_listings):
+    load_listings("2025-01-01", {"listing_id": "1", "property_type": "Flat"})
+    load_listings("2025-01-02", {"listing_id": "1", "property_type": "Loft"})
+    wider = ComparedColumns([*LISTINGS.tracked, "property_type"], at("2025-01-03"))
+    pipeline.take_snapshot(LISTINGS, wider)
+    assert rows_of(pipeline.snapshot(LISTINGS).read(), "valid_from", "property_type") == [
+        (at("2025-01-01"), "Flat"),
+        (at("2025-01-03"), "Loft"),
+    ]
+
+
+def test_a_full_refresh_reads_below_the_mark_but_keeps_to_withdrawals(spark, pipeline):
+    days = {"1": "2025-01-03", "2": "2025-01-02", "3": "2025-01-01"}
+    log = raw_frame(spark, LISTINGS, [{"listing_id": key, "day": day} for key, day in days.items()])
+    selected = with_ancestors("silver_listings")
+    pipeline.build({LISTINGS: log.where("listing_id = '1'")}, selected)
+    repairs.withdraw_load(pipeline, LISTINGS, log, date(2025, 1, 2))
+    pipeline.build({LISTINGS: log}, selected)
+    assert rows_of(pipeline.silver(LISTINGS).read(), "listing_id") == [(1,)]
+    pipeline.build({LISTINGS: log}, selected, full_refresh=True)
+    assert rows_of(pipeline.silver(LISTINGS).read(), "listing_id") == [(1,), (3,)]
+
+
 def test_strict_typing_fails_on_text_that_does_not_convert(spark):
     rows = raw_frame(spark, BOOKINGS, [{"nights_booked": "3.0", "day": "2025-01-01"}])
     assert rows_of(models.typed(rows, BOOKINGS), "nights_booked") == [(None,)]
@@ -119,7 +154,7 @@ def test_a_batch_with_a_repeated_key_is_refused(pipeline, raw):
     pipeline.update_staging(BOOKINGS, raw[BOOKINGS])
     with pytest.raises(DuplicateKeyError):
         merge_batch(pipeline.staging(BOOKINGS), models.typed(raw[BOOKINGS], BOOKINGS))
-    assert pipeline.staging(BOOKINGS).version == 1
+    assert len(pipeline.staging(BOOKINGS).commits()) == 1
 
 
 def test_a_merge_stores_the_rows_that_it_returns(pipeline, raw):
@@ -128,6 +163,15 @@ def test_a_merge_stores_the_rows_that_it_returns(pipeline, raw):
     assert_same_table(merged.drop("action"), pipeline.staging(BOOKINGS).read())
 
 
+def test_a_merge_raises_the_mark_so_that_older_raw_rows_cannot_undo_it(spark, pipeline):
+    days = ["2025-01-01", "2025-01-02", "2025-01-03"]
+    first, second, third = (raw_frame(spark, HOSTS, [{"host_id": "1", "day": d}]) for d in days)
+    pipeline.update_staging(HOSTS, first)
+    merge_batch(pipeline.staging(HOSTS), models.typed(third, HOSTS))
+    pipeline.update_staging(HOSTS, first.union(second))
+    assert rows_of(pipeline.staging(HOSTS).read(), "ingested_at") == [(at(days[2]),)]
+
+
 def test_refreshed_facts_equal_a_full_rebuild(pipeline, raw):
     facts = IncrementalFacts(pipeline)
     for run in SCHEDULE:
@@ -136,7 +180,7 @@ def test_refreshed_facts_equal_a_full_rebuild(pipeline, raw):
             facts.rebuild()
         changes = facts.refresh()
         assert changes.isEmpty() == (run.number == 1)
-        rebuilt = pipeline.mart(models.FACT_BOOKINGS).read().where("booking_id IS NOT NULL")
+        rebuilt = pipeline.mart(FACT_BOOKINGS).read().where("booking_id IS NOT NULL")
         assert_same_table(facts.table.read(), rebuilt)
 
 
@@ -165,6 +209,19 @@ def test_a_withdrawn_load_stays_withdrawn_even_if_it_had_been_superseded(spark,
     assert rows_of(pipeline.staging(LISTINGS).read(), "city") == [(days[0],)]
 
 
+def test_snapshots_follow_a_withdrawal_and_backfills_leave_it_out(spark, pipeline, load_listings):
+    records = [{"listing_id": "1", "city": day, "day": day} for day in ("2025-01-01", "2025-01-02")]
+    for record in records:
+        load_listings(record["day"], record)
+    log, history = raw_frame(spark, LISTINGS, records), pipeline.snapshot(LISTINGS)
+    repairs.withdraw_load(pipeline, LISTINGS, log, date(2025, 1, 2))
+    load_listings("2025-01-03")
+    assert rows_of(history.read().where("valid_to IS NULL"), "city") == [("2025-01-01",)]
+    assert history.read().count() == 3
+    repairs.backfill_snapshot(pipeline, LISTINGS, log)
+    assert rows_of(history.read(), "city", "valid_to") == [("2025-01-01", None)]
+
+
 def test_a_promoted_column_stays_filled_in_later_runs(pipeline, raw, folders):
     pipeline.update_staging(LISTINGS, before_cutoff(raw[LISTINGS]))
     pipeline.update_silver(LISTINGS)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.learning import cancellations, demand, prices, segments
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.queries import reports
 from lodgehouse.queries.inputs import current_rows
 from lodgehouse.queries.statements import with_shared_views
-from lodgehouse.session import small_frame
 from tests.support import assert_same_table, data_folder, rows_of, run_sql
 
 

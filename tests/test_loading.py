@@ -50,7 +50,8 @@ def test_a_large_file_is_read_in_pieces_under_its_one_header(spark, tmp_path, se
 
 def test_unknown_and_surplus_values_are_rescued(spark, tmp_path):
     content = "host_id,Host_Name,note,note\n1,Ann,x,y,,z\n2,,,\n"
-    records = csv_files.read_csv(spark, drop_files(tmp_path, {"a.csv": content}), list(HOSTS.fields))
+    folder = drop_files(tmp_path, {"a.csv": content})
+    records = csv_files.read_csv(spark, folder, list(HOSTS.fields))
     (_, rescued), (_, nothing) = rows_of(records, "host_id", "_rescued_data")
     expected = [("Host_Name", "Ann"), ("note", "x"), ("note", "y"), ("_c5", "z")]
     assert json.loads(rescued, object_pairs_hook=list) == expected
@@ -59,12 +60,17 @@ def test_unknown_and_surplus_values_are_rescued(spark, tmp_path):
 
 
 def test_an_export_replaces_data_and_schema(warehouse, tmp_path):
-    first = {"hosts/a.csv": "id,name\n1,Ann\n", "hosts/b.csv": "id,age\n2,30\n", "tags.csv": "tag\nx"}
+    first = {
+        "hosts/a.csv": "id,name\n1,Ann\n",
+        "hosts/b.csv": "id,age\n2,30\n",
+        "tags.csv": "tag\nx",
+    }
     loads.load_exports(warehouse, drop_files(tmp_path / "first", first), MONDAY)
     hosts = warehouse.table("hosts", SOURCE)
     assert rows_of(hosts.read(), "id", "name", "age") == [("1", "Ann", None), ("2", None, "30")]
 
-    loads.load_exports(warehouse, drop_files(tmp_path / "second", {"hosts/c.csv": "key\n3"}), TUESDAY)
+    second = {"hosts/c.csv": "key\n3"}
+    loads.load_exports(warehouse, drop_files(tmp_path / "second", second), TUESDAY)
     assert hosts.read().columns == ["key", "ingested_at", "source_file"]
     assert rows_of(hosts.read()) == [("3", TUESDAY, "c.csv")]
     assert rows_of(warehouse.table("tags", SOURCE).read()) == [("x", MONDAY, "tags.csv")]
@@ -72,8 +78,8 @@ def test_an_export_replaces_data_and_schema(warehouse, tmp_path):
 
 def test_an_export_keeps_header_names_that_spark_would_confuse(warehouse, tmp_path):
     files = {"odd/a.csv": "city,City,a.b `c`,source_file,\nOslo,Bø,1,f,😀\nOslo\n", "none/x.bak": ""}
-    summary = loads.export_summary(loads.load_exports(warehouse, drop_files(tmp_path / "in", files)))
-    assert rows_of(summary) == [
+    tables = loads.load_exports(warehouse, drop_files(tmp_path / "in", files))
+    assert rows_of(loads.export_summary(tables)) == [
         ("odd", "", 2, 1, 1, 1),
         ("odd", "City", 2, 1, 1, 2),
         ("odd", "a.b `c`", 2, 1, 1, 1),
@@ -137,6 +143,21 @@ def test_a_stopped_ingest_neither_loses_nor_repeats_a_file(warehouse, tmp_path,
 def test_tables_are_ingested_apart_and_report_their_progress(warehouse, tmp_path):
     files = {"hosts/a.csv": "host_id\n1\n2,x", "hosts/b.csv": "host_id\n", "listings/a.bak": "x"}
     landing = drop_files(tmp_path / "in", files)
-    hosts, listings = ingest_tables(warehouse, landing, ["hosts", "listings"], MONDAY)
-    assert rows_of(ingest_progress(hosts, MONDAY)) == [("hosts", 1, 2, 1, 0)]
-    assert rows_of(ingest_progress(listings, MONDAY)) == [("listings", 0, 0, 0, None)]
+    tables = ingest_tables(warehouse, landing, ["hosts", "listings"], MONDAY)
+    progress = ingest_progress(tables, MONDAY)
+    assert rows_of(progress) == [("hosts", 1, 2, 1, 0), ("listings", 0, 0, 0, None)]
+
+
+def test_one_raw_table_takes_an_export_then_drops_then_an_append(warehouse, tmp_path):
+    export = {"hosts.csv": "host_id,host_name\n1,Ann"}
+    loads.load_exports(warehouse, drop_files(tmp_path / "export", export), MONDAY)
+    drop = {"hosts/a.csv": "host_id,mood\n2,calm"}
+    ingest_tables(warehouse, drop_files(tmp_path / "landing", drop), ["hosts"], TUESDAY)
+    increment = drop_files(tmp_path / "increment", {"b.csv": "host_id,response_rate\n3,90"})
+    loads.append_increments(warehouse, HOSTS, increment, WEDNESDAY)
+    stored = warehouse.raw(HOSTS).read()
+    assert rows_of(stored, "host_id", "host_name", "response_rate", "_rescued_data") == [
+        ("1", "Ann", None, None),
+        ("2", None, None, '{"mood":"calm"}'),
+        ("3", None, "90", None),
+    ]

@@ -8,7 +8,7 @@ import pytest
 
 from lodgehouse.operators import history, incremental, joins, ordered
 from lodgehouse.operators.components import connected_components
-from lodgehouse.session import small_frame
+from lodgehouse.operators.frames import small_frame
 from tests.support import at, in_order, rows_of, smallest_connected
 
 START = at("2025-01-01")
@@ -67,7 +67,7 @@ def test_salted_lookup_equals_a_left_join(spark, settings):
     rows = spark.range(3000).selectExpr("id", key)
     table = spark.range(1000).selectExpr("nullif(id, 2) AS key", "-id AS value")
     expected = rows.join(table, "key", "left").select("id", "key", "value")
-    assert rows_of(joins.salted_lookup(rows, table, "key", "id")) == rows_of(expected)
+    assert rows_of(joins.salted_lookup(rows, table, ["key"])) == rows_of(expected)
 
 
 def test_as_of_join_finds_the_valid_version_in_short_and_long_histories(spark):
@@ -82,7 +82,8 @@ def test_as_of_join_finds_the_valid_version_in_short_and_long_histories(spark):
     probes = small_frame(spark, events, "id int, moment timestamp")
 
     def valid(key, moment):
-        return max((start for start in starts.get(key, []) if moment and start <= moment), default=None)
+        begun = [start for start in starts.get(key, []) if moment and start <= moment]
+        return max(begun, default=None)
 
     expected = in_order((key, moment, valid(key, moment)) for key, moment in events)
     assert rows_of(joins.as_of_join(probes, intervals, "id", "moment")) == expected
@@ -107,7 +108,7 @@ def test_with_next_is_the_same_sliced_or_not(spark, groups, max_window_rows):
     rows = [(name, place, None) for name, places in groups.items() for place in places]
     frame = small_frame(spark, rows, "name string, place int, note string")
     linked = ordered.with_next(frame, ["name"], "place", ["note"], max_window_rows)
-    expected = [(name, *step) for name, places in groups.items() for step in pairwise([*places, None])]
+    expected = [(name, *step) for name in groups for step in pairwise([*groups[name], None])]
     assert rows_of(linked.selectExpr("name", "place", "next.place AS after")) == in_order(expected)
 
 

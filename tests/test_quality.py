@@ -3,28 +3,31 @@
 import pytest
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.plans import models
 from lodgehouse.quality import checks, quarantine, reconcile
-from lodgehouse.session import small_frame
 from lodgehouse.sources.datasets import Dataset
 from tests.support import assert_same_table, raw_frame, rows_of
 
 
 def test_all_key_tests_run_and_all_errors_are_raised_together(spark):
     dirty = small_frame(spark, [(1,), (1,), (1,), (2,), (None,), (None,)], "id int")
-    report = checks.key_tests({"dirty": dirty, "clean": dirty.where("id = 2")})
+    tables = {"dirty": dirty, "clean": dirty.where("id = 2")}
+    report = checks.key_tests(checks.table_statistics(tables))
     assert rows_of(report) == [
         ("clean", "not_null", "id", 0, "pass"),
         ("clean", "unique", "id", 0, "pass"),
         ("dirty", "not_null", "id", 2, "error"),
         ("dirty", "unique", "id", 1, "error"),
     ]
-    with pytest.raises(checks.DataTestError, match="not_null on dirty.id: 2; unique on dirty.id: 1"):
+    findings = "not_null on dirty.id: 2; unique on dirty.id: 1"
+    with pytest.raises(checks.DataTestError, match=findings):
         checks.raise_on_errors(report)
 
 
 def test_low_amounts_warn_but_do_not_fail(spark, caplog):
-    records = [{"booking_amount": text, "day": "2025-01-01"} for text in (" 199.99", "200", "x", None)]
+    amounts = [" 199.99", "200", "x", None]
+    records = [{"booking_amount": text, "day": "2025-01-01"} for text in amounts]
     raw = raw_frame(spark, BOOKINGS, records)
     assert rows_of(checks.warn_of_low_amounts(raw), "booking_amount") == [(" 199.99",)]
     checks.raise_on_errors(checks.low_amount_test(raw))
@@ -39,7 +42,8 @@ def test_every_row_is_either_clean_or_quarantined(spark, warehouse, folders):
     clean, held = quarantine.split_convertible(warehouse, HOSTS, raw)
     assert clean.read().count() > 0
     assert held.read().schema == raw.schema
-    assert_same_table(clean.read().union(models.typed(held.read(), HOSTS)), models.typed(raw, HOSTS))
+    reunited = clean.read().union(models.typed(held.read(), HOSTS))
+    assert_same_table(reunited, models.typed(raw, HOSTS))
 
 
 def test_strict_validation_fails_before_touching_the_clean_table(spark, warehouse):
@@ -70,6 +74,6 @@ def test_comparing_paths_counts_repeats_and_keeps_the_differing_rows(spark, ware
     batch = small_frame(spark, [(1, None), (2, "b"), (2, "b"), (3, "c"), (None, "x")], schema)
     stream = small_frame(spark, [(1, None), (2, "b"), (3, "C")], schema)
     differences = warehouse.table("differences")
-    counts = reconcile.compare_paths(batch, stream.selectExpr("text", "id", "0 AS own"), "id", differences)
-    assert rows_of(counts) == [(4, 3, 2, 1)]
+    reordered = stream.selectExpr("text", "id", "0 AS own")
+    assert reconcile.compare_paths(batch, reordered, "id", differences) == [4, 3, 2, 1]
     assert rows_of(differences.read()) == [(2, "b", 1), (3, "C", -1), (3, "c", 1)]

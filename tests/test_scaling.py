@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS
 from lodgehouse.operators.joins import lookup, salted_lookup
-from lodgehouse.plans.batch import BatchPipeline, ingested_after
-from lodgehouse.queries import data_quality, exploration, reports
+from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
 from lodgehouse.queries.inputs import before_cutoff, raw_rows
-from lodgehouse.session import scratch_path
+from lodgehouse.queries.statements import statement
+from lodgehouse.scratch import scratch_path
+from tests.support import assert_same_table, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,7 +47,7 @@ def test_salting_spreads_a_hot_key(spark, skewed, settings):
     settings({"spark.sql.shuffle.partitions": "32"})
     table = spark.range(80_000).selectExpr("id AS key", "-id AS value")
     assert largest_share(skewed.join(table, "key", "left")) > 0.5
-    assert largest_share(salted_lookup(skewed, table, "key", "id")) < 0.1
+    assert largest_share(salted_lookup(skewed, table, ["key"])) < 0.1
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(skewed, settings):
@@ -61,18 +63,39 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(skewed, setting
 
 
 @pytest.mark.parametrize(
-    ("query", "key"), [(exploration.latest_per_key, "booking_id"), (reports.top_listings_per_city, "country")]
+    ("query", "key"),
+    [(exploration.latest_per_key, "booking_id"), (reports.top_listings_per_city, "country")],
 )
 def test_rows_per_group_are_limited_before_the_shuffle(spark, folders, plan_of, query, key):
-    assert re.search(rf"WindowGroupLimit \[{key}.*Partial", plan_of(query(spark, folders["sample"])))
+    plan = plan_of(query(spark, folders["sample"]))
+    assert re.search(rf"WindowGroupLimit \[{key}.*Partial", plan)
 
 
-def test_the_high_water_mark_reaches_the_scan_of_an_upserted_table(spark, folders, warehouse, plan_of):
+def test_newly_staged_rows_are_read_by_one_filtered_scan(spark, folders, warehouse, plan_of):
     pipeline, raw = BatchPipeline(warehouse), raw_rows(spark, folders["sample"], BOOKINGS)
-    for visible in (before_cutoff(raw), raw):
-        pipeline.update_staging(BOOKINGS, visible)
-    plan = plan_of(ingested_after(pipeline.staging(BOOKINGS).read(), 10**15))
+    pipeline.update_staging(BOOKINGS, before_cutoff(raw))
+    mark = pipeline.staging(BOOKINGS).high_water_mark
+    pipeline.update_staging(BOOKINGS, raw)
+    plan = plan_of(pipeline.staging(BOOKINGS).read_after(mark))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(ingested_at", plan)
+    assert not re.search("Join|Exchange", plan)
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (batch_path.fact_bookings, "fact_bookings"),
+        (batch_path.one_big_table, "one_big_table"),
+        (batch_path.listings_snapshot, "listings_snapshot"),
+        (stream_path.stream_enrich_bookings, "enriched_bookings"),
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(
+    spark, folders, settings, data, query, name
+):
+    settings(NO_BROADCAST)
+    assert_same_table(query(spark, folders[data]), run_sql(folders[data], statement(name)))
 
 
 @pytest.mark.parametrize(

@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS
-from lodgehouse.plans.models import FACT_BOOKINGS, ONE_BIG_TABLE
+from lodgehouse.operators.frames import small_frame
+from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality.expectations import expectation_log
 from lodgehouse.queries.inputs import current_rows
 from lodgehouse.queries.statements import statement
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.tables import Table
 from lodgehouse.streaming import bookings, change_feed
-from lodgehouse.streaming.flows import append_flow
+from lodgehouse.streaming.flows import BATCH_ID, append_flow, upsert_latest
 from lodgehouse.streaming.price_alerts import price_alerts
 from tests.support import assert_same_table, at, raw_frame, rows_of, run_sql
 
@@ -80,7 +82,8 @@ def test_change_feed_history(warehouse, feed, check):
 
     values = ["listing_id", "change_seq", "host_id", "city", "price_per_night"]
     versions = feed(job, "listings_feed_history")
-    check(versions.select(*values, "valid_from", "valid_to", "end_seq", "deleted"), "change_feed_history")
+    validity = ["valid_from", "valid_to", "end_seq", "deleted"]
+    check(versions.select(*values, *validity), "change_feed_history")
 
 
 def test_drop_resends(warehouse, feed, check):
@@ -109,7 +112,8 @@ def test_daily_revenue(warehouse, feed, check):
 
 def test_hold_early_bookings(warehouse, feed, check):
     def job(data):
-        return bookings.hold_early_bookings(warehouse, *data.raw_streams(BOOKINGS, LISTINGS).values())
+        streams = data.raw_stream(BOOKINGS), data.raw_stream(LISTINGS)
+        return bookings.hold_early_bookings(warehouse, *streams)
 
     check(feed(job, "listing_arrivals", "early_bookings").read(), "early_bookings")
 
@@ -129,6 +133,24 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse):
     assert [commit.rows for commit in copy.commits()] == [1, 1, 1]
 
 
+def test_a_table_without_its_checkpoint_is_refused_rather_than_left_behind(spark, warehouse):
+    source, copy = warehouse.table("source"), warehouse.table("copy")
+    source.append(spark.range(1))
+    copy.append(spark.range(1), {BATCH_ID: 4})
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        append_flow(source.read_stream(), copy)
+
+
+def test_a_batch_that_arrives_in_order_does_not_read_the_table(spark, warehouse, monkeypatch):
+    table = warehouse.table("t", key=["id"])
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        for day in ("2025-01-01", "2025-01-02"):
+            batch = small_frame(spark, [(1, at(day))], "id int, ingested_at timestamp")
+            upsert_latest(table, batch, ["ingested_at"])
+    assert rows_of(table.read()) == [(1, at("2025-01-02"))]
+
+
 def test_a_late_change_splits_its_interval_and_does_not_become_current(spark, warehouse):
     source, pipeline = warehouse.table("source"), StreamPipeline(warehouse)
     for day in ("2025-01-01", "2025-01-03", "2025-01-02"):

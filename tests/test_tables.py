@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lodgehouse.operators.frames import small_frame
 from lodgehouse.plans.warehouse import GOLD
-from lodgehouse.session import small_frame
 from lodgehouse.sources import tables
 from lodgehouse.sources.storage import Storage
-from tests.support import in_order, rows_of
+from tests.support import at, in_order, rows_of
 
 
 @pytest.fixture
@@ -17,6 +17,11 @@ def frame(spark):
     return lambda *rows: small_frame(spark, rows, "id int, text string")
 
 
+def reopened(table):
+    """The table as a new process would find it."""
+    return tables.Table(table.spark, table.path)
+
+
 def test_a_table_goes_to_its_layer_or_else_the_default_one(warehouse):
     assert warehouse.table("t", GOLD).path == f"{warehouse.root}/gold/t"
     assert warehouse.table("t").path == f"{warehouse.root}/default/t"
@@ -32,7 +37,7 @@ def test_replace_changes_data_and_schema_but_not_earlier_readers(warehouse, fram
     table.replace(frame((1, "a")))
     earlier = table.read()
     table.replace(earlier.selectExpr("id + 1 AS other"))
-    assert warehouse.table("t").read().columns == ["other"]
+    assert reopened(table).read().columns == ["other"]
     assert rows_of(table.read()) == [(2,)]
     assert rows_of(earlier) == [(1, "a")]
     assert table.unused_folders() == [f"{table.path}/table_commit=1"]
@@ -56,7 +61,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse, monkeypa
         table.upsert(small_frame(spark, batch, "id int, text string, _deleted boolean"))
         expected |= {key: None if deleted else text for key, text, deleted in batch}
         live = in_order((key, text) for key, text in expected.items() if text)
-        assert rows_of(warehouse.table("t").read()) == live
+        assert rows_of(reopened(table).read()) == live
         assert len(table.commits()) <= 4
 
     wanted = small_frame(spark, [(None,), (3,), (3,), (4,)], "id int")
@@ -74,11 +79,55 @@ def test_an_upsert_writes_only_its_own_rows(warehouse, frame):
     assert [commit.rows for commit in table.commits()] == [100, 1]
 
 
+def test_merging_schemas_fills_the_columns_that_one_side_lacks(warehouse, frame):
+    table = warehouse.table("t")
+    table.append(frame((1, "a")))
+    table.append(frame((2, "b")).withColumnRenamed("text", "note"), merge_schema=True)
+    with pytest.raises(ValueError, match="id:int, id:string"):
+        table.append(frame((3, "c")).selectExpr("text AS id"), merge_schema=True)
+    assert rows_of(table.read(), "id", "text", "note") == [(1, "a", None), (2, None, "b")]
+
+
+def test_newer_rows_are_read_without_opening_older_folders(spark, warehouse):
+    def load(day, *keys):
+        rows = [(key, at(f"2025-01-0{day}")) for key in keys]
+        table.upsert(small_frame(spark, rows, "id int, ingested_at timestamp"))
+        return table.version, table.high_water_mark
+
+    table = warehouse.table("t", key=["id"])
+    version, mark = load(2, *range(10))
+    load(4, 1, 2)
+    load(3, 2)
+    assert load(1, 3)[1] == at("2025-01-04")
+
+    newer = [(1, at("2025-01-04")), (2, at("2025-01-03"))]
+    assert rows_of(table.read_after(mark)) == newer
+    assert rows_of(table.read_since(version)) == [*newer, (3, at("2025-01-01"))]
+    assert not any("table_commit=1" in path for path in table.read_after(mark).inputFiles())
+    assert table.read_after(table.high_water_mark).isEmpty()
+    assert table.read_since(table.version).isEmpty()
+
+    table.compact()
+    assert rows_of(table.read_after(mark)) == newer
+    assert table.read_since(version).count() == 10
+
+
+def test_sql_sees_current_rows_by_table_name_and_takes_parameters(warehouse, frame):
+    table = warehouse.table("stays", GOLD, ["id"])
+    table.upsert(frame((1, "a"), (2, "b")))
+    table.upsert(frame((2, "c")))
+    warehouse.table("unrelated").append(frame())
+    assert [table.name for table in warehouse.tables()] == ["unrelated", "stays"]
+    found = warehouse.sql("SELECT text FROM Stays WHERE id >= :least", {"least": 2})
+    assert rows_of(found) == [("c",)]
+    assert not warehouse.spark.catalog.dropTempView("unrelated")
+
+
 def test_notes_are_measured_and_stay_in_force(warehouse, frame):
     table = warehouse.table("t")
     table.append(frame((1, "a"), (7, "b")), {"top": F.max("id"), "owner": "ops"})
     table.append(frame((3, "c")), {"top": F.max("id")})
-    assert warehouse.table("t").notes == {"top": 3, "owner": "ops"}
+    assert reopened(table).notes == {"top": 3, "owner": "ops"}
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(warehouse, frame, stop_before):
