@@ -50,16 +50,16 @@ def low_amounts_by_city(bookings: DataFrame, listings: DataFrame, one_in: int =
     reached = running_total(counts, PLACE, "booking_amount", "count", "through")
     wanted = placed.groupBy(*PLACE).agg(F.expr(f"(count(*) + {one_in - 1}) DIV {one_in} AS k"))
     is_kth = F.expr("through - count < k AND k <= through")
-    thresholds = lookup(reached, wanted, PLACE, "semi", nulls_match=True, where=is_kth)
+    thresholds = lookup(reached, wanted, PLACE, "semi", null_safe=PLACE, where=is_kth)
     thresholds = thresholds.select(*PLACE, F.col("booking_amount").alias("threshold"))
     is_low = F.expr("booking_amount < threshold")
-    return lookup(placed, thresholds, PLACE, "inner", nulls_match=True, where=is_low)
+    return lookup(placed, thresholds, PLACE, "inner", null_safe=PLACE, where=is_low)
 
 
 def approx_amount_quantiles(
     bookings: DataFrame, listings: DataFrame, accuracy: int = 1000
 ) -> DataFrame:
-    """Amount quantiles per country, from mergeable sketches; ranks err by 1 / ``accuracy`` at most."""
+    """Amount quantiles per country, from sketches whose ranks err by 1 / ``accuracy`` at most."""
     placed = with_place(bookings.where("booking_amount IS NOT NULL"), listings)
     estimates = F.percentile_approx("booking_amount", list(QUANTILES.values()), accuracy)
     return placed.groupBy("country").agg(

@@ -63,7 +63,8 @@ def _normal_equations(versions: DataFrame) -> DataFrame:
     patterns = observations.groupBy("month", "months").agg(
         F.count("*").alias("listings"), F.sum("deviation").alias("deviation")
     )
-    return patterns.withColumn("other_month", F.explode("months")).groupBy("month", "other_month").agg(
+    cells = patterns.withColumn("other_month", F.explode("months"))
+    return cells.groupBy("month", "other_month").agg(
         F.sum(F.col("listings") / F.size("months")).alias("weight"),
         F.sum("listings").alias("listings"),
         F.sum("deviation").alias("deviation"),

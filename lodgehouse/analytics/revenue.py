@@ -98,18 +98,14 @@ def segment_cancellation_rates(
     )
 
 
-def revenue_restatement(before: DataFrame, now: DataFrame) -> DataFrame:
-    """Uncancelled bookings and revenue per month in two states of the bookings, and the change."""
-
-    def report(bookings: DataFrame, label: str) -> DataFrame:
-        return bookings.groupBy(month_start("booking_date").alias("month_start")).agg(
-            F.count_if(~is_cancelled()).alias(f"bookings_{label}"),
-            F.sum(booking_revenue()).alias(f"revenue_{label}"),
-        )
-
-    both = report(before, "before").unionByName(report(now, "now"), allowMissingColumns=True)
-    months = both.groupBy("month_start").agg(
-        *_sums("bookings_before", "bookings_now", "revenue_before", "revenue_now")
+def revenue_restatement(states: DataFrame) -> DataFrame:
+    """Uncancelled bookings and revenue per month in ``models.then_and_now``, and the change."""
+    now, stands = F.col("is_now"), ~is_cancelled()
+    months = states.groupBy(month_start("booking_date").alias("month_start")).agg(
+        F.count_if(~now & stands).alias("bookings_before"),
+        F.count_if(now & stands).alias("bookings_now"),
+        F.sum(F.when(~now, booking_revenue()).otherwise(0)).alias("revenue_before"),
+        F.sum(F.when(now, booking_revenue()).otherwise(0)).alias("revenue_now"),
     )
     months = months.withColumn("revenue_change", F.col("revenue_now") - F.col("revenue_before"))
     return _as_doubles(months, "revenue_before", "revenue_now", "revenue_change")

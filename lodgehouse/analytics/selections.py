@@ -39,7 +39,7 @@ def sort_with_rank(rows: DataFrame, column: str) -> DataFrame:
     ranks = ranks.selectExpr(column, "_through - _rows + 1 AS sort_rank")
     # Taken before the join, which brings equal values together.
     spread = rows.withColumn("_origin", F.spark_partition_id())
-    ranked = lookup(spread, ranks, [column], nulls_match=True)
+    ranked = lookup(spread, ranks, [column], null_safe=[column])
     return ranked.orderBy("sort_rank", "_origin").select("sort_rank", *rows.columns)
 
 
@@ -48,6 +48,11 @@ def preview(rows: DataFrame, key: str, count: int = 7) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).orderBy(key).limit(count)
 
 
+def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """All rows of the ``count`` smallest non-null keys, so a preview need not work on the rest."""
+    return lookup(rows, preview(rows.select(key).distinct(), key, count), [key], "semi")
+
+
 def trace_keys(layers: Mapping[str, DataFrame], key: str, values: Sequence) -> DataFrame:
     """The rows with the given keys from frames of equal columns, each with its ``table_name``."""
     return labelled_union(layers, "table_name").where(F.col(key).isin(list(values)))

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgehouse.entities import MAX_NIGHTS
 from lodgehouse.functions.columns import month_start
 from lodgehouse.functions.money import is_cancelled
 from lodgehouse.operators.joins import lookup
 
-# Longer bookings, such as 9999 nights, are placeholders rather than stays.
-MAX_NIGHTS = 365
-
 
 def stays(bookings: DataFrame) -> DataFrame:
-    """The standing bookings with ids and plausible dates, from ``booking_date`` to ``checkout_date``."""
+    """The standing bookings with ids and plausible dates, each with its ``checkout_date``."""
     plausible = bookings.where(~is_cancelled() & F.col("nights_booked").between(1, MAX_NIGHTS))
     checkout = F.date_add("booking_date", "nights_booked").alias("checkout_date")
     return plausible.select("booking_id", "listing_id", "booking_date", checkout).dropna()

@@ -18,12 +18,22 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def bookings_as_of(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each current booking with its listing and host as they were known when it was created."""
-    validity = ["valid_from", "valid_to"]
     listing_history = with_validity(listings, "listing_id").selectExpr(
-        "listing_id", "city", "price_per_night", "host_id", "valid_from AS listing_valid_from", *validity
+        "listing_id",
+        "valid_from",
+        "valid_to",
+        "city",
+        "price_per_night",
+        "host_id",
+        "valid_from AS listing_valid_from",
     )
     host_history = with_validity(hosts, "host_id").selectExpr(
-        "host_id", "is_superhost", "response_rate", "valid_from AS host_valid_from", *validity
+        "host_id",
+        "valid_from",
+        "valid_to",
+        "is_superhost",
+        "response_rate",
+        "valid_from AS host_valid_from",
     )
     created = bookings.select("booking_id", "listing_id", "created_at")
     with_listing = as_of_join(created, listing_history, "listing_id", "created_at")
@@ -38,7 +48,8 @@ def listings_month_end(listings: DataFrame, year: int) -> DataFrame:
     first = F.greatest(month_start("valid_from"), january)
     last = F.coalesce(F.add_months(month_start("valid_to"), -1), december)
     months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    states = with_validity(known, "listing_id").where(first <= last).withColumn("month_start", months)
+    lasting = with_validity(known, "listing_id").where(first <= last)
+    states = lasting.withColumn("month_start", months)
     return states.groupBy("month_start", "country", "city").agg(
         F.count("*").alias("listings"),
         F.sum("accommodates").alias("capacity"),

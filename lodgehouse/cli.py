@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
+from lodgehouse.entities import BOOKINGS, ENTITIES
 from lodgehouse.plans import end_to_end, loads, repairs
 from lodgehouse.plans.batch import MODEL_PARENTS, BatchPipeline, with_descendants
 from lodgehouse.plans.stream import StreamPipeline
-from lodgehouse.plans.warehouse import SOURCE, Warehouse
+from lodgehouse.quality import reconcile, rules
 from lodgehouse.quality.checks import DataTestError, raise_on_errors
 from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
 from lodgehouse.session import build_session
+from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming.ingest import ingest_progress, ingest_tables
 
 log = logging.getLogger("lodgehouse")
@@ -46,26 +49,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(options: Namespace) -> None:
     """Replace raw tables with full CSV exports, one subfolder or file per table."""
-    _print(loads.export_summary(loads.load_exports(_warehouse(options), options.folder)))
+    loaded = loads.load_exports(_warehouse(options), options.folder, options.at)
+    _print(loads.export_summary(loaded))
 
 
 def append(options: Namespace) -> None:
     """Append a folder of CSV increments to one raw table, and list any rejected files."""
-    _print(loads.append_increments(_warehouse(options), ENTITIES[options.entity], options.folder))
+    entity = ENTITIES[options.entity]
+    _print(loads.append_increments(_warehouse(options), entity, options.folder, options.at))
 
 
 def ingest(options: Namespace) -> None:
     """Append the files that are new in the landing folders to the raw tables."""
-    tables = ingest_tables(_warehouse(options), options.landing, options.tables, options.at)
-    _print(ingest_progress(tables, options.at))
+    ingested = ingest_tables(_warehouse(options), options.landing, options.tables, options.at)
+    _print(ingest_progress(ingested, options.at))
 
 
 def build(options: Namespace) -> None:
     """Upsert staging and silver from new raw rows, and rebuild the marts."""
     warehouse = _warehouse(options)
-    select = with_descendants(options.start) if options.start else MODEL_PARENTS
-    raw = {e: _raw(warehouse, e) for e in ENTITIES.values() if f"stg_{e.name}" in select}
-    BatchPipeline(warehouse).build(raw, select)
+    select = set(options.only).union(*map(with_descendants, options.start)) or MODEL_PARENTS
+    pipeline = BatchPipeline(warehouse, options.strict)
+    pipeline.build(warehouse.raw_logs(), select, options.full_refresh)
 
 
 def snapshot(options: Namespace) -> None:
@@ -76,7 +81,10 @@ def snapshot(options: Namespace) -> None:
 def test(options: Namespace) -> None:
     """Run the data tests on the stored tables."""
     warehouse = _warehouse(options)
-    _conclude(BatchPipeline(warehouse).test(_raw(warehouse, BOOKINGS)))
+    further = list(rules.BUSINESS_RULES) if options.business_rules else []
+    if options.snapshots:
+        further += rules.SNAPSHOT_TESTS
+    _conclude(BatchPipeline(warehouse).test(warehouse.raw(BOOKINGS), further=further))
 
 
 def run(options: Namespace) -> None:
@@ -88,28 +96,48 @@ def stream(options: Namespace) -> None:
     """Feed new raw rows through the stream path, whose tables lie in a second warehouse."""
     source = _warehouse(options)
     pipeline = StreamPipeline(Warehouse(source.spark, options.target))
-    pipeline.run({e: source.table(e.name, SOURCE).read_stream() for e in ENTITIES.values()})
+    pipeline.run({entity: raw.read_stream() for entity, raw in source.raw_logs().items()})
     _print(pipeline.expectations())
 
 
+def compare(options: Namespace) -> None:
+    """Count the rows in which the batch path and the stream path differ, and keep those rows."""
+    batched = BatchPipeline(_warehouse(options))
+    streamed = StreamPipeline(Warehouse(batched.spark, options.target))
+    _print(reconcile.path_parity(batched.warehouse, batched.models(), streamed.tables()))
+
+
 def withdraw(options: Namespace) -> None:
     """Take one day's faulty loads back out of staging and silver."""
-    warehouse, entity = _warehouse(options), ENTITIES[options.entity]
-    repairs.withdraw_load(BatchPipeline(warehouse), entity, _raw(warehouse, entity), options.day)
+    _repair(options, repairs.withdraw_load, options.day)
 
 
 def promote(options: Namespace) -> None:
     """Turn a rescued field into a typed column of the staging table."""
-    warehouse, entity = _warehouse(options), ENTITIES[options.entity]
-    repairs.promote_rescued_column(
-        BatchPipeline(warehouse), entity, _raw(warehouse, entity), options.column, options.type
-    )
+    _repair(options, repairs.promote_rescued_column, options.column, options.type)
 
 
 def backfill(options: Namespace) -> None:
     """Replace a snapshot with the history that the raw log holds, load by load."""
-    warehouse, entity = _warehouse(options), ENTITIES[options.entity]
-    repairs.backfill_snapshot(BatchPipeline(warehouse), entity, _raw(warehouse, entity))
+    _repair(options, repairs.backfill_snapshot)
+
+
+def compact(options: Namespace) -> None:
+    """Fold the upserts of all keyed tables in, and list the folders that are no longer read."""
+    for table in _warehouse(options).tables():
+        if table.key:
+            table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def tables(options: Namespace) -> None:
+    """List the stored tables with their numbers of rows."""
+    warehouse = _warehouse(options)
+    stored = {t.path.removeprefix(f"{warehouse.root}/"): t.read() for t in warehouse.tables()}
+    if not stored:
+        raise FileNotFoundError(f"there are no tables under {warehouse.root}")
+    _print(reconcile.row_counts(stored).orderBy("table_name"), len(stored))
 
 
 def show(options: Namespace) -> None:
@@ -118,13 +146,14 @@ def show(options: Namespace) -> None:
     _print(_warehouse(options).table(name, layer).read().where(options.where), options.rows)
 
 
+def sql(options: Namespace) -> None:
+    """Run a Spark SQL query that calls the stored tables by their names."""
+    _deliver(_warehouse(options).sql(options.statement, options.parameters), options)
+
+
 def query(options: Namespace) -> None:
-    """Run a ready-made query on a folder of raw Parquet tables."""
-    result = QUERIES[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _print(result, options.rows)
+    """Run a ready-made query on a warehouse's raw tables, or on a folder of Parquet tables."""
+    _deliver(QUERIES[options.name](build_session(), options.data, **options.parameters), options)
 
 
 def queries(_options: Namespace) -> None:
@@ -136,17 +165,11 @@ def queries(_options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lodgehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(action: Callable[[Namespace], None], *arguments: str) -> ArgumentParser:
-        sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        for name in arguments:
-            sub.add_argument(name, **known[name])
-        return sub
-
+    models = {"nargs": "+", "choices": list(MODEL_PARENTS), "default": [], "metavar": "model"}
+    flag = {"action": "store_true"}
     known = {
         "warehouse": {"help": "root folder of the warehouse"},
-        "target": {"help": "root folder for the stream path's tables"},
+        "target": {"help": "root folder of the stream path's tables"},
         "folder": {"help": "folder of CSV files"},
         "landing": {"help": "folder with one subfolder of CSV files per table"},
         "entity": {"choices": list(ENTITIES)},
@@ -154,29 +177,48 @@ def _parser() -> ArgumentParser:
         "column": {"help": "name of the field in _rescued_data"},
         "type": {"help": "its SQL type, such as int"},
         "table": {"help": "layer and name, such as gold.fact_bookings"},
+        "statement": {"help": "such as: SELECT * FROM obt WHERE nights_booked >= :nights"},
         "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command queries"},
-        "data": {"help": "folder that holds raw_bookings.parquet and its siblings"},
+        "data": {"help": "a warehouse, or a folder with raw_bookings.parquet and its siblings"},
         "--at": {"type": _instant, "default": datetime.now(UTC), "help": "stamp; default now"},
-        "--tables": {"nargs": "+", "choices": list(ENTITIES), "default": list(ENTITIES)},
-        "--start": {"choices": list(MODEL_PARENTS), "help": "only this model and those after it"},
+        "--tables": {"nargs": "+", "default": list(ENTITIES), "help": "names of the subfolders"},
+        "--only": {**models, "help": "just these models"},
+        "--start": {**models, "help": "these models and all that are built on them"},
+        "--full-refresh": {**flag, "help": "build from all rows, not just the new ones"},
+        "--strict": {**flag, "help": "fail on text that does not convert to its type"},
+        "--business-rules": {**flag, "help": "also test values, ranges and relationships"},
+        "--snapshots": {**flag, "help": "also test the history tables"},
+        "--parameters": {"type": _parameters, "default": {}, "help": 'such as {"nights": 3}'},
         "--where": {"default": "true", "help": "SQL condition"},
         "--rows": {"type": int, "default": 20, "help": "rows to print"},
         "--output": {"help": "new folder to write the whole result to, as Parquet"},
     }
-    command(load, "warehouse", "folder")
-    command(append, "warehouse", "entity", "folder")
+
+    def command(action: Callable[[Namespace], None], *arguments: str) -> ArgumentParser:
+        sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        sub.set_defaults(action=action)
+        for name in arguments:
+            sub.add_argument(name, **known[name])
+        return sub
+
+    command(load, "warehouse", "folder", "--at")
+    command(append, "warehouse", "entity", "folder", "--at")
     command(ingest, "warehouse", "landing", "--tables", "--at")
-    command(build, "warehouse", "--start")
+    command(build, "warehouse", "--only", "--start", "--full-refresh", "--strict")
     command(snapshot, "warehouse", "--at")
-    command(test, "warehouse")
+    command(test, "warehouse", "--business-rules", "--snapshots")
     command(run, "warehouse", "landing", "--at")
     command(stream, "warehouse", "target")
+    command(compare, "warehouse", "target")
     command(withdraw, "warehouse", "entity", "day")
     command(promote, "warehouse", "entity", "column", "type")
     with_history = [name for name, entity in ENTITIES.items() if entity.tracked]
     command(backfill, "warehouse").add_argument("entity", choices=with_history)
+    command(compact, "warehouse")
+    command(tables, "warehouse")
     command(show, "warehouse", "table", "--where", "--rows")
-    command(query, "name", "data", "--rows", "--output")
+    command(sql, "warehouse", "statement", "--parameters", "--rows", "--output")
+    command(query, "name", "data", "--parameters", "--rows", "--output")
     command(queries)
     return parser
 
@@ -186,18 +228,36 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _parameters(text: str) -> dict:
+    """Read a JSON object, taking text of the form 2025-10-14 for a date."""
+
+    def converted(value: object) -> object:
+        is_day = isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value)
+        return date.fromisoformat(value) if is_day else value
+
+    return {name: converted(value) for name, value in json.loads(text).items()}
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _raw(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    return warehouse.table(entity.name, SOURCE).read()
+def _repair(options: Namespace, repair: Callable[..., None], *arguments: object) -> None:
+    warehouse, entity = _warehouse(options), ENTITIES[options.entity]
+    repair(BatchPipeline(warehouse), entity, warehouse.raw(entity).read(), *arguments)
 
 
 def _print(report: DataFrame, rows: int = 100) -> None:
     report.show(rows, truncate=60)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _print(result, options.rows)
+
+
 def _conclude(test_report: DataFrame) -> None:
     _print(test_report.orderBy("table_name", "test_name"))
     raise_on_errors(test_report)

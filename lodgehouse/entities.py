@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from lodgehouse.functions.columns import (
     price_tag,
@@ -18,6 +18,23 @@ from lodgehouse.functions.columns import (
 RESCUED_DATA = "_rescued_data"
 AUDIT_COLUMNS = ("ingested_at", "source_file")
 
+BOOKING_STATUSES = ("pending", "confirmed", "cancelled")
+
+# Longer bookings, such as 9999 nights, are placeholders rather than stays.
+MAX_NIGHTS = 365
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A silver column: a function of some typed fields."""
+
+    function: Callable[..., Column]
+    inputs: tuple[str, ...]
+
+    def column(self) -> Column:
+        """The function applied to its inputs."""
+        return self.function(*self.inputs)
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
@@ -36,7 +53,7 @@ class Entity:
     name: str
     fields: Mapping[str, str]
     layout: tuple[str, ...]
-    derived: Mapping[str, Callable[[], Column]]
+    derived: Mapping[str, Derived]
     tracked: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     promoted: Mapping[str, str] = field(default_factory=dict)
@@ -46,6 +63,11 @@ class Entity:
         """The column that identifies a record."""
         return next(iter(self.fields))
 
+    @property
+    def typed_fields(self) -> list[str]:
+        """The delivered fields in the order in which typed tables hold them."""
+        return [name for name in self.layout if name in self.fields]
+
     @property
     def recency(self) -> list[str]:
         """Columns that order the rows of a key; the greatest row is the current one.
@@ -57,6 +79,23 @@ class Entity:
         others = [name for name in self.fields if name not in (self.key, *leading)]
         return [*leading, *others, *self.promoted]
 
+    def recency_for(self, columns: Collection[str]) -> list[str]:
+        """The leading part of ``recency`` that suffices to get some silver columns right.
+
+        Rows that tie on it agree in those columns, so it does not matter which of them wins.
+        """
+        needed = {"ingested_at", *columns}
+        for name in self.derived.keys() & needed:
+            needed.update(self.derived[name].inputs)
+        last = max(place for place, name in enumerate(self.recency) if name in needed)
+        return self.recency[: last + 1]
+
+    @property
+    def raw_schema(self) -> StructType:
+        """The columns of the raw log: the fields as text, then those that the loader adds."""
+        texts = [StructField(name, StringType()) for name in (*self.fields, RESCUED_DATA)]
+        return StructType(texts).add("ingested_at", TimestampType()).add("source_file", "string")
+
     @property
     def silver_columns(self) -> list[str]:
         """The columns of the silver table, in order."""
@@ -92,7 +131,7 @@ BOOKINGS = Entity(
         "booking_status",
         "created_at",
     ),
-    derived={"total_amount": partial(rounded_product, "nights_booked", "booking_amount")},
+    derived={"total_amount": Derived(rounded_product, ("nights_booked", "booking_amount"))},
     required=("booking_id", "listing_id"),
 )
 
@@ -125,7 +164,7 @@ LISTINGS = Entity(
         "price_per_night_tag",
         "created_at",
     ),
-    derived={"price_per_night_tag": partial(price_tag, "price_per_night")},
+    derived={"price_per_night_tag": Derived(price_tag, ("price_per_night",))},
     tracked=(
         "room_type",
         "city",
@@ -159,8 +198,8 @@ HOSTS = Entity(
         "created_at",
     ),
     derived={
-        "host_name": partial(underscore_name, "host_name"),
-        "response_rate_tag": partial(response_rate_tag, "response_rate"),
+        "host_name": Derived(underscore_name, ("host_name",)),
+        "response_rate_tag": Derived(response_rate_tag, ("response_rate",)),
     },
     tracked=("host_name", "is_superhost", "response_rate", "response_rate_tag"),
     required=("host_id",),

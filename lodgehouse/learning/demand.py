@@ -20,7 +20,7 @@ _PRIOR_BOOKINGS = 300
 def forecast_demand(
     bookings: DataFrame, listings: DataFrame, start: date, days: int = 28
 ) -> DataFrame:
-    """Forecast the bookings created on each of ``days`` days from ``start``, using earlier ones only.
+    """Forecast the bookings created on each of ``days`` days from ``start``, from earlier ones.
 
     A forecast is the product of the country's recent daily level, the seasonal step that it took
     at the same time a year ago, and the weekday's weight. Thin evidence is pulled toward no step
@@ -33,13 +33,14 @@ def forecast_demand(
     daily = lookup(per_listing, countries, ["listing_id"], "inner").groupBy("country", "offset")
     daily = daily.agg(F.sum("count").alias("count"))
 
+    per_weekday = [_bookings_where(F.pmod("offset", F.lit(7)) == day) for day in range(7)]
     fitted = daily.groupBy("country").agg(
         F.sum("count").alias("training_bookings"),
         (-F.min("offset")).alias("known_days"),
         _bookings_between(-_LEVEL_DAYS, 0).alias("recent"),
         _bookings_between(-_YEAR_DAYS - _LEVEL_DAYS, -_YEAR_DAYS).alias("year_ago_before"),
         _bookings_between(-_YEAR_DAYS, -_YEAR_DAYS + _LEVEL_DAYS).alias("year_ago_after"),
-        F.array(*(_bookings_where(F.pmod("offset", F.lit(7)) == d) for d in range(7))).alias("week"),
+        F.array(*per_weekday).alias("week"),
     )
     fitted = materialize(fitted, "demand-fit")
     common_shares = [
@@ -48,7 +49,7 @@ def forecast_demand(
     fitted = fitted.withColumn("common_week", fitted.agg(F.array(*common_shares)).scalar())
 
     level = F.col("recent") / F.least("known_days", F.lit(_LEVEL_DAYS))
-    step = (F.col("year_ago_after") + _PRIOR_BOOKINGS) / (F.col("year_ago_before") + _PRIOR_BOOKINGS)
+    step = F.expr(f"(year_ago_after + {_PRIOR_BOOKINGS}) / (year_ago_before + {_PRIOR_BOOKINGS})")
     season = F.when(F.col("known_days") >= _YEAR_DAYS + _LEVEL_DAYS, step).otherwise(1.0)
     weekday = F.col("ahead") % 7
     share = (F.get("week", weekday) + _PRIOR_BOOKINGS * F.get("common_week", weekday)) / (

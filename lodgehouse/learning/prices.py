@@ -53,7 +53,7 @@ def predict_prices(listings: DataFrame, holdout_every: int = 5) -> DataFrame:
     premium = F.sum(residual) / (F.count("*") + _CITY_PRIOR_LISTINGS)
     cities = fitted.where(is_training).groupBy(*_PLACE).agg(premium.alias("premium"))
     log_price = F.col("prediction") + F.coalesce("premium", F.lit(0.0))
-    return lookup(fitted, cities, _PLACE, nulls_match=True).select(
+    return lookup(fitted, cities, _PLACE, null_safe=_PLACE).select(
         "listing_id",
         "is_holdout",
         "price_per_night",

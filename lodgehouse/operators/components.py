@@ -36,7 +36,7 @@ def _smallest_below(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that end's smallest neighbour."""
     onward = _smallest_below(edges).withColumnRenamed("node", "root")
-    return lookup(edges, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+    return lookup(edges, onward, ["root"]).selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -49,5 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has that one edge and no other."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    degrees = ends.groupBy("id").agg(F.count("*").alias("edges"), F.bool_or("points").alias("points"))
+    degrees = ends.groupBy("id").agg(
+        F.count("*").alias("edges"), F.bool_or("points").alias("points")
+    )
     return degrees.where("points AND edges > 1").isEmpty()

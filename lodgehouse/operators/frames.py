@@ -27,3 +27,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled_union(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Stack frames behind a first column ``label`` that says which of them each row is from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the columns of ``schema`` that ``rows`` lack, as nulls."""
+    present = {name.lower() for name in rows.columns}
+    missing = [column for column in schema if column.name.lower() not in present]
+    if not missing:
+        return rows
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})

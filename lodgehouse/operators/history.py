@@ -118,3 +118,22 @@ def version_history(history: DataFrame, key: str, values: Sequence) -> DataFrame
     return history.where(F.col(key).isin(list(values))).withColumns(
         {"version_no": F.row_number().over(in_order), "is_current": F.col("valid_to").isNull()}
     )
+
+
+def keys_not_open_once(history: DataFrame, key: str) -> DataFrame:
+    """The keys that have no open version, or several: their number is ``open_versions``."""
+    counts = history.groupBy(key).agg(F.expr("count_if(valid_to IS NULL) AS open_versions"))
+    return counts.where("open_versions != 1")
+
+
+def misaligned_versions(history: DataFrame, key: str) -> DataFrame:
+    """The versions that have no length, or do not end exactly where the next one begins."""
+    linked = with_next(history, key, ["valid_from"], since="valid_from")
+    leaves_seam = "next IS NOT NULL AND NOT (valid_to <=> next.valid_from)"
+    return linked.where(f"valid_to <= valid_from OR {leaves_seam}").drop("next")
+
+
+def redundant_versions(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The versions that repeat the ``tracked`` values of the one before."""
+    compared = with_previous(history, key, tracked, since="valid_from")
+    return compared.where(F.col("previous") == F.struct(*tracked)).drop("previous")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,7 +70,26 @@ def superseding_rows(
     rivals = stored.select(*keys, F.struct("*").alias("replaced"))
     replaced = F.col("replaced")
     is_greater = F.struct(*order) > F.struct(*(replaced[name].alias(name) for name in order))
-    return lookup(batch, rivals, keys, nulls_match=True).where(replaced.isNull() | is_greater)
+    return lookup(batch, rivals, keys, null_safe=keys).where(replaced.isNull() | is_greater)
+
+
+def without_replaced(
+    rows: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    generation: str,
+    filled: Collection[str] = (),
+) -> DataFrame:
+    """The rows whose key no row of ``changes`` has with a higher ``generation``.
+
+    The parts of ``key`` are SQL expressions. Null equals null in them; naming those that are
+    always ``filled`` in ``rows`` lets Spark use buckets on them.
+    """
+    twins = {part: f"_changed_{place}" for place, part in enumerate([*key, generation])}
+    changed = changes.selectExpr(*(f"{part} AS {twin}" for part, twin in twins.items()))
+    same_key = (f"{part} {'=' if part in filled else '<=>'} {twins[part]}" for part in key)
+    is_replaced = " AND ".join([*same_key, f"{generation} < {twins[generation]}"])
+    return rows.join(changed, F.expr(is_replaced), "anti")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

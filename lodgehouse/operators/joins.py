@@ -6,21 +6,22 @@ it otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgehouse.functions.columns import all_of
+from lodgehouse.session import shuffle_partitions
 
 # ``salted_lookup`` spreads every key that holds at least this share of the rows.
 HOT_SHARE = 0.01
 
 # Salts land in partitions at random, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 8
+SALTS_PER_PARTITION = 16
 
-# ``as_of_join`` indexes the history of a key by day once it has more versions than this.
-SHORT_HISTORY = 32
+# ``as_of_join`` packs the history of a key into rows of at most this many versions.
+BLOCK_VERSIONS = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,38 +36,42 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     *,
-    nulls_match: bool = False,
+    null_safe: Collection[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table that has few rows per key, letting Spark split hot keys.
 
+    Null equals null in the ``null_safe`` columns of ``on``. ``where`` is a further join condition.
+
     Adaptive execution cuts an oversized partition of ``rows`` into pieces, but only if both sides
     come straight from a shuffle. A table just grouped by the join key would skip its shuffle and
     silently turn that off, so its keys pass through an expression that leaves them unchanged.
-    ``where`` is a further join condition.
     """
     twins = {name: f"_lookup_{name}" for name in on}
     derived = [f"greatest({name}, {name}) AS {twin}" for name, twin in twins.items()]
     right = table.selectExpr("*", *derived).drop(*on)
-    equals = "<=>" if nulls_match else "="
-    conditions = [F.expr(f"{name} {equals} {twin}") for name, twin in twins.items()]
+    equal = (f"{name} {'<=>' if name in null_safe else '='} {twin}" for name, twin in twins.items())
+    condition = F.expr(" AND ".join(equal))
     if where is not None:
-        conditions.append(where)
-    return rows.join(right, all_of(conditions), how).drop(*twins.values())
+        condition &= where
+    return rows.join(right, condition, how).drop(*twins.values())
+
 
+def with_keys(rows: DataFrame, keys: DataFrame, filled: Collection[str] = ()) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns; null equals null.
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns; null equals null."""
-    return lookup(rows, keys, keys.columns, "semi", nulls_match=True)
+    Naming the columns that are always ``filled`` in ``rows`` lets Spark use buckets on them.
+    """
+    return lookup(rows, keys, keys.columns, "semi", null_safe=set(keys.columns) - set(filled))
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return lookup(rows, keys, keys.columns, "anti", nulls_match=True)
+    return lookup(rows, keys, keys.columns, "anti", null_safe=keys.columns)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join with a key-unique table, spreading each hot key over all shuffle partitions.
+    """Left join with a key-unique table, spreading each hot key over its share of the partitions.
 
     A frequent-items sketch of fixed size names the hot keys, null included. Their rows are salted
     by their first column, which should be their id, and only their rows of ``table`` are repeated.
@@ -74,12 +79,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     A table that is small enough to broadcast needs no salt, as ``rows`` then stay where they are.
     """
     key_hash = f"xxhash64({', '.join(on)})"
-    hot_hashes = [] if fits_broadcast(table) else _frequent_values(rows, key_hash)
-    if not hot_hashes:
+    hot_shares = {} if fits_broadcast(table) else _frequent_values(rows, key_hash)
+    if not hot_shares:
         return lookup(rows, table, on)
 
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.expr(key_hash).isin(hot_hashes), salts).otherwise(1)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts_by_hash = F.map_from_arrays(
+        F.lit(list(hot_shares)).cast("array<bigint>"),
+        F.lit([math.ceil(share * salts) for share in hot_shares.values()]),
+    )
+    copies = F.coalesce(F.try_element_at(salts_by_hash, F.expr(key_hash)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), copies).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")
@@ -92,36 +101,32 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str) -> Data
     one. Without a valid version the columns are null; events are never lost or multiplied.
 
     A plain range join would test each event against its key's whole history, and the key with the
-    most events tends to have the longest. So closed versions of long histories are listed under
-    each day they touch, and an event meets only those of its own day.
+    most events tends to have the longest. So the history is packed into sorted blocks. An event
+    joins the one block that spans its time, and finds its version there by bisection.
     """
     values = [name for name in history.columns if name not in (key, "valid_from", "valid_to")]
-    is_long = F.count("*").over(Window.partitionBy(key)) > SHORT_HISTORY
-    versions = history.select(
-        key,
-        F.struct("valid_from", "valid_to", *values).alias("_version"),
-        (is_long & F.col("valid_to").isNotNull()).alias("_indexed"),
-    )
-    days = F.sequence(F.to_date("_version.valid_from"), F.to_date("_version.valid_to"))
-    by_key = versions.where("NOT _indexed").select(key, F.col("_version").alias("_by_key"))
-    by_day = versions.where("_indexed").select(
-        key, F.explode(days).alias("_day"), F.col("_version").alias("_by_day")
+    place = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
+    numbered = history.withColumn("_block", F.ceil(place / BLOCK_VERSIONS))
+    blocks = numbered.groupBy(key, "_block").agg(
+        F.min("valid_from").alias("_from"),
+        F.max_by("valid_to", "valid_from").alias("_to"),
+        F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *values))).alias("_all"),
     )
+    spans = F.expr(f"_from <= {at} AND ({at} < _to OR _to IS NULL)")
+    found = lookup(events, blocks, [key], where=spans).withColumn("_last", F.lit(0))
 
-    def covers(version: str) -> Column:
-        start, end = F.col(f"{version}.valid_from"), F.col(f"{version}.valid_to")
-        return (start <= F.col(at)) & (end.isNull() | (F.col(at) < end))
-
-    found = lookup(events, by_key, [key], where=covers("_by_key"))
-    found = found.withColumn("_day", F.to_date(at))
-    found = lookup(found, by_day, [key, "_day"], where=covers("_by_day"))
-    version = F.coalesce("_by_key", "_by_day")
-    return found.select(*events.columns, *(version[name].alias(name) for name in values))
+    step = BLOCK_VERSIONS
+    while step := step // 2:
+        has_begun = f"get(_all, _last + {step}).valid_from <= {at}"
+        found = found.withColumn("_last", F.expr(f"if({has_begun}, _last + {step}, _last)"))
+    valid = F.expr(f"if(get(_all, _last).valid_to <= {at}, NULL, get(_all, _last))")
+    found = found.withColumn("_valid", valid)
+    return found.select(*events.columns, *(f"_valid.{name}" for name in values))
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> list:
-    """The values that hold about ``HOT_SHARE`` of the rows or more, so a hundred at most."""
+def _frequent_values(rows: DataFrame, expression: str) -> dict:
+    """The values with about ``HOT_SHARE`` of the rows or more, a hundred at most, with shares."""
     most = round(1 / HOT_SHARE)
     sketch = F.expr(f"approx_top_k({expression}, {most}, {20 * most})")
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    return [value for value, count in frequent if count >= HOT_SHARE * total]
+    return {value: count / total for value, count in frequent if count >= HOT_SHARE * total}

@@ -51,7 +51,8 @@ def with_next(
     """
     wanted = F.struct(order, *columns)
     if rows.groupBy(*keys).count().where(F.col("count") > max_window_rows).isEmpty():
-        return rows.withColumn("next", F.lead(wanted).over(Window.partitionBy(*keys).orderBy(order)))
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return rows.withColumn("next", F.lead(wanted).over(in_order))
 
     sliced = _in_slices(rows, keys, order)
     piece = [*keys, "_slice"]
@@ -71,4 +72,4 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def _carry(sliced: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:
     crossing = carried.where("_carried IS NOT NULL")
-    return lookup(sliced, F.broadcast(crossing), piece, nulls_match=True)
+    return lookup(sliced, F.broadcast(crossing), piece, null_safe=piece)

@@ -7,7 +7,7 @@ and repeated, and a run without new rows changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -29,11 +29,13 @@ from lodgehouse.operators.incremental import (
 )
 from lodgehouse.plans import models
 from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
-from lodgehouse.plans.warehouse import BRONZE, GOLD, SILVER, SNAPSHOTS, Warehouse
-from lodgehouse.quality import checks
+from lodgehouse.quality.checks import DataTest, run_tests
+from lodgehouse.quality.rules import low_amount_test
+from lodgehouse.quality.statistics import key_tests, table_statistics
 from lodgehouse.scratch import materialize
 from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import BRONZE, GOLD, SILVER, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,9 @@ MODEL_PARENTS = {
     **{mart.name: {f"silver_{entity.name}" for entity in mart.inputs} for mart in MARTS},
 }
 
+# The models that take only new rows: staging and silver.
+UPSERTED_MODELS = frozenset(MODEL_PARENTS) - {mart.name for mart in MARTS}
+
 
 def with_ancestors(model: str) -> set[str]:
     """A model's name and the names of all models that it is built on."""
@@ -70,26 +75,31 @@ def with_descendants(model: str) -> set[str]:
 
 
 class BatchPipeline:
-    """The batch path's tables in one warehouse, and the steps that maintain them."""
+    """The batch path's tables in one warehouse, and the steps that maintain them.
+
+    If ``strict``, text that does not convert to its type fails staging instead of becoming null.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, strict: bool = False):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.table_sizes = warehouse.table("table_sizes")
-        self.test_results = warehouse.table("test_results")
+        self.strict = strict
+        self.table_sizes = warehouse.table("table_sizes", key=["tested_at"])
+        self.test_results = warehouse.table("test_results", key=["tested_at"])
 
     def staging(self, entity: Entity) -> Table:
         """The typed current rows of an entity."""
-        return self.warehouse.table(f"stg_{entity.name}", BRONZE, _merge_key(entity))
+        return self.warehouse.table(f"stg_{entity.name}", BRONZE, _merge_key(entity), bucketed=True)
 
     def silver(self, entity: Entity) -> Table:
         """The staged rows with their derived columns."""
-        return self.warehouse.table(f"silver_{entity.name}", SILVER, _merge_key(entity))
+        key = _merge_key(entity)
+        return self.warehouse.table(f"silver_{entity.name}", SILVER, key, bucketed=True)
 
     def snapshot(self, entity: Entity) -> Table:
         """The versions that snapshot runs have seen of the silver rows."""
         key = [entity.key, "valid_from"]
-        return self.warehouse.table(f"{entity.name}_snapshot", SNAPSHOTS, key)
+        return self.warehouse.table(f"{entity.name}_snapshot", SNAPSHOTS, key, bucketed=True)
 
     def mart(self, mart: Mart) -> Table:
         """A rebuilt gold table."""
@@ -115,7 +125,7 @@ class BatchPipeline:
     def run(self, raw: Mapping[Entity, RawLog], run_at: datetime | None = None) -> DataFrame:
         """Build all models, take the snapshots, run the data tests and return their report."""
         stamp = run_at or datetime.now(UTC)
-        self.build(raw, select=MODEL_PARENTS.keys() - {mart.name for mart in MARTS})
+        self.build(raw, UPSERTED_MODELS)
         together(self.spark, self.rebuild_marts, partial(self.take_snapshots, stamp))
         return self.test(raw[BOOKINGS], stamp)
 
@@ -144,7 +154,7 @@ class BatchPipeline:
 
         def stage(rows: DataFrame) -> DataFrame:
             standing = rows.where(~ingested_on(self.withdrawn_days(entity)))
-            return models.staged(standing, self.as_staged(entity))
+            return models.staged(standing, self.as_staged(entity), self.strict)
 
         _load(self.staging(entity), raw, stage, full_refresh)
 
@@ -192,20 +202,25 @@ class BatchPipeline:
         written = history.upsert(changes, notes)
         log.info("%s: opened or closed %d versions", history.name, written)
 
-    def test(self, raw_bookings: RawLog, tested_at: datetime | None = None) -> DataFrame:
-        """Run every data test on the stored tables, and return the report.
+    def test(
+        self,
+        raw_bookings: RawLog,
+        tested_at: datetime | None = None,
+        further: Sequence[DataTest] = (),
+    ) -> DataFrame:
+        """Test each model's key and the raw amounts, run any ``further`` tests, and report on all.
 
-        The report is added to ``test_results``, and the counts behind it to ``table_sizes``.
+        The report is kept in ``test_results``, and the counts behind it in ``table_sizes``.
         Failures never stop the tests. Pass the report to ``checks.raise_on_errors`` to act on it.
         """
         stamp = tested_at or datetime.now(UTC)
-        tested = self.models()
-        tables = [*tested, *filter(Table.exists, self.snapshots())]
-        sizes = checks.table_statistics({table.name: table.read() for table in tables})
-        sizes = _keep(self.table_sizes, sizes, stamp)
-        keys = checks.key_tests(sizes.where(F.col("table_name").isin([t.name for t in tested])))
-        amounts = checks.low_amount_test(_rows_after(raw_bookings, None))
-        return _keep(self.test_results, keys.unionByName(amounts), stamp)
+        stored = [*self.models(), *filter(Table.exists, self.snapshots())]
+        tables = {table.name: table.read() for table in stored}
+        sizes = _keep(self.table_sizes, table_statistics(tables), stamp)
+        of_keys = key_tests(sizes.where(F.col("table_name").isin(list(MODEL_PARENTS))))
+        tables["raw_bookings"] = _rows_after(raw_bookings, None)
+        others = run_tests([low_amount_test(), *further], tables)
+        return _keep(self.test_results, of_keys.unionByName(others), stamp)
 
 
 def merge_batch(target: Table, batch: DataFrame) -> DataFrame:
@@ -238,10 +253,10 @@ def _rows_after(source: RawLog, mark: datetime | None) -> DataFrame:
 
 
 def _keep(journal: Table, rows: DataFrame, tested_at: datetime) -> DataFrame:
-    """Append rows to a journal under their time, and return them as stored."""
-    before = journal.version
-    journal.append(rows.withColumn("tested_at", F.lit(tested_at)))
-    return journal.read_since(before).drop("tested_at")
+    """Store rows under their time, in place of those of an earlier attempt, and read them back."""
+    before, stamp = journal.version, F.lit(tested_at)
+    journal.upsert(rows.withColumn("tested_at", stamp))
+    return journal.read_since(before).where(F.col("tested_at") == stamp).drop("tested_at")
 
 
 def _merge_key(entity: Entity) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lodgehouse.entities import ENTITIES, Entity
 from lodgehouse.plans.batch import BatchPipeline
-from lodgehouse.plans.warehouse import Warehouse
+from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming.ingest import ingest_tables
 
 

@@ -11,8 +11,8 @@ from lodgehouse.entities import BOOKINGS, LISTINGS
 from lodgehouse.operators.joins import lookup
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.marts import fact_bookings
-from lodgehouse.plans.warehouse import GOLD
 from lodgehouse.sources.tables import Notes, Table
+from lodgehouse.sources.warehouse import GOLD
 
 
 def fact_changes(facts: DataFrame, new_facts: DataFrame, new_listings: DataFrame) -> DataFrame:
@@ -44,8 +44,9 @@ class IncrementalFacts:
     """
 
     def __init__(self, pipeline: BatchPipeline):
-        self.table = pipeline.warehouse.table("fact_bookings_incremental", GOLD, ["booking_id"])
-        self._last_changes = pipeline.warehouse.table("fact_bookings_changes", GOLD)
+        warehouse, key = pipeline.warehouse, [BOOKINGS.key]
+        self.table = warehouse.table("fact_bookings_incremental", GOLD, key, bucketed=True)
+        self._last_changes = warehouse.table("fact_bookings_changes", GOLD)
         self._bookings, self._listings = pipeline.silver(BOOKINGS), pipeline.silver(LISTINGS)
 
     def rebuild(self) -> None:

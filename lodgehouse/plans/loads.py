@@ -7,24 +7,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA, Entity
+from lodgehouse.entities import RESCUED_DATA, Entity
 from lodgehouse.operators.frames import labelled_union
-from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.quality.profiles import text_summary
 from lodgehouse.session import side_by_side
-from lodgehouse.sources.csv_files import open_csv, read_lines, with_audit_columns
+from lodgehouse.sources.csv_files import open_csv, read_lines
+from lodgehouse.sources.raw_tables import (
+    HEADER_COLUMNS,
+    column_names,
+    load_stamp,
+    stored_columns,
+    with_audit_columns,
+)
 from lodgehouse.sources.storage import Storage
-from lodgehouse.sources.tables import COMMIT, DELETED, Table
+from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import SOURCE, Warehouse
 
 log = logging.getLogger(__name__)
 
-HEADER_COLUMNS = "header_columns"
-
 
 def load_exports(
     warehouse: Warehouse, folder: str, ingested_at: datetime | None = None
@@ -49,20 +54,16 @@ def load_exports(
 
 
 def load_export(table: Table, path: str, ingested_at: datetime | None = None) -> None:
-    """Replace a table's data and schema with CSV files: one text column per header name.
-
-    The note ``header_columns`` maps each header name to its column. The two differ only where
-    Spark could not tell a name from another one.
-    """
+    """Replace a table's data and schema with CSV files: one text column per header name."""
     with open_csv(read_lines(table.spark, path)) as files:
-        columns = _column_names(files.header_names())
+        columns = column_names(files.header_names())
         records = files.records(list(columns), renamed=columns).drop(RESCUED_DATA)
         table.replace(with_audit_columns(records, ingested_at), {HEADER_COLUMNS: columns})
 
 
 def export_summary(tables: Sequence[Table]) -> DataFrame:
     """Per loaded table and header name: rows, filled rows, distinct values and characters."""
-    summaries = {t.name: text_summary(t.read(), t.notes[HEADER_COLUMNS]) for t in tables}
+    summaries = {table.name: text_summary(table.read(), stored_columns(table)) for table in tables}
     return labelled_union(summaries, "table_name")
 
 
@@ -74,26 +75,13 @@ def append_increments(
     A file that names a column the entity lacks is rejected whole, since loading it would lose
     values. Rejected files are logged, kept in ``<entity>_rejected_files`` and returned.
     """
-    stamp = ingested_at or datetime.now(UTC)
-    fields = list(entity.fields)
+    table, fields = warehouse.raw(entity), list(entity.fields)
+    stamp = load_stamp(table, ingested_at)
     rejections = warehouse.table(f"{entity.name}_rejected_files", SOURCE)
     with open_csv(read_lines(warehouse.spark, folder)) as files:
         rejected = rejections.append(with_audit_columns(files.unknown_columns(fields), stamp))
         records = files.conforming(fields).records(fields).drop(RESCUED_DATA)
-        warehouse.raw(entity).append(with_audit_columns(records, stamp), merge_schema=True)
+        table.append(with_audit_columns(records, stamp), merge_schema=True)
     if rejected:
         log.warning("%d files have unknown columns; see %s", rejected, rejections.path)
     return rejections.read().where(F.col("ingested_at") == F.lit(stamp))
-
-
-def _column_names(header_names: Sequence[str]) -> dict[str, str]:
-    # Spark compares column names without regard to case.
-    taken = {"", RESCUED_DATA, COMMIT, DELETED, *AUDIT_COLUMNS}
-    columns = {}
-    for header_name in header_names:
-        column = header_name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        columns[header_name] = column
-    return columns

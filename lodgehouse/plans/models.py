@@ -5,52 +5,94 @@ The batch path and the stream path share these definitions, so they cannot drift
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import RESCUED_DATA, Entity
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_members
+from lodgehouse.operators.frames import with_missing_columns
+from lodgehouse.operators.history import changes_only
 from lodgehouse.operators.incremental import latest_per_key
 
 
 def typed(raw: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
     """Give raw text its types, keeping every row and dropping ``_rescued_data``.
 
-    Text that does not convert becomes null, or fails the job if ``strict``.
+    Text that does not convert becomes null, or fails the job if ``strict``. A field that the raw
+    log lacks is null.
     """
-    cast = "cast" if strict else "try_cast"
-    fields = [
-        f"{cast}({name} AS {entity.fields[name]}) AS {name}"
-        for name in entity.layout
-        if name in entity.fields
-    ]
-    promoted = []
-    for name, data_type in entity.promoted.items():
+    raw = with_missing_columns(raw, entity.raw_schema)
+    for name in entity.promoted:
         raw = raw.withColumn(name, json_members(RESCUED_DATA)[name])
-        promoted.append(f"{cast}({quoted(name)} AS {data_type}) AS {quoted(name)}")
-    audit = ["cast(ingested_at AS timestamp) AS ingested_at", "source_file"]
-    return raw.selectExpr(*fields, *audit, *promoted)
+    types, cast = {**entity.fields, **entity.promoted}, "cast" if strict else "try_cast"
+
+    def converted(name: str) -> str:
+        return f"{cast}({quoted(name)} AS {types[name]}) AS {quoted(name)}"
 
+    return raw.selectExpr(
+        *map(converted, entity.typed_fields),
+        "cast(ingested_at AS timestamp) AS ingested_at",
+        "source_file",
+        *map(converted, entity.promoted),
+    )
 
-def staged(raw: DataFrame, entity: Entity) -> DataFrame:
+
+def staged(raw: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
     """The current typed row of each key. Rows without a usable key count as one key."""
-    return latest_per_key(typed(raw, entity), [entity.key], entity.recency)
+    return latest_per_key(typed(raw, entity, strict), [entity.key], entity.recency)
 
 
 def refined(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add the silver layer's derived columns to typed rows. Further columns stay at the end."""
     further = [quoted(name) for name in rows.columns if name not in entity.silver_columns]
-    derived = rows.withColumns({name: derive() for name, derive in entity.derived.items()})
+    derived = rows.withColumns({name: rule.column() for name, rule in entity.derived.items()})
     return derived.selectExpr(*entity.silver_columns, *further)
 
 
-def current(raw: DataFrame, entity: Entity) -> DataFrame:
-    """What the silver table holds after one run over the whole raw log."""
-    return refined(staged(raw, entity), entity)
+def current(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
+    """What the silver table holds after one run over the whole raw log, or some ``columns`` of it.
+
+    Selecting the columns here rather than afterwards spares reading, converting and shuffling the
+    fields that would only settle ties.
+    """
+    if not columns:
+        return refined(staged(raw, entity), entity)
+    latest = latest_per_key(typed(raw, entity), [entity.key], entity.recency_for(columns))
+    return refined(latest, entity).selectExpr(*columns)
+
+
+def then_and_now(raw: DataFrame, entity: Entity, was_known: Column) -> DataFrame:
+    """``current`` for the raw rows that meet ``was_known`` and for all rows, in one pass.
+
+    The added ``is_now`` is false in the rows of the earlier state and true in those of the later.
+    """
+    row = F.struct(*entity.recency)
+    keys = typed(raw, entity).groupBy(entity.key)
+    latest = keys.agg(
+        F.max(F.when(was_known, row)).alias("known"), F.max(F.when(~was_known, row)).alias("added")
+    )
+    states = latest.selectExpr(
+        entity.key, "stack(2, false, known, true, greatest(known, added)) AS (is_now, state)"
+    )
+    rows = states.where("state IS NOT NULL").select(entity.key, "state.*", "is_now")
+    return refined(rows, entity)
+
+
+def versions(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
+    """One typed row per non-null key and load: what the key looked like after that load.
+
+    With ``columns``, the rows hold only those, the key and ``ingested_at``; see ``current``.
+    """
+    load = [entity.key, "ingested_at"]
+    keyed = typed(raw, entity).where(f"{entity.key} IS NOT NULL")
+    if not columns:
+        return latest_per_key(keyed, load, entity.recency)
+    return latest_per_key(keyed, load, entity.recency_for(columns)).selectExpr(*load, *columns)
 
 
-def versions(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One typed row per non-null key and load: what the key looked like after that load."""
-    keyed = typed(raw, entity).where(F.col(entity.key).isNotNull())
-    return latest_per_key(keyed, [entity.key, "ingested_at"], entity.recency)
+def complete_history(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The history that a snapshot of the tracked columns after every load would have left."""
+    return changes_only(refined(versions(raw, entity), entity), entity.key, entity.tracked)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, LISTINGS, RESCUED_DATA, Entity
 from lodgehouse.functions.columns import quoted
-from lodgehouse.operators.history import changes_only
 from lodgehouse.operators.incremental import ingested_before, ingested_on, latest_per_key
 from lodgehouse.operators.joins import lookup, with_keys
 from lodgehouse.plans import models
@@ -86,7 +85,7 @@ def promote_rescued_column(
     values = values.groupBy(*identity).agg(F.max(quoted(name)).alias(name))
     staging = pipeline.staging(entity)
     staging.replace(
-        lookup(staging.read().drop(name), values, identity, nulls_match=True),
+        lookup(staging.read().drop(name), values, identity, null_safe=identity),
         {PROMOTED_COLUMNS: {**pipeline.as_staged(entity).promoted, name: data_type}},
     )
 
@@ -98,6 +97,5 @@ def backfill_snapshot(pipeline: BatchPipeline, entity: Entity, raw: DataFrame) -
     out, and the next snapshot compares all silver rows.
     """
     standing = raw.where(~ingested_on(pipeline.withdrawn_days(entity)))
-    versions = models.refined(models.versions(standing, entity), entity)
-    history = changes_only(versions, entity.key, entity.tracked)
+    history = models.complete_history(standing, entity)
     pipeline.snapshot(entity).replace(history, {COMPARED_COLUMNS: None})

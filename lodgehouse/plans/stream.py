@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
 from lodgehouse.plans import models
 from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
-from lodgehouse.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from lodgehouse.quality.checks import table_statistics
 from lodgehouse.quality.expectations import expect_not_null, expectation_totals
+from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import append_flow, history_flow, latest_flow
 
 
@@ -36,11 +36,12 @@ class StreamPipeline:
 
     def silver(self, entity: Entity) -> Table:
         """The current row of each key, null being one key."""
-        return self.warehouse.table(f"silver_{entity.name}", SILVER, [entity.key])
+        return self.warehouse.table(f"silver_{entity.name}", SILVER, [entity.key], bucketed=True)
 
     def dimension(self, entity: Entity) -> Table:
         """One version per non-null key and load."""
-        return self.warehouse.table(f"dim_{entity.name}", GOLD, [entity.key, "ingested_at"])
+        key = [entity.key, "ingested_at"]
+        return self.warehouse.table(f"dim_{entity.name}", GOLD, key, bucketed=True)
 
     def mart(self, mart: Mart) -> Table:
         """A gold table rebuilt from the current state."""

@@ -1,109 +1,110 @@
-"""Data tests. Each counts failures; the severity decides whether they are a warning or an error."""
+"""Data tests. Each counts failures; its severity decides whether they are a warning or an error.
+
+A test is declared by table name, and run later on whichever frames then stand for those names.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.functions.columns import safe_cast
-from lodgehouse.operators.frames import labelled_union, small_frame
+from lodgehouse.operators.frames import union_all
+from lodgehouse.operators.incremental import repeated_keys
+from lodgehouse.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
-# Bookings below this amount may be genuine, but deserve a look.
-LOW_AMOUNT = 200
+PASS, WARN, ERROR = "pass", "warn", "error"
 
-# When a row was ingested. The marts hold their booking's time under other names.
-_LOAD_TIMES = ("ingested_at", "last_sync_time", "booking_ingested_at")
+Tables = Mapping[str, DataFrame]
 
 
 class DataTestError(RuntimeError):
     """At least one data test ended with the status ``error``."""
 
 
-def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows and keys of several tables in one shuffle. A key is a table's first column.
-
-    The result has one row per table, empty ones too: ``table_name``, the key's ``column_name``,
-    ``total_rows``, ``null_key_rows``, the numbers of ``distinct_keys`` and ``repeated_keys`` among
-    the keys that are not null, and ``last_ingested_at``.
-    """
-
-    def keys_of(rows: DataFrame) -> DataFrame:
-        loaded = next((name for name in _LOAD_TIMES if name in rows.columns), "timestamp(NULL)")
-        return rows.selectExpr(f"string({rows.columns[0]}) AS key", f"{loaded} AS loaded")
-
-    # Tables go by their place rather than their name, which keeps the shuffled rows short.
-    keys = labelled_union(dict(enumerate(map(keys_of, tables.values()))), "place")
-    per_key = keys.groupBy("place", "key").agg(
-        F.expr("count(*) AS occurrences"), F.expr("max(loaded) AS loaded")
-    )
-    measured = per_key.groupBy("place").agg(
-        F.expr("sum(occurrences) AS total_rows"),
-        F.expr("sum(occurrences) FILTER (WHERE key IS NULL) AS null_key_rows"),
-        F.expr("count(key) AS distinct_keys"),
-        F.expr("count(key) FILTER (WHERE occurrences > 1) AS repeated_keys"),
-        F.expr("max(loaded) AS last_ingested_at"),
-    )
-    names = small_frame(
-        keys.sparkSession,
-        [(place, name, rows.columns[0]) for place, (name, rows) in enumerate(tables.items())],
-        "place int, table_name string, column_name string",
-    )
-    return names.join(measured, "place", "left").drop("place").fillna(0)
-
-
-def key_tests(statistics: DataFrame) -> DataFrame:
-    """Judge ``table_statistics``: null keys fail ``not_null``, repeats ``unique``; both errors."""
-    tests = statistics.selectExpr(
-        "table_name",
-        "column_name",
-        "stack(2, 'not_null', null_key_rows, 'unique', repeated_keys) AS (test_name, failures)",
-    )
-    return tests.select("table_name", "test_name", "column_name", "failures", status("error"))
-
-
-def low_amounts(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT) -> DataFrame:
-    """The raw bookings, as delivered, whose amount is a number below ``threshold``."""
-    low = raw_bookings.where(safe_cast("booking_amount", "double") < threshold)
-    return low.select("booking_id", "listing_id", "booking_amount")
-
-
-def warn_of_low_amounts(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT) -> DataFrame:
-    """Return ``low_amounts`` and log their number as a warning. It never fails a run."""
-    low = low_amounts(raw_bookings, threshold)
-    found = low.count()
-    if found:
-        log.warning("%d raw bookings have an amount below %s", found, threshold)
-    return low
-
-
-def low_amount_test(raw_bookings: DataFrame, threshold: float = LOW_AMOUNT) -> DataFrame:
-    """The report row for ``low_amounts``, which are a warning."""
-    counted = low_amounts(raw_bookings, threshold).agg(F.count("*").alias("failures"))
-    return counted.select(
-        F.lit("raw_bookings").alias("table_name"),
-        F.lit("low_amount").alias("test_name"),
-        F.lit("booking_amount").alias("column_name"),
-        "failures",
-        status("warn"),
-    )
+@dataclass(frozen=True)
+class DataTest:
+    """A test of one column. ``failing_rows`` finds one row per failure in the given tables."""
+
+    table_name: str
+    test_name: str
+    column_name: str
+    failing_rows: Callable[[Tables], DataFrame]
+    severity: str = ERROR
+
+
+def never(table: str, name: str, column: str, condition: str, severity: str = ERROR) -> DataTest:
+    """Each row for which a SQL condition is true is a failure."""
+    return DataTest(table, name, column, lambda tables: tables[table].where(condition), severity)
+
+
+def not_null(table: str, column: str, severity: str = ERROR) -> DataTest:
+    """Each row without a value is a failure."""
+    return never(table, "not_null", column, f"{column} IS NULL", severity)
+
+
+def unique(table: str, column: str, severity: str = ERROR) -> DataTest:
+    """Each value other than null that occurs more than once is a failure."""
+
+    def failing_rows(tables: Tables) -> DataFrame:
+        return repeated_keys(tables[table], column)
+
+    return DataTest(table, "unique", column, failing_rows, severity)
+
+
+def accepted_values(table: str, column: str, values: Sequence, severity: str = ERROR) -> DataTest:
+    """Each row with a value that is neither null nor exactly one of ``values`` is a failure."""
+
+    def failing_rows(tables: Tables) -> DataFrame:
+        return tables[table].where(~F.col(column).isin(list(values)))
+
+    return DataTest(table, "accepted_values", column, failing_rows, severity)
+
+
+def relationship(table: str, column: str, parent: str, severity: str = ERROR) -> DataTest:
+    """Each row whose value is missing from the same column of the table ``parent`` is a failure."""
+
+    def failing_rows(tables: Tables) -> DataFrame:
+        referring = tables[table].where(F.col(column).isNotNull())
+        return lookup(referring, tables[parent].select(column), [column], "anti")
+
+    return DataTest(table, "relationship", column, failing_rows, severity)
+
+
+def run_tests(tests: Iterable[DataTest], tables: Tables) -> DataFrame:
+    """One report row per test: its three names, its ``failures`` and its ``status``."""
+
+    def outcome(test: DataTest) -> DataFrame:
+        counted = test.failing_rows(tables).selectExpr("count(*) AS failures")
+        return counted.select(
+            F.lit(test.table_name).alias("table_name"),
+            F.lit(test.test_name).alias("test_name"),
+            F.lit(test.column_name).alias("column_name"),
+            "failures",
+            status(test.severity),
+        )
+
+    return union_all(map(outcome, tests))
 
 
 def status(severity: str) -> Column:
     """A test's ``status``: its severity if it has any ``failures``, otherwise pass."""
-    return F.when(F.col("failures") > 0, severity).otherwise("pass").alias("status")
+    if severity not in (WARN, ERROR):
+        raise ValueError(f"the severity must be {WARN} or {ERROR}, not {severity!r}")
+    return F.expr(f"if(failures > 0, '{severity}', '{PASS}') AS status")
 
 
 def raise_on_errors(report: DataFrame) -> None:
     """Log a report's warnings, and raise ``DataTestError`` naming all its errors, if any."""
     errors = []
-    for test in report.where("status != 'pass'").orderBy("table_name", "test_name").collect():
+    for test in sorted(report.where(F.col("status") != PASS).collect()):
         finding = f"{test.test_name} on {test.table_name}.{test.column_name}: {test.failures}"
-        if test.status == "error":
+        if test.status == ERROR:
             errors.append(finding)
         else:
             log.warning("%s", finding)

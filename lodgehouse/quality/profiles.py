@@ -1,4 +1,4 @@
-"""What the raw tables look like: their schemas, their values and the columns they did not expect."""
+"""What the raw tables look like: their schemas, their values and their unexpected columns."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA, Entity
-from lodgehouse.functions.columns import is_unparseable, quoted
+from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_members
 from lodgehouse.operators.frames import small_frame, union_all
 
@@ -24,7 +24,8 @@ def schema_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
         for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
     ]
-    schema = "table_name string, column_name string, ordinal int, data_type string, is_audit boolean"
+    names = "table_name string, column_name string"
+    schema = f"{names}, ordinal int, data_type string, is_audit boolean"
     return small_frame(next(iter(tables.values())).sparkSession, columns, schema)
 
 
@@ -40,11 +41,9 @@ def value_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         "column_name string, value string, occurrences bigint",
     )
     if columns:
-        per_row = [
-            F.struct(F.lit(label).alias("column_name"), F.col(quoted(name)).alias("value"))
-            for label, name in columns.items()
-        ]
-        cells = cells.unionByName(rows.select(F.inline(F.array(*per_row)), F.lit(1).alias("occurrences")))
+        labelled = [F.col(quoted(name)).alias(label) for label, name in columns.items()]
+        found = rows.unpivot([], labelled, "column_name", "value")
+        cells = cells.unionByName(found.withColumn("occurrences", F.lit(1)))
     return cells.groupBy("column_name", "value").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -63,10 +62,11 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
 
     The table is scanned once, and each distinct text is test-converted once.
     """
-    fails = F.lit(False)
-    for name, data_type in entity.fields.items():
-        if data_type != "string":
-            fails |= (F.col("column_name") == name) & is_unparseable("value", data_type)
+    cases = " ".join(
+        f"WHEN '{name}' THEN try_cast(value AS {data_type}) IS NULL"
+        for name, data_type in entity.fields.items()
+    )
+    fails = F.expr(f"value IS NOT NULL AND CASE column_name {cases} END")
     counts = value_counts(raw, {name: name for name in entity.fields}).withColumn("fails", fails)
     profile = counts.groupBy("column_name").agg(
         F.expr("sum(occurrences) AS total_rows"),
@@ -85,7 +85,7 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def schema_drift(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per entity and rescued column: in how many rows and files it came, and between which loads."""
+    """Per entity and rescued column: its rows and files, and its first and last load."""
     names = F.array_except(F.map_keys(json_members(RESCUED_DATA)), F.lit([_PATH_MEMBER]))
     # An outer explode, because an inner one makes Spark parse the JSON again to filter on it.
     sightings = union_all(

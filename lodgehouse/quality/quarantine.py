@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import AUDIT_COLUMNS, Entity
 from lodgehouse.functions.columns import all_of, is_unparseable
 from lodgehouse.plans import models
-from lodgehouse.plans.warehouse import BRONZE, Warehouse
 from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import BRONZE, Warehouse
 
 
 class BadValueError(ValueError):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgehouse.operators.frames import labelled_union, small_frame
 from lodgehouse.operators.joins import lookup
-from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import Warehouse
 
 # What a comparison of the two paths counts, and what each distinct row adds to that count.
 PARITY_COUNTS = {

@@ -1,6 +1,7 @@
 """Ready-made runs of every job and report over a folder of input tables.
 
 Each public function here takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds
-``raw_bookings``, ``raw_listings``, ``raw_hosts`` and ``listing_changes`` as ``<name>.parquet``.
+``raw_bookings``, ``raw_listings``, ``raw_hosts``, ``listing_changes`` and ``landing_files`` as
+``<name>.parquet``. For the queries that need only the first three it may also be a warehouse.
 Jobs that keep tables build them in a new warehouse under ``spark.checkpoint.dir``.
 """

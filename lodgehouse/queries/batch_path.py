@@ -21,6 +21,7 @@ from lodgehouse.queries.inputs import (
     new_pipeline,
     raw_rows,
     since_cutoff,
+    snapshot_after_run,
 )
 from lodgehouse.sources.datasets import Dataset
 
@@ -67,12 +68,12 @@ def one_big_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host history: a version for each run that found a tracked column changed."""
-    return built_on_schedule(spark, data_dir, [HOSTS], _compare_columns).snapshot(HOSTS).read()
+    return built_on_schedule(spark, data_dir, [HOSTS], snapshot_after_run).snapshot(HOSTS).read()
 
 
 def listings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing history: a version for each run that found a tracked column changed."""
-    pipeline = built_on_schedule(spark, data_dir, [LISTINGS], _compare_columns)
+    pipeline = built_on_schedule(spark, data_dir, [LISTINGS], snapshot_after_run)
     return pipeline.snapshot(LISTINGS).read()
 
 
@@ -174,9 +175,5 @@ def _mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     return pipeline.mart(mart).read()
 
 
-def _compare_columns(pipeline: BatchPipeline, entity: Entity, run: Run) -> None:
-    pipeline.take_snapshot(entity, history.ComparedColumns(entity.tracked, run.stamp))
-
-
 def _compare_timestamps(pipeline: BatchPipeline, entity: Entity, _run: Run) -> None:
     pipeline.take_snapshot(entity, history.NewerTimestamp())

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 from lodgehouse.operators.frames import labelled_union, union_all
 from lodgehouse.plans import models
-from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.batch import UPSERTED_MODELS, BatchPipeline
 from lodgehouse.plans.marts import FACT_BOOKINGS
 from lodgehouse.plans.stream import StreamPipeline
-from lodgehouse.plans.warehouse import Warehouse
-from lodgehouse.quality import audits, checks, profiles, quarantine, reconcile
+from lodgehouse.quality import (
+    audits,
+    blind_spots,
+    checks,
+    load_monitor,
+    profiles,
+    quarantine,
+    reconcile,
+    rules,
+)
 from lodgehouse.queries.inputs import (
     SCHEDULE,
     built_at_once,
     built_on_schedule,
-    current_rows,
+    current_columns,
+    new_pipeline,
     raw_rows,
+    snapshot_after_run,
+    typed_rows,
 )
 from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +44,33 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null test on each raw table's typed key: how many deliveries lack a usable id."""
-    return _raw_key_tests(spark, data_dir).where("test_name = 'not_null'")
+    return _test_raw_keys(spark, data_dir, checks.not_null)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uniqueness test on each raw table's typed key: how many ids staging must deduplicate."""
-    return _raw_key_tests(spark, data_dir).where("test_name = 'unique'")
+    return _test_raw_keys(spark, data_dir, checks.unique)
+
+
+def business_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many silver rows have an unknown status, an implausible number or a missing parent."""
+    pipeline = new_pipeline(spark)
+    pipeline.build(Dataset(spark, data_dir).raw_logs(), UPSERTED_MODELS)
+    silver = map(pipeline.silver, ENTITIES.values())
+    return checks.run_tests(rules.BUSINESS_RULES, {table.name: table.read() for table in silver})
+
+
+def snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both histories are seamless, free of repeats and up to date after the last run."""
+    entities = [LISTINGS, HOSTS]
+    pipeline = built_on_schedule(spark, data_dir, entities, snapshot_after_run)
+    stored = [*pipeline.snapshots(), *map(pipeline.silver, entities)]
+    return checks.run_tests(rules.SNAPSHOT_TESTS, {table.name: table.read() for table in stored})
 
 
 def low_amount_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bookings below 200, for review. Their number is logged as a warning."""
-    return checks.warn_of_low_amounts(raw_rows(spark, data_dir, BOOKINGS))
+    return rules.warn_of_low_amounts(raw_rows(spark, data_dir, BOOKINGS))
 
 
 def cast_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -57,8 +87,9 @@ def cast_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the raw tables, to confirm that the fields landed as text."""
-    raw = Dataset(spark, data_dir).raw_logs()
-    return profiles.schema_report({f"raw_{entity.name}": rows for entity, rows in raw.items()})
+    data = Dataset(spark, data_dir)
+    raw = {f"raw_{name}": data.raw(entity, as_found=True) for name, entity in ENTITIES.items()}
+    return profiles.schema_report(raw)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +123,30 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_audit(Dataset(spark, data_dir).raw_logs())
 
 
+def suspicious_loads(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """The loads whose prices, amounts or other decimals are far off those of the loads before."""
+    return load_monitor.suspicious_loads(Dataset(spark, data_dir).raw_logs(), factor)
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the scheduled runs ingest each delivered file, and if not, why not."""
+    return blind_spots.delivery_outcomes(Dataset(spark, data_dir).table("landing_files"), SCHEDULE)
+
+
+def unseen_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states of listings that came and went between two snapshots, and so left no trace."""
+    complete = models.complete_history(raw_rows(spark, data_dir, LISTINGS), LISTINGS)
+    return blind_spots.unseen_versions(complete, SCHEDULE).select(
+        "listing_id", "valid_from", "valid_to", "run_no", "city", "price_per_night"
+    )
+
+
+def change_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that would end in a wrong state if changes went by time instead of sequence."""
+    changes = Dataset(spark, data_dir).table("listing_changes")
+    return blind_spots.ordering_conflicts(changes, LISTINGS.key)
+
+
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's cursor before and after each scheduled run, and what the run picks up."""
     return audits.high_water_marks(Dataset(spark, data_dir).raw_logs(), SCHEDULE)
@@ -113,10 +168,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows into and out of each mart's joins, from current rows and from undeduplicated ones."""
-    raw = Dataset(spark, data_dir).raw_logs()
     counts = {
-        inputs: reconcile.fan_out(*(prepare(rows, entity) for entity, rows in raw.items()))
-        for inputs, prepare in (("current", models.staged), ("raw", models.typed))
+        "current": reconcile.fan_out(*_current_ids(spark, data_dir)),
+        "raw": reconcile.fan_out(*(typed_rows(spark, data_dir, e) for e in ENTITIES.values())),
     }
     report = labelled_union(counts, "inputs")
     return report.select("mart", "inputs", "booking_rows", "joined_rows", "fans_out")
@@ -124,7 +178,7 @@ def fan_out_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing and host ids that current rows name but that never arrived."""
-    bookings, listings, hosts = current_rows(spark, data_dir, BOOKINGS, LISTINGS, HOSTS)
+    bookings, listings, hosts = _current_ids(spark, data_dir)
     relationships = {
         "booking_listing": reconcile.orphans(bookings, listings, "listing_id"),
         "listing_host": reconcile.orphans(listings, hosts, "host_id"),
@@ -150,7 +204,18 @@ def _caught_up(spark: SparkSession, data_dir: str) -> BatchPipeline:
     return pipeline
 
 
-def _raw_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = Dataset(spark, data_dir).raw_logs()
-    typed = {f"raw_{entity.name}": models.typed(rows, entity) for entity, rows in raw.items()}
-    return checks.key_tests(checks.table_statistics(typed))
+def _current_ids(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The current bookings, listings and hosts, reduced to their ids and their load."""
+    return [
+        current_columns(spark, data_dir, BOOKINGS, "listing_id", "ingested_at"),
+        current_columns(spark, data_dir, LISTINGS, "host_id", "ingested_at"),
+        current_columns(spark, data_dir, HOSTS, "ingested_at"),
+    ]
+
+
+def _test_raw_keys(
+    spark: SparkSession, data_dir: str, kind: Callable[[str, str], checks.DataTest]
+) -> DataFrame:
+    entities = {f"raw_{name}": entity for name, entity in ENTITIES.items()}
+    tables = {name: typed_rows(spark, data_dir, entity) for name, entity in entities.items()}
+    return checks.run_tests((kind(name, entity.key) for name, entity in entities.items()), tables)

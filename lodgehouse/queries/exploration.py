@@ -11,18 +11,20 @@ from lodgehouse.analytics import selections
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.functions import columns
 from lodgehouse.operators import incremental
+from lodgehouse.plans import models
 from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, with_listing_and_host
-from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.quality.reconcile import row_counts
 from lodgehouse.queries.inputs import (
     before_cutoff,
     built_at_once,
+    current_columns,
     current_rows,
     raw_rows,
     staged_rows,
     typed_rows,
 )
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.warehouse import SOURCE, Warehouse
 from lodgehouse.streaming.flows import append_flow
 
 
@@ -42,12 +44,13 @@ def project_columns(
     names: Sequence[str] = ("booking_id", "nights_booked", "booking_amount"),
 ) -> DataFrame:
     """The named columns of every current booking."""
-    return staged_rows(spark, data_dir, BOOKINGS).select(*names)
+    return models.current(raw_rows(spark, data_dir, BOOKINGS), BOOKINGS, names)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 7) -> DataFrame:
     """The ``count`` current bookings with the smallest ids."""
-    return selections.preview(staged_rows(spark, data_dir, BOOKINGS), "booking_id", count)
+    first = selections.first_keys(raw_rows(spark, data_dir, BOOKINGS), "booking_id", count)
+    return selections.preview(models.staged(first, BOOKINGS), "booking_id", count)
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +88,12 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the wide table would have, without building it."""
-    bookings, listings, hosts = current_rows(spark, data_dir, BOOKINGS, LISTINGS, HOSTS)
-    ids = listings.select("listing_id", "host_id"), hosts.select("host_id")
-    return with_listing_and_host(bookings, *ids).agg(F.count("*").alias("obt_rows"))
+    wide = with_listing_and_host(
+        current_columns(spark, data_dir, BOOKINGS, "listing_id"),
+        current_columns(spark, data_dir, LISTINGS, "host_id"),
+        current_columns(spark, data_dir, HOSTS),
+    )
+    return wide.agg(F.count("*").alias("obt_rows"))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgehouse.entities import Entity
+from lodgehouse.operators.history import ComparedColumns
+from lodgehouse.operators.incremental import ingested_before
 from lodgehouse.plans import models
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.schedule import Run, Schedule
-from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.warehouse import Warehouse
 
 # The last run before the year's end. "Before" and "after" comparisons turn on it.
 CUTOFF = datetime(2025, 12, 1, tzinfo=UTC)
@@ -23,12 +24,12 @@ SCHEDULE = Schedule((datetime(2025, 7, 1, tzinfo=UTC), CUTOFF, datetime(2026, 1,
 
 def before_cutoff(raw: DataFrame) -> DataFrame:
     """The rows ingested before ``CUTOFF``."""
-    return raw.where(F.col("ingested_at") < F.lit(CUTOFF))
+    return raw.where(ingested_before(CUTOFF.date()))
 
 
 def since_cutoff(raw: DataFrame) -> DataFrame:
     """The rows ingested at or after ``CUTOFF``."""
-    return raw.where(F.col("ingested_at") >= F.lit(CUTOFF))
+    return raw.where(~ingested_before(CUTOFF.date()))
 
 
 def raw_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -51,9 +52,14 @@ def current_rows(spark: SparkSession, data_dir: str, *entities: Entity) -> list[
     return [models.current(raw_rows(spark, data_dir, entity), entity) for entity in entities]
 
 
-def version_rows(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    """One row per key and load of each entity."""
-    return [models.versions(raw_rows(spark, data_dir, entity), entity) for entity in entities]
+def current_columns(spark: SparkSession, data_dir: str, entity: Entity, *columns: str) -> DataFrame:
+    """The key and some columns of an entity's current silver rows."""
+    return models.current(raw_rows(spark, data_dir, entity), entity, [entity.key, *columns])
+
+
+def version_rows(spark: SparkSession, data_dir: str, entity: Entity, *columns: str) -> DataFrame:
+    """One row per key and load of an entity, with all columns or just the given ones."""
+    return models.versions(raw_rows(spark, data_dir, entity), entity, columns)
 
 
 def new_pipeline(spark: SparkSession) -> BatchPipeline:
@@ -87,3 +93,8 @@ def built_on_schedule(
 
     side_by_side(spark, catch_up, entities)
     return pipeline
+
+
+def snapshot_after_run(pipeline: BatchPipeline, entity: Entity, run: Run) -> None:
+    """Record the changes in an entity's tracked columns under the run's stamp."""
+    pipeline.take_snapshot(entity, ComparedColumns(entity.tracked, run.stamp))

@@ -17,9 +17,11 @@ from lodgehouse.analytics import (
 )
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.learning import cancellations, demand, prices, segments
+from lodgehouse.operators.incremental import ingested_before
 from lodgehouse.plans import models
 from lodgehouse.queries.inputs import (
-    before_cutoff,
+    CUTOFF,
+    current_columns,
     current_rows,
     raw_rows,
     typed_rows,
@@ -29,22 +31,25 @@ from lodgehouse.queries.inputs import (
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and revenue by country, city and month, with subtotals and a grand total."""
-    return revenue.revenue_rollup(*current_rows(spark, data_dir, BOOKINGS, LISTINGS))
+    return revenue.revenue_rollup(_bookings(spark, data_dir), _places(spark, data_dir))
 
 
 def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's listings, bookings, cancellations and revenue."""
-    return revenue.host_scorecard(*current_rows(spark, data_dir, BOOKINGS, LISTINGS, HOSTS))
+    listings = current_columns(spark, data_dir, LISTINGS, "host_id")
+    hosts = current_columns(spark, data_dir, HOSTS, "is_superhost", "response_rate")
+    return revenue.host_scorecard(_bookings(spark, data_dir), listings, hosts)
 
 
 def top_listings_per_city(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The highest-earning listings of each city."""
-    return revenue.top_listings_per_city(*current_rows(spark, data_dir, BOOKINGS, LISTINGS), count)
+    bookings, listings = _bookings(spark, data_dir), _places(spark, data_dir)
+    return revenue.top_listings_per_city(bookings, listings, count)
 
 
 def city_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per city with trailing 7-day and 28-day totals."""
-    return revenue.city_revenue_trend(*current_rows(spark, data_dir, BOOKINGS, LISTINGS))
+    return revenue.city_revenue_trend(_bookings(spark, data_dir), _places(spark, data_dir))
 
 
 def segment_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,59 +61,67 @@ def segment_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the loads since the cutoff have changed each month's revenue."""
     raw = raw_rows(spark, data_dir, BOOKINGS)
-    before, now = (models.current(rows, BOOKINGS) for rows in (before_cutoff(raw), raw))
-    return revenue.revenue_restatement(before, now)
+    states = models.then_and_now(raw, BOOKINGS, was_known=ingested_before(CUTOFF.date()))
+    return revenue.revenue_restatement(states)
 
 
 def amount_basis_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bookings look priced per night or per stay, and the revenue that hangs on it."""
-    return amounts.amount_basis_audit(*current_rows(spark, data_dir, BOOKINGS, LISTINGS))
+    bookings = _amounts(spark, data_dir, "nights_booked", "total_amount")
+    listings = current_columns(spark, data_dir, LISTINGS, "price_per_night")
+    return amounts.amount_basis_audit(bookings, listings)
 
 
 def low_amounts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings below the exact fifth percentile of their own city."""
-    return amounts.low_amounts_by_city(*current_rows(spark, data_dir, BOOKINGS, LISTINGS))
+    return amounts.low_amounts_by_city(_amounts(spark, data_dir), _places(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated booking amount quantiles per country, as evidence for review thresholds."""
-    return amounts.approx_amount_quantiles(*current_rows(spark, data_dir, BOOKINGS, LISTINGS))
+    return amounts.approx_amount_quantiles(_amounts(spark, data_dir), _places(spark, data_dir))
 
 
 def listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's monthly occupancy."""
-    return stays.listing_occupancy(*current_rows(spark, data_dir, BOOKINGS))
+    return stays.listing_occupancy(_bookings(spark, data_dir))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double bookings: the stays that share a night with others at the same listing."""
-    return stays.overlapping_stays(*current_rows(spark, data_dir, BOOKINGS))
+    return stays.overlapping_stays(_bookings(spark, data_dir))
 
 
 def bookings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking with its listing and host as they were known when it was created."""
-    histories = version_rows(spark, data_dir, LISTINGS, HOSTS)
-    return timelines.bookings_as_of(*current_rows(spark, data_dir, BOOKINGS), *histories)
+    return timelines.bookings_as_of(
+        current_columns(spark, data_dir, BOOKINGS, "listing_id", "created_at"),
+        version_rows(spark, data_dir, LISTINGS, "host_id", "city", "price_per_night"),
+        version_rows(spark, data_dir, HOSTS, "is_superhost", "response_rate"),
+    )
 
 
 def listings_month_end(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Supply and prices per city at the end of each month of ``year``."""
-    return timelines.listings_month_end(*version_rows(spark, data_dir, LISTINGS), year)
+    return timelines.listings_month_end(version_rows(spark, data_dir, LISTINGS), year)
 
 
 def listing_host_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timeline of owner, price and superhost status per listing."""
-    return timelines.listing_host_timeline(*version_rows(spark, data_dir, LISTINGS, HOSTS))
+    return timelines.listing_host_timeline(
+        version_rows(spark, data_dir, LISTINGS, "host_id", "price_per_night"),
+        version_rows(spark, data_dir, HOSTS, "is_superhost"),
+    )
 
 
 def listing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field that changed between consecutive versions of a listing."""
-    return timelines.change_log(*version_rows(spark, data_dir, LISTINGS), LISTINGS)
+    return timelines.change_log(version_rows(spark, data_dir, LISTINGS), LISTINGS)
 
 
 def booking_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bookings move between statuses from load to load."""
-    return timelines.status_transitions(*version_rows(spark, data_dir, BOOKINGS))
+    return timelines.status_transitions(version_rows(spark, data_dir, BOOKINGS))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +141,7 @@ def linked_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index that does not depend on which listings report in each month."""
-    return price_index.repeat_price_index(*version_rows(spark, data_dir, LISTINGS))
+    return price_index.repeat_price_index(version_rows(spark, data_dir, LISTINGS))
 
 
 def listing_segments(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
@@ -153,4 +166,17 @@ def booking_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1)
 ) -> DataFrame:
     """Four weeks of expected new bookings per country and day, from ``start`` on."""
-    return demand.forecast_demand(*current_rows(spark, data_dir, BOOKINGS, LISTINGS), start)
+    bookings = current_columns(spark, data_dir, BOOKINGS, "listing_id", "created_at")
+    return demand.forecast_demand(bookings, _places(spark, data_dir), start)
+
+
+def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.current(raw_rows(spark, data_dir, BOOKINGS), BOOKINGS)
+
+
+def _amounts(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    return current_columns(spark, data_dir, BOOKINGS, "listing_id", "booking_amount", *further)
+
+
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_columns(spark, data_dir, LISTINGS, *revenue.PLACE)

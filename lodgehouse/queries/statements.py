@@ -56,7 +56,7 @@ def _converted(name: str, data_type: str) -> str:
 
 
 def _typed_fields(entity: Entity) -> str:
-    names = (name for name in entity.layout if name in entity.fields)
+    names = entity.typed_fields
     return ", ".join(f"{_converted(name, entity.fields[name])} AS {name}" for name in names)
 
 

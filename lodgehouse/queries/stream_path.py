@@ -9,9 +9,9 @@ from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS, Entity
 from lodgehouse.plans.batch import with_ancestors
 from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
 from lodgehouse.plans.stream import StreamPipeline
-from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.queries.inputs import new_pipeline
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming import bookings, change_feed
 from lodgehouse.streaming.price_alerts import price_alerts
 

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Wide booking rows are not sorted for a join whose other side has small measured partitions.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # A table bucketed by id is not shuffled for a join on the id and a further column.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A small cached batch is not written out as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -66,6 +68,12 @@ def set_default(spark: SparkSession, name: str, value: str | int) -> None:
         spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:

@@ -13,18 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA
+from lodgehouse.entities import RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_object, split_csv_line
 from lodgehouse.operators.joins import lookup
 from lodgehouse.scratch import cached
 from lodgehouse.session import set_default
-from lodgehouse.sources.datasets import BATCH_BYTES, file_stream
+from lodgehouse.sources.streams import BATCH_BYTES, file_stream
 
 # More distinct header names than this mean files without headers rather than a wide table.
 MAX_COLUMNS = 2000
@@ -64,13 +63,6 @@ def open_csv(lines: DataFrame) -> Iterator[CsvFiles]:
         yield files
 
 
-def with_audit_columns(records: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """End each record with the time of its load, by default now, and the name of its file."""
-    stamp = F.current_timestamp() if ingested_at is None else F.lit(ingested_at)
-    others = [quoted(name) for name in records.columns if name not in AUDIT_COLUMNS]
-    return records.select(*others, stamp.alias("ingested_at"), "source_file")
-
-
 @dataclass(frozen=True)
 class CsvFiles:
     """The lines of some CSV files, and one header row per file."""

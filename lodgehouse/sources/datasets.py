@@ -3,51 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lodgehouse.entities import ENTITIES, Entity
 from lodgehouse.session import configure
 from lodgehouse.sources.storage import Storage
+from lodgehouse.sources.streams import file_stream
+from lodgehouse.sources.warehouse import SOURCE, Warehouse
 
-# A backlog is worked off in micro-batches of about this much input, so a failure loses little.
-BATCH_BYTES = 256 * 2**30
 
+class Dataset:
+    """A folder of input tables. Each is one Parquet file or a folder of them.
 
-def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
-    """A reader for file streams that never forgets a file.
-
-    By default Spark skips files a week older than the newest one, and would read a name again
-    if it were rewritten after that week.
+    The folder may also be the root of a warehouse. The raw logs are then those of its loaders.
     """
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
-
-
-class Dataset:
-    """A folder of input tables. Each is one Parquet file or a folder of them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._storage = Storage(spark, self.folder)
+        is_warehouse = self._storage.exists(f"{self.folder}/{SOURCE}")
+        self._warehouse = Warehouse(spark, self.folder) if is_warehouse else None
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """Read a table as a stream of its files."""
-        path = f"{self.folder}/{name}.parquet"
-        if Storage(self.spark, path).is_file(path):
+    def stream(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table as a stream of its files, by default with the schema that they have now."""
+        path = self._path(name)
+        if self._storage.is_file(path):
             # A file stream takes a folder or a pattern; this pattern matches just the one file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return file_stream(self.spark).schema(self.table(name).schema).parquet(path)
+        return file_stream(self.spark).schema(schema or self.table(name).schema).parquet(path)
 
-    def raw(self, entity: Entity) -> DataFrame:
-        """Read an entity's raw log."""
-        return self.table(f"raw_{entity.name}")
+    def raw(self, entity: Entity, as_found: bool = False) -> DataFrame:
+        """Read an entity's raw log. Its schema is taken on trust, unless wanted ``as_found``."""
+        if self._warehouse:
+            return self._warehouse.raw(entity).read()
+        reader = self.spark.read if as_found else self.spark.read.schema(entity.raw_schema)
+        return reader.parquet(self._path(f"raw_{entity.name}"))
 
     def raw_stream(self, entity: Entity) -> DataFrame:
         """Read an entity's raw log as a stream."""
-        return self.stream(f"raw_{entity.name}")
+        if self._warehouse:
+            return self._warehouse.raw(entity).read_stream()
+        return self.stream(f"raw_{entity.name}", entity.raw_schema)
 
     def raw_logs(self, *entities: Entity) -> dict[Entity, DataFrame]:
         """Read the raw logs of the given entities, or of all three."""
@@ -56,3 +57,6 @@ class Dataset:
     def raw_streams(self, *entities: Entity) -> dict[Entity, DataFrame]:
         """Read the raw logs of the given entities, or of all three, as streams."""
         return {entity: self.raw_stream(entity) for entity in entities or ENTITIES.values()}
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

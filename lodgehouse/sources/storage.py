@@ -12,6 +12,10 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))

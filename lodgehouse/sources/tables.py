@@ -1,13 +1,13 @@
-"""Warehouse tables as numbered folders of plain Parquet.
+"""Warehouse tables as folders of plain Parquet, with one partition per write.
 
 Spark can neither merge into Parquet nor overwrite a folder that it is reading. So each write goes
 to a hidden folder, which one rename turns into the partition ``table_commit=<n>``. A job that
 stops midway leaves the table as it was, and a reader keeps the files it started with. A table has
-one writer at a time, and nothing is ever removed from it.
+one writer at a time, and no file is ever removed from it.
 
 An upsert writes only its own rows, and reading hides the older rows of their keys with an anti
-join. The table is rewritten only once the changes outweigh it or have piled up, so the cost of a
-run follows the size of its batch.
+join. The table is rewritten only once the changes have piled up, so the cost of a run follows the
+size of its batch. A table with buckets is not shuffled for that join, nor to look keys up in it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -23,16 +23,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgehouse.operators.incremental import CURSOR, ingested_after
+from lodgehouse.operators.incremental import CURSOR, ingested_after, without_replaced
 from lodgehouse.operators.joins import with_keys
-from lodgehouse.sources.datasets import BATCH_BYTES, file_stream
+from lodgehouse.sources.buckets import read_bucketed, write_bucketed
 from lodgehouse.sources.storage import Storage
+from lodgehouse.sources.streams import BATCH_BYTES, file_stream
 
 COMMIT = "table_commit"
 DELETED = "_deleted"
 
-# Upserts are folded into their table when there are this many of them.
+# Upserts are folded into their table when there are this many, or they hold this multiple of it.
 MAX_UNFOLDED_COMMITS = 32
+MAX_UNFOLDED_RATIO = 2
 
 Notes = Mapping[str, Any]
 
@@ -41,27 +43,29 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class Commit:
-    """The record stored beside the files of one write.
+    """What is noted beside the files of one write. The defaults describe an unwritten table.
 
     Attributes:
         number: Counts the table's writes from 1.
         version: Names this write. Unlike the number, it never recurs in a table that starts over.
         base: The last commit that wrote the whole table. Earlier folders are no longer read.
         rows: How many rows this commit wrote.
+        buckets: Into how many buckets it wrote them; 0 for none.
         mark_micros: The greatest ``ingested_at`` written since ``base``, if there was any.
         key: What a row must share with an earlier one to replace it; empty if rows only pile up.
         schema: The table's schema, as Spark's JSON.
         notes: Facts that must change together with the rows, such as a stream's batch number.
     """
 
-    number: int
-    version: str | None
-    base: int
-    rows: int
-    mark_micros: int | None
-    key: list[str]
-    schema: dict
-    notes: dict
+    number: int = 0
+    version: str | None = None
+    base: int = 0
+    rows: int = 0
+    buckets: int = 0
+    mark_micros: int | None = None
+    key: list[str] = field(default_factory=list)
+    schema: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     @property
     def mark(self) -> datetime | None:
@@ -71,24 +75,23 @@ class Commit:
         return _EPOCH + timedelta(microseconds=self.mark_micros)
 
 
-_UNWRITTEN = Commit(0, version=None, base=0, rows=0, mark_micros=None, key=[], schema={}, notes={})
-
-
 class Table:
     """A table that can be replaced, appended to or, given a ``key``, upserted.
 
-    ``key`` lists column names or SQL expressions; null equals null in it. Only the first write
-    needs it, as it is stored with the table.
+    ``key`` is a column name followed by further names or SQL expressions; null equals null in it.
+    With ``buckets``, whole writes are bucketed by that first column, so none of its values may
+    have very many rows. Both are stored with the table, and only the first write needs them.
 
     Every write accepts ``notes``, which stay in force until a later write changes them. A note is
     a JSON value, or an aggregate ``Column`` that Spark measures on the rows as it writes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), buckets: int = 0):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self._key = list(key)
+        self._buckets = buckets
         self._storage = Storage(spark, self.path)
         self._commits: dict[int, Commit] = {}
 
@@ -119,7 +122,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return self._head() is not _UNWRITTEN
+        return self._head().number > 0
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
@@ -132,7 +135,7 @@ class Table:
         Later writes do not change the returned frame.
         """
         head = self._written_head()
-        return self._read_commits(head.base, head, keys)
+        return self._read_commits(self._commit(head.base), head, keys)
 
     def read_after(self, mark: datetime | None) -> DataFrame:
         """The rows ingested strictly after ``mark``. Folders of older rows are not even listed."""
@@ -150,7 +153,7 @@ class Table:
         if self.key:
             raise ValueError(f"{self.name} is updated in place; stream the table that feeds it")
         reader = file_stream(self.spark, batch_bytes).schema(self.schema.add(COMMIT, "integer"))
-        return reader.parquet(self.path).where(F.col(COMMIT) >= self._head().base).drop(COMMIT)
+        return reader.parquet(self.path).where(f"{COMMIT} >= {self._head().base}").drop(COMMIT)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Make ``rows`` the table's data and schema, and return their number."""
@@ -175,8 +178,8 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.name} has no key; append to it")
         written = self._publish(rows, notes or {}, whole=not self.exists())
-        base, *changes = self.commits()
-        if len(changes) >= MAX_UNFOLDED_COMMITS or sum(c.rows for c in changes) > base.rows:
+        base, *changes = (commit.rows for commit in self.commits())
+        if len(changes) >= MAX_UNFOLDED_COMMITS or sum(changes) > MAX_UNFOLDED_RATIO * base:
             self.compact()
         return written
 
@@ -190,9 +193,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that new readers no longer need: replaced commits and unpublished writes."""
-        replaced = map(self._folder, range(1, self._head().base))
-        pending = (name for name in self._storage.names(self.path) if name.startswith("_pending-"))
-        return [*filter(self._storage.exists, replaced), *(f"{self.path}/{n}" for n in pending)]
+        replaced = {f"{COMMIT}={number}" for number in range(1, self._head().base)}
+        return [
+            f"{self.path}/{name}"
+            for name in sorted(self._storage.names(self.path))
+            if name in replaced or name.startswith("_pending-")
+        ]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"
@@ -204,11 +210,11 @@ class Table:
             number = max((int(value) for label, _, value in names if label == COMMIT), default=0)
         while number and self._storage.exists(self._folder(number + 1)):
             number += 1
-        return self._commit(number) if number else _UNWRITTEN
+        return self._commit(number) if number else Commit()
 
     def _written_head(self) -> Commit:
         head = self._head()
-        if head is _UNWRITTEN:
+        if not head.number:
             raise FileNotFoundError(f"table {self.path} has not been built")
         return head
 
@@ -220,34 +226,45 @@ class Table:
 
     def _read_unseen(self, is_seen: Callable[[Commit], bool]) -> DataFrame:
         """The rows of the commits that follow the last one a reader has seen."""
-        head = self._written_head()
+        first = head = self._written_head()
         if is_seen(head):
-            return self._read_commits(head.number, head).limit(0)
-        first = head.number
-        while first > head.base and not is_seen(self._commit(first - 1)):
-            first -= 1
+            return self._read_commits(head, head).where("false")
+        while first.number > head.base and not is_seen(self._commit(first.number - 1)):
+            first = self._commit(first.number - 1)
         return self._read_commits(first, head)
 
-    def _read_commits(self, first: int, head: Commit, keys: DataFrame | None = None) -> DataFrame:
+    def _read_commits(
+        self, first: Commit, head: Commit, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of the commits from ``first`` to ``head`` that no later one has replaced."""
-        schema = StructType.fromJson(head.schema).add(DELETED, "boolean").add(COMMIT, "integer")
-
-        def scan(start: int) -> DataFrame:
-            folders = map(self._folder, range(start, head.number + 1))
-            found = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-            return found if keys is None else with_keys(found, keys)
-
-        rows = scan(first)
-        if head.key:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        if head.key and first < head.number:
-            later = {f"_later_{place}": part for place, part in enumerate(head.key)}
-            changes = scan(first + 1).selectExpr(
-                f"{COMMIT} AS _later", *(f"{part} AS {name}" for name, part in later.items())
-            )
-            same_key = " AND ".join(f"{part} <=> {name}" for name, part in later.items())
-            rows = rows.join(changes, F.expr(f"{same_key} AND {COMMIT} < _later"), "anti")
-        return rows.drop(COMMIT, DELETED)
+        stored = StructType.fromJson(head.schema).add(DELETED, "boolean")
+        reader = self.spark.read.option("basePath", self.path)
+        reader = reader.schema(StructType(list(stored)).add(COMMIT, "integer"))
+        folders = [self._folder(number) for number in range(first.number, head.number + 1)]
+        changes = reader.parquet(*folders[1:]) if head.key and folders[1:] else None
+
+        def wanted(rows: DataFrame, filled: Sequence[str] = ()) -> DataFrame:
+            return rows if keys is None else with_keys(rows, keys, filled)
+
+        def current(rows: DataFrame, filled: Sequence[str] = ()) -> DataFrame:
+            rows = wanted(rows, filled)
+            if changes is not None:
+                rows = without_replaced(rows, wanted(changes), head.key, COMMIT, filled)
+            if head.key:
+                rows = rows.where(f"{DELETED} IS NOT TRUE")
+            return rows.drop(COMMIT, DELETED)
+
+        if not first.buckets or (keys is None and changes is None):
+            return current(reader.parquet(*folders))
+
+        # Spark uses buckets only for plain equality, so the rows without a key join on their own.
+        column, folder = head.key[0], self._storage.qualified(folders[0])
+        base = read_bucketed(self.spark, folder, stored, column, first.buckets, first.version)
+        base = base.withColumn(COMMIT, F.lit(first.number))
+        others = base.where(f"{column} IS NULL")
+        if changes is not None:
+            others = others.unionByName(changes)
+        return current(base.where(f"{column} IS NOT NULL"), [column]).union(current(others))
 
     def _schema_with(self, offered: StructType, merge: bool) -> StructType:
         """The table's schema once it has taken rows of the ``offered`` one, if they fit."""
@@ -270,8 +287,9 @@ class Table:
             schema = self._schema_with(schema, merge_schema)
 
         pending = f"{self.path}/_pending-{version}"
+        buckets = (self._buckets or self._base_buckets(head)) if whole else 0
         measures = {name: note for name, note in notes.items() if isinstance(note, Column)}
-        written, mark, measured = _write_and_measure(rows, pending, measures)
+        written, mark, measured = self._write_and_measure(rows, pending, buckets, measures)
         has_news = any(head.notes.get(n) != note for n, note in notes.items() if n not in measures)
         if whole or written or has_news:
             marks = [mark] if whole else [mark, head.mark_micros]
@@ -280,9 +298,10 @@ class Table:
                 version=version,
                 base=head.number + 1 if whole else head.base,
                 rows=written,
+                buckets=buckets,
                 mark_micros=max((micros for micros in marks if micros is not None), default=None),
                 key=self._key or head.key,
-                schema=schema.jsonValue(),
+                schema=schema.toNullable().jsonValue(),
                 notes={**head.notes, **notes, **measured},
             )
             self._storage.write_text(f"{pending}/_commit.json", json.dumps(asdict(commit)))
@@ -290,19 +309,27 @@ class Table:
             self._commits[commit.number] = commit
         return written
 
-
-def _write_and_measure(
-    rows: DataFrame, folder: str, measures: Mapping[str, Column]
-) -> tuple[int, int | None, dict]:
-    """Write rows, and return their number, their mark and the measures from that same pass."""
-    has_cursor = (CURSOR, "timestamp") in rows.dtypes
-    mark = f"max(unix_micros({CURSOR}))" if has_cursor else "bigint(NULL)"
-    observation = Observation()
-    rows.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"{mark} AS _mark"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    ).write.parquet(folder)
-    measured = dict(observation.get)
-    return measured.pop("_rows"), measured.pop("_mark"), measured
+    def _base_buckets(self, head: Commit) -> int:
+        return self._commit(head.base).buckets if head.base else 0
+
+    def _write_and_measure(
+        self, rows: DataFrame, folder: str, buckets: int, measures: Mapping[str, Column]
+    ) -> tuple[int, int | None, dict]:
+        """Write rows, and return their number, their mark and the measures from that same pass."""
+        has_cursor = (CURSOR, "timestamp") in rows.dtypes
+        mark = f"max(unix_micros({CURSOR}))" if has_cursor else "bigint(NULL)"
+        if buckets:
+            rows = rows.repartition(buckets, self.key[0])
+        observation = Observation()
+        observed = rows.observe(
+            observation,
+            F.expr("count(*) AS _rows"),
+            F.expr(f"{mark} AS _mark"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+        if buckets:
+            write_bucketed(observed, self._storage.qualified(folder), self.key[0], buckets)
+        else:
+            observed.write.parquet(folder)
+        measured = dict(observation.get)
+        return measured.pop("_rows"), measured.pop("_mark"), measured

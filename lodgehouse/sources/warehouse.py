@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgehouse.entities import ENTITIES, Entity
 from lodgehouse.scratch import scratch_path
-from lodgehouse.session import configure
+from lodgehouse.session import configure, shuffle_partitions
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.tables import Table
 
@@ -21,14 +21,33 @@ SILVER = "silver"
 GOLD = "gold"
 SNAPSHOTS = "snapshots"
 
+# Spark's default number of shuffle partitions, and its default limit on buckets.
+_DEFAULT_PARTITIONS = 200
+_MAX_BUCKETS = 100_000
+
 
 class Warehouse:
-    """A root folder of layers. A layer comes into being with its first table."""
+    """A root folder of layers. A layer comes into being with its first table.
+
+    The large keyed tables are written in ``buckets`` buckets. By default, a session that has been
+    given more shuffle partitions than Spark's usual 200 writes one bucket per partition. Any other
+    writes none, as tables that fit in 200 partitions are cheap to shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, default_layer: str = "default"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        default_layer: str = "default",
+        buckets: int | None = None,
+    ):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self.default_layer = default_layer
+        if buckets is None:
+            partitions = shuffle_partitions(spark)
+            buckets = min(partitions, _MAX_BUCKETS) if partitions > _DEFAULT_PARTITIONS else 0
+        self.buckets = buckets
         self._open_table = cache(partial(Table, self.spark))
 
     @classmethod
@@ -36,9 +55,12 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, layer: str | None = None, key: Sequence[str] = (), bucketed: bool = False
+    ) -> Table:
         """The table ``name`` in ``layer``, or else in the default layer. It need not exist yet."""
-        return self._open_table(f"{self.root}/{layer or self.default_layer}/{name}", tuple(key))
+        path = f"{self.root}/{layer or self.default_layer}/{name}"
+        return self._open_table(path, tuple(key), self.buckets if bucketed else 0)
 
     def raw(self, entity: Entity) -> Table:
         """An entity's raw log, which the loaders write."""

@@ -15,9 +15,9 @@ from lodgehouse.operators.incremental import latest_per_key, superseding_rows
 from lodgehouse.operators.joins import lookup, with_keys, without_keys
 from lodgehouse.plans import models
 from lodgehouse.plans.marts import with_listing_and_host
-from lodgehouse.plans.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.scratch import cached
 from lodgehouse.sources.tables import DELETED, Notes, Table
+from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import append_flow, has_applied, run_flow
 
 
@@ -61,7 +61,7 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
     replaces, so a batch never needs to add up the stored bookings again.
     """
     key = [BOOKINGS.key]
-    state = warehouse.table("daily_revenue_bookings", SILVER, key)
+    state = warehouse.table("daily_revenue_bookings", SILVER, key, bucketed=True)
     totals = warehouse.table("daily_revenue", GOLD)
 
     def record(winners: DataFrame, replaced: DataFrame, notes: Notes) -> None:
@@ -99,7 +99,7 @@ def hold_early_bookings(
     an even earlier booking row could make them early, and that row speaks for itself.
     """
     pair = ["booking_id", "listing_id"]
-    arrivals = warehouse.table("listing_arrivals", SILVER, ["listing_id"])
+    arrivals = warehouse.table("listing_arrivals", SILVER, ["listing_id"], bucketed=True)
     held = warehouse.table("early_bookings", SILVER, pair)
 
     def record_arrivals(listings: DataFrame) -> None:

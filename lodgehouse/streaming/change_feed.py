@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lodgehouse.entities import Entity
-from lodgehouse.plans.warehouse import GOLD, SILVER, Warehouse
+from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import history_flow, latest_flow
 
 
 def apply_to_current(warehouse: Warehouse, entity: Entity, feed: DataFrame) -> DataFrame:
     """Apply new changes, and return each record that its last change has not deleted."""
-    table = warehouse.table(f"{entity.name}_feed_current", SILVER, [entity.key])
-    changes = feed.select(*entity.fields, "updated_at", "change_seq", "op")
+    table = warehouse.table(f"{entity.name}_feed_current", SILVER, [entity.key], bucketed=True)
+    changes = feed.select(*entity.typed_fields, "updated_at", "change_seq", "op")
     latest_flow(changes, table, ["change_seq"])
     return table.read().where("op != 'delete'").drop("op")
 
@@ -29,7 +29,7 @@ def apply_to_history(warehouse: Warehouse, entity: Entity, feed: DataFrame) -> D
     that this next change was a delete.
     """
     table = warehouse.table(f"{entity.name}_feed_history", GOLD, [entity.key, "change_seq"])
-    changes = feed.selectExpr(*entity.fields, "change_seq", "op", "updated_at AS valid_from")
+    changes = feed.selectExpr(*entity.typed_fields, "change_seq", "op", "updated_at AS valid_from")
     closing = {"end_seq": "change_seq", "valid_to": "valid_from", "end_op": "op"}
     history_flow(changes, table, closing)
     versions = table.read().where("op != 'delete'")

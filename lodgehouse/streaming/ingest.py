@@ -8,32 +8,39 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import AUDIT_COLUMNS, ENTITIES, RESCUED_DATA
+from lodgehouse.entities import ENTITIES, RESCUED_DATA
 from lodgehouse.operators.frames import labelled_union, small_frame
-from lodgehouse.plans.warehouse import SOURCE, Warehouse
 from lodgehouse.session import side_by_side
-from lodgehouse.sources.csv_files import open_csv, stream_lines, with_audit_columns
+from lodgehouse.sources.csv_files import open_csv, stream_lines
+from lodgehouse.sources.raw_tables import (
+    HEADER_COLUMNS,
+    column_names,
+    load_stamp,
+    stored_columns,
+    with_audit_columns,
+)
 from lodgehouse.sources.tables import Notes, Table
+from lodgehouse.sources.warehouse import SOURCE, Warehouse
 from lodgehouse.streaming.flows import last_batch_id, run_flow
 
 
 def ingest_files(
-    table: Table, folder: str, fields: Sequence[str], ingested_at: datetime | None = None
+    table: Table, folder: str, fields: Sequence[str] = (), ingested_at: datetime | None = None
 ) -> None:
     """Append the records of the files that no earlier run has read, then stop.
 
-    A file is known by its path, so rewriting it under the same name adds nothing. A new table
-    gets ``fields`` as its all-text schema; one that exists, from an earlier run or a one-off load,
-    keeps its own. Values that do not fit go to ``_rescued_data`` instead of failing the load.
+    A file is known by its path, so rewriting it under the same name adds nothing. A new table gets
+    ``fields`` as its all-text schema, or else the header names of its first files. One that exists,
+    from an earlier run or a one-off load, keeps its own. Values that do not fit go to
+    ``_rescued_data`` instead of failing the load.
     """
-    stamp = ingested_at or datetime.now(UTC)
-    if table.exists():
-        fields = [name for name in table.schema.names if name not in (RESCUED_DATA, *AUDIT_COLUMNS)]
+    stamp = load_stamp(table, ingested_at)
 
     def apply(lines: DataFrame, notes: Notes) -> None:
         with open_csv(lines) as files:
-            records = with_audit_columns(files.records(fields), stamp)
-            table.append(records, notes, merge_schema=True)
+            columns = stored_columns(table) or column_names(fields or files.header_names())
+            records = with_audit_columns(files.records(list(columns), renamed=columns), stamp)
+            table.append(records, {**notes, HEADER_COLUMNS: columns}, merge_schema=True)
 
     run_flow(stream_lines(table.spark, folder), table, apply)
 
@@ -45,12 +52,16 @@ def ingest_tables(
     ingested_at: datetime | None = None,
     at_once: int = 3,
 ) -> list[Table]:
-    """Ingest ``<landing>/<name>`` for each entity name, with its own schema and checkpoint."""
+    """Ingest ``<landing>/<name>`` for each name, with its own schema and checkpoint.
+
+    A name need not be an entity's: a new source takes no more than a folder and its name here.
+    """
     stamp = ingested_at or datetime.now(UTC)
 
     def ingest(name: str) -> Table:
         table = warehouse.table(name, SOURCE)
-        ingest_files(table, f"{landing}/{name}", list(ENTITIES[name].fields), stamp)
+        fields = list(ENTITIES[name].fields) if name in ENTITIES else []
+        ingest_files(table, f"{landing}/{name}", fields, stamp)
         return table
 
     return side_by_side(warehouse.spark, ingest, names, at_once)
@@ -62,12 +73,14 @@ def ingest_progress(tables: Sequence[Table], ingested_at: datetime) -> DataFrame
     def added(table: Table) -> DataFrame:
         recent = table.read_after(ingested_at - timedelta.resolution)
         of_this_run = recent.where(F.col("ingested_at") == F.lit(ingested_at))
-        return of_this_run.select("source_file", RESCUED_DATA)
+        # A table from a one-off load gains its rescue column only with its first ingested file.
+        rescued = RESCUED_DATA if RESCUED_DATA in recent.columns else "string(NULL)"
+        return of_this_run.selectExpr("source_file", f"{rescued} AS rescued")
 
     counts = {
         "files": F.count_distinct("source_file"),
         "added_rows": F.count("*"),
-        "rescued_rows": F.count(RESCUED_DATA),
+        "rescued_rows": F.count("rescued"),
     }
     rows = labelled_union({table.name: added(table) for table in tables}, "table_name")
     counted = rows.groupBy("table_name").agg(*(count.alias(name) for name, count in counts.items()))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import LISTINGS
 from lodgehouse.operators.history import with_previous
 from lodgehouse.plans import models
-from lodgehouse.plans.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.scratch import cached
 from lodgehouse.sources.tables import DELETED, Notes, Table
+from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import run_flow, upsert_latest
 
 
@@ -38,7 +38,8 @@ def price_alerts(warehouse: Warehouse, raw_listings: DataFrame, factor: float =
     A late version can raise or withdraw an alert anywhere in a listing's past, so each batch
     replaces the alerts of the listings it touches.
     """
-    versions = warehouse.table("price_alert_versions", SILVER, ["listing_id", "ingested_at"])
+    load = ["listing_id", "ingested_at"]
+    versions = warehouse.table("price_alert_versions", SILVER, load, bucketed=True)
     alerts = warehouse.table("price_alerts", GOLD, ["listing_id"])
 
     def apply(batch: DataFrame, notes: Notes) -> None:

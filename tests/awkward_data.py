@@ -116,9 +116,30 @@ def listing_changes(rows: int, seed: int = 11) -> pa.Table:
     return pa.Table.from_pylist(changes + changes[: rows // 10], schema)
 
 
+def landing_files(rows: int, seed: int = 11) -> pa.Table:
+    """Deliveries that often reuse a name, also at the same instant, with odd or no content."""
+    chance = random.Random(seed)
+    texts = [(name, pa.string()) for name in ("entity", "kind", "file_name", "content")]
+    schema = pa.schema([("file_id", pa.int64()), *texts, ("delivered_at", INSTANT)])
+    contents = ["", "id", "id\n1\n", "\ufeffid\r\n\r\n1\r\n2", "\ufeff\n \nid\n,\n\n"]
+    deliveries = [
+        {
+            "file_id": number,
+            "entity": chance.choice(list(ENTITIES)),
+            "kind": chance.choice(["initial", "increment"]),
+            "file_name": chance.choice(["hot.csv", "a.csv.tmp", f"{chance.randrange(60)}.csv"]),
+            "content": chance.choice(contents),
+            "delivered_at": at(chance.choice(LOADS)),
+        }
+        for number in range(rows)
+    ]
+    return pa.Table.from_pylist(deliveries, schema)
+
+
 def write(folder: Path, rows: int) -> str:
-    """Write all four input tables, of about ``rows`` rows each, and return the folder."""
+    """Write all five input tables, of about ``rows`` rows each, and return the folder."""
     for name, entity in ENTITIES.items():
         pq.write_table(raw_table(entity, raw_records(entity, rows)), folder / f"raw_{name}.parquet")
     pq.write_table(listing_changes(rows), folder / "listing_changes.parquet")
+    pq.write_table(landing_files(rows), folder / "landing_files.parquet")
     return str(folder)

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from lodgehouse.plans.warehouse import Warehouse
 from lodgehouse.session import STARTUP_SETTINGS, configure
 from lodgehouse.sources.storage import Storage
+from lodgehouse.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.support import data_folder
 
@@ -15,12 +15,15 @@ def spark(tmp_path_factory):
     settings = {
         **STARTUP_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return configure(session)
 

@@ -83,7 +83,8 @@ def test_price_index_equals_a_dense_least_squares_fit(spark, folder):
     for row, (listing, month, _) in enumerate(observations):
         design[row, [place[name] for name in (listing, month) if name in place]] = 1
     prices = np.array([price for _, _, price in observations])
-    effects = dict(zip(unknowns, np.linalg.solve(design.T @ design, design.T @ prices), strict=True))
+    solution = np.linalg.solve(design.T @ design, design.T @ prices)
+    effects = dict(zip(unknowns, solution, strict=True))
 
     assert rows_of(reports.repeat_price_index(spark, folder)) == [
         (month, months[month], pytest.approx(100 * math.exp(effects.get(month, 0))))
@@ -98,7 +99,8 @@ def test_price_index_follows_chains_and_leaves_unconnected_months_null(spark):
         3: {5: 10.0, 6: 20.0, 1: float("nan")},
     }
     rows = [(key, at(f"2025-0{m}-09"), p) for key in prices for m, p in prices[key].items()]
-    versions = small_frame(spark, rows, "listing_id int, ingested_at timestamp, price_per_night double")
+    schema = "listing_id int, ingested_at timestamp, price_per_night double"
+    versions = small_frame(spark, rows, schema)
     assert rows_of(price_index.repeat_price_index(versions)) == [
         (date(2025, 1, 1), 1, 100.0),
         (date(2025, 2, 1), 1, pytest.approx(132.0)),

@@ -8,12 +8,19 @@ from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.operators.history import ComparedColumns
 from lodgehouse.operators.incremental import DuplicateKeyError
 from lodgehouse.plans import models, repairs
-from lodgehouse.plans.batch import BatchPipeline, merge_batch, with_ancestors, with_descendants
+from lodgehouse.plans.batch import (
+    UPSERTED_MODELS,
+    BatchPipeline,
+    merge_batch,
+    with_ancestors,
+    with_descendants,
+)
 from lodgehouse.plans.fact_refresh import IncrementalFacts
 from lodgehouse.plans.marts import FACT_BOOKINGS
 from lodgehouse.queries.inputs import SCHEDULE, before_cutoff
 from lodgehouse.queries.statements import statement
 from lodgehouse.sources.datasets import Dataset
+from lodgehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_table, at, raw_frame, rows_of, run_sql
 
 
@@ -120,7 +127,8 @@ def test_strict_typing_fails_on_text_that_does_not_convert(spark):
 
 
 def test_stopped_and_repeated_runs_end_like_undisturbed_ones(pipeline, raw, folders, stop_before):
-    stops = {2: ["stg_listings", "silver_listings", "obt", "hosts_snapshot"]}
+    # Marts and snapshots are written side by side, so one run can be stopped at only one of them.
+    stops = {2: ["stg_listings", "silver_listings", "obt", "test_results"], 3: ["hosts_snapshot"]}
     for run in SCHEDULE:
         visible = {entity: run.sees(rows) for entity, rows in raw.items()}
         for table in stops.get(run.number, []):
@@ -137,6 +145,25 @@ def test_stopped_and_repeated_runs_end_like_undisturbed_ones(pipeline, raw, fold
     pipeline.run(raw, at("2026-02-01"))
     assert versions_of(pipeline) == settled
     assert pipeline.warehouse.table("test_results").read().count() == 4 * 17
+    assert pipeline.warehouse.table("table_sizes").read().count() == 4 * 10
+
+
+def test_bucketed_tables_hold_the_same_rows(spark, tmp_path, raw, folders):
+    pipeline = BatchPipeline(Warehouse(spark, tmp_path, buckets=3))
+    for run in SCHEDULE:
+        pipeline.build({entity: run.sees(rows) for entity, rows in raw.items()}, UPSERTED_MODELS)
+        pipeline.take_snapshots(run.stamp)
+    for table in (*map(pipeline.silver, raw), *pipeline.snapshots()):
+        assert table.commits()[0].buckets == 3
+        assert_same_table(table.read(), run_sql(folders["awkward"], statement(table.name)))
+
+
+@pytest.mark.parametrize("entity", [BOOKINGS, LISTINGS, HOSTS], ids=lambda entity: entity.name)
+def test_any_column_comes_out_the_same_when_selected_early(raw, entity):
+    whole = models.current(raw[entity], entity).toArrow()
+    for name in entity.silver_columns[1:]:
+        narrow = models.current(raw[entity], entity, [entity.key, name])
+        assert_same_table(narrow, whole.select([entity.key, name]))
 
 
 def test_selecting_a_model_refreshes_only_it_and_its_descendants(pipeline, raw):

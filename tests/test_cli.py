@@ -1,10 +1,13 @@
 """The command line, from CSV drops to marts."""
 
+import re
+import shutil
+
 import pytest
 
 from lodgehouse.cli import main
 from lodgehouse.plans.end_to_end import files_to_marts
-from lodgehouse.plans.warehouse import BRONZE, GOLD, SNAPSHOTS, SOURCE, Warehouse
+from lodgehouse.sources.warehouse import BRONZE, GOLD, SNAPSHOTS, SOURCE, Warehouse
 from tests.support import at, drop_files, rows_of
 
 FIRST_DROP = {
@@ -30,6 +33,10 @@ def wide_rows(warehouse):
     return rows_of(wide, "booking_id", "total_amount", "city", "host_name")
 
 
+def cities_until(warehouse):
+    return rows_of(warehouse.table("listings_snapshot", SNAPSHOTS).read(), "city", "valid_to")
+
+
 def test_run_succeeds_despite_warnings_and_fails_on_errors(warehouse, landing, capsys):
     assert run("run", warehouse.root, landing) == 0
     assert "warn" in capsys.readouterr().out
@@ -42,15 +49,17 @@ def test_run_succeeds_despite_warnings_and_fails_on_errors(warehouse, landing, c
 
 def test_the_steps_one_by_one_with_repairs(warehouse, landing, capsys):
     run("run", warehouse.root, landing, "--at", "2025-01-01")
-    run("ingest", warehouse.root, drop_files(landing, MOVE), "--tables", "listings", "--at", "2025-01-02")
+    drop_files(landing, MOVE)
+    run("ingest", warehouse.root, landing, "--tables", "listings", "--at", "2025-01-02")
     run("build", warehouse.root, "--start", "stg_listings")
     run("snapshot", warehouse.root, "--at", "2025-01-03")
     assert wide_rows(warehouse) == [("b1", 271.5, "Bergen", "Ann_Lee")]
-    history = warehouse.table("listings_snapshot", SNAPSHOTS)
-    assert rows_of(history.read(), "city", "valid_to") == [("Bergen", None), ("Oslo", at("2025-01-03"))]
+    assert cities_until(warehouse) == [("Bergen", None), ("Oslo", at("2025-01-03"))]
+    assert run("test", warehouse.root, "--business-rules", "--snapshots") == 0
+    assert {"relationship", "versions_adjoin"} <= set(re.findall(r"\w+", capsys.readouterr().out))
 
     run("backfill", warehouse.root, "listings")
-    assert rows_of(history.read(), "city", "valid_to") == [("Bergen", None), ("Oslo", at("2025-01-02"))]
+    assert cities_until(warehouse) == [("Bergen", None), ("Oslo", at("2025-01-02"))]
     run("promote", warehouse.root, "listings", "floor", "int")
     assert rows_of(warehouse.table("stg_listings", BRONZE).read(), "floor") == [(4,)]
 
@@ -61,10 +70,8 @@ def test_the_steps_one_by_one_with_repairs(warehouse, landing, capsys):
     assert "Oslo" in capsys.readouterr().out
 
 
-def test_loaded_exports_feed_the_stream_path(spark, warehouse, tmp_path):
-    exports = {
-        "hosts.csv": "host_id,host_name,host_since,is_superhost,response_rate,created_at\n7,Ann Lee"
-    }
+def test_loaded_exports_feed_both_paths_alike(spark, warehouse, tmp_path, capsys):
+    exports = {"hosts.csv": "host_id,host_name\n7,Ann Lee"}
     run("load", warehouse.root, drop_files(tmp_path / "exports", exports))
     drop_files(tmp_path / "increments", FIRST_DROP)
     for entity in ("listings", "bookings"):
@@ -72,6 +79,50 @@ def test_loaded_exports_feed_the_stream_path(spark, warehouse, tmp_path):
     run("stream", warehouse.root, tmp_path / "streamed")
     assert wide_rows(Warehouse(spark, tmp_path / "streamed")) == [("b1", 271.5, "Oslo", "Ann_Lee")]
 
+    run("build", warehouse.root)
+    run("compare", warehouse.root, tmp_path / "streamed")
+    assert "|obt|1|1|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_strict_build_fails_on_bad_text_and_a_lenient_one_does_not(warehouse, tmp_path):
+    run("load", warehouse.root, drop_files(tmp_path / "in", {"hosts.csv": "host_id\nseven"}))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        run("build", warehouse.root, "--only", "stg_hosts", "--strict")
+    run("build", warehouse.root, "--only", "stg_hosts", "--full-refresh")
+    assert [table.name for table in warehouse.tables()] == ["stg_hosts", "hosts"]
+
+
+def test_a_warehouse_answers_sql_and_ready_made_queries(spark, warehouse, landing, tmp_path):
+    def result(*arguments):
+        output = str(tmp_path / arguments[0])
+        run(*arguments, "--output", output)
+        return spark.read.parquet(output)
+
+    run("run", warehouse.root, landing, "--at", "2025-01-01")
+    statement = "SELECT city FROM obt WHERE nights_booked >= :nights AND host_ingested_at < :day"
+    parameters = '{"nights": 3, "day": "2025-01-02"}'
+    cities = result("sql", warehouse.root, statement, "--parameters", parameters)
+    assert rows_of(cities) == [("Oslo",)]
+    longer = result("query", "flag_filter", warehouse.root, "--parameters", '{"flag": 1}')
+    assert rows_of(longer, "booking_id") == [("b1",)]
+
+
+def test_the_folders_that_compact_lists_can_go(warehouse, landing, capsys):
+    run("run", warehouse.root, landing)
+    run("run", warehouse.root, drop_files(landing, MOVE))
+    capsys.readouterr()
+    run("compact", warehouse.root)
+    unused = capsys.readouterr().out.splitlines()
+    assert f"{warehouse.root}/silver/silver_listings/table_commit=2" in unused
+    for folder in unused:
+        assert folder.startswith(f"{warehouse.root}/")
+        shutil.rmtree(folder)
+
+    run("run", warehouse.root, drop_files(landing, {"hosts/2.csv": "host_id,host_name\n7,Bo"}))
+    assert wide_rows(warehouse) == [("b1", 271.5, "Bergen", "Bo")]
+    run("tables", warehouse.root)
+    assert "|snapshots/hosts_snapshot|2|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_files_that_land_during_a_stopped_run_are_not_lost(warehouse, landing, stop_before):
     stop_before("obt")

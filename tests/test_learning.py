@@ -47,7 +47,8 @@ def test_segments_of_identical_listings(spark):
     rows = [(key, 2, 0.1, 1.0, 80.1) for key in range(7)]
     unusable = [(7, 2, float("nan"), 1.0, 80.0), (8, 2, 1.0, 1.0, 0.0), (None, 2, 1.0, 1.0, 80.0)]
     sizes = "accommodates int, bedrooms double, bathrooms double"
-    listings = small_frame(spark, rows + unusable, f"listing_id bigint, {sizes}, price_per_night double")
+    schema = f"listing_id bigint, {sizes}, price_per_night double"
+    listings = small_frame(spark, rows + unusable, schema)
     assert rows_of(segments.listing_segments(listings)) == [(key, 0, 0.0) for key in range(7)]
 
 
@@ -69,7 +70,8 @@ def test_the_forecast_beats_the_yearly_mean(spark, large):
     daily = select(
         large,
         """SELECT country, created_at::DATE AS forecast_date, count(*) AS actual
-           FROM placed_bookings WHERE country IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL""",
+           FROM placed_bookings WHERE country IS NOT NULL AND created_at IS NOT NULL
+           GROUP BY ALL""",
     )
     training = daily[daily.forecast_date < date(2025, 12, 1)]
     last_year = training[training.forecast_date >= date(2024, 12, 2)]
@@ -86,18 +88,21 @@ def test_the_forecast_beats_the_yearly_mean(spark, large):
 
 def test_held_out_prices_do_not_influence_predictions(spark, folders):
     (listings,) = current_rows(spark, folders["sample"], LISTINGS)
-    altered = listings.withColumn("price_per_night", F.expr("if(listing_id % 5 = 0, 1, price_per_night)"))
-    assert_same_table(*(prices.predict_prices(rows).drop("price_per_night") for rows in (listings, altered)))
+    price = F.expr("if(listing_id % 5 = 0, 1, price_per_night)")
+    both = (listings, listings.withColumn("price_per_night", price))
+    assert_same_table(*(prices.predict_prices(rows).drop("price_per_night") for rows in both))
 
 
 def test_held_out_statuses_do_not_influence_probabilities(spark, folders):
     bookings, *context = current_rows(spark, folders["sample"], BOOKINGS, LISTINGS, HOSTS)
     status = F.expr("if(booking_date < '2025-10-01', booking_status, 'cancelled')")
-    first, second = (
-        dict(rows_of(cancellations.predict_cancellations(rows, *context, date(2025, 10, 1)), "booking_id", "probability"))
-        for rows in (bookings, bookings.withColumn("booking_status", status))
-    )
-    assert first == pytest.approx(second, abs=1e-9)
+
+    def probabilities(rows):
+        predicted = cancellations.predict_cancellations(rows, *context, date(2025, 10, 1))
+        return dict(rows_of(predicted, "booking_id", "probability"))
+
+    altered = bookings.withColumn("booking_status", status)
+    assert probabilities(bookings) == pytest.approx(probabilities(altered), abs=1e-9)
 
 
 def test_later_bookings_do_not_influence_the_forecast(spark, folders):

@@ -7,9 +7,9 @@ import pytest
 
 from lodgehouse.entities import HOSTS
 from lodgehouse.plans import loads
-from lodgehouse.plans.warehouse import SOURCE
 from lodgehouse.quality.profiles import rescued_values
 from lodgehouse.sources import csv_files
+from lodgehouse.sources.warehouse import SOURCE
 from lodgehouse.streaming.ingest import ingest_files, ingest_progress, ingest_tables
 from tests.support import at, drop_files, rows_of
 
@@ -56,7 +56,8 @@ def test_unknown_and_surplus_values_are_rescued(spark, tmp_path):
     expected = [("Host_Name", "Ann"), ("note", "x"), ("note", "y"), ("_c5", "z")]
     assert json.loads(rescued, object_pairs_hook=list) == expected
     assert nothing is None
-    assert rows_of(rescued_values({HOSTS: records}), "field_name", "field_value") == sorted(expected)
+    listed = rescued_values({HOSTS: records})
+    assert rows_of(listed, "field_name", "field_value") == sorted(expected)
 
 
 def test_an_export_replaces_data_and_schema(warehouse, tmp_path):
@@ -77,7 +78,8 @@ def test_an_export_replaces_data_and_schema(warehouse, tmp_path):
 
 
 def test_an_export_keeps_header_names_that_spark_would_confuse(warehouse, tmp_path):
-    files = {"odd/a.csv": "city,City,a.b `c`,source_file,\nOslo,Bø,1,f,😀\nOslo\n", "none/x.bak": ""}
+    content = "city,City,a.b `c`,source_file,\nOslo,Bø,1,f,😀\nOslo\n"
+    files = {"odd/a.csv": content, "none/x.bak": ""}
     tables = loads.load_exports(warehouse, drop_files(tmp_path / "in", files))
     assert rows_of(loads.export_summary(tables)) == [
         ("odd", "", 2, 1, 1, 1),
@@ -161,3 +163,35 @@ def test_one_raw_table_takes_an_export_then_drops_then_an_append(warehouse, tmp_
         ("2", None, None, '{"mood":"calm"}'),
         ("3", None, "90", None),
     ]
+
+
+def test_a_new_source_takes_its_schema_from_its_first_files(warehouse, tmp_path):
+    drops = [
+        {"guests/none.bak": ""},
+        {"guests/a.csv": "id,ID\n1,x", "guests/b.csv": "id\n2"},
+        {"guests/c.csv": "ID,mood,id\ny,calm,3"},
+    ]
+    for files in drops:
+        (table,) = ingest_tables(warehouse, drop_files(tmp_path / "in", files), ["guests"])
+    assert rows_of(table.read(), "id", "ID_", "_rescued_data") == [
+        ("1", "x", None),
+        ("2", None, None),
+        ("3", "y", '{"mood":"calm"}'),
+    ]
+
+
+def test_a_load_that_staging_would_miss_is_refused(warehouse, tmp_path):
+    landing = drop_files(tmp_path / "in", {"hosts/a.csv": "host_id\n1"})
+    ingest_tables(warehouse, landing, ["hosts"], TUESDAY)
+    with pytest.raises(ValueError, match="already holds a load"):
+        ingest_tables(warehouse, landing, ["hosts"], MONDAY)
+    with pytest.raises(ValueError, match="already holds a load"):
+        loads.append_increments(warehouse, HOSTS, f"{landing}/hosts", MONDAY)
+
+
+def test_progress_is_reported_for_an_export_that_has_had_no_drops_yet(warehouse, tmp_path):
+    export = drop_files(tmp_path / "export", {"hosts.csv": "host_id\n1"})
+    loads.load_exports(warehouse, export, MONDAY)
+    landing = drop_files(tmp_path / "in", {"hosts/a.bak": ""})
+    tables = ingest_tables(warehouse, landing, ["hosts"], TUESDAY)
+    assert rows_of(ingest_progress(tables, TUESDAY)) == [("hosts", 0, 0, 0, None)]

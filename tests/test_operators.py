@@ -89,6 +89,15 @@ def test_as_of_join_finds_the_valid_version_in_short_and_long_histories(spark):
     assert rows_of(joins.as_of_join(probes, intervals, "id", "moment")) == expected
 
 
+def test_as_of_join_finds_nothing_in_a_gap_or_after_the_last_version_has_closed(spark):
+    day = [START + timedelta(days=offset) for offset in range(5)]
+    versions = [(1, day[0], day[1], "first"), (1, day[2], day[3], "second")]
+    schema = "id int, valid_from timestamp, valid_to timestamp, found string"
+    probes = small_frame(spark, [(1, moment) for moment in day], "id int, moment timestamp")
+    joined = joins.as_of_join(probes, small_frame(spark, versions, schema), "id", "moment")
+    assert [row[2] for row in rows_of(joined)] == ["first", None, "second", None, None]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_total_carries_sums_across_slices(spark, groups):
     rows = [(name, place, place % 5) for name, places in groups.items() for place in places]

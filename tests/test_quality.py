@@ -1,19 +1,21 @@
 """Each check fails on dirty input and passes on clean input. The bad values are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS
+from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.plans import models
-from lodgehouse.quality import checks, quarantine, reconcile
+from lodgehouse.quality import checks, load_monitor, quarantine, reconcile, rules, statistics
+from lodgehouse.queries import data_quality
 from lodgehouse.sources.datasets import Dataset
-from tests.support import assert_same_table, raw_frame, rows_of
+from tests.support import assert_same_table, at, raw_frame, rows_of
 
 
 def test_all_key_tests_run_and_all_errors_are_raised_together(spark):
     dirty = small_frame(spark, [(1,), (1,), (1,), (2,), (None,), (None,)], "id int")
     tables = {"dirty": dirty, "clean": dirty.where("id = 2")}
-    report = checks.key_tests(checks.table_statistics(tables))
+    report = statistics.key_tests(statistics.table_statistics(tables))
     assert rows_of(report) == [
         ("clean", "not_null", "id", 0, "pass"),
         ("clean", "unique", "id", 0, "pass"),
@@ -24,13 +26,86 @@ def test_all_key_tests_run_and_all_errors_are_raised_together(spark):
     with pytest.raises(checks.DataTestError, match=findings):
         checks.raise_on_errors(report)
 
+    declared = [kind(name, "id") for name in tables for kind in (checks.not_null, checks.unique)]
+    assert_same_table(checks.run_tests(declared, tables), report)
+
+
+def test_value_and_relationship_tests_pass_over_nulls(spark):
+    children = [(1, "ok"), (2, "OK"), (2, None), (None, "odd")]
+    tables = {
+        "child": small_frame(spark, children, "parent_id int, state string"),
+        "parent": small_frame(spark, [(1,), (1,), (None,)], "parent_id int"),
+    }
+    declared = [
+        checks.accepted_values("child", "state", ["ok"], checks.WARN),
+        checks.relationship("child", "parent_id", "parent"),
+        checks.never("parent", "negative", "parent_id", "parent_id < 0"),
+    ]
+    assert rows_of(checks.run_tests(declared, tables), "test_name", "failures", "status") == [
+        ("accepted_values", 2, "warn"),
+        ("negative", 0, "pass"),
+        ("relationship", 2, "error"),
+    ]
+    with pytest.raises(ValueError, match="severity"):
+        checks.run_tests([checks.not_null("child", "state", "warning")], tables)
+
+
+def test_snapshot_tests_find_each_kind_of_damage(spark):
+    first, second, third = (at(f"2025-01-0{day}") for day in (1, 2, 3))
+    versions = {
+        "sound": [("a", first, second), (None, second, None)],
+        "open twice": [("a", first, None), ("b", second, None)],
+        "never open": [("a", first, second)],
+        "gap": [("a", first, second), ("b", third, None)],
+        "overlap": [("a", first, third), ("b", second, None)],
+        "repeat": [(None, first, second), (None, second, None)],
+        "stale": [("old", first, None)],
+    }
+    current = {key: rows[-1][0] for key, rows in versions.items()} | {"stale": "new", None: "x"}
+    others = {name: F.lit(None) for name in HOSTS.tracked if name != "host_name"}
+    history = small_frame(
+        spark,
+        [(key, *version) for key, rows in versions.items() for version in rows],
+        "host_id string, host_name string, valid_from timestamp, valid_to timestamp",
+    )
+    silver = small_frame(spark, current.items(), "host_id string, host_name string")
+    tables = {"hosts_snapshot": history, "silver_hosts": silver}
+    tables = {name: rows.withColumns(others) for name, rows in tables.items()}
+
+    found = {
+        test.test_name: [key for (key,) in rows_of(test.failing_rows(tables).select("host_id"))]
+        for test in rules.snapshot_tests(HOSTS)
+    }
+    assert found == {
+        "one_open_version": ["never open", "open twice"],
+        "versions_adjoin": ["gap", "open twice", "overlap"],
+        "versions_differ": ["repeat"],
+        "matches_silver": ["never open", "stale"],
+    }
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_the_pipeline_leaves_sound_snapshots(spark, folders, data):
+    report = data_quality.snapshot_integrity(spark, folders[data])
+    assert rows_of(report, "failures", "status") == [(0, "pass")] * 8
+
+
+def test_a_load_in_cents_is_suspicious_but_one_dear_listing_is_not(spark):
+    prices = {day: ["50", "100", "200", "0", "$9", None] for day in range(1, 6)}
+    prices |= {6: ["400"], 7: ["5000", "20000"], 8: ["100"]}
+    records = [{"price_per_night": p, "day": f"2025-01-0{d}"} for d in prices for p in prices[d]]
+    found = load_monitor.suspicious_loads({LISTINGS: raw_frame(spark, LISTINGS, records)})
+    assert rows_of(found, "ingested_at", "column_name", "measured_rows", "typical_value") == [
+        (at("2025-01-07"), "price_per_night", 2, pytest.approx(10_000))
+    ]
+
 
 def test_low_amounts_warn_but_do_not_fail(spark, caplog):
     amounts = [" 199.99", "200", "x", None]
     records = [{"booking_amount": text, "day": "2025-01-01"} for text in amounts]
     raw = raw_frame(spark, BOOKINGS, records)
-    assert rows_of(checks.warn_of_low_amounts(raw), "booking_amount") == [(" 199.99",)]
-    checks.raise_on_errors(checks.low_amount_test(raw))
+    assert rows_of(rules.warn_of_low_amounts(raw), "booking_amount") == [(" 199.99",)]
+    checks.raise_on_errors(checks.run_tests([rules.low_amount_test()], {"raw_bookings": raw}))
     assert caplog.messages == [
         "1 raw bookings have an amount below 200",
         "low_amount on raw_bookings.booking_amount: 1",

@@ -13,6 +13,8 @@ from lodgehouse.queries import batch_path, data_quality, exploration, reports, s
 from lodgehouse.queries.inputs import before_cutoff, raw_rows
 from lodgehouse.queries.statements import statement
 from lodgehouse.scratch import scratch_path
+from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_table, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -81,6 +83,31 @@ def test_newly_staged_rows_are_read_by_one_filtered_scan(spark, folders, warehou
     assert not re.search("Join|Exchange", plan)
 
 
+@pytest.mark.parametrize("wanted_keys", [None, 5])
+def test_a_bucketed_table_is_not_shuffled_to_apply_upserts_or_find_keys(
+    spark, tmp_path, settings, plan_of, wanted_keys
+):
+    settings(NO_BROADCAST)
+    table = Table(spark, tmp_path / "t", ["id", "if(id IS NULL, load, NULL)"], buckets=4)
+    for load, rows in enumerate([1000, 10]):
+        table.upsert(spark.range(rows).selectExpr("nullif(id, 0) AS id", f"{load} AS load"))
+    keys = spark.range(wanted_keys) if wanted_keys else None
+    # Spark reads by bucket only where that takes the place of a shuffle.
+    assert re.search(r"Bucketed: true, DataFilters: \[isnotnull\(id", plan_of(table.read(keys)))
+    assert table.read(keys).count() == (4 if wanted_keys else 1001)
+
+
+def test_only_a_session_sized_for_large_tables_writes_buckets(spark, tmp_path, settings):
+    assert Warehouse(spark, tmp_path).buckets == 0
+    settings({"spark.sql.shuffle.partitions": "4000"})
+    assert Warehouse(spark, tmp_path).buckets == 4000
+
+
+def test_fields_that_could_only_settle_ties_are_not_read(spark, folders, plan_of):
+    plan = plan_of(data_quality.orphan_keys(spark, folders["sample"]))
+    assert not re.search("booking_date|city|host_name", plan)
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize(
     ("query", "name"),

@@ -1,7 +1,8 @@
 """Stream results do not depend on arrival order, batch boundaries, stops or replays.
 
 Each test feeds the awkward tables in three shuffled instalments, kills the job during the second,
-and compares the end result with the SQL for the whole tables.
+and compares the end result with the SQL for the whole tables. A further trial lets the job run
+undisturbed, on bucketed tables.
 """
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from lodgehouse.queries.inputs import current_rows
 from lodgehouse.queries.statements import statement
 from lodgehouse.sources.datasets import Dataset
 from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming import bookings, change_feed
 from lodgehouse.streaming.flows import BATCH_ID, append_flow, upsert_latest
 from lodgehouse.streaming.price_alerts import price_alerts
@@ -26,10 +28,21 @@ INSTALMENTS = 3
 INPUTS = ["raw_bookings", "raw_listings", "raw_hosts", "listing_changes"]
 
 
-@pytest.fixture(params=["stop_before", "stop_after"])
-def feed(request, spark, folders, tmp_path):
+@pytest.fixture(params=["stop_before", "stop_after", "bucketed"])
+def trial(request):
+    return request.param
+
+
+@pytest.fixture
+def target(spark, tmp_path, trial):
+    """The warehouse that a fed job writes to."""
+    return Warehouse(spark, tmp_path / "target", buckets=3 if trial == "bucketed" else 0)
+
+
+@pytest.fixture
+def feed(request, spark, folders, tmp_path, trial):
     """A function that runs a job after each instalment, stopping it once per ``stop_at`` table."""
-    stop = request.getfixturevalue(request.param)
+    stop = None if trial == "bucketed" else request.getfixturevalue(trial)
 
     def run(job, *stop_at):
         growing = Dataset(spark, tmp_path / "growing")
@@ -38,7 +51,7 @@ def feed(request, spark, folders, tmp_path):
                 whole = pq.read_table(f"{folders['awkward']}/{name}.parquet")
                 part = whole.take(list(range(instalment, len(whole), INSTALMENTS)))
                 pq.write_to_dataset(part, f"{growing.folder}/{name}.parquet")
-            for table in stop_at if instalment == 1 else ():
+            for table in stop_at if stop and instalment == 1 else ():
                 stop(table)
                 with pytest.raises(Exception, match="stopped"):
                     job(growing)
@@ -54,10 +67,10 @@ def check(folders):
     return lambda rows, name: assert_same_table(rows, run_sql(folders["awkward"], statement(name)))
 
 
-def test_the_stream_path(warehouse, feed, check):
+def test_the_stream_path(target, feed, check):
     stops = ["bronze_bookings", "silver_bookings", "obt"]
-    feed(lambda data: StreamPipeline(warehouse).run(data.raw_streams()), *stops)
-    pipeline = StreamPipeline(warehouse)
+    feed(lambda data: StreamPipeline(target).run(data.raw_streams()), *stops)
+    pipeline = StreamPipeline(target)
     for name, entity in ENTITIES.items():
         check(pipeline.bronze(entity).read(), f"typed_{name}")
         check(pipeline.current(entity), f"current_{name}")
@@ -66,19 +79,19 @@ def test_the_stream_path(warehouse, feed, check):
     check(pipeline.mart(FACT_BOOKINGS).read(), "stream_fact_bookings")
     check(pipeline.mart(ONE_BIG_TABLE).read(), "stream_one_big_table")
     check(pipeline.expectations(), "row_expectations")
-    assert expectation_log(warehouse.spark, [pipeline.bronze(HOSTS)]).count() == INSTALMENTS
+    assert expectation_log(target.spark, [pipeline.bronze(HOSTS)]).count() == INSTALMENTS
 
 
-def test_change_feed_current(warehouse, feed, check):
+def test_change_feed_current(target, feed, check):
     def job(data):
-        return change_feed.apply_to_current(warehouse, LISTINGS, data.stream("listing_changes"))
+        return change_feed.apply_to_current(target, LISTINGS, data.stream("listing_changes"))
 
     check(feed(job, "listings_feed_current"), "change_feed_current")
 
 
-def test_change_feed_history(warehouse, feed, check):
+def test_change_feed_history(target, feed, check):
     def job(data):
-        return change_feed.apply_to_history(warehouse, LISTINGS, data.stream("listing_changes"))
+        return change_feed.apply_to_history(target, LISTINGS, data.stream("listing_changes"))
 
     values = ["listing_id", "change_seq", "host_id", "city", "price_per_night"]
     versions = feed(job, "listings_feed_history")
@@ -86,41 +99,41 @@ def test_change_feed_history(warehouse, feed, check):
     check(versions.select(*values, *validity), "change_feed_history")
 
 
-def test_drop_resends(warehouse, feed, check):
+def test_drop_resends(target, feed, check):
     def job(data):
-        return bookings.drop_resends(warehouse, data.raw_stream(BOOKINGS))
+        return bookings.drop_resends(target, data.raw_stream(BOOKINGS))
 
     check(feed(job, "distinct_booking_records").read(), "distinct_booking_records")
 
 
-def test_enrich_bookings(spark, folders, warehouse, feed, check):
+def test_enrich_bookings(spark, folders, target, feed, check):
     context = current_rows(spark, folders["awkward"], LISTINGS, HOSTS)
 
     def job(data):
-        return bookings.enrich_bookings(warehouse, data.raw_stream(BOOKINGS), *context)
+        return bookings.enrich_bookings(target, data.raw_stream(BOOKINGS), *context)
 
     check(feed(job, "enriched_bookings").read(), "enriched_bookings")
 
 
-def test_daily_revenue(warehouse, feed, check):
+def test_daily_revenue(target, feed, check):
     def job(data):
-        return bookings.daily_revenue(warehouse, data.raw_stream(BOOKINGS))
+        return bookings.daily_revenue(target, data.raw_stream(BOOKINGS))
 
     totals = feed(job, "daily_revenue", "daily_revenue_bookings").read()
     check(totals.withColumn("revenue", F.col("revenue").cast("double")), "daily_revenue")
 
 
-def test_hold_early_bookings(warehouse, feed, check):
+def test_hold_early_bookings(target, feed, check):
     def job(data):
         streams = data.raw_stream(BOOKINGS), data.raw_stream(LISTINGS)
-        return bookings.hold_early_bookings(warehouse, *streams)
+        return bookings.hold_early_bookings(target, *streams)
 
     check(feed(job, "listing_arrivals", "early_bookings").read(), "early_bookings")
 
 
-def test_price_alerts(warehouse, feed, check):
+def test_price_alerts(target, feed, check):
     def job(data):
-        return price_alerts(warehouse, data.raw_stream(LISTINGS))
+        return price_alerts(target, data.raw_stream(LISTINGS))
 
     check(feed(job, "price_alert_versions", "price_alerts").read(), "price_alerts")
 

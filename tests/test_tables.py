@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.frames import small_frame
-from lodgehouse.plans.warehouse import GOLD
 from lodgehouse.sources import tables
 from lodgehouse.sources.storage import Storage
+from lodgehouse.sources.warehouse import GOLD
 from tests.support import at, in_order, rows_of
 
 
@@ -52,9 +53,11 @@ def test_append_keeps_repeats_and_refuses_other_columns(warehouse, frame):
     assert rows_of(table.read()) == [(1, "a"), (1, "a")]
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(tables, "MAX_UNFOLDED_COMMITS", 3)
-    table, expected, chance = warehouse.table("t", key=["id"]), {}, random.Random(5)
+    table = tables.Table(spark, tmp_path / "it's 100% odd" / "t", ["id"], buckets)
+    expected, chance = {}, random.Random(5)
     for step in range(9):
         keys = chance.sample([None, *range(12)], 13 if step == 0 else 3)
         batch = [(key, f"v{step}", chance.random() < 0.3) for key in keys]
@@ -66,11 +69,34 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse, monkeypa
 
     wanted = small_frame(spark, [(None,), (3,), (3,), (4,)], "id int")
     assert rows_of(table.read(wanted)) == [row for row in live if row[0] in (None, 3, 4)]
-    table.compact()
-    assert len(table.commits()) == 1
+    table.upsert(small_frame(spark, live[:1], "id int, text string"))
+    reopened(table).compact()
+    assert [commit.buckets for commit in table.commits()] == [buckets]
     assert rows_of(table.read()) == live
 
 
+def test_a_bucketed_table_may_start_without_rows(spark, tmp_path, frame):
+    table = tables.Table(spark, tmp_path / "t", ["id"], buckets=3)
+    table.upsert(frame())
+    assert table.read().isEmpty()
+    assert table.read(frame((1, "a")).select("id")).isEmpty()
+    table.upsert(frame((1, "a")))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
+def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = warehouse.table("t")
+    rows = spark.range(0, 50_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    assert table.append(rows, {"even": F.count_if(F.col("id") % 2 == 0)}) == 50_000
+    assert table.notes == {"even": 25_000}
+    assert table.read().count() == 50_000
+
+
 def test_an_upsert_writes_only_its_own_rows(warehouse, frame):
     table = warehouse.table("t", key=["id"])
     table.upsert(frame(*((key, "old") for key in range(100))))
