@@ -50,7 +50,8 @@ def preview(rows: DataFrame, key: str, count: int = 7) -> DataFrame:
 
 def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
     """All rows of the ``count`` smallest non-null keys, so a preview need not work on the rest."""
-    return lookup(rows, preview(rows.select(key).distinct(), key, count), [key], "semi")
+    smallest = preview(rows.select(key).distinct(), key, count)
+    return rows.join(F.broadcast(smallest), key, "semi")
 
 
 def trace_keys(layers: Mapping[str, DataFrame], key: str, values: Sequence) -> DataFrame:

@@ -197,9 +197,9 @@ class BatchPipeline:
         if same_rule and seen == silver.version:
             return
         notes = {COMPARED_VERSION: silver.version, COMPARED_COLUMNS: list(rule.columns)}
-        stored = history.read() if history.exists() else None
-        changes = snapshot_changes(silver.read_since(seen), stored, entity.key, rule)
-        written = history.upsert(changes, notes)
+        candidates = silver.read_since(seen)
+        stored = history.read(candidates.select(entity.key)) if history.exists() else None
+        written = history.upsert(snapshot_changes(candidates, stored, entity.key, rule), notes)
         log.info("%s: opened or closed %d versions", history.name, written)
 
     def test(
@@ -243,11 +243,20 @@ def _load(
     """Upsert the transformed source rows above the target's high-water mark, or replace it."""
     if full_refresh:
         written = target.replace(transform(_rows_after(source, None)))
+    elif _has_caught_up(target, source):
+        written = 0
     else:
         written = target.upsert(transform(_rows_after(source, target.high_water_mark)))
     log.info("%s: wrote %d rows", target.name, written)
 
 
+def _has_caught_up(target: Table, source: RawLog) -> bool:
+    """Whether the marks alone show that there is nothing to load."""
+    if not isinstance(source, Table) or not target.exists():
+        return False
+    return target.high_water_mark == source.high_water_mark
+
+
 def _rows_after(source: RawLog, mark: datetime | None) -> DataFrame:
     return source.read_after(mark) if isinstance(source, Table) else ingested_after(source, mark)
 

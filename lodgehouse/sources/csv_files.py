@@ -23,7 +23,10 @@ from lodgehouse.functions.text import json_object, split_csv_line
 from lodgehouse.operators.joins import lookup
 from lodgehouse.scratch import cached
 from lodgehouse.session import set_default
-from lodgehouse.sources.streams import BATCH_BYTES, file_stream
+from lodgehouse.sources.streams import file_stream
+
+# A backlog of files is ingested in micro-batches of about this size, so a failure loses little.
+BATCH_BYTES = 256 * 2**30
 
 # More distinct header names than this mean files without headers rather than a wide table.
 MAX_COLUMNS = 2000

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# A backlog is worked off in micro-batches of about this much input, so a failure loses little.
-BATCH_BYTES = 256 * 2**30
 
-
-def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader for file streams that never forgets a file.
 
     By default Spark skips files a week older than the newest one, and would read a name again
     if it were rewritten after that week.
+
+    All new files come as one micro-batch, unless ``batch_bytes`` cuts a backlog up. Cutting lets a
+    stopped job keep more of its work, but a flow that consults its table does so once per batch.
     """
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

@@ -27,7 +27,7 @@ from lodgehouse.operators.incremental import CURSOR, ingested_after, without_rep
 from lodgehouse.operators.joins import with_keys
 from lodgehouse.sources.buckets import read_bucketed, write_bucketed
 from lodgehouse.sources.storage import Storage
-from lodgehouse.sources.streams import BATCH_BYTES, file_stream
+from lodgehouse.sources.streams import file_stream
 
 COMMIT = "table_commit"
 DELETED = "_deleted"
@@ -148,7 +148,7 @@ class Table:
         """The rows written since ``version``. A rewrite of the table has written all of them."""
         return self._read_unseen(lambda commit: commit.version == version)
 
-    def read_stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows of an append-only table, and those appended later, as a stream."""
         if self.key:
             raise ValueError(f"{self.name} is updated in place; stream the table that feeds it")
