@@ -13,7 +13,12 @@ from lodgehouse.operators.joins import lookup
 
 def stays(bookings: DataFrame) -> DataFrame:
     """The standing bookings with ids and plausible dates, each with its ``checkout_date``."""
-    plausible = bookings.where(~is_cancelled() & F.col("nights_booked").between(1, MAX_NIGHTS))
+    plausible = bookings.where(
+        ~is_cancelled()
+        & F.col("nights_booked").between(1, MAX_NIGHTS)
+        # Spark reads years of up to seven digits, but its date arithmetic overflows on them.
+        & F.year("booking_date").between(-99_999, 99_999)
+    )
     checkout = F.date_add("booking_date", "nights_booked").alias("checkout_date")
     return plausible.select("booking_id", "listing_id", "booking_date", checkout).dropna()
 

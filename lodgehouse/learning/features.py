@@ -22,3 +22,8 @@ def with_null_flags(names: Sequence[str]) -> list[Column]:
     """
     values = [F.expr(f"coalesce(double({name}), 0D)") for name in names]
     return [*values, *(F.expr(f"double({name} IS NULL)") for name in names)]
+
+
+def clamped(value: Column, bound: float) -> Column:
+    """A value pulled to within ``bound`` of zero."""
+    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))

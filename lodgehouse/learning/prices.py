@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import is_usable_price, trim_upper
-from lodgehouse.learning.features import log_size, with_null_flags
+from lodgehouse.learning.features import clamped, log_size, with_null_flags
 from lodgehouse.operators.joins import lookup
 from lodgehouse.scratch import materialize
 
@@ -49,7 +49,7 @@ def predict_prices(listings: DataFrame, holdout_every: int = 5) -> DataFrame:
     else:
         fitted = LinearRegression(regParam=0.002, solver="normal").fit(training).transform(rows)
 
-    residual = _within(F.col("label") - F.col("prediction"), _MAX_RESIDUAL)
+    residual = clamped(F.col("label") - F.col("prediction"), _MAX_RESIDUAL)
     premium = F.sum(residual) / (F.count("*") + _CITY_PRIOR_LISTINGS)
     cities = fitted.where(is_training).groupBy(*_PLACE).agg(premium.alias("premium"))
     log_price = F.col("prediction") + F.coalesce("premium", F.lit(0.0))
@@ -58,9 +58,5 @@ def predict_prices(listings: DataFrame, holdout_every: int = 5) -> DataFrame:
         "is_holdout",
         "price_per_night",
         # Beyond about 709 the exponential is no longer finite.
-        F.exp(_within(log_price, 700.0)).alias("predicted_price"),
+        F.exp(clamped(log_price, 700.0)).alias("predicted_price"),
     )
-
-
-def _within(value: Column, bound: float) -> Column:
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))

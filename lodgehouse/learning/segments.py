@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import all_of, is_finite, is_usable_price
+from lodgehouse.learning.features import clamped
 from lodgehouse.scratch import materialize
 
 _SIZES = ["accommodates", "bedrooms", "bathrooms"]
@@ -21,7 +22,9 @@ def listing_segments(listings: DataFrame, segments: int = 6, seed: int = 7) -> D
     """
     usable = all_of([*map(is_finite, _SIZES), is_usable_price("price_per_night")])
     rows = listings.where(F.col("listing_id").isNotNull() & usable)
-    rows = rows.select("listing_id", *_SIZES, F.log("price_per_night").alias("log_price"))
+    # The square of a larger size could overflow, and would leave the variance undefined.
+    sizes = [clamped(F.col(name), 1e100).alias(name) for name in _SIZES]
+    rows = rows.select("listing_id", *sizes, F.log("price_per_night").alias("log_price"))
     rows = materialize(rows, "segment-features")
 
     means, spreads = rows.agg(

@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from lodgehouse.analytics import amounts, price_index, sketches
+from lodgehouse.analytics import amounts, price_index, sketches, stays
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.queries import exploration, reports
 from lodgehouse.queries.statements import with_shared_views
@@ -110,6 +110,19 @@ def test_price_index_follows_chains_and_leaves_unconnected_months_null(spark):
     ]
 
 
+def test_a_date_at_the_end_of_time_does_not_fail_the_occupancy_report(spark):
+    days = [("a", "5881580-07-11"), ("b", "2025-01-30")]
+    bookings = small_frame(spark, days, "booking_id string, day string").selectExpr(
+        "booking_id",
+        "1 AS listing_id",
+        "cast(day AS date) AS booking_date",
+        "3 AS nights_booked",
+        "'confirmed' AS booking_status",
+    )
+    nights = rows_of(stays.listing_occupancy(bookings), "month_start", "occupied_nights")
+    assert nights == [(date(2025, 1, 1), 2), (date(2025, 2, 1), 1)]
+
+
 def test_sorted_results_are_delivered_in_order(spark, folders, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = exploration.sort_rows(spark, folders["awkward"]).toArrow()

@@ -52,6 +52,19 @@ def test_segments_of_identical_listings(spark):
     assert rows_of(segments.listing_segments(listings)) == [(key, 0, 0.0) for key in range(7)]
 
 
+def test_an_absurd_size_gets_a_segment_of_its_own(spark):
+    listings = spark.range(20).selectExpr(
+        "id AS listing_id",
+        "2 AS accommodates",
+        "if(id = 0, 1e308, 1D) AS bedrooms",
+        "1D AS bathrooms",
+        "80D AS price_per_night",
+    )
+    absurd, *others = (row[1] for row in rows_of(segments.listing_segments(listings)))
+    assert len(set(others)) == 1
+    assert absurd not in others
+
+
 def test_prices_beat_the_median_on_held_out_listings(spark, large):
     found = reports.price_model(spark, large).toArrow().to_pandas().query("price_per_night > 0")
     held_out, median = found[found.is_holdout], found[~found.is_holdout].price_per_night.median()
