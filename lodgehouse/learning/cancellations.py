@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import operator
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.money import is_cancelled
@@ -30,8 +32,8 @@ def predict_cancellations(
 ) -> DataFrame:
     """Give every current booking that has an id a ``probability`` of being cancelled.
 
-    It is a logistic regression on the stay's length and cost, the listing's price and size, and
-    the host's record. Only stays that begin before ``holdout_from`` are trained on; the others are
+    It is a logistic model of the stay's length and cost, the listing's price and size, and the
+    host's record. Only stays that begin before ``holdout_from`` are trained on; the others are
     marked ``is_holdout``, so accuracy is judged on a later period, as in use.
     """
     homes = lookup(
@@ -50,21 +52,32 @@ def predict_cancellations(
         is_cancelled().alias("cancelled"),
         *(value.alias(name) for name, value in inputs.items()),
     )
-    features = with_null_flags(list(inputs))
     rows = materialize(rows, "cancellation-features")
-    training = rows.where("NOT is_holdout").select(
+    log_odds = _fit_log_odds(rows.where("NOT is_holdout"), with_null_flags(list(inputs)))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return rows.select("booking_id", "is_holdout", "cancelled", probability.alias("probability"))
+
+
+def _fit_log_odds(training: DataFrame, features: Sequence[Column]) -> Column:
+    """An expression for the log odds of ``cancelled`` that is linear in the features.
+
+    The weights are those of linear discriminant analysis, which are a rescaled least-squares fit:
+    Haggstrom, "Logistic Regression and Discriminant Analysis by Ordinary Least Squares" (1983).
+    That takes three scans, where maximum likelihood would cache the rows for dozens.
+    """
+    seen, cancelled = training.agg(F.count("*"), F.count_if("cancelled")).first()
+    standing = seen - cancelled
+    if not cancelled or not standing:
+        # With one outcome or none there is nothing to tell bookings apart by.
+        return F.lit(math.log((cancelled + 1) / (standing + 1)))
+
+    points = training.select(
         F.col("cancelled").cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-
-    seen, cancelled = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < cancelled < seen:
-        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-        # Scoring by expression stays in generated code, and spares shipping the model to tasks.
-        weights = model.coefficients.toArray().tolist()
-        margin = sum(map(operator.mul, features, weights), F.lit(model.intercept))
-        probability = 1 / (1 + F.exp(-margin))
-    else:
-        # With one outcome or none there is nothing to tell bookings apart by.
-        probability = F.lit((cancelled + 1) / (seen + 2))
-    return rows.select("booking_id", "is_holdout", "cancelled", probability.alias("probability"))
+    line = LinearRegression(regParam=1e-4, solver="normal").fit(points)
+    # Scoring by expression stays in generated code, and spares shipping the model to tasks.
+    weights = line.coefficients.toArray().tolist()
+    fitted = sum(map(operator.mul, features, weights), F.lit(line.intercept))
+    offset = math.log(cancelled / standing) + (seen / cancelled - seen / standing) / 2
+    return offset + (fitted - 0.5) / line.summary.meanSquaredError

@@ -61,16 +61,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def superseding_rows(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    remembered: Sequence[str] = (),
 ) -> DataFrame:
     """The batch rows whose key is new, or that are greater in ``order`` than its stored row.
 
-    Both sides must be key-unique. The added ``replaced`` is the stored row as a struct, or null.
+    Both sides must be key-unique. Any ``remembered`` columns of the stored row are added as the
+    struct ``replaced``, which is null for a new key.
     """
-    rivals = stored.select(*keys, F.struct("*").alias("replaced"))
-    replaced = F.col("replaced")
-    is_greater = F.struct(*order) > F.struct(*(replaced[name].alias(name) for name in order))
-    return lookup(batch, rivals, keys, null_safe=keys).where(replaced.isNull() | is_greater)
+    memory = [F.struct(*remembered).alias("replaced")] if remembered else []
+    rivals = stored.select(*keys, F.struct(*order).alias("_rival"), *memory)
+    wins = F.col("_rival").isNull() | (F.struct(*order) > F.col("_rival"))
+    return lookup(batch, rivals, keys, null_safe=keys).where(wins).drop("_rival")
 
 
 def without_replaced(

@@ -5,7 +5,7 @@ Each works off the rows that are new to it and returns the table it maintains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, LISTINGS
@@ -18,7 +18,10 @@ from lodgehouse.plans.marts import with_listing_and_host
 from lodgehouse.scratch import cached
 from lodgehouse.sources.tables import DELETED, Notes, Table
 from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
-from lodgehouse.streaming.flows import append_flow, has_applied, run_flow
+from lodgehouse.streaming.flows import BATCH_ID, append_flow, has_applied, run_flow
+
+# The note by which the daily totals remember up to where they have read their bookings.
+_STATE_VERSION = "state_version"
 
 
 def drop_resends(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
@@ -57,35 +60,38 @@ def enrich_bookings(
 def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
     """Keep booking counts and revenue per booking date right while bookings are amended.
 
-    A version that becomes current adds its contribution and withdraws that of the version it
-    replaces, so a batch never needs to add up the stored bookings again.
+    Each current booking is stored with its batch and with what it ``replaced``. A batch adds the
+    one to the totals and withdraws the other, so it never needs to add up all bookings again.
     """
-    key = [BOOKINGS.key]
+    key, counted = [BOOKINGS.key], ["booking_date", "booking_status", "total_amount"]
     state = warehouse.table("daily_revenue_bookings", SILVER, key, bucketed=True)
     totals = warehouse.table("daily_revenue", GOLD)
 
-    def record(winners: DataFrame, replaced: DataFrame, notes: Notes) -> None:
-        # The totals go first: their change can only be told while the state is the old one.
-        if not has_applied(totals, notes):
-            entries = [_daily_totals(winners, sign=1), _daily_totals(replaced, sign=-1)]
-            if totals.exists():
-                entries.append(totals.read())
-            sums = (F.sum(name).alias(name) for name in TOTALS)
-            amended = union_all(entries).groupBy("booking_date").agg(*sums)
-            totals.replace(amended.where("bookings > 0"), notes)
-        state.upsert(winners, notes)
-
-    def apply(batch: DataFrame, notes: Notes) -> None:
-        with cached(latest_per_key(batch, key, BOOKINGS.recency)) as newest:
-            if not state.exists():
-                record(newest, newest.limit(0), notes)
-                return
+    def update_state(batch: DataFrame, notes: Notes) -> None:
+        newest = latest_per_key(batch, key, BOOKINGS.recency)
+        newest = models.refined(newest, BOOKINGS).withColumn(BATCH_ID, _batch_id(notes))
+        if not state.exists():
+            nothing = F.when(F.lit(False), F.struct(*counted))
+            state.upsert(newest.withColumn("replaced", nothing), notes)
+            return
+        with cached(newest):
             stored = state.read(newest.select(*key))
-            with cached(superseding_rows(newest, stored, key, BOOKINGS.recency)) as winners:
-                replaced = winners.where("replaced IS NOT NULL").select("replaced.*")
-                record(winners.drop("replaced"), replaced, notes)
+            state.upsert(superseding_rows(newest, stored, key, BOOKINGS.recency, counted), notes)
 
-    run_flow(models.typed(raw_bookings, BOOKINGS), state, apply)
+    def apply(batch: DataFrame, notes: Notes) -> None:
+        if not has_applied(state, notes):
+            update_state(batch, notes)
+        recent = state.read_since(totals.notes.get(_STATE_VERSION))
+        winners = recent.where(F.col(BATCH_ID) == _batch_id(notes))
+        losers = winners.where("replaced IS NOT NULL").select("replaced.*")
+        entries = [_daily_totals(winners, sign=1)]
+        if totals.exists():
+            entries += [_daily_totals(losers, sign=-1), totals.read()]
+        sums = (F.sum(name).alias(name) for name in TOTALS)
+        amended = union_all(entries).groupBy("booking_date").agg(*sums)
+        totals.replace(amended.where("bookings > 0"), {**notes, _STATE_VERSION: state.version})
+
+    run_flow(models.typed(raw_bookings, BOOKINGS), totals, apply)
     return totals
 
 
@@ -141,7 +147,11 @@ def hold_early_bookings(
     return held
 
 
+def _batch_id(notes: Notes) -> Column:
+    return F.lit(notes[BATCH_ID]).cast("bigint")
+
+
 def _daily_totals(bookings: DataFrame, sign: int) -> DataFrame:
-    """What typed bookings add to the totals of each date or, with the sign -1, take from them."""
-    per_date = models.refined(bookings, BOOKINGS).groupBy("booking_date").agg(*booking_totals())
+    """What silver bookings add to the totals of each date or, with the sign -1, take from them."""
+    per_date = bookings.groupBy("booking_date").agg(*booking_totals())
     return per_date.withColumns({name: F.col(name) * sign for name in TOTALS})

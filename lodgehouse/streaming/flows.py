@@ -98,7 +98,7 @@ def upsert_latest(
         return
     with cached(newest):
         stored = table.read(newest.select(*table.key))
-        table.upsert(superseding_rows(newest, stored, table.key, order).drop("replaced"), notes)
+        table.upsert(superseding_rows(newest, stored, table.key, order), notes)
 
 
 def history_flow(

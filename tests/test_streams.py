@@ -119,7 +119,7 @@ def test_daily_revenue(target, feed, check):
     def job(data):
         return bookings.daily_revenue(target, data.raw_stream(BOOKINGS))
 
-    totals = feed(job, "daily_revenue", "daily_revenue_bookings").read()
+    totals = feed(job, "daily_revenue_bookings", "daily_revenue").read()
     check(totals.withColumn("revenue", F.col("revenue").cast("double")), "daily_revenue")
 
 
