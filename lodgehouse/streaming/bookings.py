@@ -12,7 +12,7 @@ from lodgehouse.entities import BOOKINGS, LISTINGS
 from lodgehouse.functions.money import TOTALS, booking_totals
 from lodgehouse.operators.frames import union_all
 from lodgehouse.operators.incremental import latest_per_key, superseding_rows
-from lodgehouse.operators.joins import lookup, with_keys, without_keys
+from lodgehouse.operators.joins import lookup, without_keys
 from lodgehouse.plans import models
 from lodgehouse.plans.marts import with_listing_and_host
 from lodgehouse.scratch import cached
@@ -20,27 +20,35 @@ from lodgehouse.sources.tables import DELETED, Notes, Table
 from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import BATCH_ID, append_flow, has_applied, run_flow
 
-# The note by which the daily totals remember up to where they have read their bookings.
-_STATE_VERSION = "state_version"
+# The note by which a table remembers how far it has read the one that it is derived from.
+_READ_VERSION = "read_version"
 
 
 def drop_resends(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
-    """Pass each distinct booking record once, however often and however late it is sent again.
+    """Append each distinct booking record once, however often and however late it is sent again.
 
-    The output table is the memory of what has passed. A state store would hold a second copy of
-    it for ever, and would send all copies of a record to one task without combining them first.
+    What has passed is looked up in a copy of the output that is bucketed by a hash of the record,
+    and that catches up when a batch needs it. ``dropDuplicates`` would keep such a copy too, but
+    would send all repeats of a record to one task without combining them first.
     """
+    fields = list(BOOKINGS.fields)
     table = warehouse.table("distinct_booking_records", SILVER)
+    index = warehouse.table("passed_booking_records", SILVER, ["_hash", *fields], bucketed=True)
+
+    def hashed(records: DataFrame) -> DataFrame:
+        return records.withColumn("_hash", F.xxhash64(*fields))
 
     def apply(batch: DataFrame, notes: Notes) -> None:
         if not table.exists():
             table.append(batch.distinct(), notes)
             return
+        unindexed = table.read_since(index.notes.get(_READ_VERSION))
+        index.upsert(hashed(unindexed), {_READ_VERSION: table.version})
         with cached(batch.distinct()) as records:
-            # Narrowing the table to the batch first lets a small batch avoid shuffling the table.
-            table.append(without_keys(records, with_keys(table.read(), records)), notes)
+            passed = index.read(hashed(records).select("_hash")).drop("_hash")
+            table.append(without_keys(records, passed), notes)
 
-    run_flow(models.typed(raw_bookings, BOOKINGS).select(*BOOKINGS.fields), table, apply)
+    run_flow(models.typed(raw_bookings, BOOKINGS).select(*fields), table, apply)
     return table
 
 
@@ -81,7 +89,7 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
     def apply(batch: DataFrame, notes: Notes) -> None:
         if not has_applied(state, notes):
             update_state(batch, notes)
-        recent = state.read_since(totals.notes.get(_STATE_VERSION))
+        recent = state.read_since(totals.notes.get(_READ_VERSION))
         winners = recent.where(F.col(BATCH_ID) == _batch_id(notes))
         losers = winners.where("replaced IS NOT NULL").select("replaced.*")
         entries = [_daily_totals(winners, sign=1)]
@@ -89,7 +97,7 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
             entries += [_daily_totals(losers, sign=-1), totals.read()]
         sums = (F.sum(name).alias(name) for name in TOTALS)
         amended = union_all(entries).groupBy("booking_date").agg(*sums)
-        totals.replace(amended.where("bookings > 0"), {**notes, _STATE_VERSION: state.version})
+        totals.replace(amended.where("bookings > 0"), {**notes, _READ_VERSION: state.version})
 
     run_flow(models.typed(raw_bookings, BOOKINGS), totals, apply)
     return totals
