@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import is_usable_price, month_start
 from lodgehouse.operators.frames import small_frame
+from lodgehouse.scratch import materialize
 
 
 def repeat_price_index(versions: DataFrame) -> DataFrame:
@@ -15,37 +18,23 @@ def repeat_price_index(versions: DataFrame) -> DataFrame:
 
     ``price_index`` is 100 in the earliest month, and null for months that no chain of shared
     listings ties to it. Subtracting each listing's mean removes the listing effects exactly. What
-    is left are least-squares equations with one unknown per month, which Spark adds up; only that
-    months-by-months table is collected and solved.
+    is left is one least-squares equation per month, which Spark adds up. Only those equations are
+    collected and solved.
     """
-    cells = _normal_equations(versions).collect()
-    months = sorted({cell.month for cell in cells})
-    place = {month: index for index, month in enumerate(months)}
-    shared = np.zeros((len(months), len(months)))
-    listings = np.zeros(len(months), dtype=np.int64)
-    deviations = np.zeros(len(months))
-    for cell in cells:
-        row = place[cell.month]
-        shared[row, place[cell.other_month]] = cell.weight
-        if cell.month == cell.other_month:
-            listings[row], deviations[row] = cell.listings, cell.deviation
-
-    index = dict.fromkeys(months)
-    if months:
-        free = _connected_to_first(shared)[1:]
-        system = (np.diag(listings) - shared)[np.ix_(free, free)]
-        effects = np.linalg.solve(system, deviations[free])
-        index[months[0]] = 100.0
-        index.update({months[row]: 100 * float(np.exp(e)) for row, e in zip(free, effects)})
+    equations = _normal_equations(_observation_patterns(versions))
+    index = _solve(equations) if equations else {}
     return small_frame(
         versions.sparkSession,
-        [(month, int(listings[place[month]]), value) for month, value in index.items()],
+        [(row.month, row.listings, index.get(place)) for place, row in enumerate(equations)],
         "month_start date, listings bigint, price_index double",
     )
 
 
-def _normal_equations(versions: DataFrame) -> DataFrame:
-    """For each two months, sums over the listings that have a price in both."""
+def _observation_patterns(versions: DataFrame) -> DataFrame:
+    """Listings and their summed ``deviation`` from their means, per month and set of ``months``.
+
+    A listing is observed once per month, at its last usable price.
+    """
     listing = Window.partitionBy("listing_id")
     priced = versions.where(is_usable_price("price_per_night")).select(
         "listing_id",
@@ -59,16 +48,35 @@ def _normal_equations(versions: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("month").over(listing)).alias("months"),
         (F.col("log_price") - F.avg("log_price").over(listing)).alias("deviation"),
     )
-    # Listings observed in the same months are added up before those months are spelled out.
-    patterns = observations.groupBy("month", "months").agg(
+    return observations.groupBy("month", "months").agg(
         F.count("*").alias("listings"), F.sum("deviation").alias("deviation")
     )
-    cells = patterns.withColumn("other_month", F.explode("months"))
-    return cells.groupBy("month", "other_month").agg(
-        F.sum(F.col("listings") / F.size("months")).alias("weight"),
+
+
+def _normal_equations(patterns: DataFrame) -> list[Row]:
+    """One row per month, in order. ``shared`` weighs the listings it has in common with each."""
+    patterns = materialize(patterns, "price-patterns")
+    months = sorted(row.month for row in patterns.select("month").distinct().collect())
+    shared = [
+        F.expr(f"sum(if(array_contains(months, DATE '{month}'), listings / size(months), 0))")
+        for month in months
+    ]
+    equations = patterns.groupBy("month").agg(
+        F.array(*shared).alias("shared"),
         F.sum("listings").alias("listings"),
         F.sum("deviation").alias("deviation"),
     )
+    return sorted(equations.collect())
+
+
+def _solve(equations: Sequence[Row]) -> dict[int, float]:
+    """The index of each month that is connected to the first, by the month's place."""
+    shared = np.array([row.shared for row in equations])
+    system = np.diag([row.listings for row in equations]) - shared
+    deviations = np.array([row.deviation for row in equations])
+    free = _connected_to_first(shared)[1:]
+    effects = np.linalg.solve(system[np.ix_(free, free)], deviations[free])
+    return {0: 100.0} | dict(zip(free.tolist(), (100 * np.exp(effects)).tolist(), strict=True))
 
 
 def _connected_to_first(shared: np.ndarray) -> np.ndarray:

@@ -7,50 +7,55 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import MAX_NIGHTS
 from lodgehouse.functions.columns import month_start
-from lodgehouse.functions.money import is_cancelled
+from lodgehouse.functions.money import exact_amount, is_cancelled
 from lodgehouse.operators.joins import lookup
 
 
 def stays(bookings: DataFrame) -> DataFrame:
     """The standing bookings with ids and plausible dates, each with its ``checkout_date``."""
-    plausible = bookings.where(
+    plausible = bookings.dropna(subset=["booking_id", "listing_id"]).where(
         ~is_cancelled()
         & F.col("nights_booked").between(1, MAX_NIGHTS)
         # Spark reads years of up to seven digits, but its date arithmetic overflows on them.
         & F.year("booking_date").between(-99_999, 99_999)
     )
-    checkout = F.date_add("booking_date", "nights_booked").alias("checkout_date")
-    return plausible.select("booking_id", "listing_id", "booking_date", checkout).dropna()
+    return plausible.withColumn("checkout_date", F.date_add("booking_date", "nights_booked"))
 
 
-def listing_occupancy(bookings: DataFrame) -> DataFrame:
-    """Per listing and month: nights booked, distinct nights occupied, and their share of the month.
+def monthly_nights(bookings: DataFrame) -> DataFrame:
+    """Per listing and month: ``booked_nights``, their ``revenue`` and the ``occupied_nights``.
 
-    A stay's nights in a month are one bit mask, and the masks are combined with a bitwise OR. So
-    no row per night is made, and a busy listing is reduced before the shuffle.
+    A night that is booked twice is occupied once. To count those, a stay's nights in a month are
+    one bit mask, and the masks are combined with a bitwise OR. So no row per night is made, and a
+    busy listing is reduced before the shuffle.
     """
     months = F.sequence(
         month_start("booking_date"),
         month_start(F.date_sub("checkout_date", 1)),
         F.expr("INTERVAL 1 MONTH"),
     )
-    pieces = stays(bookings).withColumn("month_start", F.explode(months)).selectExpr(
+    split = stays(bookings).withColumn("month_start", F.explode(months))
+    pieces = split.withColumn("rate", exact_amount("booking_amount")).selectExpr(
         "listing_id",
         "month_start",
+        "rate",
         "greatest(date_diff(booking_date, month_start), 0) AS first_night",
         "least(date_diff(checkout_date, month_start), day(last_day(month_start))) AS end_night",
     )
-    monthly = pieces.groupBy("listing_id", "month_start").agg(
+    mask = "shiftleft(1L, end_night) - shiftleft(1L, first_night)"
+    return pieces.groupBy("listing_id", "month_start").agg(
         F.expr("sum(end_night - first_night) AS booked_nights"),
-        F.expr("bit_or(shiftleft(1L, end_night) - shiftleft(1L, first_night)) AS nights"),
-    )
-    return monthly.selectExpr(
-        "* EXCEPT (nights)",
-        "bigint(bit_count(nights)) AS occupied_nights",
-        "bit_count(nights) / day(last_day(month_start)) AS occupancy",
+        F.expr("sum((end_night - first_night) * rate) AS revenue"),
+        F.expr(f"bigint(bit_count(bit_or({mask}))) AS occupied_nights"),
     )
 
 
+def listing_occupancy(bookings: DataFrame) -> DataFrame:
+    """Per listing and month: nights booked, nights occupied, and their share of the month."""
+    occupancy = F.col("occupied_nights") / F.day(F.last_day("month_start"))
+    return monthly_nights(bookings).drop("revenue").withColumn("occupancy", occupancy)
+
+
 def overlapping_stays(bookings: DataFrame) -> DataFrame:
     """The stays that share a night with others at their listing, and with how many.
 
@@ -59,7 +64,7 @@ def overlapping_stays(bookings: DataFrame) -> DataFrame:
     date ranges, whose number is bound by the calendar.
     """
     span = ["listing_id", "booking_date", "checkout_date"]
-    all_stays = stays(bookings)
+    all_stays = stays(bookings).select("booking_id", *span)
     events = all_stays.groupBy(*span).count().selectExpr(
         "*", "stack(2, booking_date, true, checkout_date, false) AS (day, is_arrival)"
     )

@@ -40,8 +40,8 @@ def bookings_as_of(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -
     return as_of_join(with_listing, host_history, "host_id", "created_at")
 
 
-def listings_month_end(listings: DataFrame, year: int) -> DataFrame:
-    """Listings, capacity and mean price per city, as they stood at the end of each month."""
+def month_end_states(listings: DataFrame, year: int) -> DataFrame:
+    """For each ``month_start`` of a year, the version of each listing that the month ended with."""
     january, december = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1))
     known = listings.where(F.col("ingested_at") < F.lit(datetime(year + 1, 1, 1, tzinfo=UTC)))
     # A version is the month-end state from its own month up to the month before its successor's.
@@ -49,7 +49,12 @@ def listings_month_end(listings: DataFrame, year: int) -> DataFrame:
     last = F.coalesce(F.add_months(month_start("valid_to"), -1), december)
     months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     lasting = with_validity(known, "listing_id").where(first <= last)
-    states = lasting.withColumn("month_start", months)
+    return lasting.withColumn("month_start", months)
+
+
+def listings_month_end(listings: DataFrame, year: int) -> DataFrame:
+    """Listings, capacity and mean price per city, as they stood at the end of each month."""
+    states = month_end_states(listings, year)
     return states.groupBy("month_start", "country", "city").agg(
         F.count("*").alias("listings"),
         F.sum("accommodates").alias("capacity"),

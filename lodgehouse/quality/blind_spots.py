@@ -1,7 +1,7 @@
-"""What the pipeline's design lets slip, put in rows: ignored files, unseen states, wrong winners.
+"""What the pipeline's design lets slip: ignored files, split ids, unseen states, wrong winners.
 
-Knowing files by name, taking snapshots on a schedule and letting the last arrival win are all
-deliberate. These reports show what each choice costs on the data at hand.
+Knowing files by name, comparing ids exactly, taking snapshots on a schedule and letting the last
+arrival win are all deliberate. These reports show what each choice costs on the data at hand.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgehouse.functions.money import booking_revenue
 from lodgehouse.operators.joins import lookup
 from lodgehouse.plans.schedule import Schedule
 
@@ -41,6 +42,22 @@ def delivery_outcomes(deliveries: DataFrame, schedule: Schedule) -> DataFrame:
     return judged.withColumn("outcome", outcome).drop("read")
 
 
+def booking_id_variants(bookings: DataFrame) -> DataFrame:
+    """The ids that stand for several current bookings once case and outer spaces are ignored.
+
+    ``surplus_revenue`` is what they earn beyond the one ingested last: counted twice, if they are
+    indeed one booking.
+    """
+    plain_id = F.lower(F.trim("booking_id")).alias("plain_id")
+    earning = bookings.where("booking_id IS NOT NULL").withColumn("earned", booking_revenue())
+    latest = "max(struct(ingested_at, booking_id, earned)).earned"
+    variants = earning.groupBy(plain_id).agg(
+        F.expr("count(*) AS spellings"),
+        F.expr(f"double(sum(earned) - {latest}) AS surplus_revenue"),
+    )
+    return variants.where("spellings > 1")
+
+
 def unseen_versions(history: DataFrame, schedule: Schedule) -> DataFrame:
     """The versions of a complete history that begin and end between two scheduled snapshots.
 

@@ -27,6 +27,7 @@ from lodgehouse.queries.inputs import (
     built_at_once,
     built_on_schedule,
     current_columns,
+    current_rows,
     new_pipeline,
     raw_rows,
     snapshot_after_run,
@@ -133,6 +134,11 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.delivery_outcomes(Dataset(spark, data_dir).table("landing_files"), SCHEDULE)
 
 
+def booking_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings that count more than once because their id came in several spellings."""
+    return blind_spots.booking_id_variants(*current_rows(spark, data_dir, BOOKINGS))
+
+
 def unseen_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states of listings that came and went between two snapshots, and so left no trace."""
     complete = models.complete_history(raw_rows(spark, data_dir, LISTINGS), LISTINGS)

@@ -14,6 +14,7 @@ from lodgehouse.analytics import (
     sketches,
     stays,
     timelines,
+    yields,
 )
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.learning import cancellations, demand, prices, segments
@@ -92,6 +93,17 @@ def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.overlapping_stays(_bookings(spark, data_dir))
 
 
+def city_yield(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Revenue per booked night and per available night, by city and month of ``year``."""
+    listings = version_rows(spark, data_dir, LISTINGS, *revenue.PLACE)
+    return yields.city_yield(_bookings(spark, data_dir), listings, year)
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead of arrival each country's stays of a month were booked."""
+    return yields.booking_pace(_bookings(spark, data_dir), _places(spark, data_dir))
+
+
 def bookings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking with its listing and host as they were known when it was created."""
     return timelines.bookings_as_of(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import ENTITIES, RESCUED_DATA
+from lodgehouse.functions.columns import quoted
+from lodgehouse.functions.text import json_members
 from lodgehouse.operators.frames import labelled_union, small_frame
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.csv_files import open_csv, stream_lines
@@ -91,3 +93,21 @@ def ingest_progress(tables: Sequence[Table], ingested_at: datetime) -> DataFrame
     )
     progress = batches.join(counted, "table_name", "left").fillna(0, list(counts))
     return progress.select("table_name", *counts, "last_batch_id")
+
+
+def ingested_fields(table: Table) -> DataFrame:
+    """How many values a raw table holds of each ``field_name``, and whether they are ``rescued``.
+
+    A field with many rescued values is one that its source began to send after the first files.
+    """
+    columns = stored_columns(table)
+    names = F.lit(list(columns)).cast("array<string>")
+    values = F.array(*map(quoted, columns.values())).cast("array<string>")
+    places = {False: F.map_from_arrays(names, values), True: json_members(RESCUED_DATA)}
+    rows = table.read()
+    cells = labelled_union(
+        {rescued: rows.select(F.explode_outer(place)) for rescued, place in places.items()},
+        "rescued",
+    )
+    filled = cells.where("value IS NOT NULL").withColumnRenamed("key", "field_name")
+    return filled.groupBy("field_name", "rescued").agg(F.count("*").alias("filled_values"))

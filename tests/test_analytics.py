@@ -117,6 +117,7 @@ def test_a_date_at_the_end_of_time_does_not_fail_the_occupancy_report(spark):
         "1 AS listing_id",
         "cast(day AS date) AS booking_date",
         "3 AS nights_booked",
+        "80D AS booking_amount",
         "'confirmed' AS booking_status",
     )
     nights = rows_of(stays.listing_occupancy(bookings), "month_start", "occupied_nights")
