@@ -1,4 +1,4 @@
-"""Putting DataFrames together: from a few labels, or by stacking others."""
+"""Small helpers for making, stacking, completing and sizing DataFrames."""
 
 from __future__ import annotations
 
@@ -36,3 +36,8 @@ def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     if not missing:
         return rows
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in missing})
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, as ``explain("cost")`` shows it. No data is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgehouse.operators.frames import estimated_bytes
 from lodgehouse.session import shuffle_partitions
 
 # ``salted_lookup`` spreads every key that holds at least this share of the rows.
@@ -26,8 +27,7 @@ BLOCK_VERSIONS = 64
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark estimates ``table`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

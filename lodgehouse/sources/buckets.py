@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodgehouse.functions.columns import quoted
+from lodgehouse.operators.frames import estimated_bytes
+
+# Below this size per bucket, the many small files would cost more than the shuffles that they save.
+MIN_BUCKET_BYTES = 4 * 2**20
+
+
+def fills_buckets(rows: DataFrame, buckets: int) -> bool:
+    """Whether the rows are large enough to be worth writing in this many buckets."""
+    return buckets > 0 and estimated_bytes(rows) >= buckets * MIN_BUCKET_BYTES
 
 
 def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from lodgehouse.operators.incremental import CURSOR, ingested_after, without_replaced
 from lodgehouse.operators.joins import with_keys
-from lodgehouse.sources.buckets import read_bucketed, write_bucketed
+from lodgehouse.sources.buckets import fills_buckets, read_bucketed, write_bucketed
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.streams import file_stream
 
@@ -79,8 +79,8 @@ class Table:
     """A table that can be replaced, appended to or, given a ``key``, upserted.
 
     ``key`` is a column name followed by further names or SQL expressions; null equals null in it.
-    With ``buckets``, whole writes are bucketed by that first column, so none of its values may
-    have very many rows. Both are stored with the table, and only the first write needs them.
+    It is stored with the table, so only the first write needs it. With ``buckets``, large whole
+    writes are bucketed by that first column, so none of its values may have very many rows.
 
     Every write accepts ``notes``, which stay in force until a later write changes them. A note is
     a JSON value, or an aggregate ``Column`` that Spark measures on the rows as it writes them.
@@ -287,7 +287,7 @@ class Table:
             schema = self._schema_with(schema, merge_schema)
 
         pending = f"{self.path}/_pending-{version}"
-        buckets = (self._buckets or self._base_buckets(head)) if whole else 0
+        buckets = self._buckets_for(rows, head) if whole else 0
         measures = {name: note for name, note in notes.items() if isinstance(note, Column)}
         written, mark, measured = self._write_and_measure(rows, pending, buckets, measures)
         has_news = any(head.notes.get(n) != note for n, note in notes.items() if n not in measures)
@@ -309,8 +309,9 @@ class Table:
             self._commits[commit.number] = commit
         return written
 
-    def _base_buckets(self, head: Commit) -> int:
-        return self._commit(head.base).buckets if head.base else 0
+    def _buckets_for(self, rows: DataFrame, head: Commit) -> int:
+        wanted = self._buckets or (self._commit(head.base).buckets if head.base else 0)
+        return wanted if fills_buckets(rows, wanted) else 0
 
     def _write_and_measure(
         self, rows: DataFrame, folder: str, buckets: int, measures: Mapping[str, Column]

@@ -33,6 +33,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def tiny_buckets(monkeypatch):
+    """Write even the smallest table in buckets, if it has any."""
+    monkeypatch.setattr("lodgehouse.sources.buckets.MIN_BUCKET_BYTES", 0)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of a test."""

@@ -148,6 +148,7 @@ def test_stopped_and_repeated_runs_end_like_undisturbed_ones(pipeline, raw, fold
     assert pipeline.warehouse.table("table_sizes").read().count() == 4 * 10
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 def test_bucketed_tables_hold_the_same_rows(spark, tmp_path, raw, folders):
     pipeline = BatchPipeline(Warehouse(spark, tmp_path, buckets=3))
     for run in SCHEDULE:

@@ -83,6 +83,7 @@ def test_newly_staged_rows_are_read_by_one_filtered_scan(spark, folders, warehou
     assert not re.search("Join|Exchange", plan)
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 @pytest.mark.parametrize("wanted_keys", [None, 5])
 def test_a_bucketed_table_is_not_shuffled_to_apply_upserts_or_find_keys(
     spark, tmp_path, settings, plan_of, wanted_keys

@@ -34,7 +34,7 @@ def trial(request):
 
 
 @pytest.fixture
-def target(spark, tmp_path, trial):
+def target(spark, tmp_path, trial, tiny_buckets):
     """The warehouse that a fed job writes to."""
     return Warehouse(spark, tmp_path / "target", buckets=3 if trial == "bucketed" else 0)
 

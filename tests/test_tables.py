@@ -53,6 +53,7 @@ def test_append_keeps_repeats_and_refuses_other_columns(warehouse, frame):
     assert rows_of(table.read()) == [(1, "a"), (1, "a")]
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 @pytest.mark.parametrize("buckets", [0, 3])
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(tables, "MAX_UNFOLDED_COMMITS", 3)
@@ -75,6 +76,14 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypat
     assert rows_of(table.read()) == live
 
 
+def test_a_table_gets_its_buckets_once_it_is_large_enough(spark, tmp_path):
+    table = tables.Table(spark, tmp_path / "t", ["id"], buckets=2)
+    for rows, buckets in [(10, 0), (1_500_000, 2)]:
+        table.upsert(spark.range(rows).withColumn("value", F.xxhash64("id")))
+        assert [(commit.rows, commit.buckets) for commit in table.commits()] == [(rows, buckets)]
+
+
+@pytest.mark.usefixtures("tiny_buckets")
 def test_a_bucketed_table_may_start_without_rows(spark, tmp_path, frame):
     table = tables.Table(spark, tmp_path / "t", ["id"], buckets=3)
     table.upsert(frame())
