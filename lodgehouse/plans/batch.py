@@ -28,14 +28,14 @@ from lodgehouse.operators.incremental import (
     require_unique,
 )
 from lodgehouse.plans import models
-from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
+from lodgehouse.plans.marts import MARTS, Mart, MartTables
 from lodgehouse.quality.checks import DataTest, run_tests
 from lodgehouse.quality.rules import low_amount_test
 from lodgehouse.quality.statistics import key_tests, table_statistics
 from lodgehouse.scratch import materialize
 from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
-from lodgehouse.sources.warehouse import BRONZE, GOLD, SILVER, SNAPSHOTS, Warehouse
+from lodgehouse.sources.warehouse import BRONZE, SILVER, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ class BatchPipeline:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.strict = strict
+        self.marts = MartTables(warehouse, self.silver)
         self.table_sizes = warehouse.table("table_sizes", key=["tested_at"])
         self.test_results = warehouse.table("test_results", key=["tested_at"])
 
@@ -103,7 +104,7 @@ class BatchPipeline:
 
     def mart(self, mart: Mart) -> Table:
         """A rebuilt gold table."""
-        return self.warehouse.table(mart.name, GOLD)
+        return self.marts.table(mart)
 
     def models(self) -> list[Table]:
         """The staging, silver and mart tables."""
@@ -126,7 +127,7 @@ class BatchPipeline:
         """Build all models, take the snapshots, run the data tests and return their report."""
         stamp = run_at or datetime.now(UTC)
         self.build(raw, UPSERTED_MODELS)
-        together(self.spark, self.rebuild_marts, partial(self.take_snapshots, stamp))
+        together(self.spark, self.marts.rebuild, partial(self.take_snapshots, stamp))
         return self.test(raw[BOOKINGS], stamp)
 
     def build(
@@ -147,7 +148,7 @@ class BatchPipeline:
                 self.update_silver(entity, full_refresh)
 
         side_by_side(self.spark, update, ENTITIES.values())
-        self.rebuild_marts([mart for mart in MARTS if mart.name in select], full_refresh)
+        self.marts.rebuild([mart for mart in MARTS if mart.name in select], full_refresh)
 
     def update_staging(self, entity: Entity, raw: RawLog, full_refresh: bool = False) -> None:
         """Type the new raw rows, keep one per key and upsert them."""
@@ -166,15 +167,6 @@ class BatchPipeline:
 
         _load(self.silver(entity), self.staging(entity), refine, full_refresh)
 
-    def rebuild_marts(self, marts: Collection[Mart] = MARTS, always: bool = False) -> None:
-        """Replace each mart whose silver tables have changed since it was built."""
-
-        def rebuild(mart: Mart) -> None:
-            inputs = [self.silver(entity) for entity in mart.inputs]
-            rebuild_if_stale(self.mart(mart), mart.build, inputs, always=always)
-
-        side_by_side(self.spark, rebuild, marts)
-
     def take_snapshots(self, taken_at: datetime | None = None) -> None:
         """Record changes in the tracked columns of listings and hosts, by default as of now."""
         stamp = taken_at or datetime.now(UTC)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, BOOKINGS, HOSTS, LISTINGS, Entity
 from lodgehouse.operators.joins import fits_broadcast, lookup, salted_lookup
-from lodgehouse.sources.tables import Notes, Table
+from lodgehouse.quality.expectations import expect_not_null
+from lodgehouse.session import side_by_side
+from lodgehouse.sources.tables import Table
+from lodgehouse.sources.warehouse import GOLD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +25,21 @@ BUILT_FROM = "built_from"
 def fact_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Each silver booking with the city and property type of its listing, if that is known."""
     places = listings.select("listing_id", "city", "property_type")
-    return salted_lookup(bookings, places, ["listing_id"]).selectExpr(
+    return fact_columns(salted_lookup(_prefixed(bookings, BOOKINGS), places, ["listing_id"]))
+
+
+def fact_columns(wide: DataFrame) -> DataFrame:
+    """The fact table as the selection from ``one_big_table`` that it is."""
+    return wide.selectExpr(
         "booking_id",
-        *places.columns,
+        "listing_id",
+        "city",
+        "property_type",
         "booking_date",
         "total_amount",
         "booking_status",
-        "created_at AS booking_created_at",
-        "ingested_at AS last_sync_time",
+        "booking_created_at",
+        "booking_ingested_at AS last_sync_time",
     )
 
 
@@ -37,15 +48,10 @@ def one_big_table(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
 
     Creation and audit columns get their side's prefix.
     """
-
-    def prefixed(rows: DataFrame, entity: Entity, prefix: str) -> DataFrame:
-        shared = {name: f"{prefix}_{name}" for name in ("created_at", *AUDIT_COLUMNS)}
-        return rows.selectExpr(*entity.silver_columns).withColumnsRenamed(shared)
-
     return with_listing_and_host(
-        prefixed(bookings, BOOKINGS, "booking"),
-        prefixed(listings, LISTINGS, "listing"),
-        prefixed(hosts, HOSTS, "host"),
+        _prefixed(bookings, BOOKINGS),
+        _prefixed(listings, LISTINGS),
+        _prefixed(hosts, HOSTS),
         join=salted_lookup,
     )
 
@@ -101,16 +107,56 @@ ONE_BIG_TABLE = Mart(
 MARTS = (FACT_BOOKINGS, ONE_BIG_TABLE)
 
 
-def rebuild_if_stale(
-    table: Table,
-    build: Callable[..., DataFrame],
-    inputs: Sequence[Table],
-    notes: Notes | None = None,
-    always: bool = False,
-) -> None:
-    """Replace a table with ``build`` of the inputs' rows if any has changed, or ``always``."""
-    versions = [source.version for source in inputs]
-    if always or table.notes.get(BUILT_FROM) != versions:
-        rows = build(*(source.read() for source in inputs))
-        written = table.replace(rows, {BUILT_FROM: versions, **(notes or {})})
+@dataclass(frozen=True)
+class MartTables:
+    """Where a path stores its marts, and the silver tables that it builds them from.
+
+    A ``streamed`` path's marts lack the ``batch_only`` columns, and count rows without an id.
+    """
+
+    warehouse: Warehouse
+    silver: Callable[[Entity], Table]
+    streamed: bool = False
+
+    def table(self, mart: Mart) -> Table:
+        """The stored mart."""
+        return self.warehouse.table(mart.name, GOLD)
+
+    def rebuild(self, marts: Collection[Mart] = MARTS, always: bool = False) -> None:
+        """Replace each mart whose silver tables have changed since it was built, or ``always``.
+
+        Where joining means shuffling the bookings, that is done only once for both marts.
+        """
+        replace = partial(self._replace_if_stale, always=always)
+        if set(marts) == set(MARTS) and not fits_broadcast(self.silver(LISTINGS).read()):
+            replace(ONE_BIG_TABLE, self._joined)
+            replace(FACT_BOOKINGS, self._cut_from_wide)
+        else:
+            side_by_side(self.warehouse.spark, partial(replace, build=self._joined), marts)
+
+    def _joined(self, mart: Mart) -> DataFrame:
+        return mart.build(*(self.silver(entity).read() for entity in mart.inputs))
+
+    def _cut_from_wide(self, _facts: Mart) -> DataFrame:
+        return fact_columns(self.table(ONE_BIG_TABLE).read())
+
+    def _replace_if_stale(
+        self, mart: Mart, build: Callable[[Mart], DataFrame], always: bool
+    ) -> None:
+        table = self.table(mart)
+        notes = {BUILT_FROM: [self.silver(entity).version for entity in mart.inputs]}
+        if not always and table.notes.get(BUILT_FROM) == notes[BUILT_FROM]:
+            return
+        rows = build(mart)
+        if self.streamed:
+            rows = rows.drop(*mart.batch_only)
+            notes |= expect_not_null([BOOKINGS.key])
+        written = table.replace(rows, notes)
         log.info("%s: wrote %d rows", table.name, written)
+
+
+def _prefixed(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The silver columns, with the entity's prefix on those that all entities have."""
+    prefix = entity.key.removesuffix("_id")
+    shared = {name: f"{prefix}_{name}" for name in ("created_at", *AUDIT_COLUMNS)}
+    return rows.selectExpr(*entity.silver_columns).withColumnsRenamed(shared)

@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
+from lodgehouse.entities import ENTITIES, Entity
 from lodgehouse.plans import models
-from lodgehouse.plans.marts import MARTS, Mart, rebuild_if_stale
+from lodgehouse.plans.marts import MARTS, Mart, MartTables
 from lodgehouse.quality.expectations import expect_not_null, expectation_totals
 from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.session import side_by_side, together
@@ -29,6 +29,7 @@ class StreamPipeline:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.marts = MartTables(warehouse, self.silver, streamed=True)
 
     def bronze(self, entity: Entity) -> Table:
         """Every raw row, typed."""
@@ -45,7 +46,7 @@ class StreamPipeline:
 
     def mart(self, mart: Mart) -> Table:
         """A gold table rebuilt from the current state."""
-        return self.warehouse.table(mart.name, GOLD)
+        return self.marts.table(mart)
 
     def tables(self) -> list[Table]:
         """All tables of the path."""
@@ -93,7 +94,7 @@ class StreamPipeline:
             together(self.spark, *flows)
 
         side_by_side(self.spark, update, raw)
-        side_by_side(self.spark, self.rebuild_mart, marts)
+        self.marts.rebuild(marts)
 
     def update_bronze(self, entity: Entity, raw: DataFrame) -> None:
         """Type and append new raw rows. Rows that lack an id are counted, and kept."""
@@ -112,15 +113,6 @@ class StreamPipeline:
         versions = versions.withColumn("valid_from", F.col("ingested_at"))
         history_flow(versions, self.dimension(entity), {"valid_to": "ingested_at"}, recency)
 
-    def rebuild_mart(self, mart: Mart) -> None:
-        """Replace a mart, unless it was built from the current state as it is now."""
-        rebuild_if_stale(
-            self.mart(mart),
-            lambda *silver: mart.build(*silver).drop(*mart.batch_only),
-            [self.silver(entity) for entity in mart.inputs],
-            expect_not_null([BOOKINGS.key]),
-        )
-
     def _changes(self, entity: Entity) -> tuple[DataFrame, list[str]]:
         """The bronze stream with its silver columns, and the columns that order its rows."""
         # Ties are settled on values as delivered. A field that silver cleans is therefore stored

@@ -206,7 +206,7 @@ def path_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(spark: SparkSession, data_dir: str) -> BatchPipeline:
     """The batch path after the scheduled runs. Marts keep no past, so they are built once."""
     pipeline = built_on_schedule(spark, data_dir, ENTITIES.values())
-    pipeline.rebuild_marts()
+    pipeline.marts.rebuild()
     return pipeline
 
 

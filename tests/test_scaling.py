@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import BOOKINGS
 from lodgehouse.operators.joins import lookup, salted_lookup
 from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.marts import FACT_BOOKINGS
+from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
-from lodgehouse.queries.inputs import before_cutoff, raw_rows
+from lodgehouse.queries.inputs import before_cutoff, built_at_once, raw_rows
 from lodgehouse.queries.statements import statement
 from lodgehouse.scratch import scratch_path
+from lodgehouse.sources.datasets import Dataset
 from lodgehouse.sources.tables import Table
 from lodgehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_table, run_sql
@@ -126,6 +129,19 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(
     assert_same_table(query(spark, folders[data]), run_sql(folders[data], statement(name)))
 
 
+def test_facts_cut_from_the_wide_table_are_the_same(spark, folders, settings, warehouse):
+    settings(NO_BROADCAST)
+    streamed = StreamPipeline(warehouse)
+    streamed.run(Dataset(spark, folders["awkward"]).raw_streams(), dimensions=False)
+    results = {
+        "fact_bookings": built_at_once(spark, folders["awkward"]).mart(FACT_BOOKINGS).read(),
+        "stream_fact_bookings": streamed.mart(FACT_BOOKINGS).read(),
+        "row_expectations": streamed.expectations(),
+    }
+    for name, rows in results.items():
+        assert_same_table(rows, run_sql(folders["awkward"], statement(name)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
