@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
+from lodgehouse.operators.frames import with_missing_columns
 from lodgehouse.operators.history import (
     ComparedColumns,
     NewerTimestamp,
@@ -210,7 +211,8 @@ class BatchPipeline:
         tables = {table.name: table.read() for table in stored}
         sizes = _keep(self.table_sizes, table_statistics(tables), stamp)
         of_keys = key_tests(sizes.where(F.col("table_name").isin(list(MODEL_PARENTS))))
-        tables["raw_bookings"] = _rows_after(raw_bookings, None)
+        delivered = _rows_after(raw_bookings, None)
+        tables["raw_bookings"] = with_missing_columns(delivered, BOOKINGS.raw_schema)
         others = run_tests([low_amount_test(), *further], tables)
         return _keep(self.test_results, of_keys.unionByName(others), stamp)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, LISTINGS, RESCUED_DATA, Entity
 from lodgehouse.functions.columns import quoted
+from lodgehouse.operators.frames import with_missing_columns
 from lodgehouse.operators.incremental import ingested_before, ingested_on, latest_per_key
 from lodgehouse.operators.joins import lookup, with_keys
 from lodgehouse.plans import models
@@ -80,7 +81,7 @@ def promote_rescued_column(
     if name.lower() in entity.silver_columns:
         raise ValueError(f"{entity.name} already have a column {name}")
     identity = [*entity.fields, *AUDIT_COLUMNS]
-    rescued = raw.where(F.col(RESCUED_DATA).isNotNull())
+    rescued = with_missing_columns(raw, entity.raw_schema).where(F.col(RESCUED_DATA).isNotNull())
     values = models.typed(rescued, entity.promoting({name: data_type}))
     values = values.groupBy(*identity).agg(F.max(quoted(name)).alias(name))
     staging = pipeline.staging(entity)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodgehouse.entities import ENTITIES, Entity
+from lodgehouse.operators.frames import with_missing_columns
 from lodgehouse.session import configure
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.streams import file_stream
@@ -38,9 +39,10 @@ class Dataset:
         return file_stream(self.spark).schema(schema or self.table(name).schema).parquet(path)
 
     def raw(self, entity: Entity, as_found: bool = False) -> DataFrame:
-        """Read an entity's raw log. Its schema is taken on trust, unless wanted ``as_found``."""
+        """Read an entity's raw log: ``as_found``, or with all the columns that it should have."""
         if self._warehouse:
-            return self._warehouse.raw(entity).read()
+            rows = self._warehouse.raw(entity).read()
+            return rows if as_found else with_missing_columns(rows, entity.raw_schema)
         reader = self.spark.read if as_found else self.spark.read.schema(entity.raw_schema)
         return reader.parquet(self._path(f"raw_{entity.name}"))
 

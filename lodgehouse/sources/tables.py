@@ -177,6 +177,8 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.name} has no key; append to it")
+        if self.exists() and self.key != self._head().key:
+            raise ValueError(f"{self.name} is stored with another key; is it another job's table?")
         written = self._publish(rows, notes or {}, whole=not self.exists())
         base, *changes = (commit.rows for commit in self.commits())
         if len(changes) >= MAX_UNFOLDED_COMMITS or sum(changes) > MAX_UNFOLDED_RATIO * base:

@@ -84,6 +84,16 @@ def test_loaded_exports_feed_both_paths_alike(spark, warehouse, tmp_path, capsys
     assert "|obt|1|1|0|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_exports_may_lack_any_column(warehouse, tmp_path):
+    exports = {f"{name}s.csv": f"{name}_id\n1" for name in ("host", "listing", "booking")}
+    run("load", warehouse.root, drop_files(tmp_path / "in", exports))
+    run("build", warehouse.root)
+    run("promote", warehouse.root, "listings", "floor", "int")
+    assert run("test", warehouse.root) == 0
+    assert run("query", "schema_drift_report", warehouse.root) == 0
+    assert wide_rows(warehouse) == [("1", None, None, None)]
+
+
 def test_a_strict_build_fails_on_bad_text_and_a_lenient_one_does_not(warehouse, tmp_path):
     run("load", warehouse.root, drop_files(tmp_path / "in", {"hosts.csv": "host_id\nseven"}))
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):

@@ -94,6 +94,9 @@ def test_a_bucketed_table_may_start_without_rows(spark, tmp_path, frame):
 
 
 def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, warehouse):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("this session does not retry tasks")
+
     def die_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -195,3 +198,5 @@ def test_appending_and_upserting_do_not_mix(warehouse, frame):
         keyed.read_stream()
     with pytest.raises(ValueError, match="has no key"):
         plain.upsert(frame((1, "b")))
+    with pytest.raises(ValueError, match="another key"):
+        warehouse.table("keyed", key=["text"]).upsert(frame((1, "b")))
