@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgehouse.llm import embedding_dedup, line_dedup, simhash, token_files
-from lodgehouse.llm.corpus import read_table, tokenizer_file
+from lodgehouse.llm import (
+    decontamination,
+    embedding_dedup,
+    line_dedup,
+    sentence_pieces,
+    simhash,
+    token_files,
+    toxicity,
+)
+from lodgehouse.llm.corpus import in_fold, read_table, tokenizer_file
 from lodgehouse.llm.token_counts import count_tokens
 from lodgehouse.scratch import scratch_path
 
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 1024
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +56,24 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     counts = count_tokens(documents, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each document's four best SentencePiece segmentations, and decode the best again."""
+    documents = read_table(spark, data_dir, "documents")
+    return sentence_pieces.encode_pieces(documents, tokenizer_file(PIECE_MODEL))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a quarter of the labels out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, and which one where."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.leak_report(documents, leaks)

@@ -117,7 +117,7 @@ class _Mixture:
         """Look up both predicted ids of each lane, and the weights that their state has earned."""
         if self.step in _REFRESH_STEPS:
             self._refresh()
-        self.entry_1, self.entry_2 = self.order_1.take(self.last), self.order_2.take(self.pair)
+        self.entry_1, self.entry_2 = self.order_1[self.last], self.order_2[self.pair]
         self.guess_1, self.guess_2 = self.entry_1 >> 2, self.entry_2 >> 2
         self.trust_1, self.trust_2 = self.entry_1 & _CONFIDENCE, self.entry_2 & _CONFIDENCE
         self.state = self.trust_2 * 8 + self.trust_1 * 2 + (self.guess_1 == self.guess_2)
@@ -143,10 +143,10 @@ class _Mixture:
         """Return the start and width of each symbol's interval, and learn from the symbols."""
         index = symbols.astype(np.int64)
         hit_1, hit_2 = self.guess_1 == symbols, self.guess_2 == symbols
-        start = self.weight_0 * self.below.take(index)
+        start = self.weight_0 * self.below[index]
         start += self.weight_1 * (self.guess_1 < symbols)
         start += self.weight_2 * (self.guess_2 < symbols)
-        order_0 = self.weight_0 * self.frequency.take(index)
+        order_0 = self.weight_0 * self.frequency[index]
         shares = order_0, self.weight_1 * hit_1, self.weight_2 * hit_2
         width = shares[0] + shares[1] + shares[2]
 
@@ -155,8 +155,8 @@ class _Mixture:
                 np.add.at(credit, self.state, (share.astype(np.int64) << _WEIGHT_BITS) // width)
         # Where lanes share a context, the last of them has its way.
         fresh = symbols << 2
-        self.order_1.put(self.last, _revised(self.entry_1, self.trust_1, hit_1, fresh))
-        self.order_2.put(self.pair, _revised(self.entry_2, self.trust_2, hit_2, fresh))
+        self.order_1[self.last] = _revised(self.entry_1, self.trust_1, hit_1, fresh)
+        self.order_2[self.pair] = _revised(self.entry_2, self.trust_2, hit_2, fresh)
         self.last, self.pair = index, (self.last * 40_503 + index) & (_ORDER_2_SLOTS - 1)
         self.uncounted.append(symbols)
         self.step += 1
@@ -217,8 +217,8 @@ class _Encoder:
         self.carry |= self.low < amount
 
     def _put_out(self, lanes: np.ndarray) -> None:
-        low, places = self.low.take(lanes), self.next.take(lanes)
-        self.words.put(places, (low >> _WORD_BITS) + self.carry.take(lanes) * np.uint64(_WORD))
+        low, places = self.low[lanes], self.next[lanes]
+        self.words[places] = (low >> _WORD_BITS) + self.carry[lanes] * np.uint64(_WORD)
         self.next[lanes] = places + len(self.low)
         self.carry[lanes] = False
         self.low[lanes] = low << _WORD_BITS
@@ -244,7 +244,7 @@ class _Decoder:
         self.code -= self.unit * start.astype(np.uint64)
         self.range = self.unit * width.astype(np.uint64)
         lanes = np.flatnonzero(self.range < _WORD)
-        places = self.next.take(lanes)
-        self.code[lanes] = self.code.take(lanes) << _WORD_BITS | self.words.take(places)
+        places = self.next[lanes]
+        self.code[lanes] = self.code[lanes] << _WORD_BITS | self.words[places]
         self.next[lanes] = places + 1
         self.range[lanes] <<= _WORD_BITS

@@ -28,13 +28,11 @@ class Words:
         """The text that each word is in."""
         return owners(self.offsets)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """An unsigned 64-bit hash of each word, or of its stem of ``first_bytes`` bytes."""
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each word."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         at, left = self.starts, self.ends - self.starts
-        if first_bytes:
-            left = np.minimum(left, first_bytes)
 
         def absorb(state: np.ndarray) -> np.ndarray:
             return scramble(state ^ (eight_bytes_at[at] & _FIRST_BYTES.take(left, mode="clip")))
@@ -49,6 +47,27 @@ class Words:
         return hashes
 
 
+class HashIndex:
+    """Looks hashes up among a few sorted ones. Most strangers are turned away by a single probe."""
+
+    def __init__(self, members: np.ndarray):
+        self.members = members
+        self._shift = 64 - (16 * len(members) + 1).bit_length()
+        self._first = np.full(1 << 64 - self._shift, -1, np.int32)
+        slots, first = np.unique(members >> self._shift, return_index=True)
+        self._first[slots] = first
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the members in ``hashes``, and which member each is."""
+        numbers = self._first[(hashes >> self._shift).view(np.int64)]
+        places = np.flatnonzero(numbers >= 0)
+        numbers, hashes = numbers[places].astype(np.int64), hashes[places]
+        unsure = np.flatnonzero(self.members[numbers] != hashes)
+        numbers[unsure] = np.searchsorted(self.members[:-1], hashes[unsure])
+        found = self.members[numbers] == hashes
+        return places[found], numbers[found]
+
+
 def blank_separated(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A-Z in lower case."""
     data, offsets = _with_blank_after_each(pc.ascii_lower(texts))
