@@ -9,12 +9,15 @@ from lodgehouse.llm import (
     decontamination,
     embedding_dedup,
     line_dedup,
+    quality,
     sentence_pieces,
     simhash,
     token_files,
     toxicity,
 )
 from lodgehouse.llm.corpus import in_fold, read_table, tokenizer_file
+from lodgehouse.llm.language_model import fit_language_model
+from lodgehouse.llm.perplexity import score_documents
 from lodgehouse.llm.token_counts import count_tokens
 from lodgehouse.scratch import scratch_path
 
@@ -58,6 +61,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by co-training, holding a quarter of the labels out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    scored = quality.score_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return scored.withColumn("held_out", held_out)
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each document's four best SentencePiece segmentations, and decode the best again."""
     documents = read_table(spark, data_dir, "documents")
@@ -77,3 +87,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
     return decontamination.leak_report(documents, leaks)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Pitman-Yor model learnt from four fifths of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
