@@ -43,13 +43,12 @@ def fit_machine(
     labels: np.ndarray,
     spread: np.ndarray,
     rank: int = 8,
-    steps: int = 1000,
-    factor_penalty: float = 1.0,
+    steps: int = 600,
+    factor_penalty: float = 2.0,
 ) -> FactorizationMachine:
     """Minimise the penalised logistic loss with Adam, from a fixed seed.
 
-    ``spread`` gives for each term the standard deviation of a normal prior on its weight. Without
-    rows the machine says 0.5 for everything.
+    ``spread`` gives for each term the standard deviation of a normal prior on its weight.
     """
     random, rows, size = np.random.default_rng(0), len(labels), len(spread)
     weights = np.zeros(size + 1, np.float32)

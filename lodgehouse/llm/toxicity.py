@@ -7,7 +7,7 @@ toxic next to the mention of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from lodgehouse.llm.arrays import from_lists, to_lists
 from lodgehouse.llm.corpus import balanced, doc_id, label_sample, map_texts, whole_text
 from lodgehouse.llm.factorization import FactorizationMachine, fit_machine
-from lodgehouse.llm.words import HashIndex, Words, alphanumeric, ngrams
+from lodgehouse.llm.words import HashIndex, alphanumeric, ngrams
 from lodgehouse.scratch import materialize
 
 THRESHOLD = 0.3
 
 # Stems let the forms of a word share what is learnt about any of them.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 6, 7)
+
+# A word or stem that recurs and makes up this share of a text is also a second, stressed term.
+STRESS_SHARE = 0.005
 
 # Labelled texts that agree on their least shingle of so many words are taken for copies.
 COPY_SHINGLE_WORDS = 5
@@ -32,6 +35,9 @@ COPY_SHINGLE_WORDS = 5
 # The chance that every text gets if there is nothing to learn from.
 _UNINFORMED = 0.01
 
+# A term is the upper 48 bits of a hash. The rest holds a text's number, or 1 for stress.
+_SPARE = np.uint64(0xFFFF)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,10 +51,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = HashIndex(self.terms)
+            known_terms = _numbering(self.terms)
             for texts in batches:
                 for part in balanced(texts):
-                    yield pa.array(self.machine.probabilities(*_known_terms(texts[part], index)))
+                    yield pa.array(self.machine.probabilities(*known_terms(texts[part])))
 
         return toxicity(whole_text())
 
@@ -68,6 +74,8 @@ def fit_toxicity(
     occur most often, which may matter only in pairs. Other labels are ignored, conflicting ones
     count as toxic, and without any the model scores every text 0.01.
     """
+    if telling_terms + common_terms > np.iinfo(np.int16).max:
+        raise ValueError("a model can have 32,767 terms at most")
     sample = F.broadcast(label_sample(labels, "toxic", max_rows))
     labelled = materialize(documents.select(doc_id(), whole_text()).join(sample, "doc_id"), "labelled")
     training = labelled.join(F.broadcast(_one_of_each_copy_group(labelled)), "doc_id", "semi")
@@ -83,14 +91,13 @@ def fit_toxicity(
     terms, first = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
     # The less a term's lean stands out from chance, the closer to 0 its weight is held.
     spread = np.clip(chosen["evidence"].to_numpy()[first] / 8, 0.3, 2) ** 3
-
-    index = HashIndex(terms)
+    known_terms = _numbering(terms)
 
     def encode(batch: pa.RecordBatch) -> list:
-        known, offsets = _known_terms(batch["text"], index)
-        return [batch["doc_id"], batch["label"], to_lists(known.astype(np.int32), offsets)]
+        known, offsets = known_terms(batch["text"])
+        return [batch["doc_id"], batch["label"], to_lists(known.astype(np.int16), offsets)]
 
-    encoded = map_texts(training, encode, "doc_id long, label int, terms array<int>")
+    encoded = map_texts(training, encode, "doc_id long, label int, terms array<short>")
     table = encoded.orderBy("doc_id", "terms").limit(max_rows).toArrow()
     machine = fit_machine(*from_lists(table["terms"]), table["label"].to_numpy(), spread, rank)
     return ToxicityModel(terms, machine)
@@ -112,25 +119,31 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score() < threshold)
 
 
-def _term_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the words, and then of their stems, each with the text that it is from."""
-    text = words.text_of_word
-    yield words.hashes(), text
-    for size in STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > size)
-        starts = words.starts[longer]
-        yield ~Words(words.data, starts, starts + size, words.offsets).hashes(), text[longer]
+def _terms(texts: pa.Array, among: HashIndex | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct term of each text, with that text's number; if given, only those ``among``."""
+    words, keys = alphanumeric(texts), []
+    text_of_word = words.text_of_word.view(np.uint64)
+    for places, hashes in ((slice(None), words.hashes()), *words.stems(STEM_BYTES)):
+        hashes &= ~_SPARE
+        wanted = among.find(hashes)[0] if among else slice(None)
+        keys.append(hashes[wanted] | text_of_word[places][wanted])
+    keys, times = np.unique(np.concatenate(keys), return_counts=True)
+    terms, text = keys & ~_SPARE, (keys & _SPARE).view(np.int64)
+    stressed = (times > 1) & (times >= STRESS_SHARE * np.diff(words.offsets)[text])
+    return np.concatenate([terms, terms[stressed] | 1]), np.concatenate([text, text[stressed]])
+
+
+def _numbering(terms: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to ragged rows of the places of their terms in ``terms``."""
+    index, unstressed = HashIndex(terms), HashIndex(np.unique(terms & ~_SPARE))
 
+    def known_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found, text = _terms(texts, unstressed)
+        places, numbers = index.find(found)
+        pairs = np.sort(text[places] << 32 | numbers)
+        return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
-def _known_terms(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the numbers of its distinct terms that are in ``index``."""
-    pairs = []
-    for hashes, text in _term_hashes(alphanumeric(texts)):
-        places, numbers = index.find(hashes)
-        pairs.append(text[places] << 32 | numbers)
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return known_terms
 
 
 def _one_of_each_copy_group(labelled: DataFrame) -> DataFrame:
@@ -151,14 +164,11 @@ def _term_evidence(training: DataFrame, base_rate: float) -> DataFrame:
     """Per ``term`` in two ``texts`` or more: the log-likelihood ratio of its lean towards toxic."""
 
     def count(batch: pa.RecordBatch) -> list:
-        hashes, text = map(np.concatenate, zip(*_term_hashes(alphanumeric(batch["text"]))))
-        order = np.argsort(hashes, kind="stable")
-        hashes, text = hashes[order], text[order]
-        is_new = np.ones(len(hashes), bool)
-        is_new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-        terms, number, texts = np.unique(hashes[is_new], return_inverse=True, return_counts=True)
-        toxic = np.bincount(number, batch["label"].to_numpy()[text[is_new]], len(terms))
-        return [terms.view(np.int64), texts, toxic.astype(np.int64)]
+        found, text = _terms(batch["text"])
+        terms, texts = np.unique(found, return_counts=True)
+        in_toxic = np.searchsorted(terms, found[batch["label"].to_numpy()[text] == 1])
+        toxic = np.bincount(in_toxic, minlength=len(terms))
+        return [terms.view(np.int64), texts, toxic]
 
     partial = map_texts(training, count, "term long, texts long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +31,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        at, left = self.starts, self.ends - self.starts
+        eight_bytes_at, at, left = self._eight_bytes(), self.starts, self.ends - self.starts
 
         def absorb(state: np.ndarray) -> np.ndarray:
             return scramble(state ^ (eight_bytes_at[at] & _FIRST_BYTES.take(left, mode="clip")))
@@ -46,6 +45,18 @@ class Words:
             longer, at, left = longer[more], at[more] + 8, left[more] - 8
         return hashes
 
+    def stems(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to 8: the longer words, and a hash of so many of their first bytes."""
+        beginnings, lengths = self._eight_bytes()[self.starts], self.ends - self.starts
+        for size in sizes:
+            longer = np.flatnonzero(lengths > size)
+            yield longer, scramble(beginnings[longer] & _FIRST_BYTES[size])
+
+    def _eight_bytes(self) -> np.ndarray:
+        """The eight bytes from each place on, as a number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+
 
 class HashIndex:
     """Looks hashes up among a few sorted ones. Most strangers are turned away by a single probe."""
