@@ -191,7 +191,7 @@ class _Encoder:
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, np.iinfo(np.uint64).max)
         self.carry = np.zeros(lanes, bool)
-        self.words = np.zeros((steps + 1, lanes), np.uint64)
+        self.words = np.zeros((steps + 1) * lanes, np.uint64)
         self.next = np.arange(lanes)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
@@ -206,7 +206,7 @@ class _Encoder:
         self._advance(np.uint64(_WORD - 1))
         self._put_out(np.arange(lanes))
         counts = self.next // lanes
-        words = self.words[: counts.max()]
+        words = self.words.reshape(-1, lanes)[: counts.max()]
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         used = np.arange(len(words)) < counts[:, None]
