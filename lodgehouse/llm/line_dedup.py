@@ -58,7 +58,7 @@ def keep_bitmaps(documents: DataFrame, min_docs: int = 10, keep_first: bool = Fa
         F.coalesce(F.col("first_place") == place, "opens_range").alias("is_first"),
     )
     dropped = judged.where((F.col("n_docs") >= min_docs) & ~(F.col("is_first") & F.lit(keep_first)))
-    gaps = dropped.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("position")).alias("gaps"))
+    gaps = dropped.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("position")).alias("gaps"))
     return gaps.select(*_DOCUMENT, _runs_between(F.col("gaps")).alias("kept_runs"))
 
 

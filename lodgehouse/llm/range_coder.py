@@ -110,7 +110,9 @@ class _Mixture:
         self.counts = np.zeros(vocabulary_size, np.int64)
         self.uncounted = []
         # By order and state: how much of the coded ids that order has accounted for.
-        self.credit = np.tile([[6], [1], [1]], 2 * (_CONFIDENCE + 1) ** 2) << _WEIGHT_BITS
+        trust_2, trust_1, _ = np.indices((_CONFIDENCE + 1, _CONFIDENCE + 1, 2)).reshape(3, -1)
+        prior = [np.full(len(trust_1), 8), 1 + trust_1**2, 1 + trust_2**2]
+        self.credit = np.array(prior) << _WEIGHT_BITS
         self._refresh()
 
     def predict(self) -> None:

@@ -56,15 +56,18 @@ class PitmanYor:
                 odds = stirling[1 : width + 1, : width + 1].take(customers[dishes], axis=1)
                 odds += np.arange(width)[:, None] * np.log(weight[dishes])
                 below = np.exp(np.maximum(odds - odds.max(axis=0), -60)).cumsum(axis=0)
-                tables[dishes] += (below[:-1] < below[-1] * (seeds[dishes] * 2.0**-64)).sum(axis=0)
+                uniform = (seeds[dishes] + 0.5) * 2.0**-64
+                tables[dishes] += (below[:-1] < below[-1] * uniform).sum(axis=0)
         large = np.flatnonzero(customers > TABULATED)
-        trials, chances = self._large_count_limit(customers[large] - 1, weight[large])
-        for dish, count, chance in zip(large, trials, chances, strict=True):
-            tables[dish] += np.random.default_rng(seeds[dish]).binomial(count, chance)
+        moments = self._large_count_limit(customers[large] - 1, weight[large])
+        for dish, mean, spread in zip(large, *moments, strict=True):
+            random = np.random.default_rng(seeds[dish])
+            further = random.poisson(mean) if mean < 20 else round(random.normal(mean, spread))
+            tables[dish] += min(max(further, 0), customers[dish] - 1)
         return tables
 
     def _large_count_limit(self, customers: np.ndarray, weight: np.ndarray) -> tuple:
-        """A binomial for the further tables, with their mean and variance at the saddle point.
+        """The mean and standard deviation of the tables beyond the first, at the saddle point.
 
         The sum of ``S(c, t) * w ** t * z ** c / c!`` is ``exp(w / d * (1 - (1 - z) ** d))``, and the
         saddle point solves ``w * z * (1 - z) ** (d - 1) = c``. It is sought as ``log(z / (1 - z))``.
@@ -74,9 +77,8 @@ class PitmanYor:
             expected = np.log(weight) + log_odds - d * np.logaddexp(0, log_odds)
             log_odds += np.where(expected < np.log(customers), step, -step)
         mean = -weight / d * np.expm1(-d * np.logaddexp(0, log_odds))
-        chance = customers / mean * np.exp(-np.logaddexp(0, np.log(1 - d) + log_odds))
-        trials = np.clip(np.ceil(mean / np.maximum(chance, 1e-9)), 1, customers)
-        return trials.astype(np.int64), np.minimum(mean / trials, 1)
+        explained = customers * np.exp(-np.logaddexp(0, np.log(1 - d) + log_odds))
+        return mean, np.sqrt(np.maximum(mean - explained, 0))
 
 
 @lru_cache(maxsize=2)
