@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.analytics.revenue import PLACE, with_place
-from lodgehouse.functions.money import exact_amount
+from lodgehouse.functions.money import amount_sums, whole_amount
 from lodgehouse.operators.joins import lookup
 from lodgehouse.operators.ordered import running_total
 from lodgehouse.scratch import materialize
@@ -31,7 +31,7 @@ def amount_basis_audit(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     return priced.groupBy(basis.alias("basis")).agg(
         F.count("*").alias("bookings"),
         F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount_sum"),
-        F.sum(exact_amount("total_amount")).cast("double").alias("total_amount_sum"),
+        whole_amount(*amount_sums("total_amount")).alias("total_amount_sum"),
     )
 
 

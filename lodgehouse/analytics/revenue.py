@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import month_start
-from lodgehouse.functions.money import TOTALS, booking_revenue, booking_totals, is_cancelled
+from lodgehouse.functions.money import (
+    REVENUE_TERMS,
+    TOTALS,
+    amount_sums,
+    booking_revenue,
+    booking_totals,
+    is_cancelled,
+    whole_amount,
+    with_whole_revenue,
+)
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.operators.joins import lookup
 
@@ -32,7 +41,7 @@ def revenue_rollup(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     # A rollup of no rows has no grand total.
     nothing = small_frame(bookings.sparkSession, [("total",)], "grain string")
     complete = rolled.unionByName(nothing, allowMissingColumns=True).groupBy("grain", *groups)
-    return _as_doubles(complete.agg(*_sums(*TOTALS)), "revenue")
+    return with_whole_revenue(complete.agg(*_sums(*TOTALS)))
 
 
 def host_scorecard(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -47,7 +56,7 @@ def host_scorecard(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -
     )
     known = hosts.where("host_id IS NOT NULL").select("host_id", "is_superhost", "response_rate")
     scorecard = known.join(per_host, "host_id", "left").fillna(0, ["listings", *TOTALS])
-    return _as_doubles(scorecard, "revenue")
+    return with_whole_revenue(scorecard)
 
 
 def top_listings_per_city(bookings: DataFrame, listings: DataFrame, count: int = 10) -> DataFrame:
@@ -56,10 +65,10 @@ def top_listings_per_city(bookings: DataFrame, listings: DataFrame, count: int =
     Spark applies the limit before the shuffle too, so a large city never gathers in one task.
     """
     earnings = bookings.where(~is_cancelled()).groupBy("listing_id").agg(*booking_totals())
-    placed = earnings.join(listings.select("listing_id", *PLACE), "listing_id")
+    placed = with_whole_revenue(earnings).join(listings.select("listing_id", *PLACE), "listing_id")
     best_first = Window.partitionBy(*PLACE).orderBy(F.desc("revenue"), "listing_id")
     ranked = placed.withColumn("city_rank", F.row_number().over(best_first))
-    top = _as_doubles(ranked.where(F.col("city_rank") <= count), "revenue")
+    top = ranked.where(F.col("city_rank") <= count)
     return top.select(*PLACE, "city_rank", "listing_id", "bookings", "revenue")
 
 
@@ -67,13 +76,15 @@ def city_revenue_trend(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Revenue per city and booking date, with its totals over the last 7 and 28 calendar days."""
     standing = bookings.where(~is_cancelled() & F.col("booking_date").isNotNull())
     per_listing = standing.groupBy("listing_id", "booking_date").agg(*booking_totals())
-    daily = with_place(per_listing, listings).groupBy(*PLACE, "booking_date").agg(*_sums("revenue"))
-    by_day = Window.partitionBy(*PLACE).orderBy(F.unix_date("booking_date"))
-    trailing = {
-        f"revenue_{days}d": F.sum("revenue").over(by_day.rangeBetween(1 - days, 0))
-        for days in (7, 28)
-    }
-    return _as_doubles(daily.withColumns(trailing), "revenue", *trailing)
+    per_day = with_place(per_listing, listings).groupBy(*PLACE, "booking_date")
+    by_day = Window.partitionBy(*PLACE).orderBy(F.unix_date("booking_date").cast("bigint"))
+
+    def trailing(days: int) -> Column:
+        period = by_day.rangeBetween(1 - days, 0)
+        return whole_amount(*(F.sum(term).over(period) for term in REVENUE_TERMS))
+
+    daily = per_day.agg(*_sums(*REVENUE_TERMS))
+    return with_whole_revenue(daily.withColumns({f"revenue_{n}d": trailing(n) for n in (7, 28)}))
 
 
 def segment_cancellation_rates(
@@ -101,19 +112,16 @@ def segment_cancellation_rates(
 def revenue_restatement(states: DataFrame) -> DataFrame:
     """Uncancelled bookings and revenue per month in ``models.then_and_now``, and the change."""
     now, stands = F.col("is_now"), ~is_cancelled()
-    months = states.groupBy(month_start("booking_date").alias("month_start")).agg(
+    earlier, later = (amount_sums(F.when(side, booking_revenue())) for side in (~now, now))
+    changes = (new - old for old, new in zip(earlier, later, strict=True))
+    return states.groupBy(month_start("booking_date").alias("month_start")).agg(
         F.count_if(~now & stands).alias("bookings_before"),
         F.count_if(now & stands).alias("bookings_now"),
-        F.sum(F.when(~now, booking_revenue()).otherwise(0)).alias("revenue_before"),
-        F.sum(F.when(now, booking_revenue()).otherwise(0)).alias("revenue_now"),
+        whole_amount(*earlier).alias("revenue_before"),
+        whole_amount(*later).alias("revenue_now"),
+        whole_amount(*changes).alias("revenue_change"),
     )
-    months = months.withColumn("revenue_change", F.col("revenue_now") - F.col("revenue_before"))
-    return _as_doubles(months, "revenue_before", "revenue_now", "revenue_change")
 
 
 def _sums(*names: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
-
-
-def _as_doubles(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast("double") for name in names})

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import MAX_NIGHTS
 from lodgehouse.functions.columns import month_start
-from lodgehouse.functions.money import exact_amount, is_cancelled
+from lodgehouse.functions.money import REVENUE_TERMS, is_cancelled, revenue_sums
 from lodgehouse.operators.joins import lookup
+from lodgehouse.scratch import materialize
+
+# The calendar repeats itself after 400 years.
+_CYCLE_DAYS = 146_097
 
 
 def stays(bookings: DataFrame) -> DataFrame:
-    """The standing bookings with ids and plausible dates, each with its ``checkout_date``."""
-    plausible = bookings.dropna(subset=["booking_id", "listing_id"]).where(
-        ~is_cancelled()
-        & F.col("nights_booked").between(1, MAX_NIGHTS)
-        # Spark reads years of up to seven digits, but its date arithmetic overflows on them.
-        & F.year("booking_date").between(-99_999, 99_999)
-    )
-    return plausible.withColumn("checkout_date", F.date_add("booking_date", "nights_booked"))
+    """The standing bookings with ids, a date and a plausible length.
+
+    Each gets its ``arrival`` and ``checkout`` as day numbers, which cannot overflow as dates can.
+    """
+    dated = bookings.dropna(subset=["booking_id", "listing_id", "booking_date"])
+    plausible = dated.where(~is_cancelled() & F.col("nights_booked").between(1, MAX_NIGHTS))
+    arrival = F.unix_date("booking_date").cast("bigint")
+    return plausible.withColumns({"arrival": arrival, "checkout": arrival + F.col("nights_booked")})
 
 
 def monthly_nights(bookings: DataFrame) -> DataFrame:
@@ -27,33 +31,36 @@ def monthly_nights(bookings: DataFrame) -> DataFrame:
 
     A night that is booked twice is occupied once. To count those, a stay's nights in a month are
     one bit mask, and the masks are combined with a bitwise OR. So no row per night is made, and a
-    busy listing is reduced before the shuffle.
+    busy listing is reduced before the shuffle. ``month_days`` is the month's length. A month that
+    begins outside the range of dates, some 5.8 million years away, has a null ``month_start``.
     """
-    months = F.sequence(
-        month_start("booking_date"),
-        month_start(F.date_sub("checkout_date", 1)),
-        F.expr("INTERVAL 1 MONTH"),
-    )
-    split = stays(bookings).withColumn("month_start", F.explode(months))
-    pieces = split.withColumn("rate", exact_amount("booking_amount")).selectExpr(
+    # Months are worked out in the cycle that begins in 1970, where date arithmetic is safe.
+    first_day = _as_date(F.pmod("arrival", F.lit(_CYCLE_DAYS)))
+    last_day = F.date_add(first_day, F.col("nights_booked") - 1)
+    months = F.sequence(month_start(first_day), month_start(last_day), F.expr("INTERVAL 1 MONTH"))
+    split = stays(bookings).withColumn("month", F.explode(months))
+    pieces = split.withColumn("day_of_month", F.date_diff(first_day, "month")).selectExpr(
         "listing_id",
-        "month_start",
-        "rate",
-        "greatest(date_diff(booking_date, month_start), 0) AS first_night",
-        "least(date_diff(checkout_date, month_start), day(last_day(month_start))) AS end_night",
+        "booking_amount",
+        "arrival - day_of_month AS month_start",
+        "day(last_day(month)) AS month_days",
+        "greatest(day_of_month, 0) AS first_night",
+        "least(day_of_month + nights_booked, month_days) AS end_night",
     )
+    nights = F.expr("end_night - first_night")
     mask = "shiftleft(1L, end_night) - shiftleft(1L, first_night)"
-    return pieces.groupBy("listing_id", "month_start").agg(
-        F.expr("sum(end_night - first_night) AS booked_nights"),
-        F.expr("sum((end_night - first_night) * rate) AS revenue"),
+    totals = pieces.groupBy("listing_id", "month_start", "month_days").agg(
+        F.sum(nights).alias("booked_nights"),
+        *revenue_sums("booking_amount", nights),
         F.expr(f"bigint(bit_count(bit_or({mask}))) AS occupied_nights"),
     )
+    return totals.withColumn("month_start", _as_date(F.col("month_start")))
 
 
 def listing_occupancy(bookings: DataFrame) -> DataFrame:
     """Per listing and month: nights booked, nights occupied, and their share of the month."""
-    occupancy = F.col("occupied_nights") / F.day(F.last_day("month_start"))
-    return monthly_nights(bookings).drop("revenue").withColumn("occupancy", occupancy)
+    months = monthly_nights(bookings).withColumn("occupancy", F.expr("occupied_nights / month_days"))
+    return months.drop("month_days", *REVENUE_TERMS)
 
 
 def overlapping_stays(bookings: DataFrame) -> DataFrame:
@@ -61,12 +68,13 @@ def overlapping_stays(bookings: DataFrame) -> DataFrame:
 
     No pairs are formed. The stays that overlap one are those that arrive before its checkout,
     less those that have left by its arrival. Both are running counts over a listing's distinct
-    date ranges, whose number is bound by the calendar.
+    date ranges, whose number is bound by the calendar. A ``checkout_date`` after the last possible
+    date is null, and the stay counts all the same.
     """
-    span = ["listing_id", "booking_date", "checkout_date"]
-    all_stays = stays(bookings).select("booking_id", *span)
+    span = ["listing_id", "arrival", "checkout"]
+    all_stays = materialize(stays(bookings).select("booking_id", *span), "stays")
     events = all_stays.groupBy(*span).count().selectExpr(
-        "*", "stack(2, booking_date, true, checkout_date, false) AS (day, is_arrival)"
+        "*", "stack(2, arrival, true, checkout, false) AS (day, is_arrival)"
     )
     # On the same day, checkouts come before arrivals.
     so_far = Window.partitionBy("listing_id").orderBy("day", "is_arrival")
@@ -74,4 +82,14 @@ def overlapping_stays(bookings: DataFrame) -> DataFrame:
     left = F.sum(F.when(~F.col("is_arrival"), F.col("count")).otherwise(0)).over(so_far)
     terms = events.withColumn("term", F.when(F.col("is_arrival"), -left).otherwise(arrived))
     overlaps = terms.groupBy(*span).agg((F.sum("term") - 1).alias("overlap_count"))
-    return lookup(all_stays, overlaps.where("overlap_count > 0"), span, "inner")
+    return lookup(all_stays, overlaps.where("overlap_count > 0"), span, "inner").select(
+        "booking_id",
+        "listing_id",
+        _as_date(F.col("arrival")).alias("booking_date"),
+        _as_date(F.col("checkout")).alias("checkout_date"),
+        "overlap_count",
+    )
+
+
+def _as_date(day_number: Column) -> Column:
+    return F.date_from_unix_date(day_number.try_cast("int"))

@@ -11,7 +11,7 @@ from lodgehouse.analytics.revenue import PLACE, with_place
 from lodgehouse.analytics.stays import monthly_nights
 from lodgehouse.analytics.timelines import month_end_states
 from lodgehouse.functions.columns import month_start
-from lodgehouse.functions.money import is_cancelled
+from lodgehouse.functions.money import REVENUE_TERMS, is_cancelled, whole_amount
 
 
 def city_yield(bookings: DataFrame, listing_versions: DataFrame, year: int) -> DataFrame:
@@ -27,7 +27,7 @@ def city_yield(bookings: DataFrame, listing_versions: DataFrame, year: int) -> D
         F.expr("sum(day(last_day(month_start))) AS available_nights"),
         F.expr("coalesce(sum(booked_nights), 0) AS booked_nights"),
         F.expr("coalesce(sum(occupied_nights), 0) AS occupied_nights"),
-        F.expr("double(coalesce(sum(revenue), 0)) AS revenue"),
+        F.coalesce(whole_amount(*map(F.sum, REVENUE_TERMS)), F.lit(0.0)).alias("revenue"),
     )
     return cities.selectExpr(
         "*",

@@ -75,7 +75,7 @@ class Entity:
         Arrival comes first, as sources send no modification time. Creation time settles ties
         within a load, and the other columns make the choice the same on every run.
         """
-        leading = ["ingested_at", "created_at", "source_file"]
+        leading = ["ingested_at", *self.fields.keys() & {"created_at"}, "source_file"]
         others = [name for name in self.fields if name not in (self.key, *leading)]
         return [*leading, *others, *self.promoted]
 
@@ -83,7 +83,10 @@ class Entity:
         """The leading part of ``recency`` that suffices to get some silver columns right.
 
         Rows that tie on it agree in those columns, so it does not matter which of them wins.
+        Anything but the exact name of a silver column could depend on any field.
         """
+        if not set(columns) <= set(self.silver_columns):
+            return self.recency
         needed = {"ingested_at", *columns}
         for name in self.derived.keys() & needed:
             needed.update(self.derived[name].inputs)

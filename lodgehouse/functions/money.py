@@ -2,17 +2,20 @@
 
 Amounts are stored as doubles but added as decimals. Totals are then exact to the cent, do not
 depend on how the rows were partitioned, and return to their old value when a row is withdrawn.
+An amount that no decimal can hold, from 1e26 up to infinity, or NaN, is added as a double in a
+second term. Only a null amount counts as 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import ColumnOrName, as_column
 
 # The columns that ``booking_totals`` makes.
-TOTALS = ("bookings", "cancelled_bookings", "revenue")
+REVENUE_TERMS = ("revenue", "outsized_revenue")
+TOTALS = ("bookings", "cancelled_bookings", *REVENUE_TERMS)
 
 
 def clean_status(status: ColumnOrName = "booking_status") -> Column:
@@ -25,20 +28,44 @@ def is_cancelled(status: ColumnOrName = "booking_status") -> Column:
     return clean_status(status).eqNullSafe("cancelled")
 
 
-def exact_amount(amount: ColumnOrName) -> Column:
-    """An amount to the cent, ready for summing; 0 where it is missing, NaN or infinite."""
-    return F.coalesce(as_column(amount).try_cast("decimal(28,2)"), F.lit(0))
+def is_outsized(amount: ColumnOrName) -> Column:
+    """Whether an amount is beyond the decimals. Spark sorts NaN above all numbers."""
+    return (as_column(amount) >= 1e26) | (as_column(amount) <= -1e26)
+
+
+def amount_sums(amount: ColumnOrName, times: Column | None = None) -> list[Column]:
+    """The two aggregates that add amounts up, each so many ``times``: the decimal and the double."""
+    exact = F.when(~is_outsized(amount), as_column(amount)).cast("decimal(28,2)")
+    outsized = F.when(is_outsized(amount), as_column(amount))
+    terms = [exact, outsized] if times is None else [exact * times, outsized * times]
+    return [F.coalesce(F.sum(term), F.lit(0)) for term in terms]
+
+
+def whole_amount(exact: ColumnOrName, outsized: ColumnOrName) -> Column:
+    """The two terms of a sum as one double."""
+    return as_column(exact).cast("double") + as_column(outsized)
+
+
+def revenue_sums(amount: ColumnOrName, times: Column | None = None) -> list[Column]:
+    """``amount_sums`` under the names ``REVENUE_TERMS``."""
+    sums = zip(amount_sums(amount, times), REVENUE_TERMS, strict=True)
+    return [total.alias(name) for total, name in sums]
+
+
+def with_whole_revenue(totals: DataFrame) -> DataFrame:
+    """Replace the ``REVENUE_TERMS`` by the double ``revenue``, once nothing more is to be added."""
+    return totals.withColumn("revenue", whole_amount(*REVENUE_TERMS)).drop("outsized_revenue")
 
 
 def booking_revenue() -> Column:
-    """What one silver booking earns: its total amount, or 0 if it is cancelled."""
-    return exact_amount(F.when(~is_cancelled(), F.col("total_amount")))
+    """What one silver booking earns: its total amount, or null if it is cancelled."""
+    return F.when(~is_cancelled(), F.col("total_amount"))
 
 
 def booking_totals() -> list[Column]:
-    """The aggregates ``bookings``, ``cancelled_bookings`` and ``revenue`` of silver bookings."""
+    """The aggregates ``TOTALS`` of silver bookings."""
     return [
         F.count("*").alias("bookings"),
         F.count_if(is_cancelled()).alias("cancelled_bookings"),
-        F.sum(booking_revenue()).alias("revenue"),
+        *revenue_sums(booking_revenue()),
     ]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.functions.columns import all_of, is_finite, is_usable_price
-from lodgehouse.learning.features import clamped
 from lodgehouse.scratch import materialize
 
 _SIZES = ["accommodates", "bedrooms", "bathrooms"]
@@ -22,11 +21,13 @@ def listing_segments(listings: DataFrame, segments: int = 6, seed: int = 7) -> D
     """
     usable = all_of([*map(is_finite, _SIZES), is_usable_price("price_per_night")])
     rows = listings.where(F.col("listing_id").isNotNull() & usable)
-    # The square of a larger size could overflow, and would leave the variance undefined.
-    sizes = [clamped(F.col(name), 1e100).alias(name) for name in _SIZES]
-    rows = rows.select("listing_id", *sizes, F.log("price_per_night").alias("log_price"))
+    rows = rows.select("listing_id", *_SIZES, F.log("price_per_night").alias("log_price"))
     rows = materialize(rows, "segment-features")
 
+    # As shares of the largest, sizes have squares that cannot overflow. Standardising undoes that.
+    largest = rows.agg(*(F.max(F.abs(F.col(name).cast("double"))) for name in _SIZES)).first()
+    scales = zip(_SIZES, largest, strict=True)
+    rows = rows.withColumns({name: F.col(name) / (scale or 1.0) for name, scale in scales})
     means, spreads = rows.agg(
         F.array(*map(F.avg, _FEATURES)), F.array(*map(F.stddev_pop, _FEATURES))
     ).first()

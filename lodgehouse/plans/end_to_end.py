@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from lodgehouse.entities import ENTITIES, Entity
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming.ingest import ingest_tables
@@ -18,14 +17,5 @@ def files_to_marts(warehouse: Warehouse, landing: str, run_at: datetime | None =
     After a stop at any stage, call it again with the same ``run_at``.
     """
     stamp = run_at or datetime.now(UTC)
-    pipeline = BatchPipeline(warehouse)
-
-    def is_staged(entity: Entity) -> bool:
-        mark = pipeline.staging(entity).high_water_mark
-        return mark is not None and mark >= stamp
-
-    # Staging would never pick up more rows under a stamp that it has passed. Files that landed
-    # since a stopped attempt got that far are therefore left for the next run.
-    open_tables = [name for name, entity in ENTITIES.items() if not is_staged(entity)]
-    ingest_tables(warehouse, landing, open_tables, stamp)
-    return pipeline.run(warehouse.raw_logs(), stamp)
+    ingest_tables(warehouse, landing, ingested_at=stamp)
+    return BatchPipeline(warehouse).run(warehouse.raw_logs(), stamp)

@@ -16,10 +16,11 @@ from lodgehouse.entities import RESCUED_DATA, Entity
 from lodgehouse.operators.frames import labelled_union
 from lodgehouse.quality.profiles import text_summary
 from lodgehouse.session import side_by_side
-from lodgehouse.sources.csv_files import open_csv, read_lines
+from lodgehouse.sources.csv_files import MAX_COLUMNS, CsvFiles, report_hidden
 from lodgehouse.sources.raw_tables import (
     HEADER_COLUMNS,
     column_names,
+    is_staged,
     load_stamp,
     stored_columns,
     with_audit_columns,
@@ -32,12 +33,16 @@ log = logging.getLogger(__name__)
 
 
 def load_exports(
-    warehouse: Warehouse, folder: str, ingested_at: datetime | None = None
+    warehouse: Warehouse,
+    folder: str,
+    ingested_at: datetime | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> list[Table]:
     """Replace one raw table per export in ``folder``: a subfolder or CSV file of its name."""
     storage = Storage(warehouse.spark, folder)
     if not storage.exists(folder):
         raise FileNotFoundError(folder)
+    report_hidden(warehouse.spark, folder)
     exports = [
         name
         for name in sorted(storage.names(folder))
@@ -47,20 +52,12 @@ def load_exports(
 
     def load(name: str) -> Table:
         table = warehouse.table(name.removesuffix(".csv"), SOURCE)
-        load_export(table, f"{folder}/{name}", ingested_at)
+        _load_export(table, f"{folder}/{name}", ingested_at, max_columns)
         return table
 
     return side_by_side(warehouse.spark, load, exports)
 
 
-def load_export(table: Table, path: str, ingested_at: datetime | None = None) -> None:
-    """Replace a table's data and schema with CSV files: one text column per header name."""
-    with open_csv(read_lines(table.spark, path)) as files:
-        columns = column_names(files.header_names())
-        records = files.records(list(columns), renamed=columns).drop(RESCUED_DATA)
-        table.replace(with_audit_columns(records, ingested_at), {HEADER_COLUMNS: columns})
-
-
 def export_summary(tables: Sequence[Table]) -> DataFrame:
     """Per loaded table and header name: rows, filled rows, distinct values and characters."""
     summaries = {table.name: text_summary(table.read(), stored_columns(table)) for table in tables}
@@ -73,15 +70,27 @@ def append_increments(
     """Append every record in a folder to an entity's raw table, repeats included.
 
     A file that names a column the entity lacks is rejected whole, since loading it would lose
-    values. Rejected files are logged, kept in ``<entity>_rejected_files`` and returned.
+    values. Rejected files are logged, kept in ``<entity>_rejected_files`` and returned. A time
+    that staging has already reached is refused.
     """
     table, fields = warehouse.raw(entity), list(entity.fields)
     stamp = load_stamp(table, ingested_at)
+    if is_staged(warehouse, entity.name, stamp):
+        raise ValueError(f"{entity.name} are staged up to {stamp}; load under a later time")
+    report_hidden(warehouse.spark, folder)
+    files = CsvFiles.in_folder(warehouse.spark, folder)
     rejections = warehouse.table(f"{entity.name}_rejected_files", SOURCE)
-    with open_csv(read_lines(warehouse.spark, folder)) as files:
-        rejected = rejections.append(with_audit_columns(files.unknown_columns(fields), stamp))
-        records = files.conforming(fields).records(fields).drop(RESCUED_DATA)
-        table.append(with_audit_columns(records, stamp), merge_schema=True)
+    rejected = rejections.append(with_audit_columns(files.unknown_columns(fields), stamp))
+    records = files.conforming(fields).records(fields).drop(RESCUED_DATA)
+    table.append(with_audit_columns(records, stamp), merge_schema=True)
     if rejected:
         log.warning("%d files have unknown columns; see %s", rejected, rejections.path)
     return rejections.read().where(F.col("ingested_at") == F.lit(stamp))
+
+
+def _load_export(table: Table, path: str, ingested_at: datetime | None, max_columns: int) -> None:
+    """Replace a table's data and schema with CSV files: one text column per header name."""
+    files = CsvFiles.in_folder(table.spark, path)
+    columns = column_names(files.header_names(max_columns))
+    records = files.records(list(columns), renamed=columns).drop(RESCUED_DATA)
+    table.replace(with_audit_columns(records, ingested_at), {HEADER_COLUMNS: columns})

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.functions.money import booking_revenue
+from lodgehouse.functions.money import amount_sums, booking_revenue, whole_amount
 from lodgehouse.operators.joins import lookup
 from lodgehouse.plans.schedule import Schedule
+from lodgehouse.scratch import materialize
+from lodgehouse.sources.csv_files import HIDDEN_PATH
 
 
 def delivery_outcomes(deliveries: DataFrame, schedule: Schedule) -> DataFrame:
@@ -19,7 +21,8 @@ def delivery_outcomes(deliveries: DataFrame, schedule: Schedule) -> DataFrame:
 
     ``deliveries`` has ``file_id``, ``entity``, ``file_name``, ``delivered_at`` and ``content``. The
     ``outcome`` is ingested; overwritten, if the same name came again before the next run; ignored,
-    if an earlier run had read the name; or not_csv.
+    if an earlier run had read the name; not_csv; or hidden, if the name or a subfolder begins with
+    ``_`` or ``.``.
     """
     name = ["entity", "file_name"]
     filled_lines = F.regexp_count("content", F.lit(r"[^\s﻿][^\n]*"))
@@ -34,6 +37,7 @@ def delivery_outcomes(deliveries: DataFrame, schedule: Schedule) -> DataFrame:
     read = F.expr("max(struct(-run_no, delivered_at, file_id, run_no)) AS read")
     outcome = (
         F.when(~F.col("file_name").endswith(".csv"), "not_csv")
+        .when(F.col("file_name").rlike(HIDDEN_PATH), "hidden")
         .when(F.expr("file_id = read.file_id"), "ingested")
         .when(F.expr("run_no = read.run_no"), "overwritten")
         .otherwise("ignored")
@@ -49,13 +53,18 @@ def booking_id_variants(bookings: DataFrame) -> DataFrame:
     indeed one booking.
     """
     plain_id = F.lower(F.trim("booking_id")).alias("plain_id")
-    earning = bookings.where("booking_id IS NOT NULL").withColumn("earned", booking_revenue())
-    latest = "max(struct(ingested_at, booking_id, earned)).earned"
-    variants = earning.groupBy(plain_id).agg(
+    named = bookings.where("booking_id IS NOT NULL").select(
+        plain_id, "ingested_at", "booking_id", booking_revenue().alias("earned")
+    )
+    earning = materialize(named, "spellings")
+    variants = earning.groupBy("plain_id").agg(
         F.expr("count(*) AS spellings"),
-        F.expr(f"double(sum(earned) - {latest}) AS surplus_revenue"),
+        F.expr("max(struct(ingested_at, booking_id)).booking_id AS latest"),
     )
-    return variants.where("spellings > 1")
+    is_earlier = F.expr("booking_id != latest")
+    earlier = lookup(earning, variants.where("spellings > 1"), ["plain_id"], "inner")
+    surplus = whole_amount(*amount_sums("earned")).alias("surplus_revenue")
+    return earlier.where(is_earlier).groupBy("plain_id", "spellings").agg(surplus)
 
 
 def unseen_versions(history: DataFrame, schedule: Schedule) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS, Entity
+from lodgehouse.functions.money import with_whole_revenue
 from lodgehouse.plans.batch import with_ancestors
 from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE, Mart
 from lodgehouse.plans.stream import StreamPipeline
@@ -104,8 +104,7 @@ def stream_dedup_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, cancellations and revenue per booking date, kept up batch by batch."""
     raw = Dataset(spark, data_dir).raw_stream(BOOKINGS)
-    totals = bookings.daily_revenue(Warehouse.in_scratch(spark), raw).read()
-    return totals.withColumn("revenue", F.col("revenue").cast("double"))
+    return with_whole_revenue(bookings.daily_revenue(Warehouse.in_scratch(spark), raw).read())
 
 
 def stream_enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

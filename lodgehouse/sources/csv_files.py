@@ -1,18 +1,22 @@
 """Reading folders of CSV files whose headers differ from file to file.
 
-Spark's CSV source binds values by position, so a reordered header silently swaps columns. Here
-the files are read as lines instead. One pass finds the header of each file, and the lines are
-joined with it and bound by name. Files stay splittable, so a huge one is read by many tasks.
+Spark's CSV source binds values by position, so a reordered header silently swaps columns. Here it
+only drops each file's header and hands over the other lines whole. The headers are read from the
+starts of the files and broadcast, and the values are bound by name. So the data is scanned once and
+never sorted or shuffled, and a huge file is read by many tasks.
 
 The format is UTF-8, a header first, one record per line, LF or CRLF, and double quotes around
-values that hold commas. A byte-order mark and blank lines are ignored.
+values that hold commas. A byte-order mark is ignored, and so are blank lines: those with nothing but
+spaces and control characters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,82 +24,100 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_object, split_csv_line
-from lodgehouse.operators.joins import lookup
-from lodgehouse.scratch import cached
-from lodgehouse.session import set_default
+from lodgehouse.operators.frames import union_all
+from lodgehouse.sources.csv_headers import header_lines
+from lodgehouse.sources.storage import Storage, literal_path
 from lodgehouse.sources.streams import file_stream
 
+log = logging.getLogger(__name__)
+
 # A backlog of files is ingested in micro-batches of about this size, so a failure loses little.
 BATCH_BYTES = 256 * 2**30
 
-# More distinct header names than this mean files without headers rather than a wide table.
+# By default, more distinct header names than this are taken for files without headers.
 MAX_COLUMNS = 2000
 
+# Files are read in as many groups as it takes to keep the paths and headers of each this small.
+HEADER_BROADCAST_BYTES = 32 * 2**20
+
+# Matches a path within a folder if Spark's file listing passes over it.
+HIDDEN_PATH = r"(^|/)[_.]"
+
 # Without the recursive lookup, a name with square brackets or braces makes Spark's file stream
 # deliver the other files of its batch twice.
-_TEXT_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
+_LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# No quoting, and a separator that no line can hold: each line is a single value.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n\uffff", "quote": "\n"}
 
 
 def read_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """The records of the ``*.csv`` files in a folder; see ``CsvFiles.records``."""
-    return CsvFiles.of(read_lines(spark, folder)).records(fields)
-
+    return CsvFiles.in_folder(spark, folder).records(fields)
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of the ``*.csv`` files in a folder and its subfolders."""
-    # Split sizes normally follow the number of live cores. Both passes must cut the files alike,
-    # even if executors come or go between them.
-    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    return _located(spark.read.options(**_TEXT_OPTIONS).format("text").load(folder))
 
+def stream_files(spark: SparkSession, folder: str, batch_bytes: int | None) -> DataFrame:
+    """The URI of each new ``*.csv`` ``file`` under a folder, as a stream. No file is opened."""
+    reader = file_stream(spark, batch_bytes).options(**_LISTING).schema(_LISTING_SCHEMA)
+    return reader.format("binaryFile").load(folder).select(_file())
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Like ``read_lines``, as a stream. A micro-batch always holds whole files."""
-    reader = file_stream(spark, batch_bytes).options(**_TEXT_OPTIONS)
-    return _located(reader.format("text").load(folder))
 
-
-@contextmanager
-def open_csv(lines: DataFrame) -> Iterator[CsvFiles]:
-    """``CsvFiles`` whose headers are read once and measured.
-
-    If they are small, as is usual, Spark then broadcasts them and the lines are never shuffled.
-    """
-    files = CsvFiles.of(lines)
-    with cached(files.headers):
-        yield files
+def report_hidden(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return the CSV files and subfolders that are skipped for a leading ``_`` or ``.``."""
+    storage = Storage(spark, folder)
+    hidden = sorted(
+        path
+        for path in storage.matching(folder, "[_.]*")
+        if path.endswith(".csv") or not storage.is_file(f"{folder}/{path}")
+    )
+    for path in hidden:
+        log.warning("skipped %s/%s, as its name begins with _ or .", folder, path)
+    return hidden
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The lines of some CSV files, and one header row per file."""
+    """The data lines of some CSV files, and one header row per file, to be joined in ``groups``."""
 
     lines: DataFrame
     headers: DataFrame
+    groups: int
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
+        """The ``*.csv`` files in a folder and its subfolders, or the one file at that path."""
+        listing = spark.read.options(**_LISTING).format("binaryFile").load(folder)
+        return cls._open(listing.select(_file()), folder, [folder])
+
+    @classmethod
+    def in_batch(cls, files: DataFrame, folder: str) -> CsvFiles:
+        """The files in a micro-batch of ``stream_files``."""
+        return cls._open(files, folder, [literal_path(unquote(row.file)) for row in files.collect()])
 
     @classmethod
-    def of(cls, lines: DataFrame) -> CsvFiles:
-        """Take the result of ``read_lines``, or a micro-batch of ``stream_lines``."""
-        numbered = lines.withColumn("position", F.monotonically_increasing_id())
-        first = F.min(F.struct("block", "position", "line")).alias("first")
-        # Spark reports paths percent-encoded, but leaves a plus sign as it is.
-        name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-        first_lines = numbered.groupBy("file").agg(first)
+    def _open(cls, files: DataFrame, folder: str, paths: list[str]) -> CsvFiles:
+        spark, line = files.sparkSession, F.col("line")
+        text = spark.read.options(**_LISTING, **_WHOLE_LINES).schema("line string").csv(paths)
+        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        lines = text.select(_file(), bare.alias("line"))
+
+        first_lines, size = header_lines(files)
         headers = first_lines.select(
             "file",
-            F.url_decode(name).alias("source_file"),
-            F.col("first.position").alias("header_position"),
-            split_csv_line("first.line").alias("header"),
+            _path_within(Storage(spark, folder).qualified(folder)).alias("source_file"),
+            split_csv_line("header_line").alias("header"),
         )
-        return cls(numbered, headers)
+        visible = headers.where(~F.col("source_file").rlike(HIDDEN_PATH))
+        return cls(lines, visible, max(math.ceil(size / HEADER_BROADCAST_BYTES), 1))
 
-    def header_names(self) -> list[str]:
+    def header_names(self, max_columns: int = MAX_COLUMNS) -> list[str]:
         """Every name that some header has, in the order in which they usually stand."""
         places = self.headers.select(F.posexplode("header").alias("place", "name"))
         usual = places.groupBy("name").agg(F.mode("place", deterministic=True).alias("place"))
-        names = [row["name"] for row in usual.orderBy("place", "name").take(MAX_COLUMNS + 1)]
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the files name over {MAX_COLUMNS} columns; do they have headers?")
+        names = [row["name"] for row in usual.orderBy("place", "name").take(max_columns + 1)]
+        if len(names) > max_columns:
+            raise ValueError(f"the files name over {max_columns} columns; do they have headers?")
         return names
 
     def unknown_columns(self, fields: Sequence[str]) -> DataFrame:
@@ -105,14 +127,15 @@ class CsvFiles:
 
     def conforming(self, fields: Sequence[str]) -> CsvFiles:
         """Only the files whose header stays within ``fields``."""
-        return CsvFiles(self.lines, self.headers.where(F.size(_unknown(fields)) == 0))
+        return replace(self, headers=self.headers.where(F.size(_unknown(fields)) == 0))
 
     def records(self, fields: Sequence[str], renamed: Mapping[str, str] | None = None) -> DataFrame:
         """One row per record: ``fields`` as text, ``_rescued_data`` and ``source_file``.
 
         Empty and absent values are null. ``_rescued_data`` is a JSON object of the non-empty
         values under other header names or beyond the header, the latter named ``_c<position>``.
-        ``renamed`` gives fields a column name other than their header name.
+        ``renamed`` gives fields a column name other than their header name. ``source_file`` is the
+        file's path within the folder, so equal names in different subfolders stay apart.
         """
         renamed = renamed or {}
         known = F.lit(list(fields)).cast("array<string>")
@@ -122,8 +145,13 @@ class CsvFiles:
                 "has_unknown": F.size(_unknown(fields)) > 0,
             }
         )
-        rows = lookup(self.lines, layouts, ["file"], "inner").where("position != header_position")
-        rows = rows.withColumn("cells", split_csv_line("line"))
+
+        def joined(group: int) -> DataFrame:
+            is_member = F.pmod(F.xxhash64("file"), F.lit(self.groups)) == group
+            members = is_member if self.groups > 1 else F.lit(True)
+            return self.lines.where(members).join(F.broadcast(layouts.where(members)), "file")
+
+        rows = union_all(map(joined, range(self.groups))).withColumn("cells", split_csv_line("line"))
 
         def named(value: Column, place: Column) -> Column:
             name = F.coalesce(F.get("header", place), F.concat(F.lit("_c"), place))
@@ -143,14 +171,17 @@ class CsvFiles:
         return rows.selectExpr(*bound, RESCUED_DATA, "source_file")
 
 
-def _located(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.where(line.rlike(r"\S")).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        without_return.alias("line"),
-    )
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
+def _path_within(root: str) -> Column:
+    """The path of ``file`` below ``root``, or its name if it is the root."""
+    parts = F.split("file", "/+")
+    depth = F.least(F.lit(len(list(filter(None, root.split("/"))))), F.size(parts) - 1)
+    path = F.array_join(F.slice(parts, depth + 1, F.size(parts)), "/")
+    # Spark reports paths percent-encoded, but leaves a plus sign as it is.
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _unknown(fields: Sequence[str]) -> Column:

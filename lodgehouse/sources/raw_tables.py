@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import AUDIT_COLUMNS, RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.sources.tables import COMMIT, DELETED, Table
+from lodgehouse.sources.warehouse import BRONZE, Warehouse
 
 # The note in which a raw table keeps the result of ``column_names``.
 HEADER_COLUMNS = "header_columns"
 
 
-def column_names(header_names: Sequence[str]) -> dict[str, str]:
+def column_names(header_names: Sequence[str], reserved: Sequence[str] = ()) -> dict[str, str]:
     """The column for each header name: the same name, unless Spark would confuse it with another.
 
     Spark compares column names without regard to case. A name that is taken gains underscores.
     """
-    taken = {"", RESCUED_DATA, COMMIT, DELETED, *AUDIT_COLUMNS}
+    taken = {"", RESCUED_DATA, COMMIT, DELETED, *AUDIT_COLUMNS, *reserved}
     columns = {}
     for header_name in header_names:
         column = header_name
@@ -52,8 +53,14 @@ def load_stamp(table: Table, ingested_at: datetime | None = None) -> datetime:
     return stamp
 
 
+def is_staged(warehouse: Warehouse, name: str, stamp: datetime) -> bool:
+    """Whether a raw table's staging has reached ``stamp``, and would miss more rows under it."""
+    mark = warehouse.table(f"stg_{name}", BRONZE).high_water_mark
+    return mark is not None and mark >= stamp
+
+
 def with_audit_columns(records: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """End each record with the time of its load, by default now, and the name of its file."""
+    """End each record with the time of its load, by default now, and the path of its file."""
     stamp = F.current_timestamp() if ingested_at is None else F.lit(ingested_at)
     others = [quoted(name) for name in records.columns if name not in AUDIT_COLUMNS]
     return records.select(*others, stamp.alias("ingested_at"), "source_file")

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark takes every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """The file system that holds ``root``."""
 
@@ -30,6 +38,25 @@ class Storage:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths within a folder, at any depth, of the files and folders with such a name."""
+        root, found = self.qualified(folder), []
+        level = literal_path(root)
+        while self._files.globStatus(self._path(f"{level}/*")):
+            entries = self._files.globStatus(self._path(f"{level}/{pattern}"))
+            found += [entry.getPath().toString().removeprefix(f"{root}/") for entry in entries]
+            level += "/*"
+        return found
+
+    def pieces(self, path: str, size: int) -> Iterator[bytes]:
+        """Read a file in pieces of ``size`` bytes, only as far as they are asked for."""
+        stream = self._files.open(self._path(path))
+        try:
+            while piece := bytes(stream.readNBytes(size)):
+                yield piece
+        finally:
+            stream.close()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))

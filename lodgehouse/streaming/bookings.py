@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, LISTINGS
-from lodgehouse.functions.money import TOTALS, booking_totals
+from lodgehouse.functions.money import TOTALS, booking_totals, is_outsized
 from lodgehouse.operators.frames import union_all
 from lodgehouse.operators.incremental import latest_per_key, superseding_rows
 from lodgehouse.operators.joins import lookup, without_keys
 from lodgehouse.plans import models
-from lodgehouse.plans.marts import with_listing_and_host
-from lodgehouse.scratch import cached
+from lodgehouse.scratch import cached, materialize
 from lodgehouse.sources.tables import DELETED, Notes, Table
 from lodgehouse.sources.warehouse import GOLD, SILVER, Warehouse
 from lodgehouse.streaming.flows import BATCH_ID, append_flow, has_applied, run_flow
@@ -59,9 +58,10 @@ def enrich_bookings(
     table = warehouse.table("enriched_bookings", SILVER)
     bookings = models.refined(models.typed(raw_bookings, BOOKINGS), BOOKINGS)
     bookings = bookings.select("booking_id", "listing_id", "ingested_at", "total_amount")
-    listings = listings.select("listing_id", "host_id", "city", "property_type")
-    hosts = hosts.select("host_id", "is_superhost")
-    append_flow(bookings, table, lambda batch: with_listing_and_host(batch, listings, hosts))
+    owned = listings.selectExpr("listing_id", "city", "property_type", "host_id AS owner")
+    owners = hosts.selectExpr("host_id AS owner", "host_id", "is_superhost")
+    details = materialize(lookup(owned, owners, ["owner"]).drop("owner"), "listing-details")
+    append_flow(bookings, table, lambda batch: lookup(batch, details, ["listing_id"]))
     return table
 
 
@@ -70,6 +70,7 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
 
     Each current booking is stored with its batch and with what it ``replaced``. A batch adds the
     one to the totals and withdraws the other, so it never needs to add up all bookings again.
+    Read the table through ``money.with_whole_revenue``.
     """
     key, counted = [BOOKINGS.key], ["booking_date", "booking_status", "total_amount"]
     state = warehouse.table("daily_revenue_bookings", SILVER, key, bucketed=True)
@@ -95,6 +96,11 @@ def daily_revenue(warehouse: Warehouse, raw_bookings: DataFrame) -> Table:
         entries = [_daily_totals(winners, sign=1)]
         if totals.exists():
             entries += [_daily_totals(losers, sign=-1), totals.read()]
+            if not losers.where(is_outsized("total_amount")).isEmpty():
+                # Subtraction cannot take such an amount back, so those left are added up anew.
+                left = _daily_totals(state.read().where(is_outsized("total_amount")), sign=1)
+                entries = [entry.withColumn("outsized_revenue", F.lit(0.0)) for entry in entries]
+                entries.append(left.withColumns(dict.fromkeys(TOTALS[:-1], F.lit(0))))
         sums = (F.sum(name).alias(name) for name in TOTALS)
         amended = union_all(entries).groupBy("booking_date").agg(*sums)
         totals.replace(amended.where("bookings > 0"), {**notes, _READ_VERSION: state.version})
@@ -133,7 +139,8 @@ def hold_early_bookings(
                 F.min("booking_arrived_at").alias("booking_arrived_at"),
                 F.bool_or("was_held").alias("was_held"),
             )
-        verdicts = lookup(due, arrivals.read(), ["listing_id"]).selectExpr(
+        arrived = arrivals.read(bookings.select("listing_id").union(listings.select("listing_id")))
+        verdicts = lookup(due, arrived, ["listing_id"]).selectExpr(
             "*",
             "if(listing_arrived_at IS NULL, 'waiting', 'released') AS state",
             f"(listing_arrived_at <= booking_arrived_at) IS TRUE AS {DELETED}",

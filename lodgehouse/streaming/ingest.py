@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -13,10 +14,17 @@ from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_members
 from lodgehouse.operators.frames import labelled_union, small_frame
 from lodgehouse.session import side_by_side
-from lodgehouse.sources.csv_files import open_csv, stream_lines
+from lodgehouse.sources.csv_files import (
+    BATCH_BYTES,
+    MAX_COLUMNS,
+    CsvFiles,
+    report_hidden,
+    stream_files,
+)
 from lodgehouse.sources.raw_tables import (
     HEADER_COLUMNS,
     column_names,
+    is_staged,
     load_stamp,
     stored_columns,
     with_audit_columns,
@@ -25,26 +33,56 @@ from lodgehouse.sources.tables import Notes, Table
 from lodgehouse.sources.warehouse import SOURCE, Warehouse
 from lodgehouse.streaming.flows import last_batch_id, run_flow
 
+log = logging.getLogger(__name__)
+
 
 def ingest_files(
-    table: Table, folder: str, fields: Sequence[str] = (), ingested_at: datetime | None = None
-) -> None:
+    table: Table,
+    folder: str,
+    fields: Sequence[str] = (),
+    ingested_at: datetime | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    max_columns: int = MAX_COLUMNS,
+) -> list[str]:
     """Append the records of the files that no earlier run has read, then stop.
 
     A file is known by its path, so rewriting it under the same name adds nothing. A new table gets
-    ``fields`` as its all-text schema, or else the header names of its first files. One that exists,
-    from an earlier run or a one-off load, keeps its own. Values that do not fit go to
-    ``_rescued_data`` instead of failing the load.
+    ``fields`` as its all-text schema, or else the header names of all files in its first run. One
+    that exists, from an earlier run or a one-off load, keeps its own. Values that do not fit go to
+    ``_rescued_data`` instead of failing the load. Returns the names that were skipped as hidden.
     """
     stamp = load_stamp(table, ingested_at)
 
-    def apply(lines: DataFrame, notes: Notes) -> None:
-        with open_csv(lines) as files:
-            columns = stored_columns(table) or column_names(fields or files.header_names())
-            records = with_audit_columns(files.records(list(columns), renamed=columns), stamp)
-            table.append(records, {**notes, HEADER_COLUMNS: columns}, merge_schema=True)
+    def apply(batch: DataFrame, notes: Notes) -> None:
+        files = CsvFiles.in_batch(batch, folder)
+        columns = stored_columns(table) or column_names(fields or files.header_names(max_columns))
+        records = with_audit_columns(files.records(list(columns), renamed=columns), stamp)
+        table.append(records, {**notes, HEADER_COLUMNS: columns}, merge_schema=True)
+
+    # The run that sets the schema is not cut up, or the schema would depend on where the cut falls.
+    has_schema = fields or stored_columns(table)
+    run_flow(stream_files(table.spark, folder, batch_bytes if has_schema else None), table, apply)
+    return report_hidden(table.spark, folder)
 
-    run_flow(stream_lines(table.spark, folder), table, apply)
+
+def ingest_source(
+    warehouse: Warehouse,
+    name: str,
+    folder: str,
+    fields: Sequence[str],
+    stamp: datetime,
+    max_columns: int = MAX_COLUMNS,
+) -> Table:
+    """``ingest_files`` into a warehouse's raw table.
+
+    If staging has already passed ``stamp``, new files are left for a run with a later one.
+    """
+    table = warehouse.table(name, SOURCE)
+    if is_staged(warehouse, name, stamp):
+        log.warning("%s is staged up to %s, so any new files wait for a later run", name, stamp)
+    else:
+        ingest_files(table, folder, fields, stamp, max_columns=max_columns)
+    return table
 
 
 def ingest_tables(
@@ -53,6 +91,7 @@ def ingest_tables(
     names: Sequence[str] = tuple(ENTITIES),
     ingested_at: datetime | None = None,
     at_once: int = 3,
+    max_columns: int = MAX_COLUMNS,
 ) -> list[Table]:
     """Ingest ``<landing>/<name>`` for each name, with its own schema and checkpoint.
 
@@ -61,10 +100,8 @@ def ingest_tables(
     stamp = ingested_at or datetime.now(UTC)
 
     def ingest(name: str) -> Table:
-        table = warehouse.table(name, SOURCE)
         fields = list(ENTITIES[name].fields) if name in ENTITIES else []
-        ingest_files(table, f"{landing}/{name}", fields, stamp)
-        return table
+        return ingest_source(warehouse, name, f"{landing}/{name}", fields, stamp, max_columns)
 
     return side_by_side(warehouse.spark, ingest, names, at_once)
 

@@ -20,6 +20,8 @@ INSTANT = pa.timestamp("us", tz="UTC")
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -32,7 +34,7 @@ def drop_files(folder: Path, files: Mapping[str, str]) -> str:
     """Write text files under a folder, by relative path, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode())
     return str(folder)
 

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from lodgehouse.analytics import amounts, price_index, sketches, stays
+from lodgehouse.entities import BOOKINGS
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.queries import exploration, reports
+from lodgehouse.queries.inputs import current_rows
 from lodgehouse.queries.statements import with_shared_views
 from tests.support import at, in_order, rows_of, run_sql, smallest_connected
 
@@ -110,9 +112,9 @@ def test_price_index_follows_chains_and_leaves_unconnected_months_null(spark):
     ]
 
 
-def test_a_date_at_the_end_of_time_does_not_fail_the_occupancy_report(spark):
-    days = [("a", "5881580-07-11"), ("b", "2025-01-30")]
-    bookings = small_frame(spark, days, "booking_id string, day string").selectExpr(
+def test_stays_count_in_any_year_up_to_the_last_date(spark):
+    days = ["2025-01-30", "100000-02-28", "100000-02-28", "5881580-07-11", "5881580-07-10"]
+    bookings = small_frame(spark, enumerate(days), "booking_id int, day string").selectExpr(
         "booking_id",
         "1 AS listing_id",
         "cast(day AS date) AS booking_date",
@@ -120,8 +122,28 @@ def test_a_date_at_the_end_of_time_does_not_fail_the_occupancy_report(spark):
         "80D AS booking_amount",
         "'confirmed' AS booking_status",
     )
-    nights = rows_of(stays.listing_occupancy(bookings), "month_start", "occupied_nights")
-    assert nights == [(date(2025, 1, 1), 2), (date(2025, 2, 1), 1)]
+    months = stays.listing_occupancy(bookings)
+    assert rows_of(months.selectExpr("string(month_start)", "booked_nights", "occupancy")) == [
+        ("+100000-02-01", 4, 2 / 29),
+        ("+100000-03-01", 2, 1 / 31),
+        ("+5881580-07-01", 6, 4 / 31),
+        ("2025-01-01", 2, 2 / 31),
+        ("2025-02-01", 1, 1 / 28),
+    ]
+    overlaps = stays.overlapping_stays(bookings)
+    assert rows_of(overlaps.selectExpr("booking_id", "string(checkout_date)", "overlap_count")) == [
+        (1, "+100000-03-02", 1),
+        (2, "+100000-03-02", 1),
+        (3, None, 1),
+        (4, None, 1),
+    ]
+
+
+@pytest.mark.parametrize("columns", [["booking_id", "BOOKING_AMOUNT", "Booking_Status"], ["*"]])
+def test_a_projection_picks_the_same_rows_however_it_names_its_columns(spark, folders, columns):
+    (whole,) = current_rows(spark, folders["sample"], BOOKINGS)
+    projected = exploration.project_columns(spark, folders["sample"], columns)
+    assert rows_of(projected) == rows_of(whole.selectExpr(*columns))
 
 
 def test_sorted_results_are_delivered_in_order(spark, folders, settings):

@@ -5,7 +5,6 @@ import io
 import json
 import random
 from datetime import date
-from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -73,10 +72,10 @@ def test_parse_timestamp_reads_minutes_and_microseconds(apply):
     assert apply(columns.parse_timestamp("x"), [*texts, "soon"]) == [*map(at, texts), None]
 
 
-def test_non_finite_numbers_are_not_prices_or_revenue(apply):
+def test_non_finite_numbers_are_not_prices(apply):
     values = [1.25, 0.0, None, float("nan"), float("inf"), float("-inf")]
     assert apply(columns.is_usable_price("x"), values) == [True] + [False] * 5
-    assert apply(money.exact_amount("x"), values) == [Decimal("1.25")] + [0] * 5
+    assert apply(money.is_outsized("x"), values) == [False, False, None, True, True, True]
 
 
 def test_is_cancelled(apply):

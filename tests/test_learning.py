@@ -156,3 +156,11 @@ def test_later_bookings_do_not_influence_the_forecast(spark, folders):
 def test_every_row_gets_a_sane_answer(spark, folders, data, query, is_sane, expected_rows):
     verdicts = rows_of(query(spark, folders[data]).selectExpr(is_sane))
     assert verdicts == [(True,)] * select(folders[data], expected_rows).iat[0, 0]
+
+
+def test_enormous_sizes_stay_apart(spark):
+    rows = [(key, 2, 1e150 if key % 2 else 1e300, 1.0, 90.0) for key in range(8)]
+    sizes = "accommodates int, bedrooms double, bathrooms double"
+    listings = small_frame(spark, rows, f"listing_id int, {sizes}, price_per_night double")
+    found = segments.listing_segments(listings, segments=2).selectExpr("listing_id % 2", "segment")
+    assert set(rows_of(found)) in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})

@@ -7,8 +7,9 @@ import pytest
 
 from lodgehouse.entities import HOSTS
 from lodgehouse.plans import loads
+from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.quality.profiles import rescued_values
-from lodgehouse.sources import csv_files
+from lodgehouse.sources import csv_files, csv_headers
 from lodgehouse.sources.warehouse import SOURCE
 from lodgehouse.streaming.ingest import ingest_files, ingest_progress, ingest_tables
 from tests.support import at, drop_files, rows_of
@@ -17,7 +18,12 @@ FIELDS = ["id", "name"]
 MONDAY, TUESDAY, WEDNESDAY = at("2025-03-03"), at("2025-03-04"), at("2025-03-05")
 
 
-def test_values_bind_by_name_and_stay_text(spark, tmp_path):
+@pytest.mark.parametrize("setup", ["usual", "many headers", "store unknown to Arrow"])
+def test_values_bind_by_name_and_stay_text(spark, tmp_path, monkeypatch, setup):
+    if setup == "many headers":
+        monkeypatch.setattr(csv_files, "HEADER_BROADCAST_BYTES", 150)
+    if setup == "store unknown to Arrow":
+        monkeypatch.setattr(csv_headers, "ARROW_SCHEMES", {})
     files = {
         "plain.csv": 'id,name\n007, Ann \n2,"Lee, Bo"\n3,""\n4\nid,name',
         "swapped [1] (a+b) 5%.csv": "\ufeff\r\nname,id\r\n\r\nCy,5\r\n  \r\n",
@@ -40,11 +46,12 @@ def test_values_bind_by_name_and_stay_text(spark, tmp_path):
 
 
 def test_a_large_file_is_read_in_pieces_under_its_one_header(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
     content = "name,id\n" + "".join(f"n{number},{number:05}\r\n" for number in range(5000))
     folder = drop_files(tmp_path, {"large.csv": content})
-    assert csv_files.read_lines(spark, folder).select("block").distinct().count() > 10
     records = csv_files.read_csv(spark, folder, FIELDS)
+    # The headers have been read by now, and it must not matter how the file is cut.
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 10
     assert rows_of(records, *FIELDS) == [(f"{number:05}", f"n{number}") for number in range(5000)]
 
 
@@ -90,11 +97,10 @@ def test_an_export_keeps_header_names_that_spark_would_confuse(warehouse, tmp_pa
     ]
 
 
-def test_files_without_headers_are_refused(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 3)
-    folder = drop_files(tmp_path / "in", {"a.csv": "1,2\n", "b.csv": "3,4\n"})
+def test_files_without_headers_are_refused(warehouse, tmp_path):
+    folder = drop_files(tmp_path / "in", {"t/a.csv": "1,2\n", "t/b.csv": "3,4\n"})
     with pytest.raises(ValueError, match="do they have headers"):
-        loads.load_export(warehouse.table("t"), folder)
+        loads.load_exports(warehouse, folder, max_columns=3)
 
 
 def test_appending_rejects_files_with_unknown_columns_and_forgets_nothing(warehouse, tmp_path):
@@ -195,3 +201,47 @@ def test_progress_is_reported_for_an_export_that_has_had_no_drops_yet(warehouse,
     landing = drop_files(tmp_path / "in", {"hosts/a.bak": ""})
     tables = ingest_tables(warehouse, landing, ["hosts"], TUESDAY)
     assert rows_of(ingest_progress(tables, TUESDAY)) == [("hosts", 0, 0, 0, None)]
+
+
+def test_lines_arrive_unchanged_whatever_they_hold(spark, tmp_path):
+    names = ["# no comment", "back\\", "nul\0", "a\rb", "\uffff", " \x01a", 'in"side', "x" * 2_000_000]
+    content = "\x01\n" * 9000 + "name," + "y" * 9000 + "\n" + "\n".join([*names, '"q""d"'])
+    records = csv_files.read_csv(spark, drop_files(tmp_path, {"a.csv": content}), ["name"])
+    assert rows_of(records, "name") == sorted((name,) for name in (*names, 'q"d'))
+
+
+def test_data_lines_are_scanned_once_and_never_sorted_or_shuffled(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    csv_files.read_csv(spark, drop_files(tmp_path, {"a.csv": "id\n1"}), FIELDS).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan csv") == plan.count("BroadcastExchange") == plan.count("Exchange") == 1
+    assert "BuildRight" in plan and "Sort" not in plan
+
+
+def test_files_are_told_apart_by_their_path_and_hidden_ones_are_reported(warehouse, tmp_path, caplog):
+    hidden = [".a.csv", "_drafts/a.csv", "d1/_a.csv", "d1/_x=1.csv"]
+    files = dict.fromkeys(["d1/a.csv", "d2/e [1]/a.csv", "d1/_SUCCESS", *hidden], "id\n1")
+    table = warehouse.table("t")
+    skipped = ingest_files(table, drop_files(tmp_path / "in", files), FIELDS, MONDAY)
+    assert rows_of(table.read(), "source_file") == [("d1/a.csv",), ("d2/e [1]/a.csv",)]
+    assert rows_of(ingest_progress([table], MONDAY), "files") == [(2,)]
+    assert skipped == [".a.csv", "_drafts", "d1/_a.csv", "d1/_x=1.csv"]
+    assert all(name in caplog.text for name in skipped)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 10**6])
+def test_an_inferred_schema_does_not_depend_on_the_batch_size(warehouse, tmp_path, batch_bytes):
+    folder = drop_files(tmp_path / "in", {"a.csv": "id,x\n1,a", "b.csv": "id,y\n2,b"})
+    ingest_files(warehouse.table("t"), folder, batch_bytes=batch_bytes)
+    assert rows_of(warehouse.table("t").read(), "id", "x", "y") == [("1", "a", None), ("2", None, "b")]
+
+
+def test_no_row_is_loaded_under_a_stamp_that_staging_has_passed(warehouse, tmp_path):
+    pipeline = BatchPipeline(warehouse)
+    for host, stamp in enumerate([MONDAY, MONDAY, TUESDAY], start=1):
+        landing = drop_files(tmp_path / "in", {f"hosts/{host}.csv": f"host_id\n{host}"})
+        ingest_tables(warehouse, landing, ["hosts"], stamp)
+        pipeline.update_staging(HOSTS, warehouse.raw(HOSTS))
+    assert rows_of(pipeline.staging(HOSTS).read(), "host_id") == [(1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="staged up to"):
+        loads.append_increments(warehouse, HOSTS, f"{landing}/hosts", TUESDAY)
