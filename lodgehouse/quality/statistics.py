@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.operators.frames import labelled_union, small_frame
+from lodgehouse.operators.frames import labelled_union
 from lodgehouse.quality.checks import ERROR, Tables, status
 
 # When a row was ingested. The marts hold their booking's time under other names.
@@ -17,31 +17,26 @@ def table_statistics(tables: Tables) -> DataFrame:
 
     The result has one row per table, empty ones too: ``table_name``, the key's ``column_name``,
     ``total_rows``, ``null_key_rows``, the numbers of ``distinct_keys`` and ``repeated_keys`` among
-    the keys that are not null, and ``last_ingested_at``.
+    the keys that are not null, and ``last_ingested_at``. Each table is grouped on its own typed key,
+    so one that is stored in buckets is not shuffled.
     """
 
-    def keys_of(rows: DataFrame) -> DataFrame:
+    def measured(rows: DataFrame) -> DataFrame:
+        key = rows.columns[0]
         loaded = next((name for name in _LOAD_TIMES if name in rows.columns), "timestamp(NULL)")
-        return rows.selectExpr(f"string({rows.columns[0]}) AS key", f"{loaded} AS loaded")
-
-    # Tables go by their place rather than their name, which keeps the shuffled rows short.
-    keys = labelled_union(dict(enumerate(map(keys_of, tables.values()))), "place")
-    per_key = keys.groupBy("place", "key").agg(
-        F.expr("count(*) AS occurrences"), F.expr("max(loaded) AS loaded")
-    )
-    measured = per_key.groupBy("place").agg(
-        F.expr("sum(occurrences) AS total_rows"),
-        F.expr("sum(occurrences) FILTER (WHERE key IS NULL) AS null_key_rows"),
-        F.expr("count(key) AS distinct_keys"),
-        F.expr("count(key) FILTER (WHERE occurrences > 1) AS repeated_keys"),
-        F.expr("max(loaded) AS last_ingested_at"),
-    )
-    names = small_frame(
-        keys.sparkSession,
-        [(place, name, rows.columns[0]) for place, (name, rows) in enumerate(tables.items())],
-        "place int, table_name string, column_name string",
-    )
-    return names.join(measured, "place", "left").drop("place").fillna(0)
+        per_key = rows.groupBy(F.col(key).alias("key")).agg(
+            F.expr("count(*) AS occurrences"), F.expr(f"max({loaded}) AS loaded")
+        )
+        return per_key.agg(
+            F.lit(key).alias("column_name"),
+            F.expr("coalesce(sum(occurrences), 0) AS total_rows"),
+            F.expr("coalesce(sum(occurrences) FILTER (WHERE key IS NULL), 0) AS null_key_rows"),
+            F.expr("count(key) AS distinct_keys"),
+            F.expr("count(key) FILTER (WHERE occurrences > 1) AS repeated_keys"),
+            F.expr("max(loaded) AS last_ingested_at"),
+        )
+
+    return labelled_union({name: measured(rows) for name, rows in tables.items()}, "table_name")
 
 
 def key_tests(statistics: DataFrame) -> DataFrame:

@@ -31,13 +31,16 @@ def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> N
 
 
 def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, column: str, buckets: int, version: str
+    spark: SparkSession, folder: str, schema: StructType, column: str, buckets: int
 ) -> DataFrame:
-    """Read what ``write_bucketed`` wrote. ``version`` must name this content and no other."""
-    name = f"lodgehouse_{version}"
+    """Read what ``write_bucketed`` wrote. The frame outlives its entry in the catalog."""
+    name = f"lodgehouse_{uuid.uuid4().hex}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet"
         f" CLUSTERED BY ({quoted(column)}) INTO {buckets} BUCKETS LOCATION :folder",
         {"folder": folder},
     )
-    return spark.table(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

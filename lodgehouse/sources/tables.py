@@ -256,13 +256,15 @@ class Table:
                 rows = rows.where(f"{DELETED} IS NOT TRUE")
             return rows.drop(COMMIT, DELETED)
 
-        if not first.buckets or (keys is None and changes is None):
+        if not first.buckets:
             return current(reader.parquet(*folders))
 
-        # Spark uses buckets only for plain equality, so the rows without a key join on their own.
         column, folder = head.key[0], self._storage.qualified(folders[0])
-        base = read_bucketed(self.spark, folder, stored, column, first.buckets, first.version)
+        base = read_bucketed(self.spark, folder, stored, column, first.buckets)
         base = base.withColumn(COMMIT, F.lit(first.number))
+        if keys is None and changes is None:
+            return current(base)
+        # Spark uses buckets only for plain equality, so the rows without a key join on their own.
         others = base.where(f"{column} IS NULL")
         if changes is not None:
             others = others.unionByName(changes)

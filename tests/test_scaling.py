@@ -11,6 +11,7 @@ from lodgehouse.operators.joins import lookup, salted_lookup
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.marts import FACT_BOOKINGS
 from lodgehouse.plans.stream import StreamPipeline
+from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
 from lodgehouse.queries.inputs import before_cutoff, built_at_once, raw_rows
 from lodgehouse.queries.statements import statement
@@ -101,6 +102,18 @@ def test_a_bucketed_table_is_not_shuffled_to_apply_upserts_or_find_keys(
     assert table.read(keys).count() == (4 if wanted_keys else 1001)
 
 
+@pytest.mark.usefixtures("tiny_buckets")
+def test_key_tests_use_the_buckets_and_leave_nothing_in_the_catalog(spark, tmp_path, plan_of):
+    table, known = Table(spark, tmp_path / "t", ["id"], buckets=4), spark.catalog.listTables()
+    for rows in (1000, 10):
+        table.upsert(spark.range(rows))
+        table.compact()
+        statistics = table_statistics({"t": table.read()})
+        assert "hashpartitioning" not in plan_of(statistics)
+        assert statistics.first()["distinct_keys"] == 1000
+    assert spark.catalog.listTables() == known
+
+
 def test_only_a_session_sized_for_large_tables_writes_buckets(spark, tmp_path, settings):
     assert Warehouse(spark, tmp_path).buckets == 0
     settings({"spark.sql.shuffle.partitions": "4000"})
