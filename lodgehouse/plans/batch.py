@@ -23,6 +23,8 @@ from lodgehouse.operators.history import (
     snapshot_changes,
 )
 from lodgehouse.operators.incremental import (
+    CURSOR,
+    high_water_mark,
     ingested_after,
     ingested_on,
     merge_upsert,
@@ -35,7 +37,7 @@ from lodgehouse.quality.rules import low_amount_test
 from lodgehouse.quality.statistics import key_tests, table_statistics
 from lodgehouse.scratch import materialize
 from lodgehouse.session import side_by_side, together
-from lodgehouse.sources.tables import Table
+from lodgehouse.sources.tables import Notes, Table
 from lodgehouse.sources.warehouse import BRONZE, SILVER, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,9 @@ RawLog = Table | DataFrame
 PROMOTED_COLUMNS = "promoted_columns"
 WITHDRAWN_DAYS = "withdrawn_days"
 
+# The note by which a silver table remembers which version of staging it has caught up with.
+STAGED_VERSION = "staged_version"
+
 # Notes by which a snapshot remembers which version of silver it last saw, and what it compared.
 COMPARED_VERSION = "compared_version"
 COMPARED_COLUMNS = "compared_columns"
@@ -152,48 +157,43 @@ class BatchPipeline:
         self.marts.rebuild([mart for mart in MARTS if mart.name in select], full_refresh)
 
     def update_staging(self, entity: Entity, raw: RawLog, full_refresh: bool = False) -> None:
-        """Type the new raw rows, keep one per key and upsert them."""
-
-        def stage(rows: DataFrame) -> DataFrame:
-            standing = rows.where(~ingested_on(self.withdrawn_days(entity)))
-            return models.staged(standing, self.as_staged(entity), self.strict)
-
-        _load(self.staging(entity), raw, stage, full_refresh)
+        """Type the raw rows above the high-water mark, keep one per key and upsert them."""
+        staging = self.staging(entity)
+        if not full_refresh and _has_caught_up(staging, raw):
+            return
+        new = _rows_after(raw, None if full_refresh else staging.high_water_mark)
+        standing = new.where(~ingested_on(self.withdrawn_days(entity)))
+        _write(staging, models.staged(standing, self.as_staged(entity), self.strict), full_refresh)
 
     def update_silver(self, entity: Entity, full_refresh: bool = False) -> None:
-        """Derive the silver columns of newly staged rows, which are key-unique already."""
+        """Derive the silver columns of the rows written to staging since the last time.
 
-        def refine(rows: DataFrame) -> DataFrame:
-            return models.refined(rows, entity).selectExpr(*entity.silver_columns)
+        They are key-unique already, and count whatever their time, so corrections get through.
+        """
+        staging, silver = self.staging(entity), self.silver(entity)
+        seen = None if full_refresh else silver.notes.get(STAGED_VERSION)
+        versions = [commit.version for commit in staging.commits()]
+        if seen != versions[-1]:
+            rows = models.refined(staging.read_since(seen), entity).select(*entity.silver_columns)
+            # Once staging has been rewritten, these are all its rows.
+            _write(silver, rows, seen not in versions, {STAGED_VERSION: versions[-1]})
+
+    def take_snapshots(self, taken_at: datetime | None = None, by_timestamp: bool = False) -> None:
+        """Record changes in the tracked columns of listings and hosts, by default as of now.
+
+        ``by_timestamp``, every newer load of a key opens a version instead, at the load's time.
+        """
+        stamp = taken_at or datetime.now(UTC)
 
-        _load(self.silver(entity), self.staging(entity), refine, full_refresh)
+        def take(entity: Entity) -> None:
+            rule = NewerTimestamp() if by_timestamp else ComparedColumns(entity.tracked, stamp)
+            self.take_snapshot(entity, rule)
 
-    def take_snapshots(self, taken_at: datetime | None = None) -> None:
-        """Record changes in the tracked columns of listings and hosts, by default as of now."""
-        stamp = taken_at or datetime.now(UTC)
-        side_by_side(
-            self.spark,
-            lambda entity: self.take_snapshot(entity, ComparedColumns(entity.tracked, stamp)),
-            [entity for entity in ENTITIES.values() if entity.tracked],
-        )
+        side_by_side(self.spark, take, [entity for entity in ENTITIES.values() if entity.tracked])
 
     def take_snapshot(self, entity: Entity, rule: SnapshotRule | None = None) -> None:
-        """Close changed versions and open new ones. By default any newer load is a change.
-
-        Only the silver rows written since the last snapshot can differ from their open versions,
-        so only they are compared, unless the rule now looks at other columns.
-        """
-        rule = rule or NewerTimestamp()
-        history, silver = self.snapshot(entity), self.silver(entity)
-        same_rule = history.notes.get(COMPARED_COLUMNS) == list(rule.columns)
-        seen = history.notes[COMPARED_VERSION] if same_rule else None
-        if same_rule and seen == silver.version:
-            return
-        notes = {COMPARED_VERSION: silver.version, COMPARED_COLUMNS: list(rule.columns)}
-        candidates = silver.read_since(seen)
-        stored = history.read(candidates.select(entity.key)) if history.exists() else None
-        written = history.upsert(snapshot_changes(candidates, stored, entity.key, rule), notes)
-        log.info("%s: opened or closed %d versions", history.name, written)
+        """Record the changes in an entity's silver table. By default any newer load is one."""
+        record_history(self.silver(entity), self.snapshot(entity), rule or NewerTimestamp())
 
     def test(
         self,
@@ -209,38 +209,59 @@ class BatchPipeline:
         stamp = tested_at or datetime.now(UTC)
         stored = [*self.models(), *filter(Table.exists, self.snapshots())]
         tables = {table.name: table.read() for table in stored}
-        sizes = _keep(self.table_sizes, table_statistics(tables), stamp)
+        sizes = keep_report(self.table_sizes, table_statistics(tables), stamp)
         of_keys = key_tests(sizes.where(F.col("table_name").isin(list(MODEL_PARENTS))))
         delivered = _rows_after(raw_bookings, None)
         tables["raw_bookings"] = with_missing_columns(delivered, BOOKINGS.raw_schema)
         others = run_tests([low_amount_test(), *further], tables)
-        return _keep(self.test_results, of_keys.unionByName(others), stamp)
+        return keep_report(self.test_results, of_keys.unionByName(others), stamp)
 
 
-def merge_batch(target: Table, batch: DataFrame) -> DataFrame:
-    """Merge a batch from outside into a staging or silver table, refusing repeated keys.
+def record_history(current: Table, history: Table, rule: SnapshotRule) -> None:
+    """Close the versions that have changed in the ``current`` table, and open new ones.
 
-    Returns the merged rows, each with the ``action`` inserted, updated or kept.
+    Only the rows written since the last snapshot can differ from their open versions, so only they
+    are compared, unless the rule now looks at other columns.
+    """
+    same_rule = history.notes.get(COMPARED_COLUMNS) == list(rule.columns)
+    seen = history.notes[COMPARED_VERSION] if same_rule else None
+    if same_rule and seen == current.version:
+        return
+    notes = {COMPARED_VERSION: current.version, COMPARED_COLUMNS: list(rule.columns)}
+    key, candidates = history.key[0], current.read_since(seen)
+    stored = history.read(candidates.select(key)) if history.exists() else None
+    written = history.upsert(snapshot_changes(candidates, stored, key, rule), notes)
+    log.info("%s: opened or closed %d versions", history.name, written)
+
+
+def merge_batch(staging: Table, batch: DataFrame, raw: RawLog) -> DataFrame:
+    """Merge a batch from outside into the staging table of ``raw``. The next build passes it on.
+
+    A batch is refused if it repeats a key, or if its times would lift the high-water mark past raw
+    rows that are not staged yet. Returns the merged rows, each with the ``action`` inserted,
+    updated or kept.
     """
-    key = target.key[0]
+    key, mark = staging.key[0], staging.high_water_mark
     # Written down first, so that the rows that are checked are the rows that get merged.
     batch = materialize(batch, "batch")
-    require_unique(batch, key)
-    before = target.read()
-    target.upsert(batch)
+    skipped = _rows_after(raw, mark).where(F.col(CURSOR) <= high_water_mark(batch).scalar())
+    _, skips_nothing = together(staging.spark, partial(require_unique, batch, key), skipped.isEmpty)
+    if not skips_nothing:
+        raise ValueError(f"the batch is newer than raw rows that {staging.name} lacks; build first")
+    before = staging.read()
+    staging.upsert(batch)
     return merge_upsert(before, batch, key)
 
 
-def _load(
-    target: Table, source: RawLog, transform: Callable[[DataFrame], DataFrame], full_refresh: bool
-) -> None:
-    """Upsert the transformed source rows above the target's high-water mark, or replace it."""
-    if full_refresh:
-        written = target.replace(transform(_rows_after(source, None)))
-    elif _has_caught_up(target, source):
-        written = 0
-    else:
-        written = target.upsert(transform(_rows_after(source, target.high_water_mark)))
+def keep_report(journal: Table, rows: DataFrame, tested_at: datetime) -> DataFrame:
+    """Store rows under their time, in place of those of an earlier attempt, and read them back."""
+    before, stamp = journal.version, F.lit(tested_at)
+    journal.upsert(rows.withColumn("tested_at", stamp))
+    return journal.read_since(before).where(F.col("tested_at") == stamp).drop("tested_at")
+
+
+def _write(target: Table, rows: DataFrame, whole: bool, notes: Notes | None = None) -> None:
+    written = target.replace(rows, notes) if whole else target.upsert(rows, notes)
     log.info("%s: wrote %d rows", target.name, written)
 
 
@@ -255,13 +276,6 @@ def _rows_after(source: RawLog, mark: datetime | None) -> DataFrame:
     return source.read_after(mark) if isinstance(source, Table) else ingested_after(source, mark)
 
 
-def _keep(journal: Table, rows: DataFrame, tested_at: datetime) -> DataFrame:
-    """Store rows under their time, in place of those of an earlier attempt, and read them back."""
-    before, stamp = journal.version, F.lit(tested_at)
-    journal.upsert(rows.withColumn("tested_at", stamp))
-    return journal.read_since(before).where(F.col("tested_at") == stamp).drop("tested_at")
-
-
 def _merge_key(entity: Entity) -> list[str]:
     # A row without a key must not replace one that an earlier run left, or the tests would
     # understate the problem. Its load tells it apart.

@@ -40,7 +40,7 @@ def fact_changes(facts: DataFrame, new_facts: DataFrame, new_listings: DataFrame
 class IncrementalFacts:
     """A fact table of the bookings that have an id, refreshed from newly loaded silver rows.
 
-    It follows new loads only. After a load has been withdrawn, call ``rebuild``.
+    It follows new loads only. After a withdrawal or a merged correction, call ``rebuild``.
     """
 
     def __init__(self, pipeline: BatchPipeline):

@@ -130,7 +130,8 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bookings since the cutoff into those before it, telling what befell each row."""
     pipeline, raw = new_pipeline(spark), raw_rows(spark, data_dir, BOOKINGS)
     pipeline.update_staging(BOOKINGS, before_cutoff(raw))
-    return merge_batch(pipeline.staging(BOOKINGS), models.staged(since_cutoff(raw), BOOKINGS))
+    batch = models.staged(since_cutoff(raw), BOOKINGS)
+    return merge_batch(pipeline.staging(BOOKINGS), batch, before_cutoff(raw))
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,24 +180,44 @@ def test_selecting_a_model_refreshes_only_it_and_its_descendants(pipeline, raw):
 
 def test_a_batch_with_a_repeated_key_is_refused(pipeline, raw):
     pipeline.update_staging(BOOKINGS, raw[BOOKINGS])
+    batch = models.typed(raw[BOOKINGS], BOOKINGS)
     with pytest.raises(DuplicateKeyError):
-        merge_batch(pipeline.staging(BOOKINGS), models.typed(raw[BOOKINGS], BOOKINGS))
+        merge_batch(pipeline.staging(BOOKINGS), batch, raw[BOOKINGS])
     assert len(pipeline.staging(BOOKINGS).commits()) == 1
 
 
 def test_a_merge_stores_the_rows_that_it_returns(pipeline, raw):
     pipeline.update_staging(BOOKINGS, before_cutoff(raw[BOOKINGS]))
-    merged = merge_batch(pipeline.staging(BOOKINGS), models.staged(raw[BOOKINGS], BOOKINGS))
+    batch = models.staged(raw[BOOKINGS], BOOKINGS)
+    merged = merge_batch(pipeline.staging(BOOKINGS), batch, before_cutoff(raw[BOOKINGS]))
     assert_same_table(merged.drop("action"), pipeline.staging(BOOKINGS).read())
 
 
-def test_a_merge_raises_the_mark_so_that_older_raw_rows_cannot_undo_it(spark, pipeline):
-    days = ["2025-01-01", "2025-01-02", "2025-01-03"]
-    first, second, third = (raw_frame(spark, HOSTS, [{"host_id": "1", "day": d}]) for d in days)
-    pipeline.update_staging(HOSTS, first)
-    merge_batch(pipeline.staging(HOSTS), models.typed(third, HOSTS))
-    pipeline.update_staging(HOSTS, first.union(second))
-    assert rows_of(pipeline.staging(HOSTS).read(), "ingested_at") == [(at(days[2]),)]
+def test_a_merge_reaches_silver_and_neither_skips_raw_rows_nor_is_undone_by_them(spark, pipeline):
+    log = pipeline.warehouse.raw(HOSTS)
+
+    def hosts(day, names):
+        records = [{"host_id": str(key), "host_name": names[key], "day": day} for key in names]
+        return raw_frame(spark, HOSTS, records)
+
+    def merge(day, names):
+        merge_batch(pipeline.staging(HOSTS), models.typed(hosts(day, names), HOSTS), log)
+
+    def built():
+        pipeline.build({HOSTS: log}, with_ancestors("silver_hosts"))
+        return dict(rows_of(pipeline.silver(HOSTS).read(), "host_id", "host_name"))
+
+    log.append(hosts("2025-01-01", {1: "An", 2: "Bo"}))
+    built()
+    merge("2025-01-01", {1: "Ann"})
+    assert built() == {1: "Ann", 2: "Bo"}
+
+    log.append(hosts("2025-01-02", {1: "Annie", 2: "Bob"}))
+    with pytest.raises(ValueError, match="build first"):
+        merge("2025-01-03", {1: "Anna"})
+    assert built() == {1: "Annie", 2: "Bob"}
+    merge("2025-01-03", {1: "Anna"})
+    assert built() == {1: "Anna", 2: "Bob"}
 
 
 def test_refreshed_facts_equal_a_full_rebuild(pipeline, raw):
