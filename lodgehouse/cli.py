@@ -9,17 +9,20 @@ import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from lodgehouse.entities import BOOKINGS, ENTITIES
 from lodgehouse.plans import end_to_end, loads, repairs
 from lodgehouse.plans.batch import MODEL_PARENTS, BatchPipeline, with_descendants
+from lodgehouse.plans.onboarding import Source, SourcePipeline
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality import reconcile, rules
 from lodgehouse.quality.checks import DataTestError, raise_on_errors
 from lodgehouse.queries import batch_path, data_quality, exploration, reports, stream_path
 from lodgehouse.session import build_session
+from lodgehouse.sources.csv_files import MAX_COLUMNS
 from lodgehouse.sources.warehouse import Warehouse
 from lodgehouse.streaming.ingest import ingest_progress, ingest_tables
 
@@ -49,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(options: Namespace) -> None:
     """Replace raw tables with full CSV exports, one subfolder or file per table."""
-    loaded = loads.load_exports(_warehouse(options), options.folder, options.at)
+    warehouse = _warehouse(options)
+    loaded = loads.load_exports(warehouse, options.folder, options.at, options.max_columns)
     _print(loads.export_summary(loaded))
 
 
@@ -61,7 +65,10 @@ def append(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Append the files that are new in the landing folders to the raw tables."""
-    ingested = ingest_tables(_warehouse(options), options.landing, options.tables, options.at)
+    warehouse = _warehouse(options)
+    ingested = ingest_tables(
+        warehouse, options.landing, options.tables, options.at, max_columns=options.max_columns
+    )
     _print(ingest_progress(ingested, options.at))
 
 
@@ -75,7 +82,7 @@ def build(options: Namespace) -> None:
 
 def snapshot(options: Namespace) -> None:
     """Record what has changed in listings and hosts since the last snapshot."""
-    BatchPipeline(_warehouse(options)).take_snapshots(options.at)
+    BatchPipeline(_warehouse(options)).take_snapshots(options.at, options.by_timestamp)
 
 
 def test(options: Namespace) -> None:
@@ -92,10 +99,16 @@ def run(options: Namespace) -> None:
     _conclude(end_to_end.files_to_marts(_warehouse(options), options.landing, options.at))
 
 
+def onboard(options: Namespace) -> None:
+    """Take a source declared in a JSON file from its CSV drops to tested current rows and history."""
+    pipeline = SourcePipeline(_warehouse(options), Source(**options.declaration))
+    _conclude(pipeline.run(options.folder, options.at, options.by_timestamp))
+
+
 def stream(options: Namespace) -> None:
     """Feed new raw rows through the stream path, whose tables lie in a second warehouse."""
     source = _warehouse(options)
-    pipeline = StreamPipeline(Warehouse(source.spark, options.target))
+    pipeline = StreamPipeline(Warehouse(source.spark, options.target), options.expectations)
     pipeline.run({entity: raw.read_stream() for entity, raw in source.raw_logs().items()})
     _print(pipeline.expectations())
 
@@ -180,8 +193,12 @@ def _parser() -> ArgumentParser:
         "statement": {"help": "such as: SELECT * FROM obt WHERE nights_booked >= :nights"},
         "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command queries"},
         "data": {"help": "a warehouse, or a folder with raw_bookings.parquet and its siblings"},
+        "declaration": {"type": _json_file, "help": "JSON file of name, key, fields and tracked"},
         "--at": {"type": _instant, "default": datetime.now(UTC), "help": "stamp; default now"},
         "--tables": {"nargs": "+", "default": list(ENTITIES), "help": "names of the subfolders"},
+        "--max-columns": {"type": int, "default": MAX_COLUMNS, "help": "most names in a new table"},
+        "--by-timestamp": {**flag, "help": "open a version for each newer load, changed or not"},
+        "--expectations": {"type": _json_file, "help": "JSON file of named conditions by table"},
         "--only": {**models, "help": "just these models"},
         "--start": {**models, "help": "these models and all that are built on them"},
         "--full-refresh": {**flag, "help": "build from all rows, not just the new ones"},
@@ -201,14 +218,15 @@ def _parser() -> ArgumentParser:
             sub.add_argument(name, **known[name])
         return sub
 
-    command(load, "warehouse", "folder", "--at")
+    command(load, "warehouse", "folder", "--at", "--max-columns")
     command(append, "warehouse", "entity", "folder", "--at")
-    command(ingest, "warehouse", "landing", "--tables", "--at")
+    command(ingest, "warehouse", "landing", "--tables", "--at", "--max-columns")
     command(build, "warehouse", "--only", "--start", "--full-refresh", "--strict")
-    command(snapshot, "warehouse", "--at")
+    command(snapshot, "warehouse", "--at", "--by-timestamp")
     command(test, "warehouse", "--business-rules", "--snapshots")
     command(run, "warehouse", "landing", "--at")
-    command(stream, "warehouse", "target")
+    command(onboard, "warehouse", "declaration", "folder", "--at", "--by-timestamp")
+    command(stream, "warehouse", "target", "--expectations")
     command(compare, "warehouse", "target")
     command(withdraw, "warehouse", "entity", "day")
     command(promote, "warehouse", "entity", "column", "type")
@@ -228,6 +246,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parameters(text: str) -> dict:
     """Read a JSON object, taking text of the form 2025-10-14 for a date."""
 

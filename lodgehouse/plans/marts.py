@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, BOOKINGS, HOSTS, LISTINGS, Entity
 from lodgehouse.operators.joins import fits_broadcast, lookup, salted_lookup
-from lodgehouse.quality.expectations import expect_not_null
+from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
 from lodgehouse.sources.warehouse import GOLD, Warehouse
@@ -111,19 +111,21 @@ MARTS = (FACT_BOOKINGS, ONE_BIG_TABLE)
 class MartTables:
     """Where a path stores its marts, and the silver tables that it builds them from.
 
-    A ``streamed`` path's marts lack the ``batch_only`` columns, and count rows without an id.
+    A ``streamed`` path's marts lack the ``batch_only`` columns. ``rules`` holds the expectations
+    to count, by table name.
     """
 
     warehouse: Warehouse
     silver: Callable[[Entity], Table]
     streamed: bool = False
+    rules: Mapping[str, Rules] = field(default_factory=dict)
 
     def table(self, mart: Mart) -> Table:
         """The stored mart."""
         return self.warehouse.table(mart.name, GOLD)
 
     def rebuild(self, marts: Collection[Mart] = MARTS, always: bool = False) -> None:
-        """Replace each mart whose silver tables have changed since it was built, or ``always``.
+        """Replace each mart whose silver tables or rules have changed, or ``always``.
 
         Where joining means shuffling the bookings, that is done only once for both marts.
         """
@@ -143,15 +145,13 @@ class MartTables:
     def _replace_if_stale(
         self, mart: Mart, build: Callable[[Mart], DataFrame], always: bool
     ) -> None:
-        table = self.table(mart)
-        notes = {BUILT_FROM: [self.silver(entity).version for entity in mart.inputs]}
-        if not always and table.notes.get(BUILT_FROM) == notes[BUILT_FROM]:
+        table, rules = self.table(mart), self.rules.get(mart.name, {})
+        origin = [self.silver(entity).version for entity in mart.inputs]
+        origin += [f"{name}: {condition}" for name, condition in rules.items()]
+        if not always and table.notes.get(BUILT_FROM) == origin:
             return
-        rows = build(mart)
-        if self.streamed:
-            rows = rows.drop(*mart.batch_only)
-            notes |= expect_not_null([BOOKINGS.key])
-        written = table.replace(rows, notes)
+        rows = build(mart).drop(*mart.batch_only) if self.streamed else build(mart)
+        written = table.replace(rows, {BUILT_FROM: origin, **expect(rules)})
         log.info("%s: wrote %d rows", table.name, written)
 
 

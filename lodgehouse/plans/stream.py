@@ -12,10 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.entities import ENTITIES, Entity
+from lodgehouse.entities import BOOKINGS, ENTITIES, Entity
 from lodgehouse.plans import models
 from lodgehouse.plans.marts import MARTS, Mart, MartTables
-from lodgehouse.quality.expectations import expect_not_null, expectation_totals
+from lodgehouse.quality.expectations import (
+    Rules,
+    Watched,
+    expectation_totals,
+    not_null_rules,
+    record_update,
+)
 from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.tables import Table
@@ -24,12 +30,23 @@ from lodgehouse.streaming.flows import append_flow, history_flow, latest_flow
 
 
 class StreamPipeline:
-    """The stream path's tables in one warehouse, and the flows that maintain them."""
+    """The stream path's tables in one warehouse, and the flows that maintain them.
 
-    def __init__(self, warehouse: Warehouse):
+    ``expectations`` adds the caller's own named row conditions to those on the ids, by the name of
+    a bronze table or mart. Rows that fail them are counted, and kept.
+    """
+
+    def __init__(self, warehouse: Warehouse, expectations: Mapping[str, Rules] | None = None):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.marts = MartTables(warehouse, self.silver, streamed=True)
+        ids = {self.bronze(entity).name: entity.required for entity in ENTITIES.values()}
+        ids |= {mart.name: [BOOKINGS.key] for mart in MARTS}
+        own = expectations or {}
+        if unknown := own.keys() - ids.keys():
+            raise ValueError(f"{min(unknown)} takes no expectations; choose from {', '.join(ids)}")
+        self.rules = {name: {**not_null_rules(ids[name]), **own.get(name, {})} for name in ids}
+        self.marts = MartTables(warehouse, self.silver, streamed=True, rules=self.rules)
+        self.expectation_counts = warehouse.table("expectation_counts", key=["update_no"])
 
     def bronze(self, entity: Entity) -> Table:
         """Every raw row, typed."""
@@ -69,8 +86,7 @@ class StreamPipeline:
 
     def expectations(self) -> DataFrame:
         """How many stored rows pass and fail each expectation of the bronze tables and marts."""
-        tables = [*map(self.bronze, ENTITIES.values()), *map(self.mart, MARTS)]
-        return expectation_totals(self.spark, filter(Table.exists, tables))
+        return expectation_totals(self.spark, self._watched())
 
     def sizes(self) -> DataFrame:
         """Per table: its rows, its distinct and null keys, and the latest load that it reflects."""
@@ -83,8 +99,12 @@ class StreamPipeline:
         raw: Mapping[Entity, DataFrame],
         marts: Collection[Mart] = MARTS,
         dimensions: bool = True,
+        update_no: int | None = None,
     ) -> None:
-        """Work off what the raw streams have gained since the last run, then refresh the marts."""
+        """Work off what the raw streams have gained since the last run, then refresh the marts.
+
+        The update's counts go to the table ``expectation_counts``; see ``record_update``.
+        """
 
         def update(entity: Entity) -> None:
             self.update_bronze(entity, raw[entity])
@@ -95,11 +115,12 @@ class StreamPipeline:
 
         side_by_side(self.spark, update, raw)
         self.marts.rebuild(marts)
+        record_update(self.expectation_counts, self._watched(), update_no)
 
     def update_bronze(self, entity: Entity, raw: DataFrame) -> None:
-        """Type and append new raw rows. Rows that lack an id are counted, and kept."""
-        expectations = expect_not_null(entity.required)
-        append_flow(models.typed(raw, entity), self.bronze(entity), expectations=expectations)
+        """Type and append new raw rows. Rows that fail an expectation are counted, and kept."""
+        bronze = self.bronze(entity)
+        append_flow(models.typed(raw, entity), bronze, expectations=self.rules[bronze.name])
 
     def update_silver(self, entity: Entity) -> None:
         """Apply new bronze rows to the current state."""
@@ -113,6 +134,11 @@ class StreamPipeline:
         versions = versions.withColumn("valid_from", F.col("ingested_at"))
         history_flow(versions, self.dimension(entity), {"valid_to": "ingested_at"}, recency)
 
+    def _watched(self) -> list[Watched]:
+        appended = [(self.bronze(entity), False) for entity in ENTITIES.values()]
+        tables = [*appended, *((self.mart(mart), True) for mart in MARTS)]
+        return [Watched(t, self.rules[t.name], rebuilt) for t, rebuilt in tables if t.exists()]
+
     def _changes(self, entity: Entity) -> tuple[DataFrame, list[str]]:
         """The bronze stream with its silver columns, and the columns that order its rows."""
         # Ties are settled on values as delivered. A field that silver cleans is therefore stored

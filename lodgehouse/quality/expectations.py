@@ -1,12 +1,14 @@
 """Named row rules that count violations without dropping rows.
 
-The counts are measured while a table is written and stored in the same commit. They cost no extra
-pass, and a replayed or resumed update cannot count a row twice.
+A table's totals are measured while it is written and stored in the same commit. They cost no extra
+pass, and a replayed or resumed update cannot count a row twice. A small journal table keeps what
+each update contributed, long after the marts have been rebuilt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,33 +16,72 @@ from pyspark.sql import functions as F
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.sources.tables import Notes, Table
 
-_PASSED = "passed:"
+# Conditions by name, as columns or SQL text.
+Rules = Mapping[str, Column | str]
 
+_COUNTS = "table_name string, expectation string, passed_rows bigint, failed_rows bigint"
+_OUTCOMES = ("passed", "failed")
 
-def expect(rules: Mapping[str, Column]) -> Notes:
-    """Turn named conditions into notes for a write. A null condition counts as failed."""
-    return {f"{_PASSED}{name}": F.count_if(condition) for name, condition in rules.items()}
 
-
-def expect_not_null(columns: Iterable[str]) -> Notes:
+def not_null_rules(columns: Iterable[str]) -> Rules:
     """Expect each column to be filled, under the name ``valid_<column>``."""
-    return expect({f"valid_{name}": F.col(name).isNotNull() for name in columns})
+    return {f"valid_{name}": f"{name} IS NOT NULL" for name in columns}
+
+
+def expect(rules: Rules, so_far: Notes | None = None) -> Notes:
+    """Turn rules into notes for a write, which add to the totals in a table's notes ``so_far``.
+
+    A row passes only if the condition is true; null fails.
+    """
+    notes = {}
+    for name, condition in rules.items():
+        passes = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+        for note, counted in zip(_note_names(name), (passes, ~passes), strict=True):
+            notes[note] = F.count_if(counted) + (so_far or {}).get(note, 0)
+    return notes
+
+
+@dataclass(frozen=True)
+class Watched:
+    """A table with its rules. An update counts a ``rebuilt`` table whole, and else the new rows."""
 
+    table: Table
+    rules: Rules
+    rebuilt: bool = False
 
-def expectation_log(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
-    """The passed and failed rows per expectation, for each update that is still in its table."""
-    entries = [
-        (table.name, commit.number, note.removeprefix(_PASSED), passed, commit.rows - passed)
-        for table in tables
-        for commit in table.commits()
-        for note, passed in commit.notes.items()
-        if note.startswith(_PASSED)
-    ]
-    labels = "table_name string, update_no int, expectation string"
-    return small_frame(spark, entries, f"{labels}, passed_rows bigint, failed_rows bigint")
+    def totals(self) -> dict[str, list[int]]:
+        """The stored rows that passed and failed each rule."""
+        notes = self.table.notes
+        return {name: [notes.get(note, 0) for note in _note_names(name)] for name in self.rules}
 
 
-def expectation_totals(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
+def expectation_totals(spark: SparkSession, watched: Iterable[Watched]) -> DataFrame:
     """The passed and failed rows per table and expectation, over all rows that the table holds."""
-    sums = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows")]
-    return expectation_log(spark, tables).groupBy("table_name", "expectation").agg(*sums)
+    rows = [(w.table.name, name, *counts) for w in watched for name, counts in w.totals().items()]
+    return small_frame(spark, rows, _COUNTS)
+
+
+def record_update(journal: Table, watched: Sequence[Watched], update_no: int | None = None) -> None:
+    """Add a row per table and rule to the ``journal``, for all that happened since its last update.
+
+    Without an ``update_no``, the next one is used if any table has changed. A number that is not
+    above the last one is a replay, and adds nothing.
+    """
+    notes, versions = journal.notes, {w.table.name: w.table.version for w in watched}
+    last, counted, rows = notes.get("update_no", 0), dict(notes.get("counted", {})), []
+    if update_no is None:
+        update_no = last + (versions != notes.get("versions"))
+    if update_no <= last:
+        return
+    for item in watched:
+        before, now = counted.get(item.table.name, {}), item.totals()
+        for name, (passed, failed) in now.items():
+            old_passed, old_failed = (0, 0) if item.rebuilt else before.get(name, (0, 0))
+            rows.append((update_no, item.table.name, name, passed - old_passed, failed - old_failed))
+        counted[item.table.name] = before | now
+    entries = small_frame(journal.spark, rows, f"update_no int, {_COUNTS}")
+    journal.upsert(entries, {"update_no": update_no, "versions": versions, "counted": counted})
+
+
+def _note_names(rule: str) -> list[str]:
+    return [f"{outcome} rows:{rule}" for outcome in _OUTCOMES]

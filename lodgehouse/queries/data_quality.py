@@ -16,6 +16,7 @@ from lodgehouse.quality import (
     audits,
     blind_spots,
     checks,
+    lineage,
     load_monitor,
     profiles,
     quarantine,
@@ -124,6 +125,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_audit(Dataset(spark, data_dir).raw_logs())
 
 
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source file are still current, and how many wide rows depend on it."""
+    return lineage.file_lineage(Dataset(spark, data_dir).raw_logs())
+
+
 def suspicious_loads(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """The loads whose prices, amounts or other decimals are far off those of the loads before."""
     return load_monitor.suspicious_loads(Dataset(spark, data_dir).raw_logs(), factor)

@@ -31,7 +31,7 @@ def with_shared_views(select: str) -> str:
     """Complete a statement that uses the views in ``sql/shared_views.sql``."""
     views = _read("shared_views").format(
         raw_values="\nUNION ALL ".join(v for e in ENTITIES.values() for v in _raw_values(e)),
-        **{f"{name}_fields": _typed_fields(entity) for name, entity in ENTITIES.items()},
+        **{f"{name}_fields": typed_fields(entity) for name, entity in ENTITIES.items()},
     )
     return f"WITH\n{views}\nSELECT * FROM (\n{select}\n)"
 
@@ -55,7 +55,7 @@ def _converted(name: str, data_type: str) -> str:
     return f"if(regexp_full_match({text}, '{_SPELLINGS[data_type]}'), {value}, NULL)"
 
 
-def _typed_fields(entity: Entity) -> str:
+def typed_fields(entity: Entity) -> str:
     names = entity.typed_fields
     return ", ".join(f"{_converted(name, entity.fields[name])} AS {name}" for name in names)
 

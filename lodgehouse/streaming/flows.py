@@ -16,6 +16,7 @@ from lodgehouse.operators import history, ordered
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.operators.incremental import CURSOR, latest_per_key, superseding_rows
 from lodgehouse.operators.joins import lookup
+from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.scratch import cached
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.tables import Notes, Table
@@ -70,12 +71,12 @@ def append_flow(
     stream: DataFrame,
     table: Table,
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    expectations: Notes | None = None,
+    expectations: Rules | None = None,
 ) -> None:
     """Append each transformed batch, counting the rows that meet the ``expectations``."""
 
     def apply(batch: DataFrame, notes: Notes) -> None:
-        table.append(transform(batch), {**notes, **(expectations or {})})
+        table.append(transform(batch), {**notes, **expect(expectations or {}, table.notes)})
 
     run_flow(stream, table, apply)
 

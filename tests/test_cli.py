@@ -149,3 +149,13 @@ def test_queries_are_listed_and_run(spark, folders, tmp_path, capsys):
     assert "host_scorecard: Each host's listings" in capsys.readouterr().out
     run("query", "preview_rows", folders["sample"], "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7
+
+
+@pytest.mark.parametrize(("flags", "versions"), [([], 1), (["--by-timestamp"], 2)])
+def test_an_unchanged_resend_opens_a_version_only_by_timestamp(warehouse, landing, flags, versions):
+    for day in ("2025-01-01", "2025-01-02"):
+        drop_files(landing, {f"listings/{day}.csv": FIRST_DROP["listings/1.csv"]})
+        run("ingest", warehouse.root, landing, "--at", day)
+        run("build", warehouse.root)
+        run("snapshot", warehouse.root, "--at", day, *flags)
+    assert len(cities_until(warehouse)) == versions

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS
+from lodgehouse.functions.money import with_whole_revenue
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.plans.marts import FACT_BOOKINGS, ONE_BIG_TABLE
 from lodgehouse.plans.stream import StreamPipeline
-from lodgehouse.quality.expectations import expectation_log
 from lodgehouse.queries.inputs import current_rows
 from lodgehouse.queries.statements import statement
 from lodgehouse.sources.datasets import Dataset
@@ -79,7 +79,32 @@ def test_the_stream_path(target, feed, check):
     check(pipeline.mart(FACT_BOOKINGS).read(), "stream_fact_bookings")
     check(pipeline.mart(ONE_BIG_TABLE).read(), "stream_one_big_table")
     check(pipeline.expectations(), "row_expectations")
-    assert expectation_log(target.spark, [pipeline.bronze(HOSTS)]).count() == INSTALMENTS
+    updates = pipeline.expectation_counts.read()
+    assert updates.count() == 7 * INSTALMENTS
+    standing = updates.where(f"table_name LIKE 'bronze%' OR update_no = {INSTALMENTS}")
+    sums = (F.sum(name).alias(name) for name in ("passed_rows", "failed_rows"))
+    check(standing.groupBy("table_name", "expectation").agg(*sums), "row_expectations")
+
+
+def test_own_expectations_are_counted_per_update_and_a_replay_adds_none(spark, warehouse):
+    own = {"bronze_bookings": {"long": F.col("nights_booked") > 2}, "obt": {"long": "nights_booked > 2"}}
+    pipeline = StreamPipeline(warehouse, own)
+    for entity, log in warehouse.raw_logs().items():
+        log.append(raw_frame(spark, entity, []))
+    for day, nights in [("01", {"a": "1", "b": "x"}), ("02", {"a": "5"}), ("03", {})]:
+        records = [{"booking_id": k, "nights_booked": nights[k], "day": f"2025-01-{day}"} for k in nights]
+        warehouse.raw(BOOKINGS).append(raw_frame(spark, BOOKINGS, records))
+        streams = {entity: log.read_stream() for entity, log in warehouse.raw_logs().items()}
+        pipeline.run(streams, dimensions=False)
+    counts = pipeline.expectation_counts.read().where("expectation = 'long'").drop("expectation")
+    assert rows_of(counts) == [
+        (1, "bronze_bookings", 0, 2),
+        (1, "obt", 0, 2),
+        (2, "bronze_bookings", 1, 0),
+        (2, "obt", 1, 1),
+    ]
+    with pytest.raises(ValueError, match="takes no expectations"):
+        StreamPipeline(warehouse, {"bookings": {}})
 
 
 def test_change_feed_current(target, feed, check):
@@ -120,7 +145,7 @@ def test_daily_revenue(target, feed, check):
         return bookings.daily_revenue(target, data.raw_stream(BOOKINGS))
 
     totals = feed(job, "daily_revenue_bookings", "daily_revenue").read()
-    check(totals.withColumn("revenue", F.col("revenue").cast("double")), "daily_revenue")
+    check(with_whole_revenue(totals), "daily_revenue")
 
 
 def test_hold_early_bookings(target, feed, check):
