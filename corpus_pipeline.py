@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines found in ten documents or more. Every row stays, even if it ends up empty."""
+    """Remove the lines found in ten documents or more. Every row stays, even if it is emptied."""
     prepare(spark)
     return line_dedup.drop_shared_lines(docs)
 

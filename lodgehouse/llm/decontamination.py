@@ -53,8 +53,8 @@ def find_leaks(
 
     Texts are compared as lower-case words without punctuation. A matching word scores 2, and a
     changed, missing or added one -1. ``similarity`` is the ``score`` as a share of the item's
-    perfect one. A leak has ``min_similarity`` or more; see also ``SURE_WORDS``. The document's words
-    from ``start`` up to ``stop`` are the best copy, the first one among equals.
+    perfect one. A leak has ``min_similarity`` or more; see also ``SURE_WORDS``. The document's
+    words from ``start`` up to ``stop`` are the best copy, the first one among equals.
 
     Only copies that keep one rare run of ``seed_words`` words intact are found, so null, empty and
     shorter items never are. A document is its ``doc_id`` and ``text_hash``, and an item its
@@ -77,7 +77,8 @@ def find_leaks(
         *_DOCUMENT,
         "item",
         "greatest((band - 1) * length, passage_start) AS window_start",
-        "slice(words, window_start - passage_start + 1, (band + 3) * length - window_start) AS window",
+        "(band + 3) * length - window_start AS window_size",
+        "slice(words, window_start - passage_start + 1, window_size) AS window",
     )
     aligned = _aligned(lookup(windows, items.drop("seeds"), ["item"], "inner"))
 
@@ -195,7 +196,8 @@ def _aligned(pairs: DataFrame) -> DataFrame:
             columns = [*batch.select(kept).columns, score, start, stop]
             yield pa.record_batch(columns, [*kept, "score", "start", "stop"])
 
-    return pairs.mapInArrow(work, f"{pairs.select(kept).schema.toDDL()}, score long, start long, stop long")
+    schema = f"{pairs.select(kept).schema.toDDL()}, score long, start long, stop long"
+    return pairs.mapInArrow(work, schema)
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:

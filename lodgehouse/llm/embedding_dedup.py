@@ -2,8 +2,8 @@
 
 A unit vector ``u`` is stored as ``scale * codes + residual``, with int8 codes and a known
 ``error = |residual|``. By the Cauchy-Schwarz inequality, the product of two coded vectors is within
-``e1 + e2 + e1 * e2`` of their cosine. That settles nearly every pair, and only those that may lie on
-either side of the threshold are computed again in double precision.
+``e1 + e2 + e1 * e2`` of their cosine. That settles nearly every pair, and only those that may lie
+on either side of the threshold are computed again in double precision.
 
 No pair escapes, so the arithmetic grows with the square of the number of distinct vectors. Memory
 and output do not: a task holds two blocks, and returns at most one row per vector.
@@ -104,7 +104,9 @@ def near_duplicate_vectors(
     ).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def tile_links(left: Quantised, right: Quantised, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def tile_links(
+    left: Quantised, right: Quantised, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``left`` and ``right`` of all pairs with a cosine of ``threshold`` or more."""
     # BLAS has no int8 routine, but adds these integers exactly while they stay below 2 ** 24.
     kind = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
@@ -143,7 +145,10 @@ def _compare_blocks(
         F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
     ).selectExpr(
-        "*", "least(block, partner) AS low", "greatest(block, partner) AS high", "size(embedding) AS n"
+        "*",
+        "least(block, partner) AS low",
+        "greatest(block, partner) AS high",
+        "size(embedding) AS dimensions",
     )
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -151,7 +156,7 @@ def _compare_blocks(
 
     schema = vectors.selectExpr("vector", "node", "node AS other", "node AS links").schema
     spread = dealt.repartition(blocks * (blocks + 1), "low", "high")
-    return spread.groupBy("low", "high", "n").applyInArrow(compare, schema)
+    return spread.groupBy("low", "high", "dimensions").applyInArrow(compare, schema)
 
 
 def _link_blocks(rows: pa.Table, threshold: float, tile_vectors: int) -> pa.Table:

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lodgehouse.llm.arrays import even_runs, from_texts, offsets_of, row_sums, take_rows, to_texts
+from lodgehouse.llm.arrays import even_runs, from_texts, row_sums, take_rows, to_texts
 
 # A worker forgets the segments that it knows once they take about this much memory.
 MEMO_BYTES = 256 << 20

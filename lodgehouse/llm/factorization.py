@@ -70,7 +70,8 @@ def fit_machine(
         error = ((predicted - labels[batch]) / len(batch)).astype(np.float32)
         damped = error * damping
         weight_slope = np.append(error @ present, error.sum())
-        factor_slope = present.T @ (summed * damped[:, None]) - factors * (damped @ present)[:, None]
+        factor_slope = present.T @ (summed * damped[:, None])
+        factor_slope -= factors * (damped @ present)[:, None]
 
         rate = 1 - step / steps
         weights -= 0.1 * rate * pace * move_weights(weight_slope + penalty * weights / rows)

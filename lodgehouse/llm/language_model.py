@@ -1,13 +1,15 @@
 """A hierarchical Pitman-Yor bigram language model that is never held in one place.
 
 Each context, that is, each previous token, has a Chinese restaurant whose customers are the tokens
-that followed it. Every table there sends a customer to the parent restaurant that all contexts share,
-and the parent's tables draw from a uniform choice among the known tokens and one unknown token.
+that followed it. Every table there sends a customer to the parent restaurant that all contexts
+share, and the parent's tables draw from a uniform choice among the known tokens and one unknown
+token.
 
 Restaurants are dealt into shards by context, and those of frequent contexts are split by dish as
 well. A round of sampling runs Gibbs sweeps within each shard, and then reseats the parent. As in
 distributed samplers for topic models (Newman et al., 2009), what a shard needs from elsewhere is
-fixed for the length of a round: the parent's predictions, and the other tables of split restaurants.
+fixed for the length of a round: the parent's predictions, and the other tables of split
+restaurants.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text,
 which is also the first context. They are known by 64-bit hashes. No count is pruned.
@@ -51,14 +53,15 @@ _SEATING = (
     f" split_tables {parcel_type(context='long', tables='long', mean_tables='double')}"
 )
 _COUNTED = (
-    f"{_SEATING}, singles {_SINGLES}, menu {parcel_type(word='long', count='long', singles='long')},"
+    f"{_SEATING}, singles {_SINGLES},"
+    f" menu {parcel_type(word='long', count='long', singles='long')},"
     f" split {parcel_type(context='long', count='long', singles='long')}, once long, twice long"
 )
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """The number of ``shards``, and the sorted contexts that are ``split``: four per shard at most."""
+    """The number of ``shards``, and the contexts that are ``split``: four per shard at most."""
 
     shards: int
     split: HashIndex
@@ -121,15 +124,16 @@ def fit_language_model(
         (tables,) = _split_totals(seating, sharding, "split_tables", "tables")
         sampler = _Sampler(sharding, process, split_singles + tables, number, sweeps)
         menus = parent_by_shard(seating, "served", parent.words.select("word", "chance"))
-        reseated = seating.select("shard", "dishes").join(menus, "shard").mapInArrow(sampler, _SEATING)
-        seating = shelf.store(reseated)
+        supplied = seating.select("shard", "dishes").join(menus, "shard")
+        seating = shelf.store(supplied.mapInArrow(sampler, _SEATING))
         parent.reseat(seating, number + 1)
 
     (tables,) = _split_totals(seating, sharding, "split_tables", "mean_tables")
+    fixed = counted.select("shard", "singles", "menu")
     return LanguageModel(
         sharding,
         process,
-        counted.select("shard", "singles", "menu").unionByName(seating.select("shard", "dishes"), True),
+        fixed.unionByName(seating.select("shard", "dishes"), allowMissingColumns=True),
         split_customers,
         split_singles + tables,
         parent.words.select("word", "count", F.col("mean_chance").alias("parent")),
@@ -187,9 +191,10 @@ def _count(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
     def send(batch: pa.RecordBatch) -> tuple:
         contexts, words, _ = token_pairs(batch["text"])
-        pairs = pa.table({"context": contexts, "word": words, "count": np.ones(len(words), np.int64)})
+        pairs = pa.table({"context": contexts, "word": words, "count": np.ones_like(words)})
         pairs = summed(pairs, ["context", "word"], "count")
-        return address(sharding.shard_of(pairs["context"].to_numpy(), pairs["word"].to_numpy()), pairs)
+        shards = sharding.shard_of(pairs["context"].to_numpy(), pairs["word"].to_numpy())
+        return address(shards, pairs)
 
     def open_restaurants(shard: tuple, rows: pa.Table) -> pa.Table:
         pairs = summed(unpack(rows["pairs"]), ["context", "word"], "count")
@@ -199,9 +204,9 @@ def _count(texts: DataFrame, sharding: Sharding) -> DataFrame:
         contexts = summed(pairs, ["context"], "count", "singles")
         dishes = pairs.filter(counts > 1).drop_columns("singles")
         singles = contexts["singles"].take(pc.index_in(dishes["context"], contexts["context"]))
-        one_each = np.ones(len(dishes), np.int64)
+        dishes, one_each = dishes.append_column("singles", singles), np.ones(len(dishes), np.int64)
         row = [
-            *_seating_row(shard[0], dishes.append_column("singles", singles), one_each, one_each, sharding),
+            *_seating_row(shard[0], dishes, one_each, one_each, sharding),
             pack(pairs.filter(counts == 1).select(["context", "word"])),
             pack(summed(pairs, ["word"], "count", "singles")),
             pack(contexts.take(sharding.find_split(contexts["context"].to_numpy())[0])),
@@ -210,7 +215,8 @@ def _count(texts: DataFrame, sharding: Sharding) -> DataFrame:
         ]
         return pa.table(row, schema=layout)
 
-    layout, pairs_type = arrow_schema(_COUNTED), parcel_type(context="long", word="long", count="long")
+    layout = arrow_schema(_COUNTED)
+    pairs_type = parcel_type(context="long", word="long", count="long")
     parcels = map_texts(texts, send, f"shard long, pairs {pairs_type}")
     return parcels.groupBy("shard").applyInArrow(open_restaurants, _COUNTED)
 
@@ -228,7 +234,8 @@ def _seating_row(
 
 def _split_totals(shards: DataFrame, sharding: Sharding, parcel: str, *names: str) -> np.ndarray:
     """The sums over all shards of a parcel's columns, in the order of ``sharding.split``."""
-    sums = shards.select(records(parcel, "context", *names)).groupBy("context").sum(*names).toArrow()
+    parts = shards.select(records(parcel, "context", *names))
+    sums = parts.groupBy("context").sum(*names).toArrow()
     totals = np.zeros((len(names), len(sharding.split.members)))
     totals[:, sharding.find_split(sums["context"].to_numpy())[1]] = np.array(sums.columns[1:])
     return totals
@@ -282,14 +289,16 @@ class _Parent:
 
     def reseat(self, seating: DataFrame, round_number: int) -> None:
         """Seat a customer for each table of the contexts, and renew ``chance`` and its mean."""
-        process, base, random = self.process, 1 / (self.n_words + 1), np.random.default_rng(round_number)
+        process, base = self.process, 1 / (self.n_words + 1)
+        random = np.random.default_rng(round_number)
         weight = process.draw_openness(self.all_tables, random) * base
         salt = random.integers(2**64, dtype=np.uint64)
 
         @F.arrow_udf("long")
         def draw(word: pa.Array, customers: pa.Array) -> pa.Array:
             seeds = word.to_numpy().view(np.uint64) + salt
-            return pa.array(process.draw_tables(customers.to_numpy(), np.full(len(seeds), weight), seeds))
+            weights = np.full(len(seeds), weight)
+            return pa.array(process.draw_tables(customers.to_numpy(), weights, seeds))
 
         kept = ["count", "singles", "mean_chance"]
         served = seating.select(records("served", "word", "tables")).toDF("word", "customers")
@@ -301,5 +310,7 @@ class _Parent:
         all_customers, self.all_tables = _sums(seated, "customers", "tables")
         totals, samples = (all_customers, self.all_tables, base), max(round_number - 1, 1)
         chance, mean = process.predict(seated.customers, seated.tables, *totals), seated.mean_chance
-        self.words = seated.withColumns({"chance": chance, "mean_chance": mean + (chance - mean) / samples})
+        self.words = seated.withColumns(
+            {"chance": chance, "mean_chance": mean + (chance - mean) / samples}
+        )
         self.mean_unknown += (process.predict(0, 0, *totals) - self.mean_unknown) / samples

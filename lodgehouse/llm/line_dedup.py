@@ -108,7 +108,8 @@ def _line_hashes(documents: DataFrame) -> DataFrame:
     """A 128-bit hash of each key; 64 bits would collide among the lines of a large corpus."""
     keyed = documents.select(*row_key(), "text")
     lines = keyed.select(*_DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("position", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where("line != ''")
+    bare = F.btrim("line", F.lit(string.whitespace))
+    trimmed = lines.withColumn("line", bare).where("line != ''")
     # lower() is much the faster, but would change letters beyond ASCII too.
     key = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
@@ -131,10 +132,9 @@ def _frequent_lines(lines: DataFrame, place: Column) -> DataFrame:
     seen = sample.groupBy(*_HASH).count()
     often = seen.where(F.col("count") >= SAMPLE_PER_PARTITION / FREQUENT_PER_PARTITION)
     chosen = often.orderBy(F.desc("count"), *_HASH).limit(FREQUENT_PER_PARTITION * partitions)
-    totals = (
-        lines.join(F.broadcast(chosen), _HASH, "semi")
-        .groupBy(*_HASH)
-        .agg(F.count_distinct(F.struct(*_DOCUMENT)).alias("n_docs"), F.min(place).alias("first_place"))
+    occurrences = lines.join(F.broadcast(chosen), _HASH, "semi")
+    totals = occurrences.groupBy(*_HASH).agg(
+        F.count_distinct(F.struct(*_DOCUMENT)).alias("n_docs"), F.min(place).alias("first_place")
     )
     return materialize(totals, "frequent-lines")
 

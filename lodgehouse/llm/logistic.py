@@ -47,7 +47,8 @@ def fit_logistic(
     for _ in range(30):
         chance = sigmoid(design @ weights.astype(np.float32))
         slope = (importance * (chance - targets)).astype(np.float32) @ design + ridge * weights
-        scaled = design * np.sqrt(importance * chance * (1 - chance) + 1e-9, dtype=np.float32)[:, None]
+        curvature = importance * chance * (1 - chance) + 1e-9
+        scaled = design * np.sqrt(curvature, dtype=np.float32)[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), slope)
         if slope @ step < 1e-3:
             break

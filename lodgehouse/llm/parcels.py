@@ -38,7 +38,8 @@ def address(destinations: np.ndarray, columns: Mapping) -> tuple[np.ndarray, pa.
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     first = np.flatnonzero(np.diff(destinations[order], prepend=-1))
-    return destinations[order[first]], pack(pa.table(columns).take(order), np.append(first, len(order)))
+    parcels = pack(pa.table(columns).take(order), np.append(first, len(order)))
+    return destinations[order[first]], parcels
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray) -> pa.Table:

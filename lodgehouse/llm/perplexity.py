@@ -102,7 +102,7 @@ def _score_pass(
         due = np.flatnonzero(is_due[shards])
         shards, text = shards[due], np.searchsorted(np.cumsum(lengths), due, "right")
         copy = (scramble(due.view(np.uint64)) >> 1).view(np.int64) % copies[shards]
-        tokens = {"doc_id": batch["doc_id"].take(text), "context": contexts[due], "word": words[due]}
+        tokens = dict(doc_id=batch["doc_id"].take(text), context=contexts[due], word=words[due])
         return address(copy * sharding.shards + shards, tokens)
 
     def score(parcels: pa.Table, shard: pa.Table) -> pa.Table:
@@ -120,7 +120,7 @@ def _score_pass(
         for local, overall in zip(all_seated, split_totals, strict=True):
             local[places] = overall[which]
 
-        count, chance = _looked_up(tokens["word"], parent["word"], parent["count"], parent["parent"])
+        count, chance = _looked_up(tokens["word"], *parent.select(["word", "count", "parent"]))
         served = count > 0
         chance[~served] = 1
         at_dish = _looked_up(pair_keys(tokens), pair_keys(pairs), customers, tables)
@@ -137,7 +137,8 @@ def _score_pass(
     tokens_type = parcel_type(doc_id="long", context="long", word="long")
     parcels = map_texts(texts, send, f"task long, tokens {tokens_type}")
     shards = model.restaurants.where(F.col("shard") % passes == number)
-    complete = shards.drop("menu").unionByName(parent_by_shard(shards, "menu", model.vocabulary), True)
+    parents = parent_by_shard(shards, "menu", model.vocabulary)
+    complete = shards.drop("menu").unionByName(parents, allowMissingColumns=True)
     crowded = [(shard, int(copies[shard])) for shard in np.flatnonzero(copies > 1).tolist()]
     wanted = F.broadcast(small_frame(texts.sparkSession, crowded, "shard long, copies long"))
     tasks = f"sequence(shard, coalesce(copies, 1) * {sharding.shards} - 1, {sharding.shards})"

@@ -1,9 +1,9 @@
 """The N best segmentations of texts into SentencePiece pieces.
 
 A text's lattice has a node after every byte, and an edge for every piece that spells the bytes
-between two nodes. A forward Viterbi pass gives the best score from the start to each node. Searching
-backwards from the end, that is exactly what a partial path can still gain, so A* with it as the
-heuristic completes the paths in the order of their scores (Soong and Huang, 1991).
+between two nodes. A forward Viterbi pass gives the best score from the start to each node.
+Searching backwards from the end, that is exactly what a partial path can still gain, so A* with it
+as the heuristic completes the paths in the order of their scores (Soong and Huang, 1991).
 
 No piece runs from one word into the next. So the Viterbi pass takes each distinct word of a batch
 once, all words together. And a text's N best paths can leave the best one only in the N - 1 words
@@ -80,7 +80,7 @@ class Vocabulary:
         self._piece_at = np.array([pieces.get(prefix, -1) for prefix in states], np.int32)
 
     def matches(self, data: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
-        """Yield (length, starts, ids) of the pieces in ``data``; none runs past its start's stop."""
+        """Yield (length, starts, ids) of the pieces in ``data`` that end by ``stops[start]``."""
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         character_bytes = np.zeros(len(data), np.int8)
         character_bytes[starts] = sizes = np.diff(starts, append=len(data))
@@ -104,7 +104,8 @@ class Vocabulary:
         """The bytes that each row of ids spells, without the space that encoding put first."""
         data, places = from_texts(self._spellings.take(ids))
         texts = to_texts(data, places[offsets])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        trimmed = pc.binary_replace_slice(texts, 0, 1, b"")
+        return pc.if_else(pc.starts_with(texts, " "), trimmed, texts)
 
 
 class Lattice:
@@ -170,7 +171,8 @@ class BackwardSearch:
         order = np.argsort(lattice.target, kind="stable")
         columns = (lattice.loss[order], lattice.source[order], lattice.piece[order])
         self._edges = list(zip(*(column.tolist() for column in columns), strict=True))
-        self._into = offsets_of(np.bincount(lattice.target, minlength=len(lattice.forward))).tolist()
+        incoming = np.bincount(lattice.target, minlength=len(lattice.forward))
+        self._into = offsets_of(incoming).tolist()
         self._ends = lattice.ends.tolist()
 
     def paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
@@ -190,7 +192,8 @@ class BackwardSearch:
             if node == 0:
                 word, node = word - 1, self._ends[words[word - 1]]
             for loss, source, piece in self._edges[self._into[node] : self._into[node + 1]]:
-                heapq.heappush(agenda, (behind + loss, next(age), word, source, (word, piece, suffix)))
+                longer = (word, piece, suffix)
+                heapq.heappush(agenda, (behind + loss, next(age), word, source, longer))
 
 
 def _by_word(suffix: tuple | None) -> list[list[int]]:

@@ -176,7 +176,7 @@ def _content_view(texts: pa.Array) -> np.ndarray:
         return np.bincount(keys[np.diff(keys, prepend=-1) != 0] >> 40, minlength=len(texts))
 
     stutters = text[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])]
-    counts = [distinct(1), distinct(3), np.bincount(stutters, minlength=len(texts)), bag.max(axis=1)]
+    counts = [distinct(1), distinct(3), bag.max(axis=1), np.bincount(stutters, minlength=len(bag))]
     counts += [row_sums(sizes <= 3, words.offsets), row_sums(sizes > 12, words.offsets)]
     shares = np.column_stack(counts) / n_words[:, None]
     return np.column_stack([np.sqrt(bag / n_words[:, None]), shares, shares**2, np.log(n_words)])

@@ -64,8 +64,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by co-training, holding a quarter of the labels out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
-    scored = quality.score_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    return scored.withColumn("held_out", held_out)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return quality.score_quality(documents, labels).withColumn("held_out", held_out)
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Predictions depend on a seating only through the number of tables ``t`` that serve each dish to its
 ``c`` customers. With discount ``d``, strength ``s`` and ``T`` tables in all, their posterior is in
 proportion to ``(s + d)(s + 2d)...(s + (T - 1)d)`` times, for each dish, ``S(c, t) * p ** t``. Here
-``p`` is the parent's probability of the dish, and the generalised Stirling number ``S`` sums over the
-ways to seat the customers (Teh, "A Bayesian Interpretation of Interpolated Kneser-Ney", 2006).
+``p`` is the parent's probability of the dish, and the generalised Stirling number ``S`` sums over
+the ways to seat the customers (Teh, "A Bayesian Interpretation of Interpolated Kneser-Ney", 2006).
 
 The first product is a Gamma integral. Given its variable ``g ~ Gamma(s / d + T)``, the dishes are
 independent with ``P(t) ~ S(c, t) * (d * g * p) ** t``. So a sweep draws ``g`` for each restaurant,
@@ -38,15 +38,18 @@ class PitmanYor:
         return cls(min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.95), strength)
 
     def predict(self, customers, tables, all_customers, all_tables, parent):
-        """The chance that a restaurant's next customer has a dish. Takes arrays or Spark columns."""
+        """The chance that a restaurant's next customer has a dish, for arrays or Spark columns."""
         new_table = self.strength + self.discount * all_tables
-        return (customers - self.discount * tables + new_table * parent) / (self.strength + all_customers)
+        old_tables = customers - self.discount * tables
+        return (old_tables + new_table * parent) / (self.strength + all_customers)
 
-    def draw_openness(self, all_tables: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
+    def draw_openness(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draw ``d * g`` for restaurants with so many tables."""
         return self.discount * random.gamma(self.strength / self.discount + all_tables)
 
-    def draw_tables(self, customers: np.ndarray, weight: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    def draw_tables(
+        self, customers: np.ndarray, weight: np.ndarray, seeds: np.ndarray
+    ) -> np.ndarray:
         """Draw each dish's tables, given ``weight = d * g * p`` and an unsigned 64-bit seed."""
         tables, seeds = np.ones(len(customers), np.int64), scramble(seeds)
         stirling = _log_stirling(self.discount)
@@ -69,8 +72,9 @@ class PitmanYor:
     def _large_count_limit(self, customers: np.ndarray, weight: np.ndarray) -> tuple:
         """The mean and standard deviation of the tables beyond the first, at the saddle point.
 
-        The sum of ``S(c, t) * w ** t * z ** c / c!`` is ``exp(w / d * (1 - (1 - z) ** d))``, and the
-        saddle point solves ``w * z * (1 - z) ** (d - 1) = c``. It is sought as ``log(z / (1 - z))``.
+        The sum of ``S(c, t) * w ** t * z ** c / c!`` is ``exp(w / d * (1 - (1 - z) ** d))``, and
+        the saddle point solves ``w * z * (1 - z) ** (d - 1) = c``. It is sought as
+        ``log(z / (1 - z))``.
         """
         d, log_odds = self.discount, np.zeros(len(customers))
         for step in 512 / 2.0 ** np.arange(40 if len(customers) else 0):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,10 +26,10 @@ _ENCODED = (
 def encode_pieces(documents: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
     """Segment every whole text, without a shuffle.
 
-    Returns per row ``doc_id``; the best segmentation's ``ids``, ``n_pieces`` and ``score``, a natural
-    log-probability; up to ``n_best - 1`` ``alternatives`` in descending order of score, which
-    ``segmentation`` spells out; and ``round_trip``, whether the ids decode to exactly the text.
-    The best path through the lattice need not be the one that a BPE model's merges take.
+    Returns per row ``doc_id``; the best segmentation's ``ids``, ``n_pieces`` and ``score``, a
+    natural log-probability; up to ``n_best - 1`` ``alternatives`` in descending order of score,
+    which ``segmentation`` spells out; and ``round_trip``, whether the ids decode to exactly the
+    text. The best path through the lattice need not be the one that a BPE model's merges take.
 
     A null or empty text has no ids, the score 0 and no alternatives. Among equal scores, the path
     that ends in longer pieces comes first. Null and repeated ids are passed through.

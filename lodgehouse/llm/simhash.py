@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, searched in BK-trees.
 
 Documents with equal fingerprints are one node, so copies cost nothing. Fingerprints within ``r``
-bits of each other agree on at least one of ``r + 1`` bands of bits, so there is one BK-tree per band
-and value, and no link is missed. Trees are dealt into cells, and a cell that is too full is cut into
-shards of bounded size; every shard's trees are sent to all the shards of its cell.
+bits of each other agree on at least one of ``r + 1`` bands of bits, so there is one BK-tree per
+band and value, and no link is missed. Trees are dealt into cells, and a cell that is too full is
+cut into shards of bounded size; every shard's trees are sent to all the shards of its cell.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Return ``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` of each row.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A bit is set if it is
-    set in the XXH64 of more than half of the space-joined shingles. A text with too few words is one
-    shingle, and a null or blank text has the fingerprint 0.
+    set in the XXH64 of more than half of the space-joined shingles. A text with too few words is
+    one shingle, and a null or blank text has the fingerprint 0.
     """
 
     def work(batch: pa.RecordBatch) -> list:
@@ -73,7 +73,9 @@ def near_duplicate_groups(
     return lookup(prints, components, ["fingerprint"])
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, with all its columns.
 
     That is the row with the smallest id. Hashes of the text and then of the row break ties, and a
@@ -83,7 +85,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     rows = groups.groupBy("component_id", "doc_id", "text_hash").count()
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "count")).alias("first")
     chosen = rows.groupBy("component_id").agg(first)
-    keepers = materialize(chosen.select("first.doc_id", "first.text_hash", "first.count"), "keepers")
+    keepers = materialize(chosen.select("first.doc_id", "first.text_hash", "first.count"), "kept")
 
     keyed = documents.select(*row_key(), F.struct("*").alias("row"))
 
@@ -123,7 +125,7 @@ def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _shard_trees(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One row per ``cell`` and ``shard``, holding a forest of about ``shard_size`` nodes at most."""
+    """One row per ``cell`` and ``shard``, with a forest of about ``shard_size`` nodes at most."""
     borders = [64 * band // (radius + 1) for band in range(radius + 2)]
     band_keys = [
         F.xxhash64(F.lit(low), F.shiftleft(F.shiftright("fingerprint", low), 64 - (high - low)))

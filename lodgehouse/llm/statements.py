@@ -1,4 +1,4 @@
-"""The results of some corpus queries stated a second time, as DuckDB SQL. The tests compare them."""
+"""Some corpus queries' results stated a second time, as DuckDB SQL. The tests compare them."""
 
 from importlib import resources
 

@@ -3,7 +3,7 @@
 The files are Parquet containers with one row per block, so that Spark commits them on any file
 system and a retried task leaves no duplicates. A row holds:
 
-- ``shard``: the file's number; shards, and the blocks within one, are in ascending ``doc_id`` order;
+- ``shard``: the file's number; shards, and the blocks in each, are in ascending ``doc_id`` order;
 - ``offset`` and ``n_ids``: how many ids the shard has before this block, and how many are in it;
 - ``doc_ids`` and ``lengths``: the block's documents, none of which continues in another block;
 - ``block``: their ids, in the format of ``range_coder``.
@@ -27,7 +27,9 @@ from lodgehouse.llm.range_coder import crc32_of_ids, decode_block, encode_block
 
 BLOCK_IDS = 2_000_000
 
-_BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
+_BLOCKS = (
+    "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
+)
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Blocks are large and already compressed. Small row groups keep readers and writers lean.

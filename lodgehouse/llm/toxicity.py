@@ -1,8 +1,8 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 A text is the set of its hashed words and word stems, so an insult counts the same in a long text as
-in a short one. Besides a weight per term, the machine learns pairs: a word may be harmless alone and
-toxic next to the mention of a group.
+in a short one. Besides a weight per term, the machine learns pairs: a word may be harmless alone
+and toxic next to the mention of a group.
 """
 
 from __future__ import annotations
@@ -77,12 +77,14 @@ def fit_toxicity(
     if telling_terms + common_terms > np.iinfo(np.int16).max:
         raise ValueError("a model can have 32,767 terms at most")
     sample = F.broadcast(label_sample(labels, "toxic", max_rows))
-    labelled = materialize(documents.select(doc_id(), whole_text()).join(sample, "doc_id"), "labelled")
+    texts = documents.select(doc_id(), whole_text())
+    labelled = materialize(texts.join(sample, "doc_id"), "labelled")
     training = labelled.join(F.broadcast(_one_of_each_copy_group(labelled)), "doc_id", "semi")
     rows, toxic = training.agg(F.count("*"), F.sum("label")).first()
     if not rows:
         bias = np.log([_UNINFORMED / (1 - _UNINFORMED)])
-        return ToxicityModel(np.zeros(0, np.uint64), FactorizationMachine(bias, np.zeros((0, rank))))
+        machine = FactorizationMachine(bias, np.zeros((0, rank)))
+        return ToxicityModel(np.zeros(0, np.uint64), machine)
 
     counts = materialize(_term_evidence(training, (toxic + 0.5) / (rows + 1)), "terms")
     telling = counts.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(telling_terms)
@@ -114,7 +116,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
     return documents.where(model.score() < threshold)
 
@@ -171,7 +175,7 @@ def _term_evidence(training: DataFrame, base_rate: float) -> DataFrame:
         return [terms.view(np.int64), texts, toxic]
 
     partial = map_texts(training, count, "term long, texts long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
 
     def surprise(seen: Column, rate: float) -> Column:

@@ -54,7 +54,7 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of ``(doc_id, text)`` as a table, with null metadata and the ``CLASHING`` columns."""
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist([{"doc_id": key, "text": text} for key, text in rows], schema)
     nothing = F.lit(None).cast("string")
     further = {"lang": nothing, "source": nothing, "n_chars": F.length("text").cast("long")}
     further |= {name: F.lit("clash") for name in CLASHING}

@@ -30,14 +30,17 @@ def test_the_machine_adds_a_term_for_every_pair():
 
 def test_pairs_are_learnt_that_no_additive_model_can_tell(spark):
     # Each word is as common in toxic texts as in clean ones. Only its partner decides.
-    cases = [("filthy", "zorgans", 1), ("filthy", "boots", 0), ("hunt", "zorgans", 0), ("hunt", "boots", 1)]
+    cases = [("filthy", "zorgans", 1), ("filthy", "boots", 0)]
+    cases += [("hunt", "zorgans", 0), ("hunt", "boots", 1)]
     picked = [cases[key % 4] for key in range(1200)]
     rows = [(key, f"{a} {prose(key, 12)} {b}") for key, (a, b, _) in enumerate(picked)]
-    docs, known = documents(spark, rows), labels(spark, "toxic", [(k, picked[k][2]) for k in range(1000)])
+    docs = documents(spark, rows)
+    known = labels(spark, "toxic", [(key, picked[key][2]) for key in range(1000)])
 
     def accuracy(rank):
         scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known, rank=rank))
-        return np.mean([said == picked[k][2] for k, said in rows_of(scored, "doc_id", "predicted")[1000:]])
+        held_out = rows_of(scored, "doc_id", "predicted")[1000:]
+        return np.mean([said == picked[key][2] for key, said in held_out])
 
     assert accuracy(rank=8) > 0.95
     assert accuracy(rank=0) < 0.8
@@ -64,12 +67,14 @@ def test_insults_count_anywhere_in_a_text_and_copies_teach_nothing(spark):
 @pytest.mark.parametrize("known", [[], [(1004, 0)], [(1004, 1)], ODD_LABELS])
 def test_few_or_no_labels_still_score_every_row(spark, known):
     docs = documents(spark, ODD_ROWS)
-    toxic = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels(spark, "toxic", known)))
+    model = toxicity.fit_toxicity(docs, labels(spark, "toxic", known))
+    toxic = toxicity.score_toxicity(docs, model)
     good = quality.score_quality(docs, labels(spark, "quality", known))
     for scored, uninformed in ((toxic, 0.01), (good, 0.5)):
         found = rows_of(scored, "doc_id", "score")
         assert [key for key, _ in found] == [key for key, _ in in_order(ODD_ROWS)]
-        assert all(0 <= score <= 1 if known else score == pytest.approx(uninformed) for _, score in found)
+        for _, score in found:
+            assert 0 <= score <= 1 if known else score == pytest.approx(uninformed)
 
 
 def test_no_documents_give_no_scores(spark):

@@ -26,6 +26,10 @@ def smith_waterman(item, passage):
     return best
 
 
+def ragged(rows):
+    return np.concatenate(rows), offsets_of(list(map(len, rows)))
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
@@ -36,9 +40,10 @@ def inside(seed, passage):
 
 def test_scores_and_spans_are_those_of_the_recurrence():
     random = np.random.default_rng(0)
-    items, passages = ([random.integers(5, size=random.integers(n)) for _ in range(300)] for n in (15, 40))
-    ragged = [(np.concatenate(rows), offsets_of(list(map(len, rows)))) for rows in (items, passages)]
-    for item, passage, (score, start, stop) in zip(items, passages, align(*ragged[0], *ragged[1]).T):
+    items = [random.integers(5, size=random.integers(15)) for _ in range(300)]
+    passages = [random.integers(5, size=random.integers(40)) for _ in range(300)]
+    found = align(*ragged(items), *ragged(passages)).T
+    for item, passage, (score, start, stop) in zip(items, passages, found, strict=True):
         assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:stop])
 
 
@@ -79,9 +84,11 @@ def test_an_item_in_a_third_of_all_documents_is_found_through_a_full_filter(spar
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1)
     rows = [(key, inside(key, "" if key % 3 else ITEMS[3][1])) for key in range(300)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, ITEMS))
-    assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(k, 3, 1) for k in range(0, 300, 3)]
+    expected = [(key, 3, 1) for key in range(0, 300, 3)]
+    assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
 
 
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
-    assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
+    kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []))
+    assert kept.count() == len(ODD_ROWS)

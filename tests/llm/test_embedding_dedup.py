@@ -25,7 +25,8 @@ def cosines(vectors):
 
 def table(spark, rows, kind="float"):
     clashing = {name: F.lit("clash") for name in ("vector", "node", "copies", "kept", "n_links")}
-    return spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>").withColumns(clashing)
+    schema = f"vec_id long, embedding array<{kind}>"
+    return spark.createDataFrame(rows, schema).withColumns(clashing)
 
 
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])

@@ -68,7 +68,8 @@ def test_the_limit_for_large_counts_continues_the_exact_draws(weight):
 def test_the_seating_is_consistent(model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     assert (model.n_tokens, model.n_words) == (counts.total(), len(counts))
-    assert sum(p for (p,) in rows_of(model.vocabulary, "parent")) + model.unknown == pytest.approx(1)
+    known = sum(chance for (chance,) in rows_of(model.vocabulary, "parent"))
+    assert known + model.unknown == pytest.approx(1)
     dishes = rows_of(model.restaurants.select(records("dishes", "count", "mean_tables")))
     assert all(1 <= tables <= count for count, tables in dishes)
     assert any(tables % 1 for _, tables in dishes)
@@ -107,4 +108,5 @@ def test_scores_equal_a_walk_through_dictionaries(spark, model, passes, task_tok
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model, passes=1).collect() == []
     blank = fit_language_model(documents(spark, []), rounds=2)
-    assert rows_of(score_documents(documents(spark, [(1, "a b")]), blank, 1)) == [(1, 3, 0, 0, 0, 1)]
+    scored = score_documents(documents(spark, [(1, "a b")]), blank, passes=1)
+    assert rows_of(scored) == [(1, 3, 0, 0, 0, 1)]

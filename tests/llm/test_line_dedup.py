@@ -15,7 +15,8 @@ def corpus():
     shared = ["Menu", " menu\t", "MENU\r", "É", "é", "", "  ", *(f"rare {n}" for n in range(60))]
 
     def text(key):
-        return "\n".join(["on every page", *draw.choices(shared, k=draw.randint(0, 6)), f"own {key}"])
+        middle = draw.choices(shared, k=draw.randint(0, 6))
+        return "\n".join(["on every page", *middle, f"own {key}"])
 
     many_lines = "\n".join(f"menu\nline {n}" for n in range(3000))
     return [*((key, text(key)) for key in range(150)), (150, many_lines), *ODD_ROWS]
@@ -40,7 +41,9 @@ def by_loop(rows, min_docs, keep_first):
         yield row[0], len(lines), len(lines) - len(kept), "\n".join(kept)
 
 
-@pytest.mark.parametrize(("min_docs", "keep_first"), [(10, False), (10, True), (2, True), (1, False)])
+@pytest.mark.parametrize(
+    ("min_docs", "keep_first"), [(10, False), (10, True), (2, True), (1, False)]
+)
 def test_the_kept_lines_are_those_of_a_loop(spark, min_docs, keep_first):
     docs = documents(spark, corpus())
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_docs, keep_first))

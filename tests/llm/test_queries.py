@@ -105,7 +105,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_rubbish(spark, tmp_p
     item = prose(5000, 30)
     clean = [(key, prose(key, 50)) for key in range(100, 300)]
     toxic = [(key, f"{prose(key, 50)} nitwit blockhead") for key in range(300, 340)]
-    copies = [(400, clean[0][1].upper()), (401, f"{prose(99, 40_000)} more"), (402, f"See {item}")]
+    copies = [(400, f" {clean[0][1]} "), (401, f"{prose(99, 40_000)} more"), (402, f"See {item}")]
     framed = [(key, f"Home | Search\n{text}") for key, text in clean]
     docs = documents(spark, [*framed, *toxic, *copies, *ODD_ROWS])
     docs.write.parquet(str(tmp_path / "documents.parquet"))

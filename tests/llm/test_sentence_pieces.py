@@ -58,7 +58,8 @@ def test_the_n_best_are_those_of_exhaustive_search(vocabulary, library, texts, c
     for place, text in enumerate(texts):
         best = found.ids[found.offsets[place] : found.offsets[place + 1]].tolist()
         ranked, paths = [(found.scores[place], []), *found.alternatives[place]], set()
-        assert [score for score, _ in ranked] == best_scores(library, vocabulary.scores, text, count)
+        expected = best_scores(library, vocabulary.scores, text, count)
+        assert [score for score, _ in ranked] == expected
         for score, edits in ranked:
             ids = list(best)
             for start, length, new in edits:
@@ -74,7 +75,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark):
     decoded = [decode_pieces(spark, MODEL, segmentation(rank)).alias(f"r{rank}") for rank in (1, 3)]
     found = rows_of(encoded.select("doc_id", *decoded, "round_trip", segmentation(4)))
     texts = [(key, text or "") for key, text in ODD_ROWS]
-    assert found == in_order((k, text, text if text.strip() else "", True, None) for k, text in texts)
+    expected = [(key, text, text if text.strip() else "", True, None) for key, text in texts]
+    assert found == in_order(expected)
     assert encode_pieces(documents(spark, []), MODEL).collect() == []
 
 
