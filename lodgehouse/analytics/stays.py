@@ -59,7 +59,8 @@ def monthly_nights(bookings: DataFrame) -> DataFrame:
 
 def listing_occupancy(bookings: DataFrame) -> DataFrame:
     """Per listing and month: nights booked, nights occupied, and their share of the month."""
-    months = monthly_nights(bookings).withColumn("occupancy", F.expr("occupied_nights / month_days"))
+    occupancy = F.col("occupied_nights") / F.col("month_days")
+    months = monthly_nights(bookings).withColumn("occupancy", occupancy)
     return months.drop("month_days", *REVENUE_TERMS)
 
 

@@ -100,7 +100,7 @@ def run(options: Namespace) -> None:
 
 
 def onboard(options: Namespace) -> None:
-    """Take a source declared in a JSON file from its CSV drops to tested current rows and history."""
+    """Take a source declared in a JSON file from CSV drops to tested current rows and history."""
     pipeline = SourcePipeline(_warehouse(options), Source(**options.declaration))
     _conclude(pipeline.run(options.folder, options.at, options.by_timestamp))
 

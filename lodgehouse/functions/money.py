@@ -34,7 +34,7 @@ def is_outsized(amount: ColumnOrName) -> Column:
 
 
 def amount_sums(amount: ColumnOrName, times: Column | None = None) -> list[Column]:
-    """The two aggregates that add amounts up, each so many ``times``: the decimal and the double."""
+    """The decimal and the double aggregate that add amounts up, each amount so many ``times``."""
     exact = F.when(~is_outsized(amount), as_column(amount)).cast("decimal(28,2)")
     outsized = F.when(is_outsized(amount), as_column(amount))
     terms = [exact, outsized] if times is None else [exact * times, outsized * times]

@@ -48,7 +48,7 @@ class Source:
 
     @property
     def columns(self) -> dict[str, str]:
-        """Each field's typed column, key first. Underscores replace what SQL would have to quote."""
+        """Each field's typed column, key first. Underscores replace what SQL has to quote."""
         headers = list(dict.fromkeys([self.key, *self.fields]))
         plain = [re.sub(r"\W|^(?=\d)", "_", header, flags=re.ASCII) for header in headers]
         if len(set(plain)) < len(plain):
@@ -89,7 +89,8 @@ class SourcePipeline:
 
         def take_snapshot() -> None:
             compared = ComparedColumns(entity.tracked or [entity.key], stamp)
-            record_history(self.current, self.history, NewerTimestamp() if by_timestamp else compared)
+            rule = NewerTimestamp() if by_timestamp else compared
+            record_history(self.current, self.history, rule)
 
         def test_key() -> DataFrame:
             report = key_tests(table_statistics({self.current.name: self.current.read()}))

@@ -77,7 +77,8 @@ def record_update(journal: Table, watched: Sequence[Watched], update_no: int | N
         before, now = counted.get(item.table.name, {}), item.totals()
         for name, (passed, failed) in now.items():
             old_passed, old_failed = (0, 0) if item.rebuilt else before.get(name, (0, 0))
-            rows.append((update_no, item.table.name, name, passed - old_passed, failed - old_failed))
+            added = passed - old_passed, failed - old_failed
+            rows.append((update_no, item.table.name, name, *added))
         counted[item.table.name] = before | now
     entries = small_frame(journal.spark, rows, f"update_no int, {_COUNTS}")
     journal.upsert(entries, {"update_no": update_no, "versions": versions, "counted": counted})

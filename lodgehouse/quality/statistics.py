@@ -17,8 +17,8 @@ def table_statistics(tables: Tables) -> DataFrame:
 
     The result has one row per table, empty ones too: ``table_name``, the key's ``column_name``,
     ``total_rows``, ``null_key_rows``, the numbers of ``distinct_keys`` and ``repeated_keys`` among
-    the keys that are not null, and ``last_ingested_at``. Each table is grouped on its own typed key,
-    so one that is stored in buckets is not shuffled.
+    the keys that are not null, and ``last_ingested_at``. Each table is grouped on its own typed
+    key, so one that is stored in buckets is not shuffled.
     """
 
     def measured(rows: DataFrame) -> DataFrame:

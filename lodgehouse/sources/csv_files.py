@@ -6,8 +6,8 @@ starts of the files and broadcast, and the values are bound by name. So the data
 never sorted or shuffled, and a huge file is read by many tasks.
 
 The format is UTF-8, a header first, one record per line, LF or CRLF, and double quotes around
-values that hold commas. A byte-order mark is ignored, and so are blank lines: those with nothing but
-spaces and control characters.
+values that hold commas. A byte-order mark is ignored, and so are blank lines: those with nothing
+but spaces and control characters.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ class CsvFiles:
     @classmethod
     def in_batch(cls, files: DataFrame, folder: str) -> CsvFiles:
         """The files in a micro-batch of ``stream_files``."""
-        return cls._open(files, folder, [literal_path(unquote(row.file)) for row in files.collect()])
+        paths = [literal_path(unquote(row.file)) for row in files.collect()]
+        return cls._open(files, folder, paths)
 
     @classmethod
     def _open(cls, files: DataFrame, folder: str, paths: list[str]) -> CsvFiles:
@@ -151,7 +152,8 @@ class CsvFiles:
             members = is_member if self.groups > 1 else F.lit(True)
             return self.lines.where(members).join(F.broadcast(layouts.where(members)), "file")
 
-        rows = union_all(map(joined, range(self.groups))).withColumn("cells", split_csv_line("line"))
+        rows = union_all(map(joined, range(self.groups)))
+        rows = rows.withColumn("cells", split_csv_line("line"))
 
         def named(value: Column, place: Column) -> Column:
             name = F.coalesce(F.get("header", place), F.concat(F.lit("_c"), place))

@@ -204,21 +204,21 @@ def test_progress_is_reported_for_an_export_that_has_had_no_drops_yet(warehouse,
 
 
 def test_lines_arrive_unchanged_whatever_they_hold(spark, tmp_path):
-    names = ["# no comment", "back\\", "nul\0", "a\rb", "\uffff", " \x01a", 'in"side', "x" * 2_000_000]
+    names = ["# no comment", "back\\", "nul\0", "a\rb", "\uffff", " \x01a", 'in"side', "x" * 2**21]
     content = "\x01\n" * 9000 + "name," + "y" * 9000 + "\n" + "\n".join([*names, '"q""d"'])
     records = csv_files.read_csv(spark, drop_files(tmp_path, {"a.csv": content}), ["name"])
     assert rows_of(records, "name") == sorted((name,) for name in (*names, 'q"d'))
 
 
-def test_data_lines_are_scanned_once_and_never_sorted_or_shuffled(spark, tmp_path, settings, capsys):
+def test_data_lines_are_scanned_once_and_never_shuffled(spark, tmp_path, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     csv_files.read_csv(spark, drop_files(tmp_path, {"a.csv": "id\n1"}), FIELDS).explain()
     plan = capsys.readouterr().out
-    assert plan.count("FileScan csv") == plan.count("BroadcastExchange") == plan.count("Exchange") == 1
+    assert [plan.count(step) for step in ("Scan csv", "BroadcastExchange", "Exchange")] == [1, 1, 1]
     assert "BuildRight" in plan and "Sort" not in plan
 
 
-def test_files_are_told_apart_by_their_path_and_hidden_ones_are_reported(warehouse, tmp_path, caplog):
+def test_files_are_known_by_their_path_and_hidden_ones_reported(warehouse, tmp_path, caplog):
     hidden = [".a.csv", "_drafts/a.csv", "d1/_a.csv", "d1/_x=1.csv"]
     files = dict.fromkeys(["d1/a.csv", "d2/e [1]/a.csv", "d1/_SUCCESS", *hidden], "id\n1")
     table = warehouse.table("t")
@@ -233,7 +233,8 @@ def test_files_are_told_apart_by_their_path_and_hidden_ones_are_reported(warehou
 def test_an_inferred_schema_does_not_depend_on_the_batch_size(warehouse, tmp_path, batch_bytes):
     folder = drop_files(tmp_path / "in", {"a.csv": "id,x\n1,a", "b.csv": "id,y\n2,b"})
     ingest_files(warehouse.table("t"), folder, batch_bytes=batch_bytes)
-    assert rows_of(warehouse.table("t").read(), "id", "x", "y") == [("1", "a", None), ("2", None, "b")]
+    stored = warehouse.table("t").read()
+    assert rows_of(stored, "id", "x", "y") == [("1", "a", None), ("2", None, "b")]
 
 
 def test_no_row_is_loaded_under_a_stamp_that_staging_has_passed(warehouse, tmp_path):

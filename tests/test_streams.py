@@ -87,12 +87,14 @@ def test_the_stream_path(target, feed, check):
 
 
 def test_own_expectations_are_counted_per_update_and_a_replay_adds_none(spark, warehouse):
-    own = {"bronze_bookings": {"long": F.col("nights_booked") > 2}, "obt": {"long": "nights_booked > 2"}}
+    own = {"bronze_bookings": {"long": F.col("nights_booked") > 2}}
+    own["obt"] = {"long": "nights_booked > 2"}
     pipeline = StreamPipeline(warehouse, own)
     for entity, log in warehouse.raw_logs().items():
         log.append(raw_frame(spark, entity, []))
     for day, nights in [("01", {"a": "1", "b": "x"}), ("02", {"a": "5"}), ("03", {})]:
-        records = [{"booking_id": k, "nights_booked": nights[k], "day": f"2025-01-{day}"} for k in nights]
+        load = {"day": f"2025-01-{day}"}
+        records = [load | {"booking_id": key, "nights_booked": n} for key, n in nights.items()]
         warehouse.raw(BOOKINGS).append(raw_frame(spark, BOOKINGS, records))
         streams = {entity: log.read_stream() for entity, log in warehouse.raw_logs().items()}
         pipeline.run(streams, dimensions=False)
