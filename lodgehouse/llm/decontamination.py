@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.llm.alignment import MATCH, align
@@ -29,7 +29,7 @@ from lodgehouse.scratch import materialize
 SEED_WORDS = 3
 
 # A seed is rare if the corpus has it at most so many times, or at this rate per word, or at most so
-# many times as often as its item's median seed. The last keeps a widely leaked item findable.
+# many times as often as the stretch of the item around it may have been copied.
 RARE_COUNT, RARE_RATE, RARE_MULTIPLE = 20, 2e-7, 4
 
 # An alignment worth this many matching words is a leak whatever the length of the item, and one
@@ -56,15 +56,18 @@ def find_leaks(
     perfect one. A leak has ``min_similarity`` or more; see also ``SURE_WORDS``. The document's
     words from ``start`` up to ``stop`` are the best copy, the first one among equals.
 
-    Only copies that keep one rare run of ``seed_words`` words intact are found, so null, empty and
-    shorter items never are. A document is its ``doc_id`` and ``text_hash``, and an item its
-    ``item_id`` and text: repeated rows count once, and null ids are reported as null.
+    A verbatim stretch that is long enough is always found, however frequent it is. An edited copy
+    must keep one rare run of ``seed_words`` words intact. Null, empty and shorter items are never
+    found. A document is its ``doc_id`` and ``text_hash``, and an item its ``item_id`` and text:
+    repeated rows count once, and null ids are reported as null.
     """
     items = materialize(_item_words(benchmark, seed_words), "items")
     longest = items.agg(F.max("length")).first()[0] or 0
     seeds = items.select("item", "length", F.posexplode("seeds").alias("item_place", "seed"))
     texts = documents.select(*row_key(), whole_text())
-    rare = materialize(_rare_seeds(texts, seeds, seed_words), "rare-seeds")
+    share = F.least(F.col("length") * min_similarity, F.lit(SURE_WORDS))
+    leak_words = F.greatest(share, F.least("length", F.lit(LEAST_WORDS)))
+    rare = materialize(_rare_seeds(texts, seeds, seed_words, leak_words), "rare-seeds")
     passages = materialize(_passages(texts, rare, seed_words, reach=3 * longest), "passages")
 
     hits = passages.select(*_PASSAGE, F.inline("hits"))
@@ -84,10 +87,8 @@ def find_leaks(
 
     best = F.min(F.struct(-F.col("score"), "start", "stop", "score")).alias("best")
     scored = aligned.groupBy(*_DOCUMENT, "item", "item_id", "length").agg(best)
-    share = F.least(F.col("length") * min_similarity, F.lit(SURE_WORDS))
-    needed = MATCH * F.greatest(share, F.least("length", F.lit(LEAST_WORDS)))
     similarity = (F.col("best.score") / (MATCH * F.col("length"))).alias("similarity")
-    leaks = scored.where(F.col("best.score") >= needed)
+    leaks = scored.where(F.col("best.score") >= MATCH * leak_words)
     return leaks.select(*_DOCUMENT, "item_id", "best.score", similarity, "best.start", "best.stop")
 
 
@@ -132,7 +133,9 @@ def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return map_texts(items.withColumn("item", F.xxhash64("item_id", "text")), work, schema)
 
 
-def _rare_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+def _rare_seeds(
+    texts: DataFrame, seeds: DataFrame, seed_words: int, leak_words: Column
+) -> DataFrame:
     bloom = _bloom_filter(seeds)
 
     def count(batch: pa.RecordBatch) -> list:
@@ -147,9 +150,29 @@ def _rare_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFram
     corpus_words = partial.agg(F.sum("words")).first()[0] or 0
     counts = partial.select(F.inline("found")).groupBy("seed").agg(F.sum("count").alias("count"))
     counted = lookup(seeds, counts, ["seed"]).fillna(0, "count")
-    typical = F.median("count").over(Window.partitionBy("item"))
-    limit = F.greatest(RARE_MULTIPLE * typical, F.lit(max(RARE_COUNT, RARE_RATE * corpus_words)))
-    return counted.withColumn("most", limit).where("count BETWEEN 1 AND most").select(seeds.columns)
+    copied = _with_copies(counted, seed_words, leak_words)
+    seldom = F.lit(max(RARE_COUNT, RARE_RATE * corpus_words))
+    is_rare = F.col("count").between(1, F.greatest(seldom, RARE_MULTIPLE * F.col("copies")))
+    return copied.where(is_rare).select(seeds.columns)
+
+
+def _with_copies(counted: DataFrame, seed_words: int, leak_words: Column) -> DataFrame:
+    """Add how many ``copies`` the corpus may hold of a stretch of ``leak_words`` around each seed.
+
+    That is a count which the seeds over two thirds of the stretch's words all reach. So a leak
+    cannot hide by being frequent, while a short stock phrase within an item remains common.
+    """
+    in_order = Window.partitionBy("item").orderBy("item_place")
+    width = F.greatest(F.ceil(leak_words) - seed_words + 1, F.lit(1))
+    level = F.max("count").over(in_order.rowsBetween(1 - seed_words, 0))
+    ahead = F.slice(F.collect_list("level").over(in_order.rowsBetween(0, SURE_WORDS)), 1, width)
+    reached = F.when(F.size(ahead) == width, F.get(F.sort_array(ahead), (width / 3).cast("int")))
+    behind = F.reverse(F.collect_list("reached").over(in_order.rowsBetween(-SURE_WORDS, 0)))
+    return (
+        counted.withColumn("level", level)
+        .withColumn("reached", reached.otherwise(0))
+        .withColumn("copies", F.array_max(F.slice(behind, 1, width)))
+    )
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:

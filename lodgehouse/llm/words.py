@@ -68,6 +68,9 @@ class HashIndex:
         slots, first = np.unique(members >> self._shift, return_index=True)
         self._first[slots] = first
 
+    def __reduce__(self) -> tuple:
+        return HashIndex, (self.members,)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the members in ``hashes``, and which member each is."""
         numbers = self._first[(hashes >> self._shift).view(np.int64)]

@@ -80,12 +80,15 @@ def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(rows[8:])
 
 
-def test_an_item_in_a_third_of_all_documents_is_found_through_a_full_filter(spark, monkeypatch):
+def test_leaks_cannot_hide_by_being_frequent_nor_behind_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 1)
-    rows = [(key, inside(key, "" if key % 3 else ITEMS[3][1])) for key in range(300)]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, ITEMS))
-    expected = [(key, 3, 1) for key in range(0, 300, 3)]
-    assert rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+    edited = ["changed" if at % 4 == 3 else word for at, word in enumerate(ITEMS[1][1].split())]
+    excerpt = ODD_ITEMS[-1][1].split()[100:113]
+    planted = [(3, ITEMS[3][1]), (1, " ".join(edited)), (10, " ".join(excerpt)), (None, TEMPLATE)]
+    rows = [(key, inside(key, planted[key % 4][1])) for key in range(400)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [*ITEMS, *ODD_ITEMS]))
+    expected = [(key, planted[key % 4][0]) for key in range(400) if key % 4 < 3]
+    assert rows_of(leaks, "doc_id", "item_id") == expected
 
 
 def test_empty_tables(spark):
