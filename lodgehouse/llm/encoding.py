@@ -7,10 +7,14 @@ That also keeps a very long text from being one huge call.
 
 from __future__ import annotations
 
+import os
+import re
+import string
 import sys
+from array import array
 from collections.abc import Callable, Sequence
 from functools import cache, lru_cache
-from itertools import chain, pairwise
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -26,19 +30,18 @@ from lodgehouse.llm.arrays import even_runs, from_texts, row_sums, take_rows, to
 MEMO_BYTES = 256 << 20
 MEMO_ENTRY_BYTES = 120
 
-# The library is given new segments in strings of about this size, and so many strings at once.
-CALL_BYTES = 2 << 10
-CALLS_AT_ONCE = 32
+# The library is given new segments in batches of about this size.
+CALL_BYTES = 16 << 10
 
 # The characters before which a text may be cut, from the boldest choice to no cutting at all.
 _CUT_CHOICES = (b" \n", b" ", b"")
 
 # A choice is safe if it leaves the ids of every pair of these unchanged, however they are joined.
-_PROBE_WORDS = ("of", "The", "it's", "'s", "12", "a.", "?!", "́e", "ΟΣ", "字", "▁", "\xa0", "")
+_PROBE_WORDS = (*"of Thé, it's 's 12 a. so?! \u0301e ΟΣ 字 ▁".split(), "\xa0", "")
 _PROBE_JOINTS = (" ", "\n", "  ", " \n", "\n ", "\n\n", "\r\n", "\t ")
 
-# Stands between the segments of one call, so that their ids can be told apart again.
-_SEPARATOR = " \x01"
+# Plain words are those in the alphabets below this code point: Latin, Greek and Cyrillic.
+_ALPHABETS_END = 0x530
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
@@ -52,6 +55,8 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
 @lru_cache(maxsize=1)
 def _encoder(suffix: str, content: bytes) -> Encoder:
+    # Spark gives a task one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(suffix, content)
 
 
@@ -60,16 +65,17 @@ class Encoder:
 
     def __init__(self, suffix: str, content: bytes):
         self._pieces = SentencePieceProcessor(model_proto=content) if suffix == ".model" else None
-        special = []
+        special, shortcuts = [], [None]
         if self._pieces is None:
             self._tokenizer = Tokenizer.from_buffer(content)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
             special = [str(token) for token in self._tokenizer.get_added_tokens_decoder().values()]
+            shortcuts.insert(0, _PlainWords(self._tokenizer))
             self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         else:
             self.vocabulary_size = self._pieces.vocab_size()
-        self._choose_cuts(special)
+        self._choose_method(special, shortcuts)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that separate them."""
@@ -82,13 +88,14 @@ class Encoder:
         segments, first_segment, _, offsets = self._segment(texts)
         return row_sums(np.diff(offsets).take(segments), first_segment)
 
-    def _choose_cuts(self, special: Sequence[str]) -> None:
+    def _choose_method(self, special: Sequence[str], shortcuts: Sequence) -> None:
+        """Take the boldest cuts and shortcut with which the probes get the library's own ids."""
         pairs = [(one, other) for one in _PROBE_WORDS for other in _PROBE_WORDS]
         pairs += [("a", token) for token in special]
         probes = [joint.join((*pair, *pair)) for pair in pairs for joint in _PROBE_JOINTS]
         expected = list(chain.from_iterable(self._library(probes)))
-        for cuts in _CUT_CHOICES:
-            self.cuts, self._memo, self._memo_bytes = cuts, {}, 0
+        for cuts, shortcut in product(_CUT_CHOICES, shortcuts):
+            self.cuts, self.shortcut, self._memo, self._memo_bytes = cuts, shortcut, {}, 0
             if self.ids(pa.array(probes))[0].tolist() == expected:
                 return
 
@@ -128,44 +135,50 @@ class Encoder:
         return packed
 
     def _encode(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment.decode() for segment in segments]
-        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
-        packed = []
-        for batch in even_runs(sizes, CALL_BYTES * CALLS_AT_ONCE):
-            together = self.cuts and self._encode_together(texts[batch], sizes[batch])
-            packed += together or self._encode_apart(texts[batch])
+        # SentencePiece puts the leading space back itself.
+        texts = [segment.decode()[self._pieces is not None :] for segment in segments]
+        packed = list(map(self.shortcut, texts)) if self.shortcut else [None] * len(texts)
+        rest = [place for place, ids in enumerate(packed) if ids is None]
+        for run in even_runs(np.array([len(segments[place]) for place in rest], int), CALL_BYTES):
+            answers = self._library([texts[place] for place in rest[run]])
+            for place, ids in zip(rest[run], answers, strict=True):
+                packed[place] = array("i", ids).tobytes()
         return packed
 
-    def _encode_apart(self, segments: list[str]) -> list[bytes]:
-        if self._pieces is not None:
-            segments = [segment[1:] for segment in segments]
-        return [np.array(ids, np.int32).tobytes() for ids in self._library(segments)]
-
-    def _encode_together(self, segments: list[str], sizes: np.ndarray) -> list[bytes] | None:
-        """Encode many segments per string, which is much cheaper. None if that is ambiguous."""
-        # White space at a segment's end would merge with the separator.
-        open_ended = [place for place, text in enumerate(segments) if text[-1] in _blanks()]
-        closed = list(segments)
-        for place in open_ended:
-            closed[place] = " ."
-        starts = [run.start for run in even_runs(sizes, CALL_BYTES)]
-        # So would a segment that does not begin with white space, so it starts a new string.
-        starts += [place for place, text in enumerate(closed) if text[0] not in " \n"]
-        runs = pairwise([*sorted(set(starts)), len(closed)])
-        calls = [_SEPARATOR.join(closed[start:stop]) + _SEPARATOR for start, stop in runs]
-        separator, *answers = self._encode_apart([_SEPARATOR, *calls])
-        if not separator:
-            return None
-        answer = b"".join(answers)
-        is_last = np.frombuffer(answer, np.int32) == np.frombuffer(separator, np.int32)[-1]
-        ends = (4 * np.flatnonzero(is_last) + 4).tolist()
-        if len(ends) != len(segments):
+
+class _PlainWords:
+    """Hands a word of plain letters straight to the library's model, at a third of the cost.
+
+    What the tokenizer's normaliser and pre-tokenizer make of each letter is found out beforehand.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(text: str) -> list[str]:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            if tokenizer.pre_tokenizer is None:
+                return [text]
+            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        @lru_cache(maxsize=4096)
+        def around(signs: str) -> list[int]:
+            return tokenizer.encode(signs, add_special_tokens=False).ids
+
+        words = {c: prepared(f"a{c}a") for c in map(chr, range(_ALPHABETS_END)) if c.isalpha()}
+        letters = {letter: parts[0][1:-1] for letter, parts in words.items() if len(parts) == 1}
+        self._spelling = str.maketrans(letters | {" ": "".join(prepared(" a"))[:-1]})
+        word, signs = f" ?[a{''.join(letters)}]+", f"[{re.escape(string.punctuation)}]{{0,4}}"
+        self._parts = re.compile(f"(\n?)({word})({signs})").fullmatch
+        self._tokenize, self._around = tokenizer.model.tokenize, around
+
+    def __call__(self, segment: str) -> bytes | None:
+        """The packed ids of a segment, or None if it is not such a word with its punctuation."""
+        parts = self._parts(segment)
+        if not parts:
             return None
-        packed = [answer[start : end - len(separator)] for start, end in pairwise([0, *ends])]
-        alone = self._encode_apart([segments[place] for place in open_ended])
-        for place, ids in zip(open_ended, alone, strict=True):
-            packed[place] = ids
-        return packed
+        before, word, after = parts.groups()
+        ids = [token.id for token in self._tokenize(word.translate(self._spelling))]
+        return array("i", self._around(before) + ids + self._around(after)).tobytes()
 
 
 def _safe_cuts(data: np.ndarray, cuts: bytes) -> np.ndarray:
@@ -181,7 +194,7 @@ def _safe_cuts(data: np.ndarray, cuts: bytes) -> np.ndarray:
 @cache
 def _blanks() -> frozenset[str]:
     """Unicode white space, and SentencePiece's sign for a space."""
-    return frozenset(filter(str.isspace, map(chr, range(sys.maxunicode + 1)))) | {"᠎", "▁"}
+    return frozenset(filter(str.isspace, map(chr, range(sys.maxunicode + 1)))) | {"\u180e", "▁"}
 
 
 @cache

@@ -32,8 +32,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     " \t padded  twice \r\n\n\x0bline\x0c ",
-    "ÉCOLE École ΟΔΟΣ İstanbul é ́x",
-    "no\xa0break \xa0  wide　 \x85 \x1c gaps  end",
+    "ÉCOLE École ΟΔΟΣ İstanbul e\u0301 \u0301x",
+    "no\xa0break \xa0 \u2003wide\u3000 \x85 \x1c gaps\u2028 end",
     "日本語のテキスト、句読点。😀 𝔘 \x00 \x01 ▁ ▁marker▁ x",
     "a <|endoftext|> b<|startoftext|>c <s> </s> it's 'll 1234",
     "x" * 3000,

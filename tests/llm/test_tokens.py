@@ -23,7 +23,8 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"  \n\n\t\r\x01\x1c\x85\xa0 ́▁.,'Σ字😀7", "the", "The", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x01\x1c\x85\xa0\u2003\u0301▁.,'$<Σ字😀7"]
+FRAGMENTS += ["the", "The", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -51,12 +52,20 @@ def test_splitting_never_changes_the_ids(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_a_full_memo_is_forgotten(name, monkeypatch):
     monkeypatch.setattr(encoding, "MEMO_BYTES", 1000)
-    assert encoder(name).cuts
+    assert encoder(name).cuts and (encoder(name).shortcut or name.endswith(".model"))
     for seed in range(3):
         text = prose(seed, 20_000)
         assert encoder(name).ids(pa.array([text]))[0].tolist() == library(name)(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_in_any_letters_get_the_librarys_ids(name):
+    letters = "".join(map(chr, np.random.default_rng(0).integers(0x41, 0x600, 30_000)))
+    texts = [f"x {letters[at : at + 3]}.\n{letters[at]}!?" for at in range(0, len(letters), 3)]
+    expected = [token for text in texts for token in library(name)(text)]
+    assert encoder(name).ids(pa.array(texts))[0].tolist() == expected
+
+
 def test_a_tokenizer_without_safe_boundaries_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(FILES[0]))
     tokenizer.normalizer = normalizers.Prepend("x")
