@@ -28,8 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.llm.arrays import scramble
-from lodgehouse.llm.corpus import arrow_schema, map_texts, whole_text
-from lodgehouse.llm.parcels import Shelf, address, gathered, pack, parcel_type, records, unpack
+from lodgehouse.llm.corpus import arrow_schema, doc_id, map_texts, whole_text
+from lodgehouse.llm.parcels import (
+    Shelf,
+    address,
+    as_bytes,
+    as_longs,
+    gathered,
+    pack,
+    parcel_type,
+    records,
+    unpack,
+)
 from lodgehouse.llm.seating import PitmanYor
 from lodgehouse.llm.words import HashIndex, blank_separated
 from lodgehouse.operators.joins import lookup
@@ -44,7 +54,6 @@ PLANNING_SHARE = 0.01
 END = 0
 
 # A pair seen once has one table whatever happens, so only repeated ones are dishes to sample.
-_SINGLES = parcel_type(context="long", word="long")
 _DISHES = parcel_type(
     context="long", word="long", count="long", singles="long", tables="long", mean_tables="double"
 )
@@ -52,10 +61,10 @@ _SEATING = (
     f"shard long, dishes {_DISHES}, served {parcel_type(word='long', tables='long')},"
     f" split_tables {parcel_type(context='long', tables='long', mean_tables='double')}"
 )
+_TOTALS = parcel_type(context="long", count="long", singles="long")
 _COUNTED = (
-    f"{_SEATING}, singles {_SINGLES},"
-    f" menu {parcel_type(word='long', count='long', singles='long')},"
-    f" split {parcel_type(context='long', count='long', singles='long')}, once long, twice long"
+    f"{_SEATING}, singles binary, menu {parcel_type(word='long', count='long', singles='long')},"
+    f" contexts {_TOTALS}, split {_TOTALS}, once long, twice long"
 )
 
 
@@ -81,9 +90,10 @@ class Sharding:
 class LanguageModel:
     """A fitted model, with its seatings averaged over the samples.
 
-    ``restaurants`` has per ``shard`` the parcels ``singles``, ``dishes`` and ``menu``, its distinct
-    words. ``vocabulary`` has per ``word`` its ``count`` and the ``parent``'s probability, which is
-    ``unknown`` for all other words. The two arrays give the totals of the split restaurants.
+    ``restaurants`` has per ``shard`` the ``pair_keys`` of its ``singles``, and parcels of its
+    ``dishes``, its ``contexts`` and its ``menu`` of distinct words. ``vocabulary`` has per ``word``
+    its ``count`` and the ``parent``'s probability, which is ``unknown`` for all other words. The
+    two arrays give the totals of the split restaurants.
     """
 
     sharding: Sharding
@@ -106,13 +116,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole text, in ``rounds`` of ``sweeps`` Gibbs sweeps with fixed seeds.
 
-    The first round is burn-in, and all later sweeps are averaged. Ids play no part, repeated rows
+    The first round is burn-in, and all later sweeps are averaged. Ids may be null, repeated rows
     count each time, and a null or empty text is one end token. A model of no texts knows only the
     unknown token, which then has the probability 1.
     """
     if rounds < 2 or sweeps < 1 or strength <= 0:
         raise ValueError("need two rounds or more, a sweep in each, and a positive strength")
-    texts = documents.select(whole_text())
+    texts = documents.select(doc_id(), whole_text())
     sharding = _plan(texts, shard_tokens)
     counted = Shelf("restaurants").store(_count(texts, sharding))
     process = PitmanYor.from_counts(*_sums(counted, "once", "twice"), strength)
@@ -129,7 +139,7 @@ def fit_language_model(
         parent.reseat(seating, number + 1)
 
     (tables,) = _split_totals(seating, sharding, "split_tables", "mean_tables")
-    fixed = counted.select("shard", "singles", "menu")
+    fixed = counted.select("shard", "singles", "contexts", "menu")
     return LanguageModel(
         sharding,
         process,
@@ -150,10 +160,14 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.roll(tokens, 1), tokens, np.diff(words.offsets) + 1
 
 
-def pair_keys(pairs: pa.Table) -> np.ndarray:
-    """One hash for each ``context`` and ``word``."""
-    context, word = (pairs[name].to_numpy().view(np.uint64) for name in ("context", "word"))
-    return scramble(context + np.uint64(1)) ^ word
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each context and word."""
+    return scramble((np.asarray(contexts) + 1).view(np.uint64)).view(np.int64) ^ np.asarray(words)
+
+
+def planning_sample(texts: DataFrame) -> DataFrame:
+    """The same ``PLANNING_SHARE`` of the texts, however they are partitioned."""
+    return texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(round(1 / PLANNING_SHARE))) == 0)
 
 
 def parent_by_shard(shards: DataFrame, parcel: str, words: DataFrame) -> DataFrame:
@@ -178,7 +192,7 @@ def _plan(texts: DataFrame, shard_tokens: int) -> Sharding:
     def count(batch: pa.RecordBatch) -> tuple:
         return np.unique(token_pairs(batch["text"])[0], return_counts=True)
 
-    partial = map_texts(texts.sample(PLANNING_SHARE, 0), count, "context long, n long")
+    partial = map_texts(planning_sample(texts), count, "context long, n long")
     loads = materialize(partial.groupBy("context").agg(F.sum("n").alias("n")), "context-loads")
     (sampled,) = _sums(loads, "n")
     shards = max(math.ceil(sampled / PLANNING_SHARE / shard_tokens), MIN_SHARDS)
@@ -191,24 +205,26 @@ def _count(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
     def send(batch: pa.RecordBatch) -> tuple:
         contexts, words, _ = token_pairs(batch["text"])
-        pairs = pa.table({"context": contexts, "word": words, "count": np.ones_like(words)})
-        pairs = summed(pairs, ["context", "word"], "count")
+        pairs = _merged(contexts, words, np.ones_like(words))
         shards = sharding.shard_of(pairs["context"].to_numpy(), pairs["word"].to_numpy())
-        return address(shards, pairs)
+        shards, order, offsets = address(shards)
+        return shards, *(as_bytes(column.to_numpy()[order], offsets) for column in pairs.columns)
 
     def open_restaurants(shard: tuple, rows: pa.Table) -> pa.Table:
-        pairs = summed(unpack(rows["pairs"]), ["context", "word"], "count")
-        pairs = pairs.take(np.argsort(pairs["context"].to_numpy()))
+        received = {name: as_longs(rows[name]) for name in ("context", "word", "count")}
+        pairs = _merged(**received)
         counts = pairs["count"].to_numpy()
         pairs = pairs.append_column("singles", pa.array((counts == 1).astype(np.int64)))
         contexts = summed(pairs, ["context"], "count", "singles")
         dishes = pairs.filter(counts > 1).drop_columns("singles")
+        dishes = dishes.take(np.argsort(dishes["context"].to_numpy(), kind="stable"))
         singles = contexts["singles"].take(pc.index_in(dishes["context"], contexts["context"]))
         dishes, one_each = dishes.append_column("singles", singles), np.ones(len(dishes), np.int64)
         row = [
             *_seating_row(shard[0], dishes, one_each, one_each, sharding),
-            pack(pairs.filter(counts == 1).select(["context", "word"])),
+            [pair_keys(pairs["context"], pairs["word"])[counts == 1].tobytes()],
             pack(summed(pairs, ["word"], "count", "singles")),
+            pack(contexts),
             pack(contexts.take(sharding.find_split(contexts["context"].to_numpy())[0])),
             [np.sum(counts == 1)],
             [np.sum(counts == 2)],
@@ -216,11 +232,20 @@ def _count(texts: DataFrame, sharding: Sharding) -> DataFrame:
         return pa.table(row, schema=layout)
 
     layout = arrow_schema(_COUNTED)
-    pairs_type = parcel_type(context="long", word="long", count="long")
-    parcels = map_texts(texts, send, f"shard long, pairs {pairs_type}")
+    parcels = map_texts(texts, send, "shard long, context binary, word binary, count binary")
     return parcels.groupBy("shard").applyInArrow(open_restaurants, _COUNTED)
 
 
+def _merged(context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.Table:
+    """Each distinct pair once, with the sum of its counts."""
+    keys = pair_keys(context, word)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    kept, totals = order[first], np.add.reduceat(count[order], first)
+    return pa.table({"context": context[kept], "word": word[kept], "count": totals})
+
+
 def _seating_row(
     shard: pa.Scalar, dishes: pa.Table, tables: np.ndarray, mean: np.ndarray, sharding: Sharding
 ) -> list:
@@ -264,7 +289,8 @@ class _Sampler:
         places, which = self.sharding.find_split(contexts)
         others[places] = self.split_tables[which] - np.bincount(restaurant, tables)[places]
 
-        random, keys = np.random.default_rng([shard.as_py(), self.round]), pair_keys(dishes)
+        random = np.random.default_rng([shard.as_py(), self.round])
+        keys = pair_keys(dishes["context"], dishes["word"]).view(np.uint64)
         for sweep in range(self.sweeps):
             openness = self.process.draw_openness(others + np.bincount(restaurant, tables), random)
             seeds = keys + random.integers(2**64, dtype=np.uint64)

@@ -1,6 +1,7 @@
 """Parcels: many small records with one destination, as a single row that holds a list per column.
 
 Spark then shuffles and stores a row per destination, which costs far less than a row per record.
+Numbers that only Python reads can travel as plain bytes, which Spark need not even look into.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.llm.arrays import to_lists
+from lodgehouse.llm.arrays import from_texts, to_lists, to_texts
 from lodgehouse.scratch import scratch_path
 
 # Rows of many megabytes need small row groups to keep readers and writers lean.
@@ -33,13 +34,22 @@ def pack(columns: Mapping, offsets: np.ndarray | None = None) -> pa.Array:
     return pa.StructArray.from_arrays(lists, table.column_names)
 
 
-def address(destinations: np.ndarray, columns: Mapping) -> tuple[np.ndarray, pa.Array]:
-    """The distinct ``destinations`` of some records, and a parcel for each."""
+def address(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct destinations of some records, the order that groups those, and its offsets."""
     narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     first = np.flatnonzero(np.diff(destinations[order], prepend=-1))
-    parcels = pack(pa.table(columns).take(order), np.append(first, len(order)))
-    return destinations[order[first]], parcels
+    return destinations[order[first]], order, np.append(first, len(order))
+
+
+def as_bytes(longs: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Ragged rows of 64-bit integers as a binary array."""
+    return to_texts(longs.view(np.uint8), 8 * offsets)
+
+
+def as_longs(column: pa.ChunkedArray) -> np.ndarray:
+    """All the integers in a column of ``as_bytes``. Nulls hold none."""
+    return from_texts(column.drop_null().combine_chunks())[0].view(np.int64)
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray) -> pa.Table:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.llm.arrays import scramble
+from lodgehouse.llm.arrays import offsets_of, scramble
 from lodgehouse.llm.corpus import doc_id, map_texts, whole_text
 from lodgehouse.llm.language_model import (
     PLANNING_SHARE,
@@ -22,10 +22,12 @@ from lodgehouse.llm.language_model import (
     Sharding,
     pair_keys,
     parent_by_shard,
+    planning_sample,
     summed,
     token_pairs,
 )
-from lodgehouse.llm.parcels import address, parcel_type, unpack
+from lodgehouse.llm.parcels import address, as_bytes, as_longs, pack, parcel_type, unpack
+from lodgehouse.llm.seating import PitmanYor
 from lodgehouse.operators.frames import small_frame, union_all
 from lodgehouse.operators.joins import lookup
 from lodgehouse.scratch import materialize
@@ -81,7 +83,7 @@ def _copies_per_shard(texts: DataFrame, sharding: Sharding, task_tokens: int) ->
     def count(batch: pa.RecordBatch) -> tuple:
         return np.unique(sharding.shard_of(*token_pairs(batch["text"])[:2]), return_counts=True)
 
-    partial = map_texts(texts.sample(PLANNING_SHARE, 0), count, "shard long, n long")
+    partial = map_texts(planning_sample(texts), count, "shard long, n long")
     shards, loads = partial.groupBy("shard").sum("n").toArrow().columns
     copies = np.ones(sharding.shards, np.int64)
     copies[shards.to_numpy()] = np.ceil(loads.to_numpy() / PLANNING_SHARE / task_tokens)
@@ -102,40 +104,21 @@ def _score_pass(
         due = np.flatnonzero(is_due[shards])
         shards, text = shards[due], np.searchsorted(np.cumsum(lengths), due, "right")
         copy = (scramble(due.view(np.uint64)) >> 1).view(np.int64) % copies[shards]
-        tokens = dict(doc_id=batch["doc_id"].take(text), context=contexts[due], word=words[due])
-        return address(copy * sharding.shards + shards, tokens)
+        tasks, order, offsets = address(copy * sharding.shards + shards)
+        due, text = due[order], text[order]
+        runs = np.union1d(offsets, np.flatnonzero(np.diff(text)) + 1)
+        owners = {"doc_id": batch["doc_id"].take(text[runs[:-1]]), "n_tokens": np.diff(runs)}
+        tokens = as_bytes(contexts[due], offsets), as_bytes(words[due], offsets)
+        return tasks, pack(owners, np.searchsorted(runs, offsets)), *tokens
 
     def score(parcels: pa.Table, shard: pa.Table) -> pa.Table:
-        tokens = unpack(parcels["tokens"]).combine_chunks()
-        singles, dishes, parent = (unpack(shard[name]) for name in ("singles", "dishes", "parent"))
-        pairs = pa.concat_tables([singles, dishes.select(singles.column_names)]).combine_chunks()
-        customers, tables = (
-            np.concatenate([np.ones(len(singles)), dishes[name].to_numpy()])
-            for name in ("count", "mean_tables")
-        )
-        seated = pa.table({"context": pairs["context"], "customers": customers, "tables": tables})
-        restaurants = summed(seated, ["context"], "customers", "tables")
-        all_seated = _looked_up(tokens["context"], *restaurants.columns)
-        places, which = sharding.find_split(tokens["context"].to_numpy())
-        for local, overall in zip(all_seated, split_totals, strict=True):
-            local[places] = overall[which]
-
-        count, chance = _looked_up(tokens["word"], *parent.select(["word", "count", "parent"]))
-        served = count > 0
-        chance[~served] = 1
-        at_dish = _looked_up(pair_keys(tokens), pair_keys(pairs), customers, tables)
-        scores = {
-            "doc_id": tokens["doc_id"],
-            "word": pa.array(tokens["word"].to_numpy(), mask=served),
-            "n_tokens": np.ones(len(tokens), np.int8),
-            "n_known": served.view(np.int8),
-            "log_counts": np.log10(count + 0.5),
-            "score": np.log10(process.predict(*at_dish, *all_seated, chance)),
-        }
-        return summed(pa.table(scores), ["doc_id", "word"], *_SUMS)
+        contexts, words = as_longs(parcels["contexts"]), as_longs(parcels["words"])
+        counts, chances = _predict(shard, contexts, words, process, sharding, split_totals)
+        return _by_document(unpack(parcels["owners"]), words, counts, np.log10(chances))
 
-    tokens_type = parcel_type(doc_id="long", context="long", word="long")
-    parcels = map_texts(texts, send, f"task long, tokens {tokens_type}")
+    owners_type = parcel_type(doc_id="long", n_tokens="long")
+    schema = f"task long, owners {owners_type}, contexts binary, words binary"
+    parcels = map_texts(texts, send, schema)
     shards = model.restaurants.where(F.col("shard") % passes == number)
     parents = parent_by_shard(shards, "menu", model.vocabulary)
     complete = shards.drop("menu").unionByName(parents, allowMissingColumns=True)
@@ -147,7 +130,61 @@ def _score_pass(
     return partial.groupBy("doc_id", "word").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _looked_up(wanted, keys, *columns) -> list[np.ndarray]:
-    """For each ``wanted`` key its values in ``columns``, or zeros if it is not among ``keys``."""
-    places = pc.index_in(wanted, pa.array(np.asarray(keys))).fill_null(len(keys)).to_numpy()
-    return [np.append(column, 0).take(places) for column in columns]
+def _predict(
+    shard: pa.Table,
+    contexts: np.ndarray,
+    words: np.ndarray,
+    process: PitmanYor,
+    sharding: Sharding,
+    split_totals: tuple[np.ndarray, np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's count and chance. A stranger gets 0, and just the chance of a new table."""
+    dishes, totals, parent = (unpack(shard[name]) for name in ("dishes", "contexts", "parent"))
+    singles = as_longs(shard["singles"])
+    restaurant_of_dish = _places(dishes["context"], totals["context"])
+    all_tables = np.bincount(restaurant_of_dish, dishes["mean_tables"], len(totals))
+    # Split restaurants come first, so that their totals over all shards are the ones found.
+    known = np.concatenate([sharding.split.members.view(np.int64), totals["context"]])
+    all_customers = np.concatenate([split_totals[0], totals["count"], [0]])
+    all_tables = np.concatenate([split_totals[1], all_tables + totals["singles"].to_numpy(), [0]])
+    restaurant = _places(contexts, known)
+
+    repeated = pair_keys(dishes["context"], dishes["word"])
+    dish = _places(pair_keys(contexts, words), np.concatenate([singles, repeated]))
+    customers, tables = (
+        np.concatenate([np.ones(len(singles)), dishes[name], [0]])[dish]
+        for name in ("count", "mean_tables")
+    )
+    word = _places(words, parent["word"])
+    from_parent = np.append(parent["parent"], 1)[word]
+    seated = customers, tables, all_customers[restaurant], all_tables[restaurant]
+    return np.append(parent["count"], 0)[word], process.predict(*seated, from_parent)
+
+
+def _by_document(
+    owners: pa.Table, words: np.ndarray, counts: np.ndarray, scores: np.ndarray
+) -> pa.Table:
+    """Rows of ``_PARTIAL``: one per run of tokens with one owner, and one per stranger in it."""
+    starts, served = offsets_of(owners["n_tokens"].to_numpy())[:-1], counts > 0
+
+    def per_owner(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values * served, starts)
+
+    known = dict.fromkeys(["n_tokens", "n_known"], per_owner(1))
+    known |= {"log_counts": per_owner(np.log10(counts + 0.5)), "score": per_owner(scores)}
+    places = np.flatnonzero(~served)
+    strangers = {
+        "doc_id": owners["doc_id"].take(np.searchsorted(starts, places, "right") - 1),
+        "word": words[places],
+        "n_tokens": np.ones_like(places),
+        "score": scores[places],
+    }
+    apart = summed(pa.table(strangers), ["doc_id", "word"], "n_tokens", "score")
+    together = pa.table({"doc_id": owners["doc_id"], **known})
+    return pa.concat_tables([apart, together], promote_options="default")
+
+
+def _places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each ``wanted`` key first occurs in ``keys``, or their number if it does not."""
+    found = pc.index_in(np.asarray(wanted), pa.array(np.asarray(keys)))
+    return found.fill_null(len(keys)).to_numpy()
