@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgehouse.llm import decontamination, line_dedup, sentence_pieces, simhash, toxicity
-from lodgehouse.llm.corpus import prepare, read_table, tokenizer_file
+from lodgehouse.llm.corpus import prepare, read_documents, read_table, tokenizer_file
 from lodgehouse.llm.queries import PIECE_MODEL
 from lodgehouse.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Repeats share one fate."""
-    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*labelled))
+    labels = read_table(spark, sf_dir, "labels")
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(read_documents(spark, sf_dir), labels))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, through Parquet in shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgehouse.llm.arrays import even_runs
+from lodgehouse.operators.frames import estimated_bytes
 from lodgehouse.session import configure, set_default
 
 # Working on a batch of text takes some twenty to fifty times its size in memory.
@@ -22,6 +23,9 @@ BATCH_BYTES = 2 << 20
 # What a row costs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 256
 
+# Up to this size, dealing a table out anew costs far less than leaving cores idle.
+SMALL_TABLE_BYTES = 256 << 20
+
 CORPUS_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Each step is written down, so its shuffle files can go at once, not when the JVM collects.
@@ -45,6 +49,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the table ``documents``. A small one in a single file is dealt out to several tasks."""
+    documents = read_table(spark, folder, "documents")
+    size = estimated_bytes(documents)
+    tasks = min(spark.sparkContext.defaultParallelism, size // BATCH_BYTES)
+    if tasks > 1 and size <= SMALL_TABLE_BYTES and len(documents.inputFiles()) == 1:
+        return documents.repartition(tasks)
+    return documents
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

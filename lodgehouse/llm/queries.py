@@ -15,7 +15,7 @@ from lodgehouse.llm import (
     token_files,
     toxicity,
 )
-from lodgehouse.llm.corpus import in_fold, read_table, tokenizer_file
+from lodgehouse.llm.corpus import in_fold, read_documents, read_table, tokenizer_file
 from lodgehouse.llm.language_model import fit_language_model
 from lodgehouse.llm.perplexity import score_documents
 from lodgehouse.llm.token_counts import count_tokens
@@ -28,7 +28,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token files, and index each document from reading them."""
-    documents, path = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    documents, path = read_documents(spark, data_dir), scratch_path(spark, "tokens")
     tokenizer = tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(documents, path, tokenizer, END_OF_DOCUMENT)
     return token_files.read_token_files(spark, path, with_ids=False)
@@ -41,7 +41,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines found in ten documents or more, and digest what is left of each document."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     cleaned = line_dedup.apply_bitmaps(documents, line_dedup.keep_bitmaps(documents))
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", digest)
@@ -49,34 +49,34 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints differ in three bits or fewer."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", in_hex, "component_id")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that overflow a context."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     counts = count_tokens(documents, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by co-training, holding a quarter of the labels out."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return quality.score_quality(documents, labels).withColumn("held_out", held_out)
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each document's four best SentencePiece segmentations, and decode the best again."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return sentence_pieces.encode_pieces(documents, tokenizer_file(PIECE_MODEL))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, holding a quarter of the labels out of training."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -84,14 +84,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, and which one where."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
     return decontamination.leak_report(documents, leaks)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a Pitman-Yor model learnt from four fifths of them."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    documents, held_out = read_documents(spark, data_dir), in_fold(1, 5)
     model = fit_language_model(documents.where(~held_out))
     return score_documents(documents, model).select(
         "doc_id",
