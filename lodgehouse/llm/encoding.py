@@ -113,6 +113,7 @@ class Encoder:
         data, text_offsets = from_texts(texts)
         is_start = np.zeros(len(data) + 1, bool)
         is_start[_safe_cuts(data, self.cuts)] = True
+        # What follows the last character of a text belongs to the next one.
         is_start[text_offsets - 1] = False
         is_start[text_offsets] = True
         starts = np.flatnonzero(is_start)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby, islice, pairwise
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -175,19 +175,23 @@ class BackwardSearch:
         self._into = offsets_of(incoming).tolist()
         self._ends = lattice.ends.tolist()
 
-    def paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """Yield every path, best first: how far it is behind the best, and each word's ids.
+    def paths(self, words: Sequence[int], most: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """Yield the ``most`` best paths in order: how far each is behind, and its ids by word.
 
         A partial path's priority is its score plus the forward score of its node. Measured from
-        the best total, that is the sum of its edges' losses.
+        the best total, that is the sum of its edges' losses. As priorities are exact, the agenda
+        never needs more entries than there are paths still wanted.
         """
         # Among equals the newest goes first, so that ties are followed depth first.
         age, last = count(0, -1), len(words) - 1
         agenda = [(0, next(age), last, self._ends[words[last]], None)]
-        while agenda:
+        while agenda and most:
+            if len(agenda) > 16 * most:
+                agenda = sorted(agenda)[:most]
             behind, _, word, node, suffix = heapq.heappop(agenda)
             if node == 0 and word == 0:
                 yield behind, _by_word(suffix)
+                most -= 1
                 continue
             if node == 0:
                 word, node = word - 1, self._ends[words[word - 1]]
@@ -244,7 +248,7 @@ def segment(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> Segmentatio
         if first == stop:
             continue
         where = (places[contested[first:stop]] - offsets[text]).tolist()
-        (_, best), *others = islice(search.paths(chained[first:stop].tolist()), n_best)
+        (_, best), *others = search.paths(chained[first:stop].tolist(), n_best)
         for behind, path in others:
             changes = zip(where, best, path, strict=True)
             edits = [(start, len(old), new) for start, old, new in changes if new != old]

@@ -8,12 +8,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from lodgehouse.llm.arrays import from_texts, owners, scramble
 
 # Element n keeps the first n bytes of a little-endian 64-bit word.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# Beyond this length, hashing words one by one is cheaper than hashing all of them in step.
+_LONG_WORD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Words:
@@ -37,7 +41,9 @@ class Words:
             return scramble(state ^ (eight_bytes_at[at] & _FIRST_BYTES.take(left, mode="clip")))
 
         hashes = absorb(left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        longer = np.flatnonzero(left > 8)
+        for word in np.flatnonzero(left > _LONG_WORD_BYTES):
+            hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        longer = np.flatnonzero((left > 8) & (left <= _LONG_WORD_BYTES))
         at, left = at[longer] + 8, left[longer] - 8
         while len(longer):
             hashes[longer] = absorb(hashes[longer])

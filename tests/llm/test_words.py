@@ -26,6 +26,12 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
     assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes, strict=True)))
 
 
+def test_long_words_are_hashed_whole():
+    words = [f"{'x' * size}{last}" for size in (7, 8, 63, 64, 10**6) for last in "ab"]
+    hashes = blank_separated(pa.array(words * 2)).hashes().tolist()
+    assert hashes[:10] == hashes[10:] and len(set(hashes)) == 10
+
+
 def test_alphanumeric_words_ignore_case_and_punctuation():
     words = alphanumeric(pa.array(["«École»—it’s\xa042!", "", "漢字ok。"]))
     found = [[word.decode() for word in text] for text in spelt(words)]
