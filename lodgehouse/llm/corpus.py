@@ -26,17 +26,10 @@ ROW_BYTES = 256
 # Up to this size, dealing a table out anew costs far less than leaving cores idle.
 SMALL_TABLE_BYTES = 256 << 20
 
-CORPUS_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-    # Each step is written down, so its shuffle files can go at once, not when the JVM collects.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Set a session up for text work. Workers that share the driver's disk find the library too."""
-    for name, value in CORPUS_SETTINGS.items():
-        set_default(spark, name, value)
+    """Set a session up for text work. Workers on this machine are told where the library is."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
     environment, library = spark.sparkContext.environment, str(Path(__file__).parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if library not in known:

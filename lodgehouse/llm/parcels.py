@@ -6,12 +6,13 @@ Numbers that only Python reads can travel as plain bytes, which Spark need not e
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgehouse.llm.arrays import from_texts, to_lists, to_texts
@@ -20,6 +21,8 @@ from lodgehouse.scratch import scratch_path
 # Rows of many megabytes need small row groups to keep readers and writers lean.
 WIDE_ROW_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def parcel_type(**columns: str) -> str:
     """The type of a parcel whose records have these columns."""
@@ -69,7 +72,7 @@ def gathered(*names: str) -> Column:
 
 
 class Shelf:
-    """Holds the latest state of an iteration in shared scratch space."""
+    """Holds the latest state of an iteration in shared scratch space, and nothing else on disk."""
 
     def __init__(self, label: str):
         self._label = label
@@ -78,9 +81,21 @@ class Shelf:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. What this shelf wrote before is then removed."""
         spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, self._label)
-        rows.write.options(**WIDE_ROW_OPTIONS).parquet(folder)
+        with _shuffle_cleanup(spark):
+            rows.write.options(**WIDE_ROW_OPTIONS).parquet(folder)
         if self._own_folder:
             stale = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._own_folder)
             stale.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stale, True)
         self._own_folder = folder
         return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -26,11 +26,10 @@ from lodgehouse.llm.language_model import (
     summed,
     token_pairs,
 )
-from lodgehouse.llm.parcels import address, as_bytes, as_longs, pack, parcel_type, unpack
+from lodgehouse.llm.parcels import Shelf, address, as_bytes, as_longs, pack, parcel_type, unpack
 from lodgehouse.llm.seating import PitmanYor
 from lodgehouse.operators.frames import small_frame, union_all
 from lodgehouse.operators.joins import lookup
-from lodgehouse.scratch import materialize
 
 _SUMS = ("n_tokens", "n_known", "log_counts", "score")
 _PARTIAL = "doc_id long, word long, n_tokens long, n_known long, log_counts double, score double"
@@ -53,7 +52,7 @@ def score_documents(
     texts = documents.select(doc_id(), whole_text())
     copies = _copies_per_shard(texts, model.sharding, task_tokens)
     partial = union_all(
-        materialize(_score_pass(texts, model, copies, number, passes), "partial-scores")
+        Shelf("partial-scores").store(_score_pass(texts, model, copies, number, passes))
         for number in range(passes)
     )
     tokens = F.col("n_tokens")
@@ -102,8 +101,11 @@ def _score_pass(
         contexts, words, lengths = token_pairs(batch["text"])
         shards = sharding.shard_of(contexts, words)
         due = np.flatnonzero(is_due[shards])
-        shards, text = shards[due], np.searchsorted(np.cumsum(lengths), due, "right")
-        copy = (scramble(due.view(np.uint64)) >> 1).view(np.int64) % copies[shards]
+        starts = offsets_of(lengths)
+        shards, text = shards[due], np.searchsorted(starts, due, "right") - 1
+        # A token picks its copy by its document and place there, so a retried task picks alike.
+        salt = batch["doc_id"].fill_null(0).to_numpy()[text] * 1_000_003 + due - starts[text]
+        copy = (scramble(salt.view(np.uint64)) >> 1).view(np.int64) % copies[shards]
         tasks, order, offsets = address(copy * sharding.shards + shards)
         due, text = due[order], text[order]
         runs = np.union1d(offsets, np.flatnonzero(np.diff(text)) + 1)

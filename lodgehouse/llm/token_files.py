@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lodgehouse.llm.arrays import offsets_of, to_lists
 from lodgehouse.llm.corpus import arrow_schema, balanced, doc_id, whole_text
 from lodgehouse.llm.encoding import Encoder, shared_encoder
+from lodgehouse.llm.parcels import WIDE_ROW_OPTIONS
 from lodgehouse.llm.range_coder import crc32_of_ids, decode_block, encode_block
 
 BLOCK_IDS = 2_000_000
@@ -32,13 +33,8 @@ _BLOCKS = (
 )
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-# Blocks are large and already compressed. Small row groups keep readers and writers lean.
-_CONTAINER_OPTIONS = {
-    "compression": "none",
-    "parquet.block.size": 16 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": False,
-}
+# Blocks are compressed already.
+_CONTAINER_OPTIONS = WIDE_ROW_OPTIONS | {"compression": "none", "parquet.enable.dictionary": False}
 
 
 def write_token_files(

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from lodgehouse.llm import queries
+from lodgehouse.llm.__main__ import main
 from lodgehouse.llm.corpus import tokenizer_file
 from lodgehouse.llm.sentence_pieces import decode_pieces
 from lodgehouse.llm.statements import statement
@@ -59,6 +60,12 @@ def test_embedding_duplicates(spark, tmp_path):
     assert_same_table(queries.embedding_duplicates(spark, tmp_path), expected)
 
 
+def test_piece_segmentations_from_the_command_line(spark, sample, tmp_path):
+    main(["piece_segmentations", sample, str(tmp_path / "pieces")])
+    found = rows_of(spark.read.parquet(str(tmp_path / "pieces")), "doc_id", "round_trip")
+    assert found == [(key, True) for key, _ in texts_of(sample)]
+
+
 def test_simhash_duplicates(spark):
     folder = data_folder("sf0.001")
     found = rows_of(queries.simhash_duplicates(spark, folder), "doc_id", "fingerprint")
@@ -105,7 +112,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_rubbish(spark, tmp_p
     item = prose(5000, 30)
     clean = [(key, prose(key, 50)) for key in range(100, 300)]
     toxic = [(key, f"{prose(key, 50)} nitwit blockhead") for key in range(300, 340)]
-    copies = [(400, f" {clean[0][1]} "), (401, f"{prose(99, 40_000)} more"), (402, f"See {item}")]
+    copies = [(400, f" {clean[0][1]} "), (2000, f"{prose(99, 40_000)} x"), (402, f"See {item}")]
     framed = [(key, f"Home | Search\n{text}") for key, text in clean]
     docs = documents(spark, [*framed, *toxic, *copies, *ODD_ROWS])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
