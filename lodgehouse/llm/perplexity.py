@@ -7,6 +7,8 @@ adds the chance of that, and a join with the vocabulary adds the parent's part.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,9 +53,11 @@ def score_documents(
     """
     texts = documents.select(doc_id(), whole_text())
     copies = _copies_per_shard(texts, model.sharding, task_tokens)
+    shards = range(model.sharding.shards)
+    share = math.ceil(len(shards) / passes)
     partial = union_all(
-        Shelf("partial-scores").store(_score_pass(texts, model, copies, number, passes))
-        for number in range(passes)
+        Shelf("partial-scores").store(_score_pass(texts, model, copies, shards[first:][:share]))
+        for first in shards[::share]
     )
     tokens = F.col("n_tokens")
     strangers = lookup(partial.where("word IS NOT NULL"), model.vocabulary, ["word"]).withColumns(
@@ -90,17 +94,16 @@ def _copies_per_shard(texts: DataFrame, sharding: Sharding, task_tokens: int) ->
 
 
 def _score_pass(
-    texts: DataFrame, model: LanguageModel, copies: np.ndarray, number: int, passes: int
+    texts: DataFrame, model: LanguageModel, copies: np.ndarray, visited: range
 ) -> DataFrame:
     """Sums by document over some of the shards, and apart by ``word`` for their strangers."""
     sharding, process = model.sharding, model.process
     split_totals = model.split_customers, model.split_tables
-    is_due = np.arange(sharding.shards) % passes == number
 
     def send(batch: pa.RecordBatch) -> tuple:
         contexts, words, lengths = token_pairs(batch["text"])
         shards = sharding.shard_of(contexts, words)
-        due = np.flatnonzero(is_due[shards])
+        due = np.flatnonzero((shards >= visited.start) & (shards < visited.stop))
         starts = offsets_of(lengths)
         shards, text = shards[due], np.searchsorted(starts, due, "right") - 1
         # A token picks its copy by its document and place there, so a retried task picks alike.
@@ -121,7 +124,8 @@ def _score_pass(
     owners_type = parcel_type(doc_id="long", n_tokens="long")
     schema = f"task long, owners {owners_type}, contexts binary, words binary"
     parcels = map_texts(texts, send, schema)
-    shards = model.restaurants.where(F.col("shard") % passes == number)
+    # A range of shards lets the scan skip the row groups of all others.
+    shards = model.restaurants.where(F.col("shard").between(visited[0], visited[-1]))
     parents = parent_by_shard(shards, "menu", model.vocabulary)
     complete = shards.drop("menu").unionByName(parents, allowMissingColumns=True)
     crowded = [(shard, int(copies[shard])) for shard in np.flatnonzero(copies > 1).tolist()]
