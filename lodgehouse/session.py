@@ -43,11 +43,16 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Warns for every CSV file that its header is not the schema, which is by design; see ``csv_files``.
+_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(app_name: str = "lodgehouse") -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
-    return configure(builder.getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
+    logs = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    logs.setLevel(_HEADER_LOGGER, "ERROR")
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
