@@ -33,8 +33,8 @@ MEMO_ENTRY_BYTES = 120
 # The library is given new segments in batches of about this size.
 CALL_BYTES = 16 << 10
 
-# The characters before which a text may be cut, from the boldest choice to no cutting at all.
-_CUT_CHOICES = (b" \n", b" ", b"")
+# The characters before which a text may be cut, the bolder choice first.
+_CUT_CHOICES = (b" \n", b" ")
 
 # A choice is safe if it leaves the ids of every pair of these unchanged, however they are joined.
 _PROBE_WORDS = (*"of Thé, it's 's 12 a. so?! \u0301e ΟΣ 字 ▁".split(), "\xa0", "")
@@ -94,7 +94,7 @@ class Encoder:
         pairs += [("a", token) for token in special]
         probes = [joint.join((*pair, *pair)) for pair in pairs for joint in _PROBE_JOINTS]
         expected = list(chain.from_iterable(self._library(probes)))
-        for cuts, shortcut in product(_CUT_CHOICES, shortcuts):
+        for cuts, shortcut in (*product(_CUT_CHOICES, shortcuts), (b"", None)):
             self.cuts, self.shortcut, self._memo, self._memo_bytes = cuts, shortcut, {}, 0
             if self.ids(pa.array(probes))[0].tolist() == expected:
                 return

@@ -72,7 +72,8 @@ def test_a_tokenizer_without_safe_boundaries_gets_whole_texts():
     tokenizer.enable_truncation(4)
     whole = encoding.Encoder(".json", tokenizer.to_str().encode())
     assert whole.cuts == b""
-    assert whole.ids(pa.array([prose(1, 50)]))[0].tolist() == library(FILES[0])("x" + prose(1, 50))
+    for text in ("word", prose(1, 50)):
+        assert whole.ids(pa.array([text]))[0].tolist() == library(FILES[0])(f"x{text}")
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -92,6 +93,10 @@ def test_blocks_round_trip(count, vocabulary):
         assert np.array_equal(decode_block(encode_block(ids, vocabulary)), ids)
 
 
+def test_the_format_has_not_changed_under_existing_files():
+    assert zlib.crc32(encode_block(np.arange(5000) ** 2 % 311, 400)) == 0x8F7D369E
+
+
 def test_each_order_of_context_saves_bits():
     random, size = np.random.default_rng(0), 200_000
 
