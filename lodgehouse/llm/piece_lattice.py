@@ -169,11 +169,11 @@ class BackwardSearch:
 
     def __init__(self, lattice: Lattice):
         order = np.argsort(lattice.target, kind="stable")
-        columns = (lattice.loss[order], lattice.source[order], lattice.piece[order])
-        self._edges = list(zip(*(column.tolist() for column in columns), strict=True))
+        # Memory views hand out plain integers quickly, without holding an object for each.
+        columns = (lattice.loss, lattice.source, lattice.piece)
+        self._loss, self._source, self._piece = (memoryview(column[order]) for column in columns)
         incoming = np.bincount(lattice.target, minlength=len(lattice.forward))
-        self._into = offsets_of(incoming).tolist()
-        self._ends = lattice.ends.tolist()
+        self._into, self._ends = memoryview(offsets_of(incoming)), memoryview(lattice.ends)
 
     def paths(self, words: Sequence[int], most: int) -> Iterator[tuple[int, list[list[int]]]]:
         """Yield the ``most`` best paths in order: how far each is behind, and its ids by word.
@@ -195,9 +195,9 @@ class BackwardSearch:
                 continue
             if node == 0:
                 word, node = word - 1, self._ends[words[word - 1]]
-            for loss, source, piece in self._edges[self._into[node] : self._into[node + 1]]:
-                longer = (word, piece, suffix)
-                heapq.heappush(agenda, (behind + loss, next(age), word, source, longer))
+            for edge in range(self._into[node], self._into[node + 1]):
+                longer = word, self._source[edge], (word, self._piece[edge], suffix)
+                heapq.heappush(agenda, (behind + self._loss[edge], next(age), *longer))
 
 
 def _by_word(suffix: tuple | None) -> list[list[int]]:
