@@ -133,7 +133,7 @@ def fit_language_model(
     for number in range(rounds):
         (tables,) = _split_totals(seating, sharding, "split_tables", "tables")
         sampler = _Sampler(sharding, process, split_singles + tables, number, sweeps)
-        menus = parent_by_shard(seating, "served", parent.words.select("word", "chance"))
+        menus = parent.chances_by_shard(seating)
         supplied = seating.select("shard", "dishes").join(menus, "shard")
         seating = shelf.store(supplied.mapInArrow(sampler, _SEATING))
         parent.reseat(seating, number + 1)
@@ -170,12 +170,6 @@ def planning_sample(texts: DataFrame) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(round(1 / PLANNING_SHARE))) == 0)
 
 
-def parent_by_shard(shards: DataFrame, parcel: str, words: DataFrame) -> DataFrame:
-    """Per ``shard``, a parcel ``parent`` of the rows of ``words`` that its ``parcel`` names."""
-    found = lookup(shards.select("shard", records(parcel, "word")), words, ["word"], "inner")
-    return found.groupBy("shard").agg(gathered(*words.columns).alias("parent"))
-
-
 def summed(table: pa.Table, keys: list[str], *names: str) -> pa.Table:
     """The sums of the named columns for each combination of ``keys``."""
     sums = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
@@ -313,6 +307,12 @@ class _Parent:
         self.process = PitmanYor.from_counts(once, twice, strength)
         self.all_tables, self.mean_unknown = self.n_words, 0.0
 
+    def chances_by_shard(self, seating: DataFrame) -> DataFrame:
+        """Per ``shard``, a parcel ``parent`` with the ``chance`` of each word among its dishes."""
+        served = seating.select("shard", records("served", "word"))
+        found = lookup(served, self.words, ["word"], "inner")
+        return found.groupBy("shard").agg(gathered("word", "chance").alias("parent"))
+
     def reseat(self, seating: DataFrame, round_number: int) -> None:
         """Seat a customer for each table of the contexts, and renew ``chance`` and its mean."""
         process, base = self.process, 1 / (self.n_words + 1)

@@ -8,6 +8,7 @@ adds the chance of that, and a join with the vocabulary adds the parent's part.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,20 @@ from lodgehouse.llm.language_model import (
     LanguageModel,
     Sharding,
     pair_keys,
-    parent_by_shard,
     planning_sample,
     summed,
     token_pairs,
 )
-from lodgehouse.llm.parcels import Shelf, address, as_bytes, as_longs, pack, parcel_type, unpack
+from lodgehouse.llm.parcels import (
+    Shelf,
+    address,
+    as_bytes,
+    as_longs,
+    pack,
+    parcel_type,
+    records,
+    unpack,
+)
 from lodgehouse.llm.seating import PitmanYor
 from lodgehouse.operators.frames import small_frame, union_all
 from lodgehouse.operators.joins import lookup
@@ -38,7 +47,7 @@ _PARTIAL = "doc_id long, word long, n_tokens long, n_known long, log_counts doub
 
 
 def score_documents(
-    documents: DataFrame, model: LanguageModel, passes: int = 4, task_tokens: int = 2 * SHARD_TOKENS
+    documents: DataFrame, model: LanguageModel, passes: int = 3, task_tokens: int = 2 * SHARD_TOKENS
 ) -> DataFrame:
     """Return one row per ``doc_id``, with the ``score``: the log10 probability of its whole text.
 
@@ -126,7 +135,7 @@ def _score_pass(
     parcels = map_texts(texts, send, schema)
     # A range of shards lets the scan skip the row groups of all others.
     shards = model.restaurants.where(F.col("shard").between(visited[0], visited[-1]))
-    parents = parent_by_shard(shards, "menu", model.vocabulary)
+    parents = _parent_parcels(shards, model.vocabulary)
     complete = shards.drop("menu").unionByName(parents, allowMissingColumns=True)
     crowded = [(shard, int(copies[shard])) for shard in np.flatnonzero(copies > 1).tolist()]
     wanted = F.broadcast(small_frame(texts.sparkSession, crowded, "shard long, copies long"))
@@ -136,6 +145,21 @@ def _score_pass(
     return partial.groupBy("doc_id", "word").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _parent_parcels(shards: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary's rows for the words on each shard's menu, as bytes."""
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, *columns = (column.to_numpy().view(np.int64) for column in batch.columns)
+            shard, order, offsets = address(shard)
+            entries = as_bytes(np.column_stack(columns)[order].ravel(), len(columns) * offsets)
+            yield pa.record_batch([shard, entries], ["shard", "parent"])
+
+    found = lookup(shards.select("shard", records("menu", "word")), vocabulary, ["word"], "inner")
+    entries = found.select("shard", "word", "count", "parent")
+    return entries.mapInArrow(wrap, "shard long, parent binary")
+
+
 def _predict(
     shard: pa.Table,
     contexts: np.ndarray,
@@ -145,7 +169,7 @@ def _predict(
     split_totals: tuple[np.ndarray, np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's count and chance. A stranger gets 0, and just the chance of a new table."""
-    dishes, totals, parent = (unpack(shard[name]) for name in ("dishes", "contexts", "parent"))
+    dishes, totals = unpack(shard["dishes"]), unpack(shard["contexts"])
     singles = as_longs(shard["singles"])
     restaurant_of_dish = _places(dishes["context"], totals["context"])
     all_tables = np.bincount(restaurant_of_dish, dishes["mean_tables"], len(totals))
@@ -161,10 +185,11 @@ def _predict(
         np.concatenate([np.ones(len(singles)), dishes[name], [0]])[dish]
         for name in ("count", "mean_tables")
     )
-    word = _places(words, parent["word"])
-    from_parent = np.append(parent["parent"], 1)[word]
+    menu, counts, parent = as_longs(shard["parent"]).reshape(-1, 3).T.copy()
+    word = _places(words, menu)
+    from_parent = np.append(parent.view(np.float64), 1)[word]
     seated = customers, tables, all_customers[restaurant], all_tables[restaurant]
-    return np.append(parent["count"], 0)[word], process.predict(*seated, from_parent)
+    return np.append(counts, 0)[word], process.predict(*seated, from_parent)
 
 
 def _by_document(
