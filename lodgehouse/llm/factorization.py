@@ -26,15 +26,18 @@ class FactorizationMachine:
 
     def probabilities(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of distinct term numbers."""
+        return self.evaluate(terms, offsets)[0]
+
+    def evaluate(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each row its chance, the damping of its pairs, and its sum of each factor."""
         row, sizes = owners(offsets), np.diff(offsets)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(row, values[terms], len(sizes))
 
-        pairs = sum(total(factor) ** 2 for factor in self.factors.T)
-        pairs -= total((self.factors**2).sum(axis=1))
-        linear = self.weights[-1] + total(self.weights)
-        return sigmoid(linear + pairs / (2 * np.sqrt(np.maximum(sizes, 1))))
+        sums, damping = list(map(total, self.factors.T)), 1 / np.sqrt(np.maximum(sizes, 1))
+        pairs = (sum(summed**2 for summed in sums) - total((self.factors**2).sum(axis=1))) / 2
+        return sigmoid(self.weights[-1] + total(self.weights) + damping * pairs), damping, *sums
 
 
 def fit_machine(
@@ -55,28 +58,25 @@ def fit_machine(
     weights[-1] = np.log((labels.sum() + 0.5) / (rows - labels.sum() + 0.5))
     factors = random.normal(0, 0.02, (size, rank)).astype(np.float32)
     penalty, pace = np.append(1 / spread**2, 0), np.append(np.minimum(spread, 1), 1)
-    move_weights, move_factors = _Adam(), _Adam()
+    machine, move_weights, move_factors = FactorizationMachine(weights, factors), _Adam(), _Adam()
 
     for step in range(steps if size else 0):
         batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
         chosen, chosen_offsets = take_rows(terms, offsets, batch)
-        present = np.zeros((len(batch), size), np.float32)
-        present[owners(chosen_offsets), chosen] = 1
-        damping = 1 / np.sqrt(np.maximum(np.diff(chosen_offsets), 1), dtype=np.float32)
-
-        summed = present @ factors
-        pairs = ((summed**2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
-        predicted = sigmoid(weights[-1] + present @ weights[:-1] + damping * pairs)
-        error = ((predicted - labels[batch]) / len(batch)).astype(np.float32)
+        chosen, row = chosen.astype(np.int64), owners(chosen_offsets)
+        predicted, damping, *sums = machine.evaluate(chosen, chosen_offsets)
+
+        error = (predicted - labels[batch]) / len(batch)
         damped = error * damping
-        weight_slope = np.append(error @ present, error.sum())
-        factor_slope = present.T @ (summed * damped[:, None])
-        factor_slope -= factors * (damped @ present)[:, None]
+        weight_slope = np.append(np.bincount(chosen, error[row], size), error.sum())
+        factor_slope = -factors * np.bincount(chosen, damped[row], size)[:, None]
+        for slope, summed in zip(factor_slope.T, sums, strict=True):
+            slope += np.bincount(chosen, (damped * summed)[row], size)
 
         rate = 1 - step / steps
         weights -= 0.1 * rate * pace * move_weights(weight_slope + penalty * weights / rows)
         factors -= 0.02 * rate * move_factors(factor_slope + factor_penalty * factors / rows)
-    return FactorizationMachine(weights, factors)
+    return machine
 
 
 class _Adam:
