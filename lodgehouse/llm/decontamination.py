@@ -2,7 +2,8 @@
 
 1. Every run of a few words in an item is a seed. One scan counts the seeds in the whole corpus, and
    only the rare ones are kept.
-2. A second scan cuts out the passages around rare seeds. No other text is stored or shuffled.
+2. A second scan cuts out the passages around rare seeds, each as wide as its own items need. No
+   other text is stored or shuffled.
 3. Seeds join passages to items, and Smith-Waterman alignment scores each such candidate.
 
 The scans know the seeds through a Bloom filter of bounded size, and the joins then remove its false
@@ -12,6 +13,7 @@ alarms, so a benchmark may be of any size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +38,37 @@ RARE_COUNT, RARE_RATE, RARE_MULTIPLE = 20, 2e-7, 4
 # worth fewer than the second number only if it is the whole item.
 SURE_WORDS, LEAST_WORDS = 13, 8
 
-# The Bloom filter has a 64-bit word per seed, but no more than 2 ** this many (32 MB).
+# The Bloom filter has a slot of 12 bytes per seed, but no more than 2 ** this many (48 MB).
 MAX_FILTER_BITS = 22
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PASSAGE = [*_DOCUMENT, "passage_start"]
 
+# An alignment's window lies within this many item lengths of the seed that led to it.
+_REACH = 3
+
+
+@dataclass(frozen=True)
+class _SeedFilter:
+    """A Bloom filter in which a seed's top bits choose a slot, and its low bits three bits of that.
+
+    ``longest`` holds for each slot the most words of any item with a seed there.
+    """
+
+    bits: np.ndarray
+    longest: np.ndarray
+
+    def slots(self, grams: np.ndarray) -> np.ndarray:
+        """The slot of each n-gram."""
+        return (grams >> 65 - len(self.bits).bit_length()).view(np.int64)
+
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        """The places of the n-grams that pass the filter."""
+        bits = self.bits[self.slots(grams)]
+        places = np.flatnonzero((bits >> (grams & 63) & 1) != 0)
+        bits, grams = bits[places], grams[places]
+        return places[(bits >> (grams >> 6 & 63) & bits >> (grams >> 12 & 63) & 1) != 0]
+
 
 def find_leaks(
     documents: DataFrame,
@@ -62,13 +89,12 @@ def find_leaks(
     repeated rows count once, and null ids are reported as null.
     """
     items = materialize(_item_words(benchmark, seed_words), "items")
-    longest = items.agg(F.max("length")).first()[0] or 0
     seeds = items.select("item", "length", F.posexplode("seeds").alias("item_place", "seed"))
     texts = documents.select(*row_key(), whole_text())
     share = F.least(F.col("length") * min_similarity, F.lit(SURE_WORDS))
     leak_words = F.greatest(share, F.least("length", F.lit(LEAST_WORDS)))
     rare = materialize(_rare_seeds(texts, seeds, seed_words, leak_words), "rare-seeds")
-    passages = materialize(_passages(texts, rare, seed_words, reach=3 * longest), "passages")
+    passages = materialize(_passages(texts, rare, seed_words), "passages")
 
     hits = passages.select(*_PASSAGE, F.inline("hits"))
     # Seeds that put the item's start within one item length of each other share an alignment.
@@ -141,7 +167,7 @@ def _rare_seeds(
     def count(batch: pa.RecordBatch) -> list:
         words = alphanumeric(batch["text"])
         _, grams = ngrams(words.hashes(), words.offsets, seed_words)
-        found, counts = np.unique(grams[_may_hold(bloom.value, grams)], return_counts=True)
+        found, counts = np.unique(grams[bloom.value.may_hold(grams)], return_counts=True)
         pairs = pa.StructArray.from_arrays([found.view(np.int64), counts], ["seed", "count"])
         return [[len(words.starts)], to_lists(pairs, np.array([0, len(found)]))]
 
@@ -175,20 +201,22 @@ def _with_copies(counted: DataFrame, seed_words: int, leak_words: Column) -> Dat
     )
 
 
-def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """The stretches of words within ``reach`` of a seed, each with the ``hits`` that it holds."""
+def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The stretches of words within reach of a seed, each with the ``hits`` that it holds."""
     bloom = _bloom_filter(seeds)
 
     def cut(batch: pa.RecordBatch) -> list:
         words = alphanumeric(batch["text"])
         hashes = words.hashes()
         first, grams = ngrams(hashes, words.offsets, seed_words)
-        found = _may_hold(bloom.value, grams)
+        found = bloom.value.may_hold(grams)
         place, grams = first[found], grams[found]
         text = np.searchsorted(words.offsets, place, "right") - 1
         origin = words.offsets[text]
-        low = np.maximum(place - reach, origin)
-        high = np.minimum(place + reach, words.offsets[text + 1])
+        reach = _REACH * bloom.value.longest[bloom.value.slots(grams)].astype(np.int64)
+        # A wide stretch may enclose those of the seeds before and after it.
+        low = np.minimum.accumulate(np.maximum(place - reach, origin)[::-1])[::-1]
+        high = np.maximum.accumulate(np.minimum(place + reach, words.offsets[text + 1]))
         is_first = np.ones(len(place), bool)
         is_first[1:] = low[1:] >= high[:-1]
         opening = np.flatnonzero(is_first)
@@ -223,20 +251,12 @@ def _aligned(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(work, schema)
 
 
-def _bloom_filter(seeds: DataFrame) -> Broadcast:
-    """A filter in which a seed's top bits choose a word, and its low bits three bits of that."""
-    bits = min(max(seeds.count().bit_length(), 10), MAX_FILTER_BITS)
+def _bloom_filter(seeds: DataFrame) -> Broadcast[_SeedFilter]:
+    width = min(max(seeds.count().bit_length(), 10), MAX_FILTER_BITS)
     three_bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (0, 6, 12))
-    slot = F.shiftrightunsigned("seed", 64 - bits).alias("slot")
-    filled = seeds.groupBy(slot).agg(F.bit_or(F.expr(three_bits)).alias("bits")).toArrow()
-    words = np.zeros(1 << bits, np.int64)
-    words[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-
-
-def _may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The places of the n-grams that pass the filter."""
-    words = bloom[(grams >> 65 - len(bloom).bit_length()).view(np.int64)]
-    places = np.flatnonzero((words >> (grams & 63) & 1) != 0)
-    words, grams = words[places], grams[places]
-    return places[(words >> (grams >> 6 & 63) & words >> (grams >> 12 & 63) & 1) != 0]
+    slots = seeds.groupBy(F.shiftrightunsigned("seed", 64 - width).alias("slot"))
+    filled = slots.agg(F.bit_or(F.expr(three_bits)), F.max("length")).toArrow()
+    slot, bits, longest = (column.to_numpy() for column in filled.columns)
+    bloom = _SeedFilter(np.zeros(1 << width, np.uint64), np.zeros(1 << width, np.int32))
+    bloom.bits[slot], bloom.longest[slot] = bits.view(np.uint64), longest
+    return seeds.sparkSession.sparkContext.broadcast(bloom)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from types import ModuleType
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgehouse.scratch import materialize
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row text_hash score predicted keep label line lines key position stripe kept kept_runs count"
@@ -59,3 +63,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     further = {"lang": nothing, "source": nothing, "n_chars": F.length("text").cast("long")}
     further |= {name: F.lit("clash") for name in CLASHING}
     return spark.createDataFrame(table).repartition(partitions).withColumns(further)
+
+
+def stored_by(module: ModuleType, monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """The intermediate tables that an operator's module stores from now on, by their labels."""
+    tables = {}
+
+    def note(rows: DataFrame, label: str) -> DataFrame:
+        tables[label] = materialize(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(module, "materialize", note)
+    return tables

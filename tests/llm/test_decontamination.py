@@ -6,7 +6,7 @@ from lodgehouse.llm import decontamination
 from lodgehouse.llm.alignment import align
 from lodgehouse.llm.arrays import offsets_of
 from lodgehouse.llm.decontamination import drop_contaminated, find_leaks, leak_report
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, prose, stored_by
 from tests.support import in_order, rows_of
 
 # The benchmark items are made up for the test.
@@ -91,6 +91,22 @@ def test_leaks_cannot_hide_by_being_frequent_nor_behind_a_full_filter(spark, mon
     assert rows_of(leaks, "doc_id", "item_id") == expected
 
 
+def test_a_long_item_does_not_widen_the_passages_of_short_ones(spark, monkeypatch):
+    stored = stored_by(decontamination, monkeypatch)
+
+    def numbered(stem, count):
+        return [f"{stem}{number}" for number in range(count)]
+
+    short, long, filler = numbered("short", 10), numbered("long", 3000), numbered("filler", 5000)
+    texts = [[*filler, *short, *filler], [*short, *filler, *long[:20], *filler, *short]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(short)), (2, " ".join(long))]))
+    expected = [(0, 1, 5000, 5010), (1, 1, 0, 10), (1, 2, 5010, 5030)]
+    assert rows_of(leaks, "doc_id", "item_id", "start", "stop") == expected
+    (passage,) = stored["passages"].where("doc_id = 0").collect()
+    assert len(passage.words) < 7 * len(short)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     kept = drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []))
