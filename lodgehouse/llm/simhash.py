@@ -1,16 +1,19 @@
 """Near-duplicate documents by SimHash fingerprints, searched in BK-trees.
 
 Documents with equal fingerprints are one node, so copies cost nothing. Fingerprints within ``r``
-bits of each other agree on at least one of ``r + 1`` bands of bits, so there is one BK-tree per
-band and value, and no link is missed. Trees are dealt into cells, and a cell that is too full is
-cut into shards of bounded size; every shard's trees are sent to all the shards of its cell.
+bits of each other agree on all but ``r`` bands of bits, so there is one BK-tree per such choice of
+bands and their value, and no link is missed. A larger corpus is cut into more bands, which makes
+the keys longer and keeps the trees small (Manku et al., 2007).
+
+Trees are dealt into cells, and a cell that is too full is cut into shards of bounded size; every
+shard's trees are sent to all the shards of its cell.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,11 @@ from lodgehouse.session import shuffle_partitions
 SHINGLE_SEED = 42
 SHARD_SIZE = 50_000
 
+# Bands are added while the average tree would be larger than this, but never so many that a
+# fingerprint is in over so many trees. Neither limit can change a result.
+TREE_SIZE = 256
+MAX_TREES_PER_NODE = 64
+
 # The node of a fingerprint that only documents without an id have lies in the top quarter of longs.
 _NAMELESS = 3 << 61
 
@@ -100,6 +108,20 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def key_masks(n_nodes: int, radius: int) -> list[int]:
+    """Signed bit masks such that any two fingerprints within ``radius`` agree under one of them."""
+    bands = radius + 1
+    while (
+        n_nodes > TREE_SIZE * 2 ** (64 * (bands - radius) / bands)
+        and math.comb(bands + 1, radius) <= MAX_TREES_PER_NODE
+    ):
+        bands += 1
+    borders = [64 * band // bands for band in range(bands + 1)]
+    bits = [(1 << high) - (1 << low) for low, high in pairwise(borders)]
+    masks = [sum(chosen) for chosen in combinations(bits, bands - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = blank_separated(texts)
     lengths = words.ends - words.starts + 1
@@ -126,12 +148,10 @@ def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def _shard_trees(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """One row per ``cell`` and ``shard``, with a forest of about ``shard_size`` nodes at most."""
-    borders = [64 * band // (radius + 1) for band in range(radius + 2)]
-    band_keys = [
-        F.xxhash64(F.lit(low), F.shiftleft(F.shiftright("fingerprint", low), 64 - (high - low)))
-        for low, high in pairwise(borders)
-    ]
-    half_full = math.ceil(2 * nodes.count() * len(band_keys) / shard_size)
+    n_nodes = nodes.count()
+    masks = map(F.lit, key_masks(n_nodes, radius))
+    band_keys = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    half_full = math.ceil(2 * n_nodes * len(band_keys) / shard_size)
     cells = max(half_full, shuffle_partitions(nodes.sparkSession))
     entries = nodes.withColumn("key", F.explode(F.array(*band_keys)))
     entries = entries.withColumn("cell", F.pmod("key", F.lit(cells)))

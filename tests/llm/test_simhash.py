@@ -8,7 +8,13 @@ from xxhash import xxh64_intdigest
 
 from lodgehouse.llm import bk_trees
 from lodgehouse.llm.links import Groups
-from lodgehouse.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
+from lodgehouse.llm.simhash import (
+    TREE_SIZE,
+    drop_near_duplicates,
+    fingerprints,
+    key_masks,
+    near_duplicate_groups,
+)
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import in_order, rows_of, smallest_connected
 
@@ -61,8 +67,24 @@ def test_union_find_agrees_with_flooding():
     assert groups.smallest(np.arange(500)).tolist() == [roots.get(n, n) for n in range(500)]
 
 
-@pytest.mark.parametrize(("shard_size", "broadcast"), [(50_000, "10m"), (6, "-1")])
-def test_groups_are_those_of_all_pairs(spark, settings, shard_size, broadcast):
+@pytest.mark.parametrize("n_nodes", [0, 10**6, 10**9, 10**11])
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_keys_miss_no_link_and_keep_the_trees_small_at_any_size(n_nodes, radius):
+    masks = key_masks(n_nodes, radius)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], radius))
+    assert all(any(difference & mask == 0 for mask in masks) for difference in differences)
+    assert all(n_nodes / 2 ** (mask % 2**64).bit_count() <= TREE_SIZE for mask in masks)
+    assert len(masks) <= 20
+
+
+@pytest.mark.parametrize(
+    ("shard_size", "broadcast", "planned_for"),
+    [(50_000, "10m", 200), (6, "-1", 200), (50_000, "-1", 10**11)],
+)
+def test_groups_are_those_of_all_pairs(
+    spark, settings, monkeypatch, shard_size, broadcast, planned_for
+):
+    monkeypatch.setattr("lodgehouse.llm.simhash.key_masks", lambda _, r: key_masks(planned_for, r))
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     prints = {key: simhash(text) for key, text in drifting_copies()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
