@@ -5,8 +5,11 @@ A unit vector ``u`` is stored as ``scale * codes + residual``, with int8 codes a
 ``e1 + e2 + e1 * e2`` of their cosine. That settles nearly every pair, and only those that may lie
 on either side of the threshold are computed again in double precision.
 
-No pair escapes, so the arithmetic grows with the square of the number of distinct vectors. Memory
-and output do not: a task holds two blocks, and returns at most one row per vector.
+Distinct vectors are dealt into blocks, and each block is coded once. Every two blocks meet as codes
+alone, and name their vectors that may have a link there. Only those then travel in full precision.
+
+No pair escapes, so the screening grows with the square of the number of distinct vectors. Memory
+does not: a task holds two blocks, and returns at most one row per vector.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lodgehouse.llm.arrays import from_lists
 from lodgehouse.llm.links import Groups, with_component
+from lodgehouse.llm.parcels import Shelf
 from lodgehouse.operators.joins import lookup
 from lodgehouse.scratch import materialize
 
@@ -34,16 +39,40 @@ TILE_VECTORS = 512
 _ROUNDING = 1e-5
 _PAIRS_AT_ONCE = 4096
 
+# With more meetings than this, a task takes several in turn.
+_MAX_TASKS = 50_000
+
+_MEETING = ["low", "high", "dimensions"]
+
 
 @dataclass(frozen=True)
-class Quantised:
-    """Vectors of one length beside their int8 form."""
+class Coded:
+    """The int8 form of vectors of one length."""
 
-    exact: np.ndarray
     codes: np.ndarray
     scale: np.ndarray
     error: np.ndarray
 
+    def tiles(self, start: int, stop: int, size: int) -> Iterator[tuple[int, Self]]:
+        """The vectors from ``start`` up to ``stop`` in runs of ``size``, each with its place."""
+        for place in range(start, stop, size):
+            run = slice(place, min(place + size, stop))
+            yield place, type(self)(*(getattr(self, part.name)[run] for part in fields(self)))
+
+    def tile_pairs(self, border: int, size: int) -> Iterator[tuple[int, Self, int, Self]]:
+        """Each tile before ``border`` with each after it. With a border of 0, every two tiles."""
+        count = len(self.codes)
+        for top, left in self.tiles(0, border or count, size):
+            for side, right in self.tiles(border or top, count, size):
+                yield top, left, side, right
+
+
+@dataclass(frozen=True)
+class Quantised(Coded):
+    """Vectors of one length beside their int8 form."""
+
+    exact: np.ndarray
+
     @classmethod
     def of(cls, vectors: np.ndarray) -> Quantised:
         """Quantise finite, non-zero vectors."""
@@ -54,13 +83,7 @@ class Quantised:
         scale = np.abs(unit).max(axis=1) / 127
         codes = np.rint(unit / scale[:, None]).astype(np.int8)
         unit -= codes * scale[:, None]
-        return cls(exact, codes, scale, np.linalg.norm(unit, axis=1) + _ROUNDING)
-
-    def tiles(self, size: int) -> Iterator[tuple[int, Quantised]]:
-        """Runs of ``size`` vectors, each with the place where it starts."""
-        for start in range(0, len(self.codes), size):
-            parts = (getattr(self, part.name)[start : start + size] for part in fields(self))
-            yield start, Quantised(*parts)
+        return cls(codes, scale, np.linalg.norm(unit, axis=1) + _ROUNDING, exact)
 
 
 def near_duplicate_vectors(
@@ -108,11 +131,7 @@ def tile_links(
     left: Quantised, right: Quantised, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``left`` and ``right`` of all pairs with a cosine of ``threshold`` or more."""
-    # BLAS has no int8 routine, but adds these integers exactly while they stay below 2 ** 24.
-    kind = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
-    products = left.codes.astype(kind) @ right.codes.astype(kind).T
-    products *= right.scale.astype(kind)
-    least = ((threshold - _slack(left.error, right.error.max())) / left.scale).astype(kind)
+    products, least = _tile_products(left, right, threshold)
     hopeful = np.flatnonzero(products.max(axis=1) >= least)
     row, other = np.nonzero(products[hopeful] >= least[hopeful, None])
     one = hopeful[row]
@@ -128,6 +147,16 @@ def tile_links(
     return one[linked], other[linked]
 
 
+def _tile_products(left: Coded, right: Coded, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The coded products in units of each left scale, and per row the least that may be a link."""
+    # BLAS has no int8 routine, but adds these integers exactly while they stay below 2 ** 24.
+    kind = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
+    products = left.codes.astype(kind) @ right.codes.astype(kind).T
+    products *= right.scale.astype(kind)
+    least = (threshold - _slack(left.error, right.error.max())) / left.scale
+    return products, least.astype(kind)
+
+
 def _slack(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one + other + one * other
 
@@ -136,50 +165,98 @@ def _compare_blocks(
     vectors: DataFrame, threshold: float, block_values: int, tile_vectors: int
 ) -> DataFrame:
     """For each pair of blocks and linked vector: its ``links`` there, and an ``other`` node."""
-    spark = vectors.sparkSession
     values = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0
-    enough_tasks = math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1
+    enough_tasks = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism) + 1
     blocks = max(math.ceil(values / block_values), enough_tasks)
-    dealt = vectors.select(
-        "*",
-        F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
-    ).selectExpr(
+    tasks = min(blocks * (blocks + 1), _MAX_TASKS)
+    # Vectors that share a mark are fetched together, which costs a little and changes nothing.
+    dealt = vectors.selectExpr(
         "*",
-        "least(block, partner) AS low",
-        "greatest(block, partner) AS high",
-        "size(embedding) AS dimensions",
+        "xxhash64(vector) AS mark",
+        f"pmod(xxhash64(vector), {blocks}) AS block",
+        "bigint(size(embedding)) AS dimensions",
     )
 
+    def screen(rows: pa.Table) -> pa.Table:
+        return _screen_blocks(rows, threshold, tile_vectors)
+
     def compare(rows: pa.Table) -> pa.Table:
         return _link_blocks(rows, threshold, tile_vectors)
 
+    meetings = _meetings(dealt, blocks).repartition(tasks, "low", "high").groupBy(*_MEETING)
+    suspects = meetings.applyInArrow(screen, "low long, high long, dimensions long, mark long")
+    fetched = lookup(materialize(suspects, "suspects"), dealt, ["mark", "dimensions"], "inner")
     schema = vectors.selectExpr("vector", "node", "node AS other", "node AS links").schema
-    spread = dealt.repartition(blocks * (blocks + 1), "low", "high")
-    return spread.groupBy("low", "high", "dimensions").applyInArrow(compare, schema)
+    return fetched.repartition(tasks, *_MEETING).groupBy(*_MEETING).applyInArrow(compare, schema)
+
+
+def _record(dimensions: int) -> np.dtype:
+    """How a coded vector is laid out in the bytes of its block."""
+    layout = [("mark", "<i8"), ("scale", "<f4"), ("error", "<f4"), ("codes", "i1", (dimensions,))]
+    return np.dtype(layout)
+
+
+def _meetings(dealt: DataFrame, blocks: int) -> DataFrame:
+    """Each block's ``records`` as one row, once for every pair ``low``, ``high`` that it is in."""
+
+    def code(place: tuple, rows: pa.Table) -> pa.Table:
+        block, dimensions = (part.as_py() for part in place)
+        coded, records = Quantised.of(_matrix(rows)), np.empty(len(rows), _record(dimensions))
+        records["mark"] = rows["mark"].to_numpy()
+        for part in fields(Coded):
+            records[part.name] = getattr(coded, part.name)
+        row = {"block": block, "dimensions": dimensions, "records": records.tobytes()}
+        return pa.Table.from_pylist([row])
+
+    grouped = dealt.drop("vector", "node", "copies").groupBy("block", "dimensions")
+    coded = grouped.applyInArrow(code, "block long, dimensions long, records binary")
+    partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    paired = Shelf("coded-blocks").store(coded).withColumn("partner", partners)
+    return paired.withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    )
+
+
+def _screen_blocks(rows: pa.Table, threshold: float, tile_vectors: int) -> pa.Table:
+    """The ``mark`` of each vector that may have a link in two coded blocks, or within one."""
+    layout = _record(rows["dimensions"][0].as_py())
+    sides = [np.frombuffer(block.as_buffer(), layout) for block in rows["records"]]
+    records = np.concatenate(sides)
+    coded = Coded(*(np.ascontiguousarray(records[part.name]) for part in fields(Coded)))
+    border = 0 if rows["low"][0] == rows["high"][0] else len(sides[0])
+
+    suspect = np.zeros(len(records), bool)
+    for top, left, side, right in coded.tile_pairs(border, tile_vectors):
+        products, least = _tile_products(left, right, threshold)
+        if top == side:
+            np.fill_diagonal(products, -np.inf)
+        hopeful = np.flatnonzero(products.max(axis=1) >= least)
+        partners = np.flatnonzero((products[hopeful] >= least[hopeful, None]).any(axis=0))
+        suspect[top + hopeful] = suspect[side + partners] = True
+    marks = np.unique(records["mark"][suspect])
+    meeting = {name: pa.repeat(rows[name][0], len(marks)) for name in _MEETING}
+    return pa.table(meeting | {"mark": marks})
 
 
 def _link_blocks(rows: pa.Table, threshold: float, tile_vectors: int) -> pa.Table:
-    """Compare two blocks with each other, or one with itself."""
-    within = rows["low"][0] == rows["high"][0]
+    """Settle the links among the suspects of two blocks, or of one."""
     rows = rows.sort_by("block")
-    matrix = from_lists(rows["embedding"])[0].reshape(len(rows), -1)
+    within = rows["low"][0] == rows["high"][0]
     border = 0 if within else pc.sum(pc.equal(rows["block"], rows["low"])).as_py()
-    right = Quantised.of(matrix[border:])
-    left = right if within else Quantised.of(matrix[:border])
 
     copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
     groups = Groups(len(rows))
-    for top, left_tile in left.tiles(tile_vectors):
-        for side, right_tile in right.tiles(tile_vectors):
-            if within and side < top:
-                continue
-            one, other = tile_links(left_tile, right_tile, threshold)
-            one, other = one + top, other + side + border
-            one, other = one[one < other], other[one < other]
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            groups.link(one, other)
+    for top, left, side, right in Quantised.of(_matrix(rows)).tile_pairs(border, tile_vectors):
+        one, other = tile_links(left, right, threshold)
+        one, other = one + top, other + side
+        one, other = one[one < other], other[one < other]
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        groups.link(one, other)
     smallest = groups.smallest(rows["node"].to_numpy())
     found = {"vector": rows["vector"], "node": rows["node"], "other": smallest, "links": links}
     return pa.table(found).filter(links > 0)
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return from_lists(rows["embedding"])[0].reshape(len(rows), -1)

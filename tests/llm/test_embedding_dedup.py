@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lodgehouse.llm import embedding_dedup
 from lodgehouse.llm.embedding_dedup import Quantised, near_duplicate_vectors, tile_links
+from tests.llm.support import stored_by
 from tests.support import in_order, rows_of, smallest_connected
 
 
@@ -49,6 +51,18 @@ def test_links_and_groups_are_those_of_all_pairs(spark):
     assert rows_of(found) == [(k, linked[k].sum() - 1, roots[k], roots[k] == k) for k in range(400)]
 
 
+def test_only_vectors_that_may_link_travel_in_full_precision(spark, monkeypatch):
+    stored = stored_by(embedding_dedup, monkeypatch)
+    vectors = np.random.default_rng(0).normal(size=(600, 48))
+    vectors[590:] = vectors[:10] + vectors[590:] / 10
+    rows = [*enumerate(vectors.tolist()), (600, [2.0]), (601, [5.0]), (602, [-1.0])]
+    found = near_duplicate_vectors(table(spark, rows), block_values=5000, tile_vectors=32)
+    linked = [*((k, k) for k in range(10)), *((590 + k, k) for k in range(10))]
+    linked += [(600, 600), (601, 600)]
+    assert rows_of(found.where("n_links > 0"), "vec_id", "component_id") == linked
+    assert stored["suspects"].count() == len(linked)
+
+
 def test_odd_vectors_and_the_threshold_itself(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
