@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lodgehouse.llm.arrays import even_runs, take_rows
+from lodgehouse.llm.arrays import even_runs, owners, take_rows
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -36,6 +36,25 @@ def align(
     return result
 
 
+def score_bounds(
+    items: np.ndarray, item_offsets: np.ndarray, passages: np.ndarray, passage_offsets: np.ndarray
+) -> np.ndarray:
+    """For each pair a score that ``align`` cannot exceed, found without filling a matrix.
+
+    It is that of the passage's best stretch if each word that the item has anywhere were a match.
+    """
+    pair = owners(passage_offsets)
+    known = np.sort(owners(item_offsets) << 32 | items.astype(np.uint32))
+    words = pair << 32 | passages.astype(np.uint32)
+    in_item = np.append(known, -1)[np.searchsorted(known, words)] == words
+    gains = np.where(in_item, MATCH, max(MISMATCH, GAP))
+    # Each pair's running total starts below all earlier ones, so no stretch spans two pairs.
+    totals = np.cumsum(gains) - pair * (MATCH * len(gains))
+    bounds = np.zeros(len(passage_offsets) - 1, np.int64)
+    np.maximum.at(bounds, pair, totals - np.minimum.accumulate(totals - gains))
+    return bounds
+
+
 def _padded(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ragged rows as a matrix, and which of its cells are real."""
     lengths = np.diff(offsets)

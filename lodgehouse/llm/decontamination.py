@@ -1,10 +1,11 @@
 """Finding benchmark items in training documents, even where they were edited.
 
-1. Every run of a few words in an item is a seed. One scan counts the seeds in the whole corpus, and
-   only the rare ones are kept.
-2. A second scan cuts out the passages around rare seeds, each as wide as its own items need. No
-   other text is stored or shuffled.
-3. Seeds join passages to items, and Smith-Waterman alignment scores each such candidate.
+1. Every run of a few words in an item is a seed. One scan finds the seeds that the corpus has, and
+   all of those are kept, however frequent: a leak that recurs makes its own seeds common.
+2. A second scan cuts out the passages around them, each as wide as its own items need. No other
+   text is stored or shuffled.
+3. Seeds join passages to items, and Smith-Waterman alignment scores each such candidate, unless an
+   upper bound on its score already proves that it is no leak.
 
 The scans know the seeds through a Bloom filter of bounded size, and the joins then remove its false
 alarms, so a benchmark may be of any size.
@@ -18,10 +19,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.llm.alignment import MATCH, align
+from lodgehouse.llm.alignment import MATCH, align, score_bounds
 from lodgehouse.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from lodgehouse.llm.corpus import map_texts, row_key, whole_text, without_rows
 from lodgehouse.llm.words import alphanumeric, ngrams
@@ -30,10 +31,6 @@ from lodgehouse.scratch import materialize
 
 SEED_WORDS = 3
 
-# A seed is rare if the corpus has it at most so many times, or at this rate per word, or at most so
-# many times as often as the stretch of the item around it may have been copied.
-RARE_COUNT, RARE_RATE, RARE_MULTIPLE = 20, 2e-7, 4
-
 # An alignment worth this many matching words is a leak whatever the length of the item, and one
 # worth fewer than the second number only if it is the whole item.
 SURE_WORDS, LEAST_WORDS = 13, 8
@@ -83,23 +80,24 @@ def find_leaks(
     perfect one. A leak has ``min_similarity`` or more; see also ``SURE_WORDS``. The document's
     words from ``start`` up to ``stop`` are the best copy, the first one among equals.
 
-    A verbatim stretch that is long enough is always found, however frequent it is. An edited copy
-    must keep one rare run of ``seed_words`` words intact. Null, empty and shorter items are never
-    found. A document is its ``doc_id`` and ``text_hash``, and an item its ``item_id`` and text:
-    repeated rows count once, and null ids are reported as null.
+    A copy must keep one run of ``seed_words`` words intact, so a verbatim stretch that is long
+    enough is always found. What is found in a document does not depend on the other documents.
+    Null, empty and shorter items are never found. A document is its ``doc_id`` and ``text_hash``,
+    and an item its ``item_id`` and text: repeated rows count once, and null ids are reported as
+    null.
     """
     items = materialize(_item_words(benchmark, seed_words), "items")
     seeds = items.select("item", "length", F.posexplode("seeds").alias("item_place", "seed"))
     texts = documents.select(*row_key(), whole_text())
     share = F.least(F.col("length") * min_similarity, F.lit(SURE_WORDS))
     leak_words = F.greatest(share, F.least("length", F.lit(LEAST_WORDS)))
-    rare = materialize(_rare_seeds(texts, seeds, seed_words, leak_words), "rare-seeds")
-    passages = materialize(_passages(texts, rare, seed_words), "passages")
+    present = materialize(_present_seeds(texts, seeds, seed_words), "present-seeds")
+    passages = materialize(_passages(texts, present, seed_words), "passages")
 
     hits = passages.select(*_PASSAGE, F.inline("hits"))
     # Seeds that put the item's start within one item length of each other share an alignment.
     band = F.floor((F.col("place") - F.col("item_place")) / F.col("length")).alias("band")
-    candidates = lookup(hits, rare, ["seed"], "inner").select(*_PASSAGE, "item", "length", band)
+    candidates = lookup(hits, present, ["seed"], "inner").select(*_PASSAGE, "item", "length", band)
     paired = lookup(candidates.distinct(), passages, _PASSAGE, "inner", null_safe=["doc_id"])
     # The window leaves room for an item length of added words on either side.
     windows = paired.selectExpr(
@@ -109,12 +107,12 @@ def find_leaks(
         "(band + 3) * length - window_start AS window_size",
         "slice(words, window_start - passage_start + 1, window_size) AS window",
     )
-    aligned = _aligned(lookup(windows, items.drop("seeds"), ["item"], "inner"))
+    sought = items.drop("seeds").withColumn("leak_score", MATCH * leak_words)
+    aligned = _aligned(lookup(windows, sought, ["item"], "inner")).where("score >= leak_score")
 
     best = F.min(F.struct(-F.col("score"), "start", "stop", "score")).alias("best")
-    scored = aligned.groupBy(*_DOCUMENT, "item", "item_id", "length").agg(best)
+    leaks = aligned.groupBy(*_DOCUMENT, "item", "item_id", "length").agg(best)
     similarity = (F.col("best.score") / (MATCH * F.col("length"))).alias("similarity")
-    leaks = scored.where(F.col("best.score") >= MATCH * leak_words)
     return leaks.select(*_DOCUMENT, "item_id", "best.score", similarity, "best.start", "best.stop")
 
 
@@ -159,46 +157,17 @@ def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return map_texts(items.withColumn("item", F.xxhash64("item_id", "text")), work, schema)
 
 
-def _rare_seeds(
-    texts: DataFrame, seeds: DataFrame, seed_words: int, leak_words: Column
-) -> DataFrame:
+def _present_seeds(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The rows of ``seeds`` that some text has. The others would only cause false alarms."""
     bloom = _bloom_filter(seeds)
 
-    def count(batch: pa.RecordBatch) -> list:
+    def find(batch: pa.RecordBatch) -> list:
         words = alphanumeric(batch["text"])
         _, grams = ngrams(words.hashes(), words.offsets, seed_words)
-        found, counts = np.unique(grams[bloom.value.may_hold(grams)], return_counts=True)
-        pairs = pa.StructArray.from_arrays([found.view(np.int64), counts], ["seed", "count"])
-        return [[len(words.starts)], to_lists(pairs, np.array([0, len(found)]))]
-
-    schema = "words long, found array<struct<seed long, count long>>"
-    partial = materialize(map_texts(texts.select("text"), count, schema), "seed-counts")
-    corpus_words = partial.agg(F.sum("words")).first()[0] or 0
-    counts = partial.select(F.inline("found")).groupBy("seed").agg(F.sum("count").alias("count"))
-    counted = lookup(seeds, counts, ["seed"]).fillna(0, "count")
-    copied = _with_copies(counted, seed_words, leak_words)
-    seldom = F.lit(max(RARE_COUNT, RARE_RATE * corpus_words))
-    is_rare = F.col("count").between(1, F.greatest(seldom, RARE_MULTIPLE * F.col("copies")))
-    return copied.where(is_rare).select(seeds.columns)
-
-
-def _with_copies(counted: DataFrame, seed_words: int, leak_words: Column) -> DataFrame:
-    """Add how many ``copies`` the corpus may hold of a stretch of ``leak_words`` around each seed.
-
-    That is a count which the seeds over two thirds of the stretch's words all reach. So a leak
-    cannot hide by being frequent, while a short stock phrase within an item remains common.
-    """
-    in_order = Window.partitionBy("item").orderBy("item_place")
-    width = F.greatest(F.ceil(leak_words) - seed_words + 1, F.lit(1))
-    level = F.max("count").over(in_order.rowsBetween(1 - seed_words, 0))
-    ahead = F.slice(F.collect_list("level").over(in_order.rowsBetween(0, SURE_WORDS)), 1, width)
-    reached = F.when(F.size(ahead) == width, F.get(F.sort_array(ahead), (width / 3).cast("int")))
-    behind = F.reverse(F.collect_list("reached").over(in_order.rowsBetween(-SURE_WORDS, 0)))
-    return (
-        counted.withColumn("level", level)
-        .withColumn("reached", reached.otherwise(0))
-        .withColumn("copies", F.array_max(F.slice(behind, 1, width)))
-    )
+        return [np.unique(grams[bloom.value.may_hold(grams)]).view(np.int64)]
+
+    found = map_texts(texts.select("text"), find, "seed long").distinct()
+    return lookup(seeds, found, ["seed"], "semi")
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
@@ -238,11 +207,16 @@ def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    kept = [*_DOCUMENT, "item", "item_id", "length"]
+    """Align the pairs of an item and a window that may reach their ``leak_score``."""
+    kept = [*_DOCUMENT, "item", "item_id", "length", "leak_score"]
+
+    def sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        return *from_lists(batch["item_words"]), *from_lists(batch["window"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score, *span = align(*from_lists(batch["item_words"]), *from_lists(batch["window"]))
+        for whole in batches:
+            batch = whole.filter(score_bounds(*sequences(whole)) >= whole["leak_score"].to_numpy())
+            score, *span = align(*sequences(batch))
             start, stop = span + batch["window_start"].to_numpy()
             columns = [*batch.select(kept).columns, score, start, stop]
             yield pa.record_batch(columns, [*kept, "score", "start", "stop"])

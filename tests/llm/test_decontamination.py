@@ -1,9 +1,10 @@
 """Alignment against the textbook recurrence, and leaks that the test plants."""
 
 import numpy as np
+import pytest
 
 from lodgehouse.llm import decontamination
-from lodgehouse.llm.alignment import align
+from lodgehouse.llm.alignment import align, score_bounds
 from lodgehouse.llm.arrays import offsets_of
 from lodgehouse.llm.decontamination import drop_contaminated, find_leaks, leak_report
 from tests.llm.support import ODD_ROWS, documents, prose, stored_by
@@ -47,6 +48,17 @@ def test_scores_and_spans_are_those_of_the_recurrence():
         assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:stop])
 
 
+def test_bounds_are_never_below_the_score_and_tell_a_stock_phrase_from_a_copy():
+    random = np.random.default_rng(1)
+    items = [random.integers(-9, 9, size=random.integers(15)) for _ in range(300)]
+    passages = [random.integers(-9, 9, size=random.integers(40)) for _ in range(300)]
+    items += [np.arange(30)] * 2
+    passages += [np.arange(-20, 50), np.arange(27, 90)]
+    bounds = score_bounds(*ragged(items), *ragged(passages))
+    assert all(bounds >= list(map(smith_waterman, items, passages)))
+    assert list(bounds[-2:]) == [60, 6]
+
+
 def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     words = ITEMS[1][1].split()
     planted = {
@@ -91,6 +103,27 @@ def test_leaks_cannot_hide_by_being_frequent_nor_behind_a_full_filter(spark, mon
     assert rows_of(leaks, "doc_id", "item_id") == expected
 
 
+@pytest.mark.parametrize("copies", [1, 21, 1000])
+def test_a_heavily_edited_copy_is_found_however_often_it_recurs(spark, copies):
+    # The edits are made up for the test: the 4th and 7th of every 7 words, and the last, 9 of 30.
+    words = prose(700, 30).split()
+    edited = ["changed" if at % 7 in (3, 6) or at == 29 else word for at, word in enumerate(words)]
+    rows = [(key, inside(2000 + key, " ".join(edited))) for key in range(copies)]
+    rows += [(-key, inside(key, " ".join(words[:3]))) for key in range(1, 6)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [*ITEMS, (5, " ".join(words))]))
+    expected = [(key, 5, smith_waterman(words, edited), 200) for key in range(copies)]
+    assert rows_of(leaks, "doc_id", "item_id", "score", "start") == expected
+
+
+def test_a_copy_is_found_whose_only_intact_run_is_a_stock_phrase(spark):
+    # The edits are made up for the test: every third word after the template.
+    words = ITEMS[2][1].split()
+    edited = ["changed" if at > 4 and at % 3 == 2 else word for at, word in enumerate(words)]
+    rows = [(key, inside(key, TEMPLATE if key else " ".join(edited))) for key in range(100)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, ITEMS))
+    assert rows_of(leaks, "doc_id", "item_id", "score") == [(0, 2, smith_waterman(words, edited))]
+
+
 def test_a_long_item_does_not_widen_the_passages_of_short_ones(spark, monkeypatch):
     stored = stored_by(decontamination, monkeypatch)
 
