@@ -3,6 +3,9 @@
 A text is the set of its hashed words and word stems, so an insult counts the same in a long text as
 in a short one. Besides a weight per term, the machine learns pairs: a word may be harmless alone
 and toxic next to the mention of a group.
+
+Every term takes part. The most telling and the most common ones have a slot of the machine each,
+and all others are hashed into a fixed number of shared slots, so the model's size is bounded.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgehouse.llm.arrays import from_lists, to_lists
+from lodgehouse.llm.arrays import from_lists, scramble, to_lists
 from lodgehouse.llm.corpus import balanced, doc_id, label_sample, map_texts, whole_text
 from lodgehouse.llm.factorization import FactorizationMachine, fit_machine
 from lodgehouse.llm.words import HashIndex, alphanumeric, ngrams
@@ -41,7 +44,10 @@ _SPARE = np.uint64(0xFFFF)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that the ``machine`` knows, which it numbers in that order."""
+    """The sorted hashes of the ``terms`` that own the ``machine``'s first slots, in that order.
+
+    All other terms share its remaining slots.
+    """
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -51,10 +57,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known_terms = _numbering(self.terms)
+            slots_of = _numbering(self.terms, len(self.machine.factors) - len(self.terms))
             for texts in batches:
                 for part in balanced(texts):
-                    yield pa.array(self.machine.probabilities(*known_terms(texts[part])))
+                    yield pa.array(self.machine.probabilities(*slots_of(texts[part])))
 
         return toxicity(whole_text())
 
@@ -66,24 +72,28 @@ def fit_toxicity(
     telling_terms: int = 2048,
     common_terms: int = 512,
     rank: int = 8,
+    shared_slots: int = 8192,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` documents that have a ``toxic`` label of 0 or 1.
 
-    Of a group of copies one text is used, or its every word would look telling. The machine gets
-    the ``telling_terms`` that lean most clearly towards toxic texts, and the ``common_terms`` that
-    occur most often, which may matter only in pairs. Other labels are ignored, conflicting ones
-    count as toxic, and without any the model scores every text 0.01.
+    Of a group of copies one text is used, or its every word would look telling. A slot of their
+    own goes to the ``telling_terms`` that lean most clearly towards toxic texts, and to the
+    ``common_terms`` that occur most often. Every other term is hashed into one of ``shared_slots``.
+    Other labels are ignored, conflicting ones count as toxic, and without any the model scores
+    every text 0.01.
     """
-    if telling_terms + common_terms > np.iinfo(np.int16).max:
-        raise ValueError("a model can have 32,767 terms at most")
+    if shared_slots < 1:
+        raise ValueError("a model needs at least one shared slot")
+    if telling_terms + common_terms + shared_slots > np.iinfo(np.int16).max:
+        raise ValueError("a model can have 32,767 slots at most")
     sample = F.broadcast(label_sample(labels, "toxic", max_rows))
     texts = documents.select(doc_id(), whole_text())
     labelled = materialize(texts.join(sample, "doc_id"), "labelled")
     training = labelled.join(F.broadcast(_one_of_each_copy_group(labelled)), "doc_id", "semi")
     rows, toxic = training.agg(F.count("*"), F.sum("label")).first()
     if not rows:
-        bias = np.log([_UNINFORMED / (1 - _UNINFORMED)])
-        machine = FactorizationMachine(bias, np.zeros((0, rank)))
+        weights = np.array([0, np.log(_UNINFORMED / (1 - _UNINFORMED))])
+        machine = FactorizationMachine(weights, np.zeros((1, rank)))
         return ToxicityModel(np.zeros(0, np.uint64), machine)
 
     counts = materialize(_term_evidence(training, (toxic + 0.5) / (rows + 1)), "terms")
@@ -92,12 +102,13 @@ def fit_toxicity(
     chosen = telling.unionByName(common).toArrow()
     terms, first = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
     # The less a term's lean stands out from chance, the closer to 0 its weight is held.
-    spread = np.clip(chosen["evidence"].to_numpy()[first] / 8, 0.3, 2) ** 3
-    known_terms = _numbering(terms)
+    evidence = np.append(chosen["evidence"].to_numpy()[first], np.zeros(shared_slots))
+    spread = np.clip(evidence / 8, 0.3, 2) ** 3
+    slots_of = _numbering(terms, shared_slots)
 
     def encode(batch: pa.RecordBatch) -> list:
-        known, offsets = known_terms(batch["text"])
-        return [batch["doc_id"], batch["label"], to_lists(known.astype(np.int16), offsets)]
+        slots, offsets = slots_of(batch["text"])
+        return [batch["doc_id"], batch["label"], to_lists(slots.astype(np.int16), offsets)]
 
     encoded = map_texts(training, encode, "doc_id long, label int, terms array<short>")
     table = encoded.orderBy("doc_id", "terms").limit(max_rows).toArrow()
@@ -123,31 +134,34 @@ def drop_toxic(
     return documents.where(model.score() < threshold)
 
 
-def _terms(texts: pa.Array, among: HashIndex | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct term of each text, with that text's number; if given, only those ``among``."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct term of each text, with that text's number."""
     words, keys = alphanumeric(texts), []
     text_of_word = words.text_of_word.view(np.uint64)
     for places, hashes in ((slice(None), words.hashes()), *words.stems(STEM_BYTES)):
-        hashes &= ~_SPARE
-        wanted = among.find(hashes)[0] if among else slice(None)
-        keys.append(hashes[wanted] | text_of_word[places][wanted])
+        keys.append(hashes & ~_SPARE | text_of_word[places])
     keys, times = np.unique(np.concatenate(keys), return_counts=True)
     terms, text = keys & ~_SPARE, (keys & _SPARE).view(np.int64)
     stressed = (times > 1) & (times >= STRESS_SHARE * np.diff(words.offsets)[text])
     return np.concatenate([terms, terms[stressed] | 1]), np.concatenate([text, text[stressed]])
 
 
-def _numbering(terms: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to ragged rows of the places of their terms in ``terms``."""
-    index, unstressed = HashIndex(terms), HashIndex(np.unique(terms & ~_SPARE))
+def _numbering(
+    terms: np.ndarray, shared_slots: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to ragged rows of the distinct slots of all their terms."""
+    index = HashIndex(terms)
 
-    def known_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found, text = _terms(texts, unstressed)
+    def slots_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found, text = _terms(texts)
+        slots = len(terms) + (scramble(found) % shared_slots).view(np.int64)
         places, numbers = index.find(found)
-        pairs = np.sort(text[places] << 32 | numbers)
+        slots[places] = numbers
+        pairs = np.sort(text << 32 | slots)
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
         return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
-    return known_terms
+    return slots_of
 
 
 def _one_of_each_copy_group(labelled: DataFrame) -> DataFrame:

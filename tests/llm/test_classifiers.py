@@ -46,6 +46,20 @@ def test_pairs_are_learnt_that_no_additive_model_can_tell(spark):
     assert accuracy(rank=0) < 0.8
 
 
+def test_pairs_are_learnt_of_words_that_are_neither_telling_nor_common(spark):
+    # These made-up words lean neither way, and 600 filler words are each more frequent.
+    cases = [("filthy", "zorgans", 1), ("filthy", "boots", 0)]
+    cases += [("hunt", "zorgans", 0), ("hunt", "boots", 1)]
+    draw, filler = random.Random(0), [f"w{number}" for number in range(600)]
+    texts = [(f"{a} {prose(key, 4)} {b}", toxic) for key, (a, b, toxic) in enumerate(cases * 200)]
+    texts += [(" ".join(draw.sample(filler, 100) + ["oaf"] * bad), bad) for bad in [0, 1] * 1500]
+    docs = documents(spark, [(key, text) for key, (text, _) in enumerate(texts)])
+    known = labels(spark, "toxic", [(key, toxic) for key, (_, toxic) in enumerate(texts)][200:])
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known))
+    held_out = rows_of(scored, "doc_id", "predicted")[:200]
+    assert np.mean([said == texts[key][1] for key, said in held_out]) > 0.95
+
+
 def test_insults_count_anywhere_in_a_text_and_copies_teach_nothing(spark):
     draw, insults = random.Random(0), ["blockhead", "nitwit", "dunce", "oaf"]
 
