@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgehouse.operators.joins import lookup
+from lodgehouse.operators.joins import lookup, sift
+from lodgehouse.operators.repeats import is_worth_sifting, sift_repeats
+from lodgehouse.scratch import materialize
 
 # The column that incremental loads follow. Unlike creation time it also moves for late records.
 CURSOR = "ingested_at"
@@ -60,6 +62,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return ranked.where("_place = 1").drop("_place")
 
 
+def latest_of_stored(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for rows that read the same every time, and whose keys are read at once.
+
+    In a large frame, nearly all rows that are alone with their key are neither sorted nor shuffled.
+    """
+    if not is_worth_sifting(rows):
+        return latest_per_key(rows, keys, order)
+    doubtful, single = sift_repeats(rows, keys, rows.count())
+    return single.union(latest_per_key(doubtful, keys, order))
+
+
 def superseding_rows(
     batch: DataFrame,
     stored: DataFrame,
@@ -97,6 +110,30 @@ def without_replaced(
     return rows.join(changed, F.expr(is_replaced), "anti")
 
 
+def outdated_keys(rows: DataFrame, key: Sequence[str], generation: str, count: int) -> DataFrame:
+    """Each key of about ``count`` stored rows with each ``generation`` of it but the last.
+
+    Most changes bring new keys, so this is far less to join with; see ``without_outdated``.
+    """
+    names = [f"_outdated_{place}" for place in range(len(key))]
+    parts = (F.expr(part).alias(name) for part, name in zip(key, names, strict=True))
+    doubtful, _ = sift_repeats(rows, key, count)
+    seen = doubtful.groupBy(*parts).agg(F.collect_set(generation).alias("seen"))
+    earlier = "explode(array_remove(seen, array_max(seen))) AS _outdated_generation"
+    return materialize(seen.selectExpr(*names, earlier), "outdated")
+
+
+def without_outdated(
+    rows: DataFrame, outdated: DataFrame, key: Sequence[str], generation: str
+) -> DataFrame:
+    """Drop the rows that ``outdated_keys`` names. Hardly any of the other rows are shuffled."""
+    parts = [F.expr(part) for part in (*key, generation)]
+    doubtful, untouched = sift(rows, parts, outdated)
+    same = [part.eqNullSafe(F.col(n)) for part, n in zip(parts, outdated.columns, strict=True)]
+    # Both sides are about as long, so a broadcast would only burden the session's own process.
+    return untouched.union(doubtful.join(outdated.hint("merge"), same, "anti"))
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys that occur more than once, with their ``occurrences``."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("occurrences"))

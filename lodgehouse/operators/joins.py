@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds much of the left side.
 
-None of them forces a broadcast. Spark broadcasts the right side if its size allows, and shuffles
-it otherwise.
+None of them forces the broadcast of a table. Spark broadcasts the right side if its size allows,
+and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SALTS_PER_PARTITION = 16
 # ``as_of_join`` packs the history of a key into rows of at most this many versions.
 BLOCK_VERSIONS = 64
 
+# The Bloom filter that ``sift`` broadcasts has at most this many words of 64 bits.
+MAX_FILTER_WORDS = 2**20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark estimates ``table`` to be within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -70,6 +73,31 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "anti", null_safe=keys.columns)
 
 
+def sift(rows: DataFrame, key: Sequence[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those whose ``key`` may be ``wanted`` and all the others.
+
+    ``wanted`` is a stored frame with the key's types. Only a Bloom filter of it is broadcast, which
+    lets a fraction of a percent of the other rows through, and more once it is at its full size.
+    """
+    count = wanted.count()
+    if not count:
+        return rows.where("false"), rows
+    words = min(math.ceil(count / 3), MAX_FILTER_WORDS)
+
+    def place(parts: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed, bits = F.xxhash64(*parts), F.lit(0)
+        for shift in (40, 46, 52, 58):
+            bit = F.shiftrightunsigned(hashed, shift).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        return F.pmod(hashed, F.lit(words)), bits
+
+    word, bits = place(wanted.columns)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = place(key)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return tuple(rows.join(F.broadcast(bloom), passes, how) for how in ("semi", "anti"))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join with a key-unique table, spreading each hot key over its share of the partitions.
 

@@ -27,6 +27,7 @@ from lodgehouse.operators.incremental import (
     high_water_mark,
     ingested_after,
     ingested_on,
+    latest_of_stored,
     merge_upsert,
     require_unique,
 )
@@ -163,7 +164,9 @@ class BatchPipeline:
             return
         new = _rows_after(raw, None if full_refresh else staging.high_water_mark)
         standing = new.where(~ingested_on(self.withdrawn_days(entity)))
-        _write(staging, models.staged(standing, self.as_staged(entity), self.strict), full_refresh)
+        staged = self.as_staged(entity)
+        typed = models.typed(standing, staged, self.strict)
+        _write(staging, latest_of_stored(typed, [staged.key], staged.recency), full_refresh)
 
     def update_silver(self, entity: Entity, full_refresh: bool = False) -> None:
         """Derive the silver columns of the rows written to staging since the last time.

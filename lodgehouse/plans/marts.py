@@ -73,7 +73,8 @@ def with_listing_and_host(
     if fits_broadcast(owned):
         joined = join(join(bookings, owned, ["listing_id"]), owners, ["_owner"])
     else:
-        joined = join(bookings, join(owned, owners, ["_owner"]), ["listing_id"])
+        # A merge join leaves a listing's bookings together, so Parquet stores its values only once.
+        joined = join(bookings, join(owned, owners, ["_owner"]).hint("merge"), ["listing_id"])
     return joined.drop("_owner")
 
 

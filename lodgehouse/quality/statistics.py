@@ -6,37 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.frames import labelled_union
+from lodgehouse.operators.repeats import is_worth_sifting, sift_repeats
 from lodgehouse.quality.checks import ERROR, Tables, status
+from lodgehouse.session import side_by_side
 
 # When a row was ingested. The marts hold their booking's time under other names.
 _LOAD_TIMES = ("ingested_at", "last_sync_time", "booking_ingested_at")
 
 
 def table_statistics(tables: Tables) -> DataFrame:
-    """Count the rows and keys of several tables in one pass. A key is a table's first column.
+    """Count the rows and keys of several tables exactly. A key is a table's first column.
 
     The result has one row per table, empty ones too: ``table_name``, the key's ``column_name``,
     ``total_rows``, ``null_key_rows``, the numbers of ``distinct_keys`` and ``repeated_keys`` among
-    the keys that are not null, and ``last_ingested_at``. Each table is grouped on its own typed
-    key, so one that is stored in buckets is not shuffled.
+    the keys that are not null, and ``last_ingested_at``. Of a large table, only the keys that may
+    repeat are grouped; those are sought at once.
     """
+    spark = next(iter(tables.values())).sparkSession
 
     def measured(rows: DataFrame) -> DataFrame:
         key = rows.columns[0]
         loaded = next((name for name in _LOAD_TIMES if name in rows.columns), "timestamp(NULL)")
-        per_key = rows.groupBy(F.col(key).alias("key")).agg(
-            F.expr("count(*) AS occurrences"), F.expr(f"max({loaded}) AS loaded")
-        )
-        return per_key.agg(
-            F.lit(key).alias("column_name"),
-            F.expr("coalesce(sum(occurrences), 0) AS total_rows"),
-            F.expr("coalesce(sum(occurrences) FILTER (WHERE key IS NULL), 0) AS null_key_rows"),
-            F.expr("count(key) AS distinct_keys"),
-            F.expr("count(key) FILTER (WHERE occurrences > 1) AS repeated_keys"),
-            F.expr("max(loaded) AS last_ingested_at"),
-        )
+        keyed = rows.select(F.col(key).alias("key"), F.expr(loaded).alias("loaded"))
+        counts = _counted_by_repeats(keyed) if is_worth_sifting(rows) else _counted_by_key(keyed)
+        return counts.select(F.lit(key).alias("column_name"), "*")
 
-    return labelled_union({name: measured(rows) for name, rows in tables.items()}, "table_name")
+    measures = side_by_side(spark, measured, tables.values(), at_once=5)
+    return labelled_union(dict(zip(tables, measures, strict=True)), "table_name")
 
 
 def key_tests(statistics: DataFrame) -> DataFrame:
@@ -47,3 +43,32 @@ def key_tests(statistics: DataFrame) -> DataFrame:
         "stack(2, 'not_null', null_key_rows, 'unique', repeated_keys) AS (test_name, failures)",
     )
     return tests.select("table_name", "test_name", "column_name", "failures", status(ERROR))
+
+
+def _counted_by_key(keyed: DataFrame) -> DataFrame:
+    per_key = keyed.groupBy("key").agg(
+        F.expr("count(*) AS occurrences"), F.expr("max(loaded) AS loaded")
+    )
+    return per_key.selectExpr(
+        "coalesce(sum(occurrences), 0) AS total_rows",
+        "coalesce(sum(occurrences) FILTER (WHERE key IS NULL), 0) AS null_key_rows",
+        "count(key) AS distinct_keys",
+        "count(key) FILTER (WHERE occurrences > 1) AS repeated_keys",
+        "max(loaded) AS last_ingested_at",
+    )
+
+
+def _counted_by_repeats(keyed: DataFrame) -> DataFrame:
+    """The same as ``_counted_by_key``, from the number of keys less their surplus occurrences."""
+    measures = keyed.selectExpr("count(*)", "count(key)", "unix_micros(timestamp(max(loaded)))")
+    total, filled, micros = measures.first()
+    keys = keyed.select("key").where("key IS NOT NULL")
+    doubtful, _ = sift_repeats(keys, ["key"], filled)
+    per_key = doubtful.groupBy("key").count()
+    counts = per_key.selectExpr(
+        f"{total}L AS total_rows",
+        f"{total - filled}L AS null_key_rows",
+        f"{filled}L - coalesce(sum(count - 1), 0) AS distinct_keys",
+        "count_if(count > 1) AS repeated_keys",
+    )
+    return counts.withColumn("last_ingested_at", F.timestamp_micros(F.lit(micros).cast("long")))

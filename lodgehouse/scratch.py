@@ -11,15 +11,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+def has_scratch(spark: SparkSession) -> bool:
+    """Whether the session has a folder for ``scratch_path``."""
+    is_local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    return bool(is_local or _shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    context, shared = spark.sparkContext, _shared_folder(spark)
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not has_scratch(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgehouse-"))
         shared = context.getCheckpointDir()
@@ -50,3 +55,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -7,6 +7,7 @@ external ones: creating or dropping them never touches the data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,10 +24,13 @@ def fills_buckets(rows: DataFrame, buckets: int) -> bool:
     return buckets > 0 and estimated_bytes(rows) >= buckets * MIN_BUCKET_BYTES
 
 
-def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> None:
+def write_bucketed(
+    rows: DataFrame, folder: str, column: str, buckets: int, options: Mapping[str, str]
+) -> None:
     """Write a new folder. Repartition the rows likewise first, to get one file per bucket."""
     name = f"lodgehouse_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, column).saveAsTable(name, format="parquet", path=folder)
+    writer = rows.write.options(**options).bucketBy(buckets, column)
+    writer.saveAsTable(name, format="parquet", path=folder)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 

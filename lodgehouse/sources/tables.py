@@ -8,6 +8,7 @@ one writer at a time, and no file is ever removed from it.
 An upsert writes only its own rows, and reading hides the older rows of their keys with an anti
 join. The table is rewritten only once the changes have piled up, so the cost of a run follows the
 size of its batch. A table with buckets is not shuffled for that join, nor to look keys up in it.
+Without buckets, large changes are first narrowed down to the keys that they really replace.
 """
 
 from __future__ import annotations
@@ -23,8 +24,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgehouse.operators.incremental import CURSOR, ingested_after, without_replaced
+from lodgehouse.operators.incremental import (
+    CURSOR,
+    ingested_after,
+    outdated_keys,
+    without_outdated,
+    without_replaced,
+)
 from lodgehouse.operators.joins import with_keys
+from lodgehouse.operators.repeats import is_worth_sifting
 from lodgehouse.sources.buckets import fills_buckets, read_bucketed, write_bucketed
 from lodgehouse.sources.storage import Storage
 from lodgehouse.sources.streams import file_stream
@@ -36,6 +44,9 @@ DELETED = "_deleted"
 MAX_UNFOLDED_COMMITS = 32
 MAX_UNFOLDED_RATIO = 2
 
+# Snappy, Spark's default, cannot shrink random ids, and they are most of a booking table.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 Notes = Mapping[str, Any]
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -94,6 +105,7 @@ class Table:
         self._buckets = buckets
         self._storage = Storage(spark, self.path)
         self._commits: dict[int, Commit] = {}
+        self._standing: dict[tuple, DataFrame] = {}
 
     @property
     def version(self) -> str | None:
@@ -252,12 +264,18 @@ class Table:
             rows = wanted(rows, filled)
             if changes is not None:
                 rows = without_replaced(rows, wanted(changes), head.key, COMMIT, filled)
+            return visible(rows)
+
+        def visible(rows: DataFrame) -> DataFrame:
             if head.key:
                 rows = rows.where(f"{DELETED} IS NOT TRUE")
             return rows.drop(COMMIT, DELETED)
 
         if not first.buckets:
-            return current(reader.parquet(*folders))
+            rows = reader.parquet(*folders)
+            if keys is None and changes is not None and is_worth_sifting(changes):
+                return visible(self._standing_rows(rows, first, head))
+            return current(rows)
 
         column, folder = head.key[0], self._storage.qualified(folders[0])
         base = read_bucketed(self.spark, folder, stored, column, first.buckets)
@@ -270,6 +288,15 @@ class Table:
             others = others.unionByName(changes)
         return current(base.where(f"{column} IS NOT NULL"), [column]).union(current(others))
 
+    def _standing_rows(self, rows: DataFrame, first: Commit, head: Commit) -> DataFrame:
+        """Drop the replaced ``rows`` of these commits, whose keys only the first reader seeks."""
+        span = first.version, head.version
+        if span not in self._standing:
+            count = sum(self._commit(n).rows for n in range(first.number, head.number + 1))
+            outdated = outdated_keys(rows, head.key, COMMIT, count)
+            self._standing[span] = without_outdated(rows, outdated, head.key, COMMIT)
+        return self._standing[span]
+
     def _schema_with(self, offered: StructType, merge: bool) -> StructType:
         """The table's schema once it has taken rows of the ``offered`` one, if they fit."""
         stored = self.schema
@@ -333,8 +360,9 @@ class Table:
             *(measure.alias(name) for name, measure in measures.items()),
         )
         if buckets:
-            write_bucketed(observed, self._storage.qualified(folder), self.key[0], buckets)
+            qualified = self._storage.qualified(folder)
+            write_bucketed(observed, qualified, self.key[0], buckets, PARQUET_OPTIONS)
         else:
-            observed.write.parquet(folder)
+            observed.write.options(**PARQUET_OPTIONS).parquet(folder)
         measured = dict(observation.get)
         return measured.pop("_rows"), measured.pop("_mark"), measured
