@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lodgehouse.operators.frames import labelled_union, small_frame
-from lodgehouse.operators.joins import lookup
+from lodgehouse.operators.joins import fits_broadcast, lookup
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
 from lodgehouse.sources.warehouse import Warehouse
@@ -21,6 +22,9 @@ PARITY_COUNTS = {
     "only_in_stream": "greatest(-surplus, 0)",
 }
 
+# Large copies of a table are first compared by checksum, in this many slices.
+PARITY_SLICES = 4096
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``table_name`` and ``total_rows`` per table."""
@@ -79,11 +83,21 @@ def compare_paths(batch: DataFrame, stream: DataFrame, key: str, differences: Ta
 
     Rows without an equal partner replace the content of ``differences``, with ``surplus``, their
     number in the batch copy less that in the stream copy. Rows with a null key are left out, as
-    the paths keep different numbers of those by design. All this takes one pass and one shuffle.
+    the paths keep different numbers of those by design. Of large copies, only the slices whose
+    128-bit checksums of whole rows disagree are shuffled and matched row by row.
     """
     shared = [name for name in batch.columns if name in stream.columns]
     both = labelled_union({"batch": batch.select(shared), "stream": stream.select(shared)}, "_path")
     keyed = both.where(F.col(key).isNotNull())
+    matched = 0
+    # Spark's hash does not tell where the nulls inside a nested value stand.
+    if not fits_broadcast(both) and all(isinstance(c.dataType, AtomicType) for c in both.schema):
+        part = F.pmod(F.xxhash64(key), F.lit(PARITY_SLICES))
+        matched, unequal = _compare_slices(keyed, shared, part)
+        if not unequal:
+            differences.replace(keyed.where("false").select(*shared, F.expr("0L AS surplus")))
+            return [matched, matched, 0, 0]
+        keyed = keyed.where(part.isin(unequal))
     tally = keyed.groupBy(*shared).agg(
         F.expr("count_if(_path = 'batch') AS _in_batch"),
         F.expr("count_if(_path = 'stream') AS _in_stream"),
@@ -92,7 +106,8 @@ def compare_paths(batch: DataFrame, stream: DataFrame, key: str, differences: Ta
     sums = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in PARITY_COUNTS.items()]
     balance = tally.selectExpr("*", "_in_batch - _in_stream AS surplus").observe(counts, *sums)
     differences.replace(balance.where("surplus != 0").select(*shared, "surplus"))
-    return [counts.get[name] for name in PARITY_COUNTS]
+    in_batch, in_stream, *unmatched = (counts.get[name] for name in PARITY_COUNTS)
+    return [matched + in_batch, matched + in_stream, *unmatched]
 
 
 def path_parity(
@@ -113,3 +128,22 @@ def path_parity(
     outcomes = side_by_side(warehouse.spark, compare, shared, at_once=5)
     counts = ", ".join(f"{name} bigint" for name in PARITY_COUNTS)
     return small_frame(warehouse.spark, outcomes, f"table_name string, {counts}")
+
+
+def _compare_slices(both: DataFrame, columns: list[str], part: Column) -> tuple[int, list[int]]:
+    """How many rows each path has in the slices on which they agree, and the other slices."""
+    # Spark's hash passes over nulls, so each value goes with whether it is one.
+    values = [term for name in columns for term in (F.isnull(name), F.col(name))]
+    hashes = {f"hash_{salt}": F.xxhash64(F.lit(salt), *values) for salt in (1, 2)}
+    hashed = both.select(
+        part.alias("slice"),
+        F.expr("if(_path = 'batch', 1, -1) AS sign"),
+        *(value.cast("decimal(20,0)").alias(name) for name, value in hashes.items()),
+    )
+    balanced = " AND ".join(f"sum(sign * {term}) = 0" for term in ["1", *hashes])
+    slices = hashed.groupBy("slice").agg(
+        F.expr("count_if(sign = 1) AS size"), F.expr(f"{balanced} AS agrees")
+    )
+    return slices.selectExpr(
+        "coalesce(sum(size) FILTER (WHERE agrees), 0)", "collect_list(if(agrees, NULL, slice))"
+    ).first()

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from lodgehouse.operators import history, ordered
 from lodgehouse.operators.frames import small_frame
-from lodgehouse.operators.incremental import CURSOR, latest_per_key, superseding_rows
+from lodgehouse.operators.incremental import (
+    CURSOR,
+    latest_of_stored,
+    latest_per_key,
+    superseding_rows,
+)
 from lodgehouse.operators.joins import lookup
 from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.scratch import cached
@@ -93,7 +98,7 @@ def upsert_latest(
 
     The table is not read at all for a batch that comes after everything in it, the usual case.
     """
-    newest = latest_per_key(batch, table.key, order)
+    newest = latest_of_stored(batch, table.key, order)
     if not table.exists() or (order[0] == CURSOR and _is_after(batch, table)):
         table.upsert(newest, notes)
         return

@@ -1,25 +1,16 @@
 """How much the warehouse shuffles, writes and lists. All rows and files are made up."""
 
-import threading
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
-from lodgehouse.entities import BOOKINGS, HOSTS
-from lodgehouse.operators import joins, repeats
+from lodgehouse.entities import BOOKINGS
+from lodgehouse.operators import joins
 from lodgehouse.operators.frames import small_frame
-from lodgehouse.operators.incremental import latest_per_key
-from lodgehouse.plans import marts, models
+from lodgehouse.plans import models
 from lodgehouse.plans.batch import BatchPipeline
-from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality import reconcile
-from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.scratch import materialize
-from lodgehouse.sources import csv_files, csv_headers
 from lodgehouse.sources.tables import Table
-from lodgehouse.streaming import flows, ingest
-from tests.support import assert_same_table, at, drop_files, raw_frame, rows_of
+from tests.support import assert_same_table, raw_frame, rows_of
 
 ROWS = 6000
 
@@ -81,3 +72,21 @@ def test_staging_shuffles_little_but_the_repeated_keys(spark, warehouse, written
     pipeline.update_staging(BOOKINGS, raw)
     assert_same_table(pipeline.staging(BOOKINGS).read(), models.staged(raw, BOOKINGS))
     assert shuffled_rows(written["stg_bookings"]) < ROWS / 10
+
+
+@pytest.mark.parametrize("differs", [False, True])
+def test_comparing_large_copies_matches_rows_only_where_they_disagree(
+    spark, warehouse, written, differs
+):
+    schema = "id long, a string, b string"
+    common = spark.range(ROWS).selectExpr("id", "string(id) AS a", "string(NULL) AS b")
+    extra_batch = [(-1, "x", None), (5, "5", None), (5, "5", None)] if differs else []
+    extra_stream = [(-1, None, "x")] if differs else [(None, "x", "x")]
+    batch = common.union(small_frame(spark, extra_batch, schema))
+    stream = common.union(small_frame(spark, extra_stream, schema))
+    differences = warehouse.table("differences")
+    counts = reconcile.compare_paths(batch, stream, "id", differences)
+    assert counts == ([ROWS + 3, ROWS + 1, 3, 1] if differs else [ROWS, ROWS, 0, 0])
+    unmatched = [(-1, None, "x", -1), (-1, "x", None, 1), (5, "5", None, 2)]
+    assert rows_of(differences.read()) == (unmatched if differs else [])
+    assert shuffled_rows(written["differences"]) < ROWS / 10
