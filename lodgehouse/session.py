@@ -73,6 +73,15 @@ def set_default(spark: SparkSession, name: str, value: str | int) -> None:
         spark.conf.set(name, value)
 
 
+def with_default(spark: SparkSession, name: str, value: str | int) -> SparkSession:
+    """A copy of the session with one more default, which jobs in the original do not see."""
+    copy = spark.newSession()
+    for setting, chosen in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(setting, chosen)
+    set_default(copy, name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -3,7 +3,8 @@
 Spark's CSV source binds values by position, so a reordered header silently swaps columns. Here it
 only drops each file's header and hands over the other lines whole. The headers are read from the
 starts of the files and broadcast, and the values are bound by name. So the data is scanned once and
-never sorted or shuffled, and a huge file is read by many tasks.
+never sorted, and a huge file is read by many tasks. It is shuffled only in a micro-batch with more
+headers than one broadcast may hold.
 
 The format is UTF-8, a header first, one record per line, LF or CRLF, and double quotes around
 values that hold commas. A byte-order mark is ignored, and so are blank lines: those with nothing
@@ -25,7 +26,8 @@ from lodgehouse.entities import RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_object, split_csv_line
 from lodgehouse.operators.frames import union_all
-from lodgehouse.sources.csv_headers import header_lines
+from lodgehouse.session import with_default
+from lodgehouse.sources.csv_headers import file_contents, header_lines
 from lodgehouse.sources.storage import Storage, literal_path
 from lodgehouse.sources.streams import file_stream
 
@@ -34,6 +36,12 @@ log = logging.getLogger(__name__)
 # A backlog of files is ingested in micro-batches of about this size, so a failure loses little.
 BATCH_BYTES = 256 * 2**30
 
+# What opening a file counts for. Spark's 4 MB would start a task for every 32 files, however small.
+OPEN_COST_BYTES = 128 * 2**10
+
+# A stream's files up to this size are read whole, by the task that is handed their names.
+SMALL_FILE_BYTES = 2**20
+
 # By default, more distinct header names than this are taken for files without headers.
 MAX_COLUMNS = 2000
 
@@ -58,9 +66,13 @@ def read_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFra
 
 
 def stream_files(spark: SparkSession, folder: str, batch_bytes: int | None) -> DataFrame:
-    """The URI of each new ``*.csv`` ``file`` under a folder, as a stream. No file is opened."""
-    reader = file_stream(spark, batch_bytes).options(**_LISTING).schema(_LISTING_SCHEMA)
-    return reader.format("binaryFile").load(folder).select(_file())
+    """The URI and ``file_size`` of each new ``*.csv`` ``file`` under a folder, as a stream.
+
+    No file is opened.
+    """
+    packing = with_default(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    reader = file_stream(packing, batch_bytes).options(**_LISTING).schema(_LISTING_SCHEMA)
+    return reader.format("binaryFile").load(folder).select(_file(), "_metadata.file_size")
 
 
 def report_hidden(spark: SparkSession, folder: str) -> list[str]:
@@ -78,7 +90,10 @@ def report_hidden(spark: SparkSession, folder: str) -> list[str]:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The data lines of some CSV files, and one header row per file, to be joined in ``groups``."""
+    """The data lines of some CSV files, and one header row per file, to be joined in ``groups``.
+
+    Each group has its headers broadcast. With no groups at all, the join shuffles instead.
+    """
 
     lines: DataFrame
     headers: DataFrame
@@ -88,22 +103,30 @@ class CsvFiles:
     def in_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
         """The ``*.csv`` files in a folder and its subfolders, or the one file at that path."""
         listing = spark.read.options(**_LISTING).format("binaryFile").load(folder)
-        return cls._open(listing.select(_file()), folder, [folder])
+        first_lines, size, _ = header_lines(listing.select(_file()))
+        return cls._of(_scanned_lines(spark, [folder]), first_lines, size, folder)
 
     @classmethod
     def in_batch(cls, files: DataFrame, folder: str) -> CsvFiles:
-        """The files in a micro-batch of ``stream_files``."""
-        paths = [literal_path(unquote(row.file)) for row in files.collect()]
-        return cls._open(files, folder, paths)
+        """The files in a micro-batch of ``stream_files``.
+
+        Only the paths of large files are collected and listed again for Spark's CSV source.
+        """
+        first_lines, size, all_opened = header_lines(files)
+        is_small = (F.col("file_size") <= SMALL_FILE_BYTES) & F.lit(all_opened)
+        paths = [literal_path(unquote(row.file)) for row in files.where(~is_small).collect()]
+        lines = _scanned_lines(files.sparkSession, paths)
+        if all_opened:
+            lines = lines.union(_split_lines(file_contents(files.where(is_small))))
+        opened = cls._of(lines, first_lines, size, folder)
+        # Every group would read all the small files.
+        return replace(opened, groups=0) if opened.groups > 1 else opened
 
     @classmethod
-    def _open(cls, files: DataFrame, folder: str, paths: list[str]) -> CsvFiles:
-        spark, line = files.sparkSession, F.col("line")
-        text = spark.read.options(**_LISTING, **_WHOLE_LINES).schema("line string").csv(paths)
+    def _of(cls, lines: DataFrame, first_lines: DataFrame, size: int, folder: str) -> CsvFiles:
+        spark, line = lines.sparkSession, F.col("line")
         bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        lines = text.select(_file(), bare.alias("line"))
-
-        first_lines, size = header_lines(files)
+        lines = lines.withColumn("line", bare)
         headers = first_lines.select(
             "file",
             _path_within(Storage(spark, folder).qualified(folder)).alias("source_file"),
@@ -152,7 +175,10 @@ class CsvFiles:
             members = is_member if self.groups > 1 else F.lit(True)
             return self.lines.where(members).join(F.broadcast(layouts.where(members)), "file")
 
-        rows = union_all(map(joined, range(self.groups)))
+        if self.groups:
+            rows = union_all(map(joined, range(self.groups)))
+        else:
+            rows = self.lines.join(layouts.hint("shuffle_hash"), "file")
         rows = rows.withColumn("cells", split_csv_line("line"))
 
         def named(value: Column, place: Column) -> Column:
@@ -173,6 +199,20 @@ class CsvFiles:
         return rows.selectExpr(*bound, RESCUED_DATA, "source_file")
 
 
+def _scanned_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each data ``line`` of each ``file`` at these paths."""
+    text = spark.read.options(**_LISTING, **_WHOLE_LINES).schema("line string").csv(paths)
+    return text.select(_file(), "line")
+
+
+def _split_lines(contents: DataFrame) -> DataFrame:
+    """The same as ``_scanned_lines``, from each file's ``content``."""
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x00-\x20]"))
+    lines = contents.select("file", F.posexplode(filled).alias("place", "line"))
+    return lines.where("place > 0").drop("place")
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 

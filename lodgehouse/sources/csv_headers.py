@@ -1,4 +1,4 @@
-"""Finding the header line of each file, by reading no more than the file's start."""
+"""Reading files through Arrow: the header from the start of each, and small ones whole."""
 
 from __future__ import annotations
 
@@ -17,28 +17,30 @@ from lodgehouse.sources.storage import Storage
 
 PIECE_BYTES = 8192
 
+# Whole files are handed to Spark this many at a time.
+FILES_PER_BATCH = 16
+
 # The stores that executors open with Arrow, by the name that Hadoop has for each.
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _LAYOUT = pa.schema([("file", pa.string()), ("header_line", pa.binary())])
 
 
-def header_lines(files: DataFrame) -> tuple[DataFrame, int]:
+def header_lines(files: DataFrame) -> tuple[DataFrame, int, bool]:
     """Return the ``header_line`` of each ``file`` URI that has one, and the bytes in those rows.
 
     The executors read them. Files that only Spark's own connectors can open, because of their
-    store or its credentials, are read through those instead, in threads of the session.
+    store or its credentials, are read through those instead, in threads of the session. The last
+    result says whether Arrow could open them all.
     """
-    spark, first_line = files.sparkSession, _first_line_finder()
+    spark, first_line, opener = files.sparkSession, _first_line_finder(), _opener_factory()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store_at = cache(FileSystem.from_uri)
+        open_file = opener()
 
         def header_of(file: str) -> bytes | None:
-            uri = urlsplit(file)
             try:
-                store, root = store_at(f"{ARROW_SCHEMES[uri.scheme]}://{uri.netloc}/")
-                with store.open_input_stream(root.rstrip("/") + unquote(uri.path), None) as stream:
+                with open_file(file) as stream:
                     return first_line(iter(partial(stream.read, PIECE_BYTES), b""))
             except (KeyError, OSError):
                 return None
@@ -61,8 +63,42 @@ def header_lines(files: DataFrame) -> tuple[DataFrame, int]:
         uris = [row.file for row in headers.where("header_line IS NULL").collect()]
         rest = pa.table([uris, side_by_side(spark, read_through_spark, uris, 32)], schema=_LAYOUT)
         headers, size = headers.union(spark.createDataFrame(rest)), size + rest.nbytes
-    filled = headers.where("length(header_line) > 0")
-    return filled.selectExpr("file", "string(header_line) AS header_line"), size
+    filled, all_opened = headers.where("length(header_line) > 0"), not measures.get["unopened"]
+    return filled.selectExpr("file", "string(header_line) AS header_line"), size, all_opened
+
+
+def file_contents(files: DataFrame) -> DataFrame:
+    """The ``content`` of each ``file`` URI. The files must be small, and such as Arrow can open."""
+    opener = _opener_factory()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_file = opener()
+
+        def content_of(file: str) -> bytes:
+            with open_file(file) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for start in range(0, len(batch), FILES_PER_BATCH):
+                uris = batch["file"].slice(start, FILES_PER_BATCH).to_pylist()
+                yield pa.record_batch({"file": uris, "content": list(map(content_of, uris))})
+
+    return files.mapInArrow(read, "file string, content binary")
+
+
+def _opener_factory() -> Callable[[], Callable[[str], pa.NativeFile]]:
+    # Each task makes its own opener, which connects to a store once.
+    def opener() -> Callable[[str], pa.NativeFile]:
+        store_at = cache(FileSystem.from_uri)
+
+        def open_file(file: str) -> pa.NativeFile:
+            uri = urlsplit(file)
+            store, root = store_at(f"{ARROW_SCHEMES[uri.scheme]}://{uri.netloc}/")
+            return store.open_input_stream(root.rstrip("/") + unquote(uri.path), None)
+
+        return open_file
+
+    return opener
 
 
 def _first_line_finder() -> Callable[[Iterable[bytes]], bytes]:

@@ -1,5 +1,7 @@
 """How much the warehouse shuffles, writes and lists. All rows and files are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from lodgehouse.entities import BOOKINGS
@@ -9,8 +11,10 @@ from lodgehouse.plans import models
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.quality import reconcile
 from lodgehouse.scratch import materialize
+from lodgehouse.sources import csv_files
 from lodgehouse.sources.tables import Table
-from tests.support import assert_same_table, raw_frame, rows_of
+from lodgehouse.streaming import ingest
+from tests.support import assert_same_table, drop_files, raw_frame, rows_of
 
 ROWS = 6000
 
@@ -90,3 +94,24 @@ def test_comparing_large_copies_matches_rows_only_where_they_disagree(
     unmatched = [(-1, None, "x", -1), (-1, "x", None, 1), (5, "5", None, 2)]
     assert rows_of(differences.read()) == (unmatched if differs else [])
     assert shuffled_rows(written["differences"]) < ROWS / 10
+
+
+def test_only_large_files_of_a_stream_are_listed_again(warehouse, tmp_path, monkeypatch):
+    listed, literal_path = [], csv_files.literal_path
+    monkeypatch.setattr(csv_files, "literal_path", lambda p: listed.append(p) or literal_path(p))
+    files = {"small.csv": "id\n1", "large.csv": "id\n" + ("2" * 999 + "\n") * 1100}
+    ingest.ingest_files(warehouse.table("t"), drop_files(tmp_path / "in", files), ["id"])
+    assert [Path(path).name for path in listed] == ["large.csv"]
+    counts = warehouse.table("t").read().groupBy("source_file").count()
+    assert rows_of(counts) == [("large.csv", 1100), ("small.csv", 1)]
+
+
+def test_many_small_files_share_a_task(spark, warehouse, tmp_path, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    files = {f"{number}.csv": f"id\n{number}" for number in range(8 * cores)}
+    ingest.ingest_files(warehouse.table("t"), drop_files(tmp_path / "in", files), ["id"])
+    stored = warehouse.table("t").read()
+    assert stored.count() == len(files)
+    assert len(stored.inputFiles()) <= 2 * cores
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
