@@ -7,13 +7,14 @@ import pytest
 from lodgehouse.entities import BOOKINGS
 from lodgehouse.operators import joins
 from lodgehouse.operators.frames import small_frame
+from lodgehouse.operators.incremental import latest_per_key
 from lodgehouse.plans import models
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.quality import reconcile
 from lodgehouse.scratch import materialize
 from lodgehouse.sources import csv_files
 from lodgehouse.sources.tables import Table
-from lodgehouse.streaming import ingest
+from lodgehouse.streaming import flows, ingest
 from tests.support import assert_same_table, drop_files, raw_frame, rows_of
 
 ROWS = 6000
@@ -96,6 +97,19 @@ def test_comparing_large_copies_matches_rows_only_where_they_disagree(
     assert shuffled_rows(written["differences"]) < ROWS / 10
 
 
+def test_a_flow_shuffles_little_but_the_repeated_keys_and_takes_late_rows(
+    spark, warehouse, written
+):
+    rows = spark.range(ROWS + 20).selectExpr(
+        f"nullif(id % {ROWS}, 0) AS id", "timestamp_seconds(id) AS ingested_at"
+    )
+    table = warehouse.table("t", key=["id"])
+    flows.upsert_latest(table, rows.where("id IS DISTINCT FROM 9"), ["ingested_at"])
+    assert shuffled_rows(written["t"]) < ROWS / 10
+    flows.upsert_latest(table, rows, ["ingested_at"])
+    assert_same_table(table.read(), latest_per_key(rows, ["id"], ["ingested_at"]))
+
+
 def test_only_large_files_of_a_stream_are_listed_again(warehouse, tmp_path, monkeypatch):
     listed, literal_path = [], csv_files.literal_path
     monkeypatch.setattr(csv_files, "literal_path", lambda p: listed.append(p) or literal_path(p))
