@@ -2,14 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from lodgehouse.entities import BOOKINGS
+from lodgehouse.entities import BOOKINGS, HOSTS
 from lodgehouse.operators import joins
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.operators.incremental import latest_per_key
-from lodgehouse.plans import models
+from lodgehouse.plans import marts, models
 from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality import reconcile
 from lodgehouse.scratch import materialize
 from lodgehouse.sources import csv_files
@@ -110,6 +112,15 @@ def test_a_flow_shuffles_little_but_the_repeated_keys_and_takes_late_rows(
     assert_same_table(table.read(), latest_per_key(rows, ["id"], ["ingested_at"]))
 
 
+def test_the_stream_path_stores_its_rows_with_zstd(spark, warehouse):
+    raw, pipeline = warehouse.raw(HOSTS), StreamPipeline(warehouse)
+    raw.append(raw_frame(spark, HOSTS, [{"host_id": "1", "day": "2025-01-01"}] * 2))
+    pipeline.run({HOSTS: raw.read_stream()}, marts=[])
+    assert rows_of(pipeline.current(HOSTS), "host_id") == [(1,)]
+    footers = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
 def test_only_large_files_of_a_stream_are_listed_again(warehouse, tmp_path, monkeypatch):
     listed, literal_path = [], csv_files.literal_path
     monkeypatch.setattr(csv_files, "literal_path", lambda p: listed.append(p) or literal_path(p))
