@@ -14,10 +14,10 @@ from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality import reconcile
 from lodgehouse.scratch import materialize
-from lodgehouse.sources import csv_files
+from lodgehouse.sources import csv_files, csv_headers
 from lodgehouse.sources.tables import Table
 from lodgehouse.streaming import flows, ingest
-from tests.support import assert_same_table, drop_files, raw_frame, rows_of
+from tests.support import assert_same_table, at, drop_files, raw_frame, rows_of
 
 ROWS = 6000
 
@@ -140,3 +140,30 @@ def test_many_small_files_share_a_task(spark, warehouse, tmp_path, settings):
     assert stored.count() == len(files)
     assert len(stored.inputFiles()) <= 2 * cores
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+@pytest.mark.parametrize("setup", ["large files", "many headers", "store unknown to Arrow"])
+def test_a_stream_rescues_the_same_values_however_it_reads_its_files(
+    warehouse, tmp_path, monkeypatch, setup
+):
+    # Deliberately broken files, made up for this test.
+    files = {
+        "a [1] 5%+.csv": '\ufeff\r\n \nname,id,x\r\n\r\n"Lee, Bo",1,é\r\n\t\x01\n#,2,a\rb,c\n\\,"',
+        "b/c.csv": "id\n\ufeff3\n\x004, \n\u00a0\n5\r\r\nid",
+        "header.csv": "id,y",
+        "empty.csv": "",
+    }
+    folder, stamp = drop_files(tmp_path / "in", files), at("2025-01-01")
+    Path(folder, "latin.csv").write_bytes(b"id,z\n6,caf\xe9\n7,\xff\xe2\x82\n")
+    ingest.ingest_files(warehouse.table("usual"), folder, ["id", "name"], stamp)
+    changes = {
+        "large files": (csv_files, "SMALL_FILE_BYTES", 0),
+        "many headers": (csv_files, "HEADER_BROADCAST_BYTES", 50),
+        "store unknown to Arrow": (csv_headers, "ARROW_SCHEMES", {}),
+    }
+    monkeypatch.setattr(*changes[setup])
+    ingest.ingest_files(warehouse.table("other"), folder, ["id", "name"], stamp)
+    usual = warehouse.table("usual").read()
+    assert_same_table(usual, warehouse.table("other").read())
+    assert usual.count() == 10
+    assert rows_of(usual.where("id = '1'"), "name", "_rescued_data") == [("Lee, Bo", '{"x":"é"}')]
