@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodgehouse.entities import BOOKINGS, HOSTS
-from lodgehouse.operators import joins
+from lodgehouse.operators import joins, repeats
 from lodgehouse.operators.frames import small_frame
 from lodgehouse.operators.incremental import latest_per_key
 from lodgehouse.plans import marts, models
 from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.quality import reconcile
+from lodgehouse.quality.statistics import table_statistics
 from lodgehouse.scratch import materialize
 from lodgehouse.sources import csv_files, csv_headers
 from lodgehouse.sources.tables import Table
@@ -167,3 +168,18 @@ def test_a_stream_rescues_the_same_values_however_it_reads_its_files(
     assert_same_table(usual, warehouse.table("other").read())
     assert usual.count() == 10
     assert rows_of(usual.where("id = '1'"), "name", "_rescued_data") == [("Lee, Bo", '{"x":"é"}')]
+
+
+def test_key_counts_of_large_tables_are_exact_and_group_few_keys(spark, monkeypatch):
+    # In a single group, some of this many keys share their fingerprint by chance.
+    keys = 300_000
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 2 * keys)
+    rows = spark.range(keys + 10).selectExpr(
+        f"string(nullif(id % {keys}, 0)) AS id", "timestamp '2025-01-01' AS ingested_at"
+    )
+    statistics = table_statistics({"full": rows, "empty": rows.where("false")})
+    assert rows_of(statistics) == [
+        ("empty", "id", 0, 0, 0, 0, None),
+        ("full", "id", keys + 10, 2, keys - 1, 9, at("2025-01-01")),
+    ]
+    assert shuffled_rows(statistics) < keys / 10
