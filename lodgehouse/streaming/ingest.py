@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lodgehouse.entities import ENTITIES, RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_members
 from lodgehouse.operators.frames import labelled_union, small_frame
-from lodgehouse.session import side_by_side
+from lodgehouse.session import side_by_side, together
 from lodgehouse.sources.csv_files import (
     BATCH_BYTES,
     MAX_COLUMNS,
@@ -61,8 +62,10 @@ def ingest_files(
 
     # The run that sets the schema is not cut up, or the schema would depend on where the cut falls.
     has_schema = fields or stored_columns(table)
-    run_flow(stream_files(table.spark, folder, batch_bytes if has_schema else None), table, apply)
-    return report_hidden(table.spark, folder)
+    stream = stream_files(table.spark, folder, batch_bytes if has_schema else None)
+    flow = partial(run_flow, stream, table, apply)
+    # The search for hidden files walks the whole folder, which the executors need not wait for.
+    return together(table.spark, flow, partial(report_hidden, table.spark, folder))[-1]
 
 
 def ingest_source(

@@ -1,5 +1,6 @@
 """How much the warehouse shuffles, writes and lists. All rows and files are made up."""
 
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -183,3 +184,20 @@ def test_key_counts_of_large_tables_are_exact_and_group_few_keys(spark, monkeypa
         ("full", "id", keys + 10, 2, keys - 1, 9, at("2025-01-01")),
     ]
     assert shuffled_rows(statistics) < keys / 10
+
+
+def test_hidden_files_are_sought_while_the_others_load(warehouse, tmp_path, monkeypatch):
+    both_run = threading.Barrier(2, timeout=30)
+
+    def once_both_run(step):
+        def wait_and_run(*arguments):
+            both_run.wait()
+            return step(*arguments)
+
+        return wait_and_run
+
+    for name in ("run_flow", "report_hidden"):
+        monkeypatch.setattr(ingest, name, once_both_run(getattr(ingest, name)))
+    folder = drop_files(tmp_path / "in", {"a.csv": "id\n1", "_b.csv": "id\n2"})
+    assert ingest.ingest_files(warehouse.table("t"), folder, ["id"]) == ["_b.csv"]
+    assert rows_of(warehouse.table("t").read(), "id") == [("1",)]
