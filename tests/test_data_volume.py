@@ -201,3 +201,13 @@ def test_hidden_files_are_sought_while_the_others_load(warehouse, tmp_path, monk
     folder = drop_files(tmp_path / "in", {"a.csv": "id\n1", "_b.csv": "id\n2"})
     assert ingest.ingest_files(warehouse.table("t"), folder, ["id"]) == ["_b.csv"]
     assert rows_of(warehouse.table("t").read(), "id") == [("1",)]
+
+
+def test_the_wide_table_keeps_the_bookings_of_a_listing_together(spark):
+    bookings = spark.range(ROWS).selectExpr("id AS booking_id", "id % 200 AS listing_id")
+    listings = spark.range(200).selectExpr("id AS listing_id", "id % 7 AS host_id")
+    hosts = spark.range(7).selectExpr("id AS host_id")
+    wide = marts.with_listing_and_host(bookings, listings, hosts, joins.salted_lookup)
+    order = [row.listing_id for row in wide.collect()]
+    assert len(order) == ROWS
+    assert sum(order[place] != order[place - 1] for place in range(ROWS)) == 200
