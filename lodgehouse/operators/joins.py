@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.frames import estimated_bytes
+from lodgehouse.operators.packing import packed_groups, packed_left_join
 from lodgehouse.session import shuffle_partitions
 
 # ``salted_lookup`` spreads every key that holds at least this share of the rows.
@@ -106,20 +107,23 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     The sketch reads the keys once more, so this suits stored ``rows``; use ``lookup`` for others.
     A table that is small enough to broadcast needs no salt, as ``rows`` then stay where they are.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot_shares = {} if fits_broadcast(table) else _frequent_values(rows, key_hash)
-    if not hot_shares:
-        return lookup(rows, table, on)
+    hot_shares = {} if fits_broadcast(table) else _hot_keys(rows, on)[0]
+    return _lookup_with_salt(rows, table, on, hot_shares)
 
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts_by_hash = F.map_from_arrays(
-        F.lit(list(hot_shares)).cast("array<bigint>"),
-        F.lit([math.ceil(share * salts) for share in hot_shares.values()]),
-    )
-    copies = F.coalesce(F.try_element_at(salts_by_hash, F.expr(key_hash)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), copies).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")
+
+def packed_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``salted_lookup`` for a result that is needed whole, in about half the shuffled bytes.
+
+    Both sides travel as compressed columns where their types and sizes allow; see ``packing``.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on)
+    hot_shares, count = _hot_keys(rows, on)
+    groups = packed_groups([rows, table], on, count)
+    if not groups:
+        return _lookup_with_salt(rows, table, on, hot_shares)
+    salted, repeated = _salted(rows, table, on, hot_shares, groups)
+    return packed_left_join(salted, repeated, [*on, "_salt"], groups).drop("_salt")
 
 
 def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
@@ -152,9 +156,32 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str) -> Data
     return found.select(*events.columns, *(f"_valid.{name}" for name in values))
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> dict:
-    """The values with about ``HOT_SHARE`` of the rows or more, a hundred at most, with shares."""
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[dict, int]:
+    """The shares, by hash, of the keys with about ``HOT_SHARE`` or more; and the number of rows."""
     most = round(1 / HOT_SHARE)
-    sketch = F.expr(f"approx_top_k({expression}, {most}, {20 * most})")
+    sketch = F.expr(f"approx_top_k(xxhash64({', '.join(on)}), {most}, {20 * most})")
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    return {value: count / total for value, count in frequent if count >= HOT_SHARE * total}
+    return {value: count / total for value, count in frequent if count >= HOT_SHARE * total}, total
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_shares: dict, partitions: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: one of its key's salts to a row, all of them to ``table``."""
+    salts = [math.ceil(share * SALTS_PER_PARTITION * partitions) for share in hot_shares.values()]
+    salts_by_hash = F.map_from_arrays(
+        F.lit(list(hot_shares)).cast("array<bigint>"), F.lit(salts).cast("array<int>")
+    )
+    key = [F.col(part.name).try_cast(part.dataType) for part in rows.select(*on).schema]
+    copies = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*key)), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), copies).cast("int"))
+    return salted, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+
+
+def _lookup_with_salt(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_shares: dict
+) -> DataFrame:
+    if not hot_shares:
+        return lookup(rows, table, on)
+    salted, repeated = _salted(rows, table, on, hot_shares, shuffle_partitions(rows.sparkSession))
+    return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, BOOKINGS, HOSTS, LISTINGS, Entity
-from lodgehouse.operators.joins import fits_broadcast, lookup, salted_lookup
+from lodgehouse.operators.joins import fits_broadcast, lookup, packed_lookup, salted_lookup
 from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
@@ -21,11 +21,15 @@ log = logging.getLogger(__name__)
 
 BUILT_FROM = "built_from"
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-def fact_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+
+def fact_bookings(
+    bookings: DataFrame, listings: DataFrame, join: Join = salted_lookup
+) -> DataFrame:
     """Each silver booking with the city and property type of its listing, if that is known."""
     places = listings.select("listing_id", "city", "property_type")
-    return fact_columns(salted_lookup(_prefixed(bookings, BOOKINGS), places, ["listing_id"]))
+    return fact_columns(join(_prefixed(bookings, BOOKINGS), places, ["listing_id"]))
 
 
 def fact_columns(wide: DataFrame) -> DataFrame:
@@ -43,7 +47,9 @@ def fact_columns(wide: DataFrame) -> DataFrame:
     )
 
 
-def one_big_table(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+def one_big_table(
+    bookings: DataFrame, listings: DataFrame, hosts: DataFrame, join: Join = salted_lookup
+) -> DataFrame:
     """Each silver booking with all columns of its listing and of that listing's host.
 
     Creation and audit columns get their side's prefix.
@@ -52,7 +58,7 @@ def one_big_table(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
         _prefixed(bookings, BOOKINGS),
         _prefixed(listings, LISTINGS),
         _prefixed(hosts, HOSTS),
-        join=salted_lookup,
+        join=join,
     )
 
 
@@ -60,7 +66,7 @@ def with_listing_and_host(
     bookings: DataFrame,
     listings: DataFrame,
     hosts: DataFrame,
-    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup,
+    join: Join = lookup,
 ) -> DataFrame:
     """Add the columns of each booking's listing and of that listing's host; null without a match.
 
@@ -83,7 +89,7 @@ class Mart:
     """A gold table with one row per silver booking.
 
     Attributes:
-        build: Takes the silver rows of ``inputs``, in that order.
+        build: Takes the silver rows of ``inputs``, in that order, and the ``join`` to use.
         batch_only: Columns that the stream path's table leaves out.
     """
 
@@ -138,7 +144,8 @@ class MartTables:
             side_by_side(self.warehouse.spark, partial(replace, build=self._joined), marts)
 
     def _joined(self, mart: Mart) -> DataFrame:
-        return mart.build(*(self.silver(entity).read() for entity in mart.inputs))
+        inputs = (self.silver(entity).read() for entity in mart.inputs)
+        return mart.build(*inputs, join=packed_lookup)
 
     def _cut_from_wide(self, _facts: Mart) -> DataFrame:
         return fact_columns(self.table(ONE_BIG_TABLE).read())
