@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.operators import history, ordered
-from lodgehouse.operators.frames import small_frame
+from lodgehouse.operators.frames import small_frame, union_all
 from lodgehouse.operators.incremental import (
     CURSOR,
     latest_of_stored,
@@ -21,6 +21,7 @@ from lodgehouse.operators.incremental import (
     superseding_rows,
 )
 from lodgehouse.operators.joins import lookup
+from lodgehouse.operators.repeats import is_worth_sifting
 from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.scratch import cached
 from lodgehouse.sources.storage import Storage
@@ -121,14 +122,20 @@ def history_flow(
     """
     key, sequence = table.key
     end = F.col(next(iter(closing)))
-    copied = list(closing.values())
+    copied, order = list(closing.values()), ties or [sequence]
 
     def store(linked: DataFrame, notes: Notes) -> None:
         closed = {name: F.col("next")[source] for name, source in closing.items()}
         table.upsert(linked.withColumns(closed).drop("next"), notes)
 
-    def link_and_store(changes: DataFrame, notes: Notes) -> None:
-        versions = latest_per_key(changes, [key, sequence], ties or [sequence])
+    def link_and_store(batch: DataFrame, notes: Notes, *reopened: DataFrame) -> None:
+        if sequence == CURSOR and is_worth_sifting(batch):
+            # Rid of its repeats, no key is hot, so one shuffle serves to settle ties and to link.
+            arrived = latest_of_stored(batch, [key, sequence], order)
+            changes = union_all([arrived, *reopened]).repartition(key)
+        else:
+            changes = union_all([batch, *reopened])
+        versions = latest_per_key(changes, [key, sequence], order)
         if sequence == CURSOR:
             # A key has one version per load at most. Any other sequence has no such bound.
             store(history.with_next(versions, key, copied), notes)
@@ -148,7 +155,7 @@ def history_flow(
             overall = touched.agg(F.min("_earliest")).scalar()
             stored = table.read(touched.select(key)).where(reaches(overall))
             reopened = lookup(stored, touched, [key], "semi", where=reaches(F.col("_earliest")))
-            link_and_store(batch.unionByName(reopened.drop(*closing)), notes)
+            link_and_store(batch, notes, reopened.drop(*closing))
 
     run_flow(stream, table, apply)
 

@@ -9,6 +9,7 @@ import pytest
 from lodgehouse.entities import BOOKINGS, HOSTS
 from lodgehouse.operators import joins, repeats
 from lodgehouse.operators.frames import small_frame
+from lodgehouse.operators.history import with_validity
 from lodgehouse.operators.incremental import latest_per_key
 from lodgehouse.plans import marts, models
 from lodgehouse.plans.batch import BatchPipeline
@@ -211,3 +212,23 @@ def test_the_wide_table_keeps_the_bookings_of_a_listing_together(spark):
     order = [row.listing_id for row in wide.collect()]
     assert len(order) == ROWS
     assert sum(order[place] != order[place - 1] for place in range(ROWS)) == 200
+
+
+def test_a_history_shuffles_its_versions_once_and_takes_late_rivals(spark, warehouse, written):
+    def changes(ids):
+        return ids.selectExpr(
+            "id % 500 AS key", f"timestamp_seconds(id % {ROWS} div 500) AS ingested_at", "id AS tie"
+        )
+
+    def deliver(rows):
+        log.append(rows)
+        flows.history_flow(log.read_stream(), table, {"valid_to": "ingested_at"}, ["tie"])
+
+    log, table = warehouse.table("log"), warehouse.table("t", key=["key", "ingested_at"])
+    first = changes(spark.range(ROWS + 20).where("id != 1700"))
+    deliver(first)
+    assert shuffled_rows(written["t"]) < 1.1 * ROWS
+    late = changes(small_frame(spark, [(3,), (1700,), (ROWS + 900,)], "id long"))
+    deliver(late)
+    versions = latest_per_key(first.union(late), ["key", "ingested_at"], ["tie"])
+    assert_same_table(table.read(), with_validity(versions, "key").drop("valid_from"))
