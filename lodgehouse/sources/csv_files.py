@@ -26,7 +26,7 @@ from lodgehouse.entities import RESCUED_DATA
 from lodgehouse.functions.columns import quoted
 from lodgehouse.functions.text import json_object, split_csv_line
 from lodgehouse.operators.frames import union_all
-from lodgehouse.session import with_default
+from lodgehouse.session import set_default, with_default
 from lodgehouse.sources.csv_headers import file_contents, header_lines
 from lodgehouse.sources.storage import Storage, literal_path
 from lodgehouse.sources.streams import file_stream
@@ -68,9 +68,14 @@ def read_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFra
 def stream_files(spark: SparkSession, folder: str, batch_bytes: int | None) -> DataFrame:
     """The URI and ``file_size`` of each new ``*.csv`` ``file`` under a folder, as a stream.
 
-    No file is opened.
+    No file is opened, so it does not matter where its blocks lie. Having listed the folder, Spark
+    looks each file of a batch up again, in a job that sends all their descriptions back. That job
+    pays only on a remote store, where a lookup is a request rather than a system call.
     """
     packing = with_default(spark, "spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    set_default(packing, "spark.sql.sources.ignoreDataLocality", "true")
+    if Storage(spark, folder).qualified(folder).startswith("file:"):
+        set_default(packing, "spark.sql.sources.parallelPartitionDiscovery.threshold", 2**31 - 1)
     reader = file_stream(packing, batch_bytes).options(**_LISTING).schema(_LISTING_SCHEMA)
     return reader.format("binaryFile").load(folder).select(_file(), "_metadata.file_size")
 

@@ -232,3 +232,14 @@ def test_a_history_shuffles_its_versions_once_and_takes_late_rivals(spark, wareh
     deliver(late)
     versions = latest_per_key(first.union(late), ["key", "ingested_at"], ["tie"])
     assert_same_table(table.read(), with_validity(versions, "key").drop("valid_from"))
+
+
+def test_no_job_sends_back_the_files_that_a_stream_has_listed(spark, warehouse, tmp_path):
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    listing_jobs = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    before = listing_jobs.getCount()
+    files = {f"{number}.csv": f"id,x\n{number},y" for number in range(100)}
+    ingest.ingest_files(warehouse.table("t"), drop_files(tmp_path / "in", files), ["id"])
+    assert listing_jobs.getCount() == before
+    assert rows_of(warehouse.table("t").read(), "_rescued_data") == [('{"x":"y"}',)] * len(files)
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality", None) is None
