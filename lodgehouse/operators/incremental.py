@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgehouse.operators.joins import lookup, sift
+from lodgehouse.operators.packing import packed_groups, packed_latest
 from lodgehouse.operators.repeats import is_worth_sifting, sift_repeats
 from lodgehouse.scratch import materialize
 
@@ -66,10 +67,14 @@ def latest_of_stored(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """``latest_per_key`` for rows that read the same every time, and whose keys are read at once.
 
     In a large frame, nearly all rows that are alone with their key are neither sorted nor shuffled.
+    The others travel as compressed columns where their types and number allow.
     """
     if not is_worth_sifting(rows):
         return latest_per_key(rows, keys, order)
-    doubtful, single = sift_repeats(rows, keys, rows.count())
+    count = rows.count()
+    doubtful, single = sift_repeats(rows, keys, count)
+    if groups := packed_groups([rows], keys, count):
+        return single.union(packed_latest(doubtful, keys, order, groups))
     return single.union(latest_per_key(doubtful, keys, order))
 
 

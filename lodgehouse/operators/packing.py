@@ -38,7 +38,7 @@ MAX_GROUPS = 2**11
 HELD_BYTES = 64 * 2**20
 BATCH_ROWS = 2**14
 
-# The types that Arrow matches as Spark does, and those that it can also carry.
+# The types that Arrow matches as Spark does, and those that it can also carry and rank.
 _KEY_TYPES = {"string", "int", "bigint", "boolean", "date", "timestamp"}
 _VALUE_TYPES = _KEY_TYPES | {"double"}
 
@@ -94,17 +94,49 @@ def packed_left_join(
     return _map_groups(pieces, join, schema)
 
 
+def packed_latest(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], groups: int
+) -> DataFrame:
+    """``incremental.latest_per_key`` in so many ``packed_groups``.
+
+    A task sends on one row per key of what it has gathered, however many rows a hot key has.
+    """
+
+    def latest(held: pa.Table) -> pa.Table:
+        ranks = []
+        for name in (*key, *order):
+            if pa.types.is_floating(held[name].type):
+                # Spark ranks NaN above every number, and Arrow next to null.
+                ranks.append(pc.is_nan(held[name]))
+            ranks.append(held[name])
+        ranked = pa.table(ranks, names=list(map(str, range(len(ranks)))))
+        places = pc.sort_indices(ranked, [(name, "descending") for name in ranked.column_names])
+        is_first = np.arange(len(held)) == 0
+        for values in held.select(key).take(places).columns:
+            new, old = values[1:], values[:-1]
+            differs = pc.coalesce(pc.not_equal(new, old), pc.or_(new.is_valid(), old.is_valid()))
+            is_first[1:] |= differs.to_numpy()
+        return held.take(places.filter(is_first))
+
+    def merge(sides: Sides) -> Iterator[pa.Table]:
+        for _, parts in sides:
+            yield latest(pa.concat_tables(parts).combine_chunks())
+
+    return _map_groups(_packed(rows, key, groups, shrink=latest), merge, rows.schema.toNullable())
+
+
 def _packed(
     rows: DataFrame,
     key: Sequence[str],
     groups: int,
     side: int = 0,
+    shrink: Callable[[pa.Table], pa.Table] = lambda held: held,
 ) -> DataFrame:
     """The rows as a ``piece`` of Parquet per ``group`` and gathering, labelled with a ``side``."""
     gathered = _gatherer()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in gathered(map(pa.table, batches)):
+        for held in map(shrink, gathered(map(pa.table, batches))):
             targets, values = held["_group"].to_numpy(), held.drop_columns("_group")
             order = np.argsort(targets, kind="stable")
             numbers, starts = np.unique(targets[order], return_index=True)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lodgehouse.entities import BOOKINGS, HOSTS, LISTINGS
 from lodgehouse.operators import joins, packing
 from lodgehouse.operators.frames import with_missing_columns
+from lodgehouse.operators.incremental import latest_of_stored, latest_per_key
 from lodgehouse.plans import marts, models
+from lodgehouse.plans.batch import BatchPipeline
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.scratch import materialize
 from lodgehouse.sources.tables import Table
@@ -126,3 +128,21 @@ def test_a_packed_lookup_spreads_a_hot_key(spark, settings):
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4 * ROWS
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_staging_sends_repeated_keys_in_far_fewer_bytes_than_a_row_shuffle(warehouse, raw, written):
+    pipeline, plain = BatchPipeline(warehouse), models.staged(raw[BOOKINGS], BOOKINGS)
+    pipeline.update_staging(BOOKINGS, raw[BOOKINGS])
+    assert_same_table(pipeline.staging(BOOKINGS).read(), plain)
+    assert shuffled_bytes(written["stg_bookings"]) < 0.7 * shuffled_bytes(plain)
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+@pytest.mark.parametrize("keys", [["key"], ["key", "flag"], ["text"]])
+@pytest.mark.parametrize("leading", ["amount", "text", "moment"])
+def test_packed_rows_are_ranked_as_spark_ranks_them(spark, keys, leading):
+    key = "if(id % 11 = 0, 7, nullif(pmod(hash(id), 900), 1)) AS key"
+    rows = spark.range(3000).selectExpr("id", key, *ODD_VALUES)
+    order = [leading, "flag", "day", "amount", "id"]
+    expected = latest_per_key(rows, keys, order)
+    assert as_text(latest_of_stored(rows, keys, order)) == as_text(expected)
