@@ -8,7 +8,7 @@ from lodgehouse.operators import joins, packing
 from lodgehouse.operators.frames import with_missing_columns
 from lodgehouse.operators.incremental import latest_of_stored, latest_per_key
 from lodgehouse.plans import marts, models
-from lodgehouse.plans.batch import BatchPipeline
+from lodgehouse.plans.batch import BatchPipeline, with_descendants
 from lodgehouse.plans.stream import StreamPipeline
 from lodgehouse.scratch import materialize
 from lodgehouse.sources.tables import Table
@@ -146,3 +146,21 @@ def test_packed_rows_are_ranked_as_spark_ranks_them(spark, keys, leading):
     order = [leading, "flag", "day", "amount", "id"]
     expected = latest_per_key(rows, keys, order)
     assert as_text(latest_of_stored(rows, keys, order)) == as_text(expected)
+
+
+def test_refreshing_listings_moves_the_bookings_in_far_fewer_bytes_than_a_row_shuffle(
+    warehouse, raw, written
+):
+    pipeline = BatchPipeline(warehouse)
+    pipeline.build(raw)
+    written.clear()
+    moved = raw[LISTINGS].withColumns(
+        {"city": F.lit("Elsewhere"), "ingested_at": F.timestamp_seconds(F.lit(9))}
+    )
+    pipeline.build({LISTINGS: moved}, select=with_descendants("stg_listings"))
+    assert set(written) == {"stg_listings", "silver_listings", "obt", "fact_bookings"}
+    plain = marts.one_big_table(*(pipeline.silver(entity).read() for entity in raw))
+    wide = pipeline.mart(marts.ONE_BIG_TABLE).read()
+    assert_same_table(wide, plain)
+    assert rows_of(wide.select("city").distinct()) == [(None,), ("Elsewhere",)]
+    assert shuffled_bytes(written["obt"]) < 0.6 * shuffled_bytes(plain)
