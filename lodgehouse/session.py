@@ -75,9 +75,8 @@ def set_default(spark: SparkSession, name: str, value: str | int) -> None:
 
 def with_default(spark: SparkSession, name: str, value: str | int) -> SparkSession:
     """A copy of the session with one more default, which jobs in the original do not see."""
-    copy = spark.newSession()
-    for setting, chosen in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(setting, chosen)
+    # A builder can give a running session settings that ``conf.set`` would refuse to copy.
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     set_default(copy, name, value)
     return copy
 

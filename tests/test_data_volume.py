@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from lodgehouse.entities import BOOKINGS, HOSTS
 from lodgehouse.operators import joins, repeats
@@ -243,3 +244,12 @@ def test_no_job_sends_back_the_files_that_a_stream_has_listed(spark, warehouse,
     assert listing_jobs.getCount() == before
     assert rows_of(warehouse.table("t").read(), "_rescued_data") == [('{"x":"y"}',)] * len(files)
     assert spark.conf.get("spark.sql.sources.ignoreDataLocality", None) is None
+
+
+def test_a_stream_uses_the_scratch_folder_that_a_running_session_was_given(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path / "scratch")}
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), options)
+    table = Table(session, tmp_path / "t")
+    ingest.ingest_files(table, drop_files(tmp_path / "in", {"a.csv": "id\n1"}), ["id"])
+    assert rows_of(table.read(), "id") == [("1",)]
+    assert any((tmp_path / "scratch").iterdir())
