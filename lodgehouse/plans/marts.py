@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgehouse.entities import AUDIT_COLUMNS, BOOKINGS, HOSTS, LISTINGS, Entity
-from lodgehouse.operators.joins import fits_broadcast, lookup, packed_lookup, salted_lookup
+from lodgehouse.operators.joins import fits_broadcast, lookup, packed_lookup, salted_lookup, sift
 from lodgehouse.quality.expectations import Rules, expect
 from lodgehouse.session import side_by_side
 from lodgehouse.sources.tables import Table
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 BUILT_FROM = "built_from"
 
+# Once more than this share of the listings has changed, a stored mart is not worth reading.
+MAX_CHANGED_SHARE = 0.5
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -134,19 +137,48 @@ class MartTables:
     def rebuild(self, marts: Collection[Mart] = MARTS, always: bool = False) -> None:
         """Replace each mart whose silver tables or rules have changed, or ``always``.
 
-        Where joining means shuffling the bookings, that is done only once for both marts.
+        Where joining means shuffling the bookings, that is done only once for both marts. If only
+        listings have changed, the other listings' bookings are not shuffled, unless ``always``.
         """
         replace = partial(self._replace_if_stale, always=always)
+        joined = self._joined if always else self._rejoined
         if set(marts) == set(MARTS) and not fits_broadcast(self.silver(LISTINGS).read()):
-            replace(ONE_BIG_TABLE, self._joined)
+            replace(ONE_BIG_TABLE, joined)
             replace(FACT_BOOKINGS, self._cut_from_wide)
         else:
-            side_by_side(self.warehouse.spark, partial(replace, build=self._joined), marts)
+            side_by_side(self.warehouse.spark, partial(replace, build=joined), marts)
 
     def _joined(self, mart: Mart) -> DataFrame:
         inputs = (self.silver(entity).read() for entity in mart.inputs)
         return mart.build(*inputs, join=packed_lookup)
 
+    def _rejoined(self, mart: Mart) -> DataFrame:
+        """All rows of ``_joined``, read from the stored mart where their inputs are the same."""
+        changed = self._changed_listings(mart)
+        if changed is None:
+            return self._joined(mart)
+        # One filter splits all three tables, so a listing that passes by chance passes everywhere.
+        split = partial(sift, key=[F.col(LISTINGS.key)], wanted=changed)
+        inputs = {entity: self.silver(entity).read() for entity in mart.inputs}
+        inputs |= {entity: split(inputs[entity])[0] for entity in (BOOKINGS, LISTINGS)}
+        renewed = self._as_stored(mart, mart.build(*inputs.values(), join=packed_lookup))
+        _, standing = split(self.table(mart).read())
+        return standing.union(renewed) if standing.dtypes == renewed.dtypes else self._joined(mart)
+
+    def _changed_listings(self, mart: Mart) -> DataFrame | None:
+        """The ids of the changed listings, if they are few of many and no other input changed."""
+        listings = self.silver(LISTINGS)
+        seen = dict(zip(mart.inputs, self.table(mart).notes.get(BUILT_FROM, []), strict=False))
+        stale = [entity for entity in seen if seen[entity] != self.silver(entity).version]
+        if stale != [LISTINGS] or fits_broadcast(listings.read()):
+            return None
+        changed = listings.keys_since(seen[LISTINGS])
+        most = MAX_CHANGED_SHARE * listings.commits()[0].rows
+        return changed if changed is not None and changed.count() <= most else None
+
+    def _as_stored(self, mart: Mart, rows: DataFrame) -> DataFrame:
+        return rows.drop(*mart.batch_only) if self.streamed else rows
+
     def _cut_from_wide(self, _facts: Mart) -> DataFrame:
         return fact_columns(self.table(ONE_BIG_TABLE).read())
 
@@ -158,7 +190,7 @@ class MartTables:
         origin += [f"{name}: {condition}" for name, condition in rules.items()]
         if not always and table.notes.get(BUILT_FROM) == origin:
             return
-        rows = build(mart).drop(*mart.batch_only) if self.streamed else build(mart)
+        rows = self._as_stored(mart, build(mart))
         written = table.replace(rows, {BUILT_FROM: origin, **expect(rules)})
         log.info("%s: wrote %d rows", table.name, written)
 

@@ -160,6 +160,18 @@ class Table:
         """The rows written since ``version``. A rewrite of the table has written all of them."""
         return self._read_unseen(lambda commit: commit.version == version)
 
+    def keys_since(self, version: str | None) -> DataFrame | None:
+        """The first key column of the rows upserted or deleted since an earlier ``version``.
+
+        None if it is not an earlier one, or if the table has been rewritten since.
+        """
+        commits = self.commits()
+        earlier = [commit.version for commit in commits[:-1]]
+        if version not in earlier:
+            return None
+        folders = [self._folder(commit.number) for commit in commits[earlier.index(version) + 1 :]]
+        return self.spark.read.schema(self.schema).parquet(*folders).select(self.key[0])
+
     def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows of an append-only table, and those appended later, as a stream."""
         if self.key:
